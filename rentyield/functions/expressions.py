@@ -16,6 +16,15 @@ def computed(**formulas: str) -> dict[str, Column]:
     return {name: F.expr(formula) for name, formula in formulas.items()}
 
 
+def once(formula: str) -> Column:
+    """A column for ``withColumn`` that later filters read instead of recomputing.
+
+    Spark pushes a filter down by pasting in the formula of each column it mentions. After a few long
+    formulas the generated method is too large for the JVM to compile. A one-row generator stops that.
+    """
+    return F.expr(f"explode(array({formula}))")
+
+
 def quoted(name: str) -> str:
     """A column name that is safe inside a formula."""
     return "`" + name.replace("`", "``") + "`"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rentyield.assumptions import DEFAULTS, Band
-from rentyield.functions.expressions import computed
+from rentyield.functions.expressions import computed, once
 from rentyield.operators.bands import band_bounds, in_band
 from rentyield.operators.lookup import attach
 from rentyield.operators.quantiles import QuantileMethod, exact_quantiles
@@ -27,10 +27,13 @@ def annualize(listings: DataFrame, bands: DataFrame, by: Sequence[str] = ()) ->
     """
     longest_first = sorted(HORIZONS, key=HORIZONS.get, reverse=True)
     sources = " ".join(f"WHEN {in_band(column)} THEN {HORIZONS[column]}" for column in longest_first)
-    scaled = " ".join(f"WHEN {days} THEN {scaled_to_year(column)}" for column, days in HORIZONS.items())
-    repair = computed(source_days=f"CASE {sources} END", annual_days=f"CASE source_days {scaled} ELSE availability_365 END")
-    bounds = [column for column in bands.columns if column not in by]
-    return attach(listings, bands, by).withColumns(repair).drop(*bounds)
+    scaled = " ".join(f"WHEN {in_band(column)} THEN {scaled_to_year(column)}" for column in longest_first)
+    return (
+        attach(listings, bands, by)
+        .withColumns(computed(source_days=f"CASE {sources} END"))
+        .withColumn("annual_days", once(f"CASE {scaled} ELSE availability_365 END"))
+        .drop(*(column for column in bands.columns if column not in by))
+    )
 
 
 def mark_kept(

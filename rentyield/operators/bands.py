@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 
 from rentyield.assumptions import DEFAULTS, Band
-from rentyield.functions.expressions import computed, rows, text
+from rentyield.functions.expressions import once, rows, text
 from rentyield.operators.lookup import attach
 from rentyield.operators.quantiles import Quantile, QuantileMethod, exact_quantiles
 from rentyield.schema import TIERS
@@ -43,7 +43,7 @@ def flag_prices(listings: DataFrame, price_bands: DataFrame, by: Sequence[str] =
     )
     keys = [*by, "borough"]
     bounds = [column for column in price_bands.columns if column not in keys]
-    return attach(listings, price_bands, keys).withColumns(computed(price_mask=" + ".join(bits))).drop(*bounds)
+    return attach(listings, price_bands, keys).withColumn("price_mask", once(" + ".join(bits))).drop(*bounds)
 
 
 def tier_prices(listings: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rentyield.functions.expressions import computed, named, over
+from rentyield.functions.expressions import named, once, over
 from rentyield.operators.lookup import attach
 from rentyield.schema import PRICES, TIERS, Tier
 
@@ -52,7 +52,7 @@ def fill_area(flagged: DataFrame, rates: DataFrame, by: Sequence[str] = ()) -> D
     keys = [*by, "borough"]
     filled = f"coalesce(nullif(square_feet, 0), {', '.join(map(_area_from, TIERS))}, square_feet)"
     statistics = [column for column in rates.columns if column not in keys]
-    return attach(flagged, rates, keys).withColumns(computed(square_feet=filled)).drop(*statistics)
+    return attach(flagged, rates, keys).withColumn("square_feet", once(filled)).drop(*statistics)
 
 
 def _area_from(tier: Tier) -> str:

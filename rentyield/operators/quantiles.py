@@ -53,14 +53,12 @@ def exact_quantiles(
         count: adds a column of this name with the group's number of rows.
         weight: how many rows each row stands for, where the input is already counted.
     """
-    sources = _sources(quantiles)
     values = frame.selectExpr(
         *map(quoted, by),
         f"bigint({weight}) AS _weight",
-        f"posexplode({array(map(without_nan, sources))}) AS (_source, _value)",
+        f"posexplode({array(map(without_nan, _sources(quantiles)))}) AS (_source, _value)",
     )
-    targets = [(sources.index(quantile.of), quantile.at) for quantile in quantiles.values()]
-    picks = pin(_first_picks(values, by, targets))
+    picks = pin(_first_picks(values, by, quantiles))
     while not (unsettled := picks.where(f"NOT {_SETTLED}")).isEmpty():
         picks = pin(picks.where(_SETTLED).unionByName(_finer_picks(values, by, unsettled)))
 
@@ -99,17 +97,18 @@ def _sources(quantiles: Mapping[str, Quantile]) -> list[str]:
     return list(dict.fromkeys(quantile.of for quantile in quantiles.values()))
 
 
-def _first_picks(values: DataFrame, by: Sequence[str], targets: Sequence[tuple[int, float | str]]) -> DataFrame:
+def _first_picks(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
     """Count values into logarithmic buckets, which need no knowledge of their range."""
     # The logarithm of a double lies within -1074..1024; the shift keeps it positive and the cap admits infinity.
     magnitude = f"floor((least(log2(abs(_value)), 1025) + 1076) * {BUCKETS_PER_DOUBLING})"
     buckets = values.groupBy(*by, "_source", *named(_bucket=f"sign(_value) * {magnitude}"))
     group = [*map(quoted, by), "_source"]
-    wanted = []
-    for index, (source, fraction) in enumerate(targets):
-        position = f"({number(fraction)} * greatest(_known - 1, 0))"
-        for is_upper, rounding in (("false", "floor"), ("true", "ceil")):
-            wanted.append((source, index, is_upper, f"{position} - floor({position})", f"{rounding}({position}) - _before"))
+    wanted_by_source = array(
+        array(f"struct({index}, {number(at)})" for index, (of, at) in enumerate(quantiles.values()) if of == source)
+        for source in _sources(quantiles)
+    )
+    position = "(_at * greatest(_known - 1, 0))"
+    neighbours = [("false", f"floor({position}) - _before"), ("true", f"ceil({position}) - _before")]
     return (
         buckets.agg(*named(**_BUCKET_CONTENT))
         .selectExpr(
@@ -118,8 +117,9 @@ def _first_picks(values: DataFrame, by: Sequence[str], targets: Sequence[tuple[i
             f"sum(if(_low IS NULL, 0, _size)) {over(group)} AS _known",
             f"sum(_size) {over(group, ['_bucket NULLS LAST'])} - _size AS _before",
         )
-        .selectExpr("*", rows(wanted, "_wanted_source", "_quantile", "_is_upper", "_fraction", "_rank"))
-        .where("_source = _wanted_source AND _rank >= 0 AND _rank < _size")
+        .selectExpr("*", f"inline({wanted_by_source}[_source]) AS (_quantile, _at)")
+        .selectExpr("*", f"{position} % 1 AS _fraction", rows(neighbours, "_is_upper", "_rank"))
+        .where("_rank >= 0 AND _rank < _size")
         .selectExpr(*map(quoted, by), *_PICK, *_BUCKET_CONTENT)
     )
 
