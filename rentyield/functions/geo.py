@@ -25,8 +25,3 @@ def web_map_tile(zoom: str) -> dict[str, str]:
         "tile_x": f"floor((longitude + 180) / 360 * pow(2, {zoom}))",
         "tile_y": f"floor((1 - asinh(tan(radians(latitude))) / pi()) / 2 * pow(2, {zoom}))",
     }
-
-
-def great_circle(chord: str) -> str:
-    """The distance along the surface between two points that are ``chord`` metres apart in a straight line."""
-    return f"{2 * EARTH_RADIUS_M} * asin(least({chord} / {2 * EARTH_RADIUS_M}, 1))"

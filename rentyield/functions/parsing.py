@@ -40,9 +40,8 @@ def positive(value: str) -> str:
 
 def csv_field(value: str, kind: str) -> str:
     """A CSV field as a ``string``, ``bigint`` or ``double``."""
-    typed = {
-        "string": value,
+    return {
+        "string": f"if({value} IN ({', '.join(map(text, MISSING_TOKENS))}), NULL, {value})",
         "bigint": _matching(value, "[-+]?[0-9]+", "BIGINT"),
         "double": _matching(value, r"[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?", "DOUBLE"),
     }[kind]
-    return f"if({value} IN ({', '.join(map(text, MISSING_TOKENS))}), NULL, {typed})"

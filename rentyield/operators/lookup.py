@@ -5,6 +5,7 @@ work to a handful of tasks. The statistics travel to the rows instead, once thei
 """
 
 from collections.abc import Sequence
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from rentyield.sources.workspace import materialize
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_pinned_as_files: WeakSet[DataFrame] = WeakSet()
+
 
 def pin(table: DataFrame) -> DataFrame:
     """Compute a table that is expected to be small, so that every later step sees the same rows.
@@ -22,11 +25,13 @@ def pin(table: DataFrame) -> DataFrame:
     Within the broadcast limits its rows become part of the plan. Beyond them it is written to the
     shared folder. Either way it is whole and no longer depends on any executor.
     """
-    if table.isLocal():
+    if table in _pinned_as_files or table.isLocal():
         return table
     head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(table)
+        stored = materialize(table)
+        _pinned_as_files.add(stored)
+        return stored
     return table.sparkSession.createDataFrame(head, table.schema)
 
 

@@ -1,128 +1,153 @@
 """Exact nearest neighbours on the globe, with work that does not grow with the density of the points.
 
-A fixed grid would pair everything in a busy block with everything else there. Here space is cut into
-cubes at several levels, each half as wide as the one before:
-
-1. The cubes around an origin that hold enough sites bound how far it has to reach.
-2. It visits the cubes within that reach, at the level whose cubes are about that wide.
-3. A crowded cube is swapped for its parts, and parts that are now out of reach are passed over.
-4. Only the sites in the remaining, sparse cubes are measured.
+A fixed grid would pair everything in a busy district with everything else there. Here space is cut
+into cubes, and crowded cubes are cut again until each holds a bounded number of sites. Every origin
+is first measured against its own cube, which settles most of them and bounds how far the others have
+to reach. Those then visit just the cubes within that reach.
 """
 
-import math
-from functools import reduce
-from itertools import product
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rentyield.functions.expressions import computed, named, number, over, rows
-from rentyield.functions.geo import POSITION, great_circle
+from rentyield.functions.expressions import computed, named, number, over
+from rentyield.functions.geo import EARTH_RADIUS_M, POSITION
+from rentyield.operators.lookup import attach, pin
 from rentyield.operators.ordered import first_rows
 from rentyield.sources.workspace import materialize
 
 POINT = ["latitude", "longitude"]
-CROWDED_CUBE = 128
-SPARSE_CUBE = 32
+MAX_SITES_PER_CUBE = 2048
+MAX_VISITS_PER_GROUP = 20_000
+CUTS_PER_AXIS = 4
+# From kilometres down to about a millimetre.
+MAX_LEVEL = 11
 
 # Distances compare in whole millimetres, so a site a little beyond the reach may still tie.
 _SLACK_M = 0.002
+_DISTANCES_PER_STEP = 2**18
 _AXES = tuple(POSITION)
 _CUBE = ["level", *(f"cube_{axis}" for axis in _AXES)]
+_VISIT = [*POINT, *_AXES, *_CUBE, "reach"]
 
 
 def _length(component: str) -> str:
     return f"sqrt({' + '.join(f'pow({component.format(axis=axis)}, 2)' for axis in _AXES)})"
 
 
-# From an origin to the closest and to the farthest corner of the box around a cube's sites.
+# From an origin to the closest and to the farthest point of the box around a cube's sites.
 _CLOSEST = _length("greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)")
 _FARTHEST = _length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
 
 
-def nearest_sites(origins: DataFrame, sites: DataFrame, count: int, radius_m: float) -> DataFrame:
-    """For each distinct point among ``origins``, its ``count`` nearest ``sites`` within the radius.
-
-    Both frames have valid ``latitude`` and ``longitude``, and sites a unique ``id``. Great-circle
-    distances compare in millimetres, and ties go to the smaller id.
+def with_nearest(origins: DataFrame, sites: DataFrame, count: int, radius_m: float) -> DataFrame:
+    """Add to each origin the array ``nearest``: up to ``count`` sites within the radius, nearest first.
 
-    Returns the origin's coordinates, the site's other columns, ``distance_m`` and ``place``.
+    Both frames have valid ``latitude`` and ``longitude``, and sites a unique ``id``. An element has
+    the great-circle ``distance_m`` and the site's other columns. Distances compare in millimetres,
+    and ties go to the smaller id.
     """
-    details = [column for column in sites.columns if column not in POINT]
-    # Of the sites at one point, only the smallest ids can ever be chosen.
+    details = ["id", *(column for column in sites.columns if column not in ("id", *POINT))]
+    # Origins at one point share a search, and of the sites at one point only the smallest ids can win.
+    points = origins.select(*POINT).distinct().select("*", *named(**POSITION, reach=number(radius_m + _SLACK_M)))
     sites = materialize(first_rows(sites, POINT, ["id"], count).select(*details, *named(**POSITION)))
-    origins = materialize(origins.select(*POINT).distinct().withColumns(computed(**POSITION)))
-    search = _CubeSearch(sites, count, radius_m + _SLACK_M)
-
-    placed = search.on_all_levels(sites).withColumnsRenamed({axis: f"site_{axis}" for axis in _AXES})
-    measured = (
-        search.cubes_to_measure(origins)
-        .join(placed, _CUBE)
-        .withColumns(computed(chord=_length("{axis} - site_{axis}")))
-        .where("chord <= reach")
-        .selectExpr(*POINT, *details, f"{great_circle('chord')} AS distance_m", "floor(distance_m * 1000 + 0.5D) AS mm")
-        .where(f"mm <= {number(radius_m * 1000)}")
-    )
-    return first_rows(measured, POINT, ["mm", "id"], count).drop("mm")
-
-
-class _CubeSearch:
-    """Finds the cubes that may hold one of an origin's nearest sites."""
-
-    def __init__(self, sites: DataFrame, count: int, max_reach: float) -> None:
-        self.count = count
-        self.max_reach = max_reach
-        self.side = f"({number(2 * max_reach)} / shiftleft(1L, level))"
-        self.depth = self._depth(sites)
+    cubes = _Cubes(sites, count, radius_m)
+
+    at_home = materialize(cubes.measure(cubes.locate(points)))
+    next_door = cubes.measure(cubes.others_within_reach(at_home))
+    best = f"slice(sort_array(flatten(collect_list(found))), 1, {count:d})"
+    # Stored first, so that adaptive execution is free to split the join at a point with very many origins.
+    return origins.join(materialize(at_home.union(next_door).groupBy(*POINT).agg(*named(nearest=best))), POINT)
+
+
+class _Cubes:
+    """Sites sorted into cubes. ``levels`` lists each level's cubes with their number of sites and their box."""
+
+    def __init__(self, sites: DataFrame, count: int, radius_m: float) -> None:
+        self.sites, self.count, self.radius_m = sites, count, radius_m
+        self.side = f"({number(4 * radius_m)} / pow({CUTS_PER_AXIS}, level))"
+        self.levels: list[DataFrame] = []
+        self.cut: list[DataFrame] = []
         box = {f"{end}_{axis}": f"{end}({axis})" for axis in _AXES for end in ("min", "max")}
-        self.cubes = materialize(self.on_all_levels(sites).groupBy(*_CUBE).agg(*named(sites="count(*)", **box)))
-
-    def on_all_levels(self, points: DataFrame) -> DataFrame:
-        """Each point once per level, with the cube it lies in."""
-        return self._with_cube(points.selectExpr("*", f"explode(sequence(0, {self.depth})) AS level"))
-
-    def cubes_to_measure(self, origins: DataFrame) -> DataFrame:
-        """One row per origin and cube, with the origin's position and ``reach``. The cubes do not overlap."""
-        crowded = f"sites > {max(CROWDED_CUBE, self.count)} AND level < {self.depth}"
-        visits = self._within_reach(self._surroundings(self._with_reach(origins)).join(self.cubes, _CUBE))
-        sparse = [visits.where(f"NOT ({crowded})")]
-        while not (to_split := visits.where(crowded)).isEmpty():
-            parts = self._parts(to_split).join(self.cubes, _CUBE)
-            bound = f"min(if(sites >= {self.count}, {_FARTHEST}, NULL)) {over(POINT)} + {number(_SLACK_M)}"
-            visits = self._within_reach(parts.withColumns(computed(reach=f"least(reach, {bound})")))
-            sparse.append(visits.where(f"NOT ({crowded})"))
-        return reduce(DataFrame.union, sparse)
-
-    def _depth(self, sites: DataFrame) -> int:
-        """A level at which every cube is sparse, or as narrow as distances can tell."""
-        level, finest = 0, math.ceil(math.log2(2 * self.max_reach / _SLACK_M))
-        while level < finest:
-            cubes = self._with_cube(sites.selectExpr(*_AXES, f"{level} AS level")).groupBy(*_CUBE).count()
-            (fullest,) = cubes.selectExpr("coalesce(max(count), 0)").first()
-            if fullest <= 2 * SPARSE_CUBE:
+        is_cut = f"count(*) > {MAX_SITES_PER_CUBE} AND level < {MAX_LEVEL}"
+        while True:
+            deepest = self.locate(sites).where(f"level = {len(self.levels)}")
+            self.levels.append(pin(deepest.groupBy(*_CUBE).agg(*named(sites="count(*)", is_cut=is_cut, **box))))
+            crowded = self.levels[-1].where("is_cut").select(*_CUBE, "is_cut")
+            if crowded.isEmpty():
                 break
-            level += math.ceil(math.log(fullest / SPARSE_CUBE, 4))
-        return min(level, finest)
-
-    def _with_cube(self, points: DataFrame) -> DataFrame:
-        return points.selectExpr("*", *(f"floor({axis} / {self.side}) AS cube_{axis}" for axis in _AXES))
-
-    def _with_reach(self, origins: DataFrame) -> DataFrame:
-        own_cubes = self.on_all_levels(origins).join(self.cubes.where(f"sites >= {self.count}"), _CUBE, "left")
-        reach = f"least(min({_FARTHEST}) + {number(_SLACK_M)}, {number(self.max_reach)})"
-        return own_cubes.groupBy(*POINT, *_AXES).agg(*named(reach=reach))
-
-    def _surroundings(self, origins: DataFrame) -> DataFrame:
-        visits = origins.selectExpr("*", f"least(int(log2({number(self.max_reach)} / reach)), {self.depth}) AS level")
-        for axis in _AXES:
-            span = f"sequence(floor(({axis} - reach) / {self.side}), floor(({axis} + reach) / {self.side}))"
-            visits = visits.selectExpr("*", f"explode({span}) AS cube_{axis}")
-        return visits
-
-    @staticmethod
-    def _parts(visits: DataFrame) -> DataFrame:
-        halves = product(*([f"2 * cube_{axis}", f"2 * cube_{axis} + 1"] for axis in _AXES))
-        return visits.selectExpr(*POINT, *_AXES, "reach", rows([("level + 1", *half) for half in halves], *_CUBE))
-
-    @staticmethod
-    def _within_reach(visits: DataFrame) -> DataFrame:
-        return materialize(visits.where(f"{_CLOSEST} <= reach").selectExpr(*POINT, *_AXES, "reach", *_CUBE, "sites"))
+            self.cut.append(pin(crowded))
+
+    def locate(self, points: DataFrame) -> DataFrame:
+        """Add the uncut cube that each point lies in."""
+        cube = computed(**{f"cube_{axis}": f"floor({axis} / {self.side})" for axis in _AXES})
+        located = points.selectExpr("*", "0 AS level").withColumns(cube)
+        for crowded in self.cut:
+            deeper = attach(located, crowded, _CUBE).withColumns(computed(level="if(is_cut, level + 1, level)"))
+            located = deeper.drop("is_cut").withColumns(cube)
+        return located
+
+    def others_within_reach(self, at_home: DataFrame) -> DataFrame:
+        """The further uncut cubes that each origin has to visit, found from the top level down.
+
+        A cube with enough sites shortens the reach to its farthest point, which rules out the far
+        side of a dense area before it is cut up.
+        """
+        spans = {axis: [f"floor(({axis} {sign} reach) / {self.side})" for sign in "-+"] for axis in _AXES}
+        restless = at_home.where(" OR ".join(f"{first} != {last}" for first, last in spans.values()))
+        searching = restless.selectExpr(*POINT, *_AXES, "reach", f"struct({', '.join(_CUBE)}) AS home", "0 AS level")
+        bound = f"min(if(sites >= {self.count}, {_FARTHEST}, NULL)) {over(POINT)} + {number(_SLACK_M)}"
+        visits = []
+        for cubes in self.levels:
+            for axis, (first, last) in spans.items():
+                if visits:
+                    first = f"greatest({first}, cube_{axis} * {CUTS_PER_AXIS})"
+                    last = f"least({last}, (cube_{axis} + 1) * {CUTS_PER_AXIS} - 1)"
+                searching = searching.withColumns(computed(**{f"cube_{axis}": f"explode(sequence({first}, {last}))"}))
+            bounded = attach(searching, cubes, _CUBE, "inner").withColumns(computed(reach=f"least(reach, {bound})"))
+            reached = materialize(bounded.where(f"{_CLOSEST} <= reach").select(*_VISIT, "home", "is_cut"))
+            visits.append(reached.where(f"NOT is_cut AND struct({', '.join(_CUBE)}) != home"))
+            searching = reached.where("is_cut").drop("is_cut").withColumns(computed(level="level + 1"))
+        return reduce(DataFrame.union, visits)
+
+    def measure(self, visits: DataFrame) -> DataFrame:
+        """Add the nearest sites ``found`` in the visited cube, and shorten ``reach`` if they are enough.
+
+        The visits to a very popular cube are dealt into several groups, each with a copy of its sites.
+        """
+        visits = materialize(visits.select(*_VISIT))
+        demand = pin(visits.groupBy(*_CUBE).agg(*named(copies=f"ceil(count(*) / {MAX_VISITS_PER_GROUP})")))
+        dealt = attach(visits, demand, _CUBE).selectExpr(*_VISIT, "pmod(xxhash64(x, y, z), copies) AS copy")
+        copied = attach(self.locate(self.sites), demand, _CUBE, "inner").selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
+
+        details = self.sites.drop(*_AXES).schema
+        schema = f"{visits.schema.toDDL()}, found array<struct<millimetres bigint, {details.toDDL()}, distance_m double>>"
+        search = partial(_search_cube, details=details.names, count=self.count, radius_m=self.radius_m)
+        return dealt.groupBy(*_CUBE, "copy").cogroup(copied.groupBy(*_CUBE, "copy")).applyInArrow(search, schema)
+
+
+def _search_cube(visits: pa.Table, sites: pa.Table, *, details: list[str], count: int, radius_m: float) -> pa.Table:
+    origins, places = (np.column_stack([table[axis].to_numpy() for axis in _AXES]) for table in (visits, sites))
+    origins, places = origins - origins[0], places - origins[0]
+    reach = visits["reach"].to_numpy().copy()
+    close = []
+    step = max(_DISTANCES_PER_STEP // max(len(places), 1), 1)
+    for start in range(0, len(origins), step):
+        some = slice(start, start + step)
+        squares = (origins[some] ** 2).sum(axis=1)[:, None] + (places**2).sum(axis=1) - 2 * origins[some] @ places.T
+        if len(places) >= count:
+            last_needed = np.partition(squares, count - 1)[:, count - 1]
+            reach[some] = np.minimum(reach[some], np.sqrt(np.abs(last_needed)) + _SLACK_M)
+        close.append(np.argwhere(squares <= reach[some, None] ** 2) + (start, 0))
+
+    origin, site = np.concatenate(close).T
+    chords = np.linalg.norm(origins[origin] - places[site], axis=1)
+    metres = 2 * EARTH_RADIUS_M * np.arcsin(chords / (2 * EARTH_RADIUS_M))
+    millimetres = np.floor(metres * 1000 + 0.5).astype(np.int64)
+    inside = millimetres <= radius_m * 1000
+    found = sites.select(details).take(site).add_column(0, "millimetres", [millimetres]).append_column("distance_m", [metres])
+    starts = np.searchsorted(origin[inside], np.arange(len(origins) + 1))
+    per_visit = pa.ListArray.from_arrays(starts, found.filter(inside).to_struct_array().combine_chunks())
+    return visits.select(_VISIT[:-1]).append_column("reach", [reach]).append_column("found", per_visit)

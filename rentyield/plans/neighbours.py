@@ -10,7 +10,7 @@ from rentyield.functions.geo import HAS_COORDINATES
 from rentyield.operators.cleaning import clean, parse_features
 from rentyield.operators.grid import CELL, join_up, on_grid, touching
 from rentyield.operators.lookup import attach, pin
-from rentyield.operators.nearest import POINT, nearest_sites
+from rentyield.operators.nearest import POINT, with_nearest
 from rentyield.operators.ordered import first_rows
 from rentyield.plans.analysis import Analysis, with_home_values
 from rentyield.sources.tables import read_table
@@ -23,9 +23,10 @@ def fill_missing_zipcodes(spark: SparkSession, data_dir: str, radius_m: float =
     """Recover the zip code of each listing without a usable one from the nearest listing that has one."""
     listings = parse_features(read_table(spark, data_dir, "listings")).where(HAS_COORDINATES)
     unknown = listings.where("zip IS NULL").select("id", *POINT)
-    nearest = nearest_sites(unknown, listings.where("zip IS NOT NULL").select("id", "zip", *POINT), 1, radius_m)
-    matched = unknown.join(nearest.withColumnRenamed("id", "nearest_id"), POINT, "left")
-    return matched.select("id", "nearest_id", "zip", "distance_m")
+    matched = with_nearest(unknown, listings.where("zip IS NOT NULL").select("id", "zip", *POINT), 1, radius_m)
+    return matched.selectExpr("id", "get(nearest, 0) AS site").selectExpr(
+        "id", "site.id AS nearest_id", "site.zip", "site.distance_m"
+    )
 
 
 def nearest_comparables(
@@ -38,13 +39,11 @@ def nearest_comparables(
     """Compare each listing's nightly price with the median of its nearest neighbours of the same size."""
     homes = clean(read_table(spark, data_dir, "listings"), bedrooms=assumptions.bedrooms)
     homes = homes.where(f"price > 0 AND {HAS_COORDINATES}").select("id", "price", *POINT)
-    # Listings at one point share a search. It finds one more than needed, so each can leave itself out.
-    nearest = nearest_sites(homes, homes, comparables + 1, radius_m)
-    shortlists = nearest.groupBy(*POINT).agg(*named(nearby="sort_array(collect_list(struct(place, id, price)))"))
     median = "(get(prices, int((comparables - 1) / 2)) + get(prices, int(comparables / 2))) / 2"
+    # One more is looked for than needed, so that each listing can leave itself out.
     return (
-        homes.join(shortlists, POINT)
-        .selectExpr("id", "price", f"slice(filter(nearby, other -> other.id != id), 1, {comparables:d}) AS others")
+        with_nearest(homes, homes, comparables + 1, radius_m)
+        .selectExpr("id", "price", f"slice(filter(nearest, other -> other.id != id), 1, {comparables:d}) AS others")
         .selectExpr("id", "price", "size(others) AS comparables", "sort_array(others.price) AS prices")
         .selectExpr("id", "price", "comparables", f"{median} AS comparable_price")
         .withColumns(computed(price_ratio="price / comparable_price"))

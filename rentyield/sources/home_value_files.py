@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from rentyield.functions.expressions import named
 from rentyield.functions.parsing import csv_field
+from rentyield.operators.lookup import attach
 from rentyield.sources.csv_records import split_records
 
 KEY_COLUMNS = ("RegionName", "City")
@@ -21,8 +22,7 @@ def monthly_values(split: DataFrame, *keep: str) -> DataFrame:
     """One row per record of an accepted file and month of that file, after the ``keep`` columns."""
     accepted = _verdicts(split).where("reason IS NULL").select("path", "months")
     return (
-        split.where("record_no > 0")
-        .join(accepted, "path")
+        attach(split.where("record_no > 0"), accepted, ["path"], "inner")
         .selectExpr(
             *keep,
             f"{csv_field('fields[0]', 'bigint')} AS region_name",

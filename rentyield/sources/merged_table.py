@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rentyield.operators.ordered import latest_rows
 from rentyield.sources.store import Commit, commits, publish
+from rentyield.sources.workspace import materialize
 
 COMPACTED = "compacted"
 MERGE_NUMBER = "merge_number"
@@ -55,7 +56,8 @@ class MergedTable:
             raise FileNotFoundError(f"nothing has been merged into {self.folder}")
         stored = self.spark.read.parquet(*(commit.path for commit in _since_compaction(history)))
         if only is not None:
-            stored = stored.join(only.distinct(), only.columns, "left_semi")
+            # Stored, the keys have a known size: if they are few, the table is filtered without a shuffle.
+            stored = stored.join(materialize(only.distinct()), only.columns, "left_semi")
         return latest_rows(stored, self.key, [*self.version, MERGE_NUMBER])
 
 

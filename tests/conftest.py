@@ -37,5 +37,5 @@ def tight_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 10)
     monkeypatch.setattr(quantiles, "BUCKETS_PER_DOUBLING", 1)
     monkeypatch.setattr(quantiles, "BUCKETS_PER_SPLIT", 32)
-    monkeypatch.setattr(nearest, "CROWDED_CUBE", 8)
-    monkeypatch.setattr(nearest, "SPARSE_CUBE", 4)
+    monkeypatch.setattr(nearest, "MAX_SITES_PER_CUBE", 40)
+    monkeypatch.setattr(nearest, "MAX_VISITS_PER_GROUP", 20)

@@ -9,7 +9,7 @@ from statistics import mean
 import pytest
 
 from rentyield.operators.grid import join_up
-from rentyield.operators.nearest import nearest_sites
+from rentyield.operators.nearest import with_nearest
 from rentyield.plans import maps, neighbours
 from rentyield.plans.analysis_sql import CLEANED, LISTINGS, ON_MAP
 from rentyield.sources.workspace import materialize
@@ -53,13 +53,15 @@ def test_nearest_sites_in_uneven_crowds(spark, tight_limits, wanted):
     origins = crowd(60, 40.7, -73.9, 0.002) + crowd(60, 40.7, -73.9, 0.04) + points[:40] + edges
 
     expected = []
-    for origin in set(origins):
+    for origin in origins:
         ranked = sorted((round(distance := _haversine(origin, point), 3), site, distance) for site, point in enumerate(points))
         nearest = [entry for entry in ranked[:wanted] if entry[0] <= 1000]
         expected += [(*origin, site, distance, place) for place, (_, site, distance) in enumerate(nearest, start=1)]
     sites = spark.createDataFrame([(site, *point) for site, point in enumerate(points)], ["id", "latitude", "longitude"])
-    found = nearest_sites(spark.createDataFrame(origins, ["latitude", "longitude"]), sites, wanted, 1000)
-    assert_same_rows(found, expected)
+    found = with_nearest(spark.createDataFrame(origins, ["latitude", "longitude"]), sites, wanted, 1000)
+    assert found.count() == len(origins)
+    ranked = found.selectExpr("*", "posexplode(nearest) AS (at, site)")
+    assert_same_rows(ranked.selectExpr("latitude", "longitude", "site.id", "site.distance_m", "at + 1"), expected)
 
 
 def test_areas_join_up_across_tiles(spark):
