@@ -4,33 +4,30 @@ A series is as long as the calendar, not as the data, so it fits its row and nee
 """
 
 
-def forward_filled(values: str) -> str:
-    """The values with each null replaced by the latest earlier value; leading nulls stay."""
-    latest_earlier = f"try_element_at(array_compact(slice({values}, 1, at)), -1)"
-    return f"transform({values}, (value, at) -> coalesce(value, {latest_earlier}))"
+def as_points(values: str, wanted: str = "IS NOT NULL") -> str:
+    """The ``wanted`` values as ``(step, value)`` structs, with steps counted from 0."""
+    points = f"transform({values}, (value, step) -> named_struct('step', step, 'value', value))"
+    return f"filter({points}, point -> point.value {wanted})"
 
 
-def as_points(values: str) -> str:
-    """The values as ``(step, value)`` structs, with steps counted from 0."""
-    return f"transform({values}, (value, step) -> named_struct('step', step, 'value', value))"
+def filled_in(points: str, first: int | str, last: int | str) -> str:
+    """One value for each step from ``first`` to ``last``: that of the latest of ``points`` so far, or null.
 
+    ``points`` is a column, in step order and not beyond ``last``.
+    """
+    unknown = f"array_repeat(double(NULL), coalesce(get({points}, 0).step, {last} + 1) - {first})"
+    lasts_for = f"coalesce(get({points}, at + 1).step, {last} + 1) - greatest(point.step, {first})"
+    return f"concat({unknown}, flatten(transform({points}, (point, at) -> array_repeat(point.value, {lasts_for}))))"
 
-def growth(points: str, after_step: int | str) -> str:
-    """``(n_changes, mean_growth)`` of the month-on-month changes in the steps after ``after_step``.
 
-    ``points`` are in step order. A step that is null or left out carries the previous value, and so
-    counts as a month without growth. Nothing counts before the first value or after a zero.
-    """
-    counts = f"seen.value != 0 AND point.step > {after_step}"
-    return f"""aggregate(
-        {points},
-        named_struct('step', 0, 'value', double(NULL), 'changes', 0L, 'total', 0D),
-        (seen, point) -> named_struct(
-            'step', point.step,
-            'value', coalesce(point.value, seen.value),
-            'changes', seen.changes + if({counts}, point.step - greatest(seen.step, {after_step}), 0),
-            'total', seen.total + if({counts}, coalesce(point.value / seen.value - 1, 0), 0)),
-        seen -> named_struct('n_changes', seen.changes, 'mean_growth', try_divide(seen.total, seen.changes)))"""
+def changes(filled: str) -> str:
+    """At each position of the column ``filled``, the relative change to the next; null from a null or a zero."""
+    return f"transform({filled}, (value, at) -> try_divide(get({filled}, at + 1), value) - 1)"
+
+
+def mean(values: str) -> str:
+    """The mean of an array column without nulls; null if it is empty."""
+    return f"try_divide(aggregate({values}, 0D, (total, value) -> total + value), size({values}))"
 
 
 def compounded(months: int | str) -> str:

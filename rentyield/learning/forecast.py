@@ -6,6 +6,7 @@ before the end of the history, so they start in the same season as the real one.
 """
 
 import math
+from dataclasses import replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegressionModel
@@ -16,7 +17,7 @@ from rentyield.assumptions import DEFAULTS, Assumptions
 from rentyield.functions.expressions import array, rows
 from rentyield.functions.months import month_to_label
 from rentyield.functions.parsing import positive
-from rentyield.functions.series import as_points, compounded, growth
+from rentyield.functions.series import as_points, compounded
 from rentyield.learning.ridge import fit_ridge, load_model, save_model
 from rentyield.operators.quantiles import Quantile, exact_quantiles
 from rentyield.operators.series import MonthlySeries
@@ -49,7 +50,8 @@ def forecast(model: LinearRegressionModel, series: MonthlySeries, horizons: int)
 
 def _with_features(series: DataFrame, horizons: int) -> DataFrame:
     """Per series, ``origin`` and ``horizon``: the ``level`` to grow from, and ``features`` known at the origin."""
-    points = f"filter({as_points('slice(history, 1, origin + 1)')}, point -> point.value > 0)"
+    known = f"least(origin, {max(LOOKBACK_MONTHS)})"
+    points = as_points(f"slice(history, origin - {known} + 1, {known} + 1)", "> 0")
     move = "struct(later.step, later.step - points[at].step AS months, ln(later.value / points[at].value) AS change)"
     moves = f"filter(transform(slice(points, 2, size(points)), (later, at) -> {move}), move -> abs(move.change) < {SPIKE})"
     usual = "sort_array(slice(points.value, -least(size(points), 5), 5))[int((least(size(points), 5) - 1) / 2)]"
@@ -57,7 +59,7 @@ def _with_features(series: DataFrame, horizons: int) -> DataFrame:
     paces = []
     for span in LOOKBACK_MONTHS:
         change, months = (
-            f"aggregate(moves, 0D, (total, move) -> total + if(move.step > origin - {span}, move.{part}, 0))"
+            f"aggregate(moves, 0D, (total, move) -> total + if(move.step > {known} - {span}, move.{part}, 0))"
             for part in ("change", "months")
         )
         # The share of the span without data lets the model put the market's pace in for it.
@@ -94,8 +96,8 @@ def forecast_block_values(
     split = series.frame.selectExpr(
         "block_id", f"slice(history, 1, {known}) AS history", f"slice(history, {known + 1}, {horizons}) AS held_back"
     )
-    rule = f"{growth(as_points('history'), series.step(assumptions.window_start))}.mean_growth AS mean_growth"
-    past = MonthlySeries(split.selectExpr("*", rule, f"history[{known - 1}] AS base_value"), series.months[:known])
+    past = MonthlySeries(split.selectExpr("*", "history AS seen"), series.months[:known])
+    past = replace(past, frame=past.growth(assumptions.window_start).withColumnRenamed("seen", "history"))
 
     folder = job_folder(spark, output_dir, "forecast_block_values")
     save_model(spark, fit_forecaster(past, horizons), f"{folder}/forecast_model")

@@ -55,7 +55,7 @@ def with_nearest(origins: DataFrame, sites: DataFrame, count: int, radius_m: flo
     sites = materialize(first_rows(sites, POINT, ["id"], count).select(*details, *named(**POSITION)))
     cubes = _Cubes(sites, count, radius_m)
 
-    at_home = materialize(cubes.measure(cubes.locate(points)))
+    at_home = materialize(cubes.measure(materialize(cubes.locate(points))))
     next_door = cubes.measure(cubes.others_within_reach(at_home))
     best = f"slice(sort_array(flatten(collect_list(found))), 1, {count:d})"
     # Stored first, so that adaptive execution is free to split the join at a point with very many origins.
@@ -116,8 +116,9 @@ class _Cubes:
         """Add the nearest sites ``found`` in the visited cube, and shorten ``reach`` if they are enough.
 
         The visits to a very popular cube are dealt into several groups, each with a copy of its sites.
+        ``visits`` is read twice.
         """
-        visits = materialize(visits.select(*_VISIT))
+        visits = visits.select(*_VISIT)
         demand = pin(visits.groupBy(*_CUBE).agg(*named(copies=f"ceil(count(*) / {MAX_VISITS_PER_GROUP})")))
         dealt = attach(visits, demand, _CUBE).selectExpr(*_VISIT, "pmod(xxhash64(x, y, z), copies) AS copy")
         copied = attach(self.locate(self.sites), demand, _CUBE, "inner").selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")

@@ -6,14 +6,12 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentyield.functions.expressions import computed, named, over
+from rentyield.functions.expressions import EARLIER_ROWS, computed, named, over
 from rentyield.operators.lookup import attach, pin
 from rentyield.sources.workspace import materialize
 
 MAX_WINDOW_ROWS = 100_000
 
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 def first_rows(frame: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
@@ -39,7 +37,7 @@ class Earlier(NamedTuple):
     of: str
 
     def within(self, by: Sequence[str], order: Sequence[str]) -> str:
-        window = over(by, order, _EARLIER_ROWS)
+        window = over(by, order, EARLIER_ROWS)
         return {
             "sum": f"coalesce(sum({self.of}) {window}, 0)",
             "max": f"max({self.of}) {window}",

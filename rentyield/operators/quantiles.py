@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rentyield.functions.expressions import array, computed, named, number, over, quoted, rows
+from rentyield.functions.expressions import ALL_ROWS, EARLIER_ROWS, array, computed, named, number, over, quoted, rows
 from rentyield.functions.parsing import without_nan
 from rentyield.operators.lookup import attach, pin
 
@@ -102,7 +102,7 @@ def _first_picks(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, Q
     # The logarithm of a double lies within -1074..1024; the shift keeps it positive and the cap admits infinity.
     magnitude = f"floor((least(log2(abs(_value)), 1025) + 1076) * {BUCKETS_PER_DOUBLING})"
     buckets = values.groupBy(*by, "_source", *named(_bucket=f"sign(_value) * {magnitude}"))
-    group = [*map(quoted, by), "_source"]
+    group, order = [*map(quoted, by), "_source"], ["_bucket NULLS LAST"]
     wanted_by_source = array(
         array(f"struct({index}, {number(at)})" for index, (of, at) in enumerate(quantiles.values()) if of == source)
         for source in _sources(quantiles)
@@ -113,9 +113,9 @@ def _first_picks(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, Q
         buckets.agg(*named(**_BUCKET_CONTENT))
         .selectExpr(
             "*",
-            f"sum(_size) {over(group)} AS _rows",
-            f"sum(if(_low IS NULL, 0, _size)) {over(group)} AS _known",
-            f"sum(_size) {over(group, ['_bucket NULLS LAST'])} - _size AS _before",
+            f"sum(_size) {over(group, order, ALL_ROWS)} AS _rows",
+            f"sum(if(_low IS NULL, 0, _size)) {over(group, order, ALL_ROWS)} AS _known",
+            f"coalesce(sum(_size) {over(group, order, EARLIER_ROWS)}, 0) AS _before",
         )
         .selectExpr("*", f"inline({wanted_by_source}[_source]) AS (_quantile, _at)")
         .selectExpr("*", f"{position} % 1 AS _fraction", rows(neighbours, "_is_upper", "_rank"))

@@ -8,10 +8,10 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from rentyield.functions.expressions import array, computed, named, quoted, text
+from rentyield.functions.expressions import array, computed, named, quoted, rows, text
 from rentyield.functions.months import month_number
 from rentyield.functions.parsing import without_nan
-from rentyield.functions.series import as_points, compounded, growth
+from rentyield.functions.series import as_points, changes, compounded, filled_in, mean
 from rentyield.schema import require_columns
 
 # Month columns are named like m2012_06 in tables and like 2012-06 in CSV releases.
@@ -72,18 +72,36 @@ class MonthlySeries:
         cells = self.frame.selectExpr("* EXCEPT (history)", "posexplode(history) AS (step, home_value)")
         return cells.withColumns(computed(value_month=self.label("step"))).drop("step")
 
-    def growth(self, after_step: int | str) -> DataFrame:
-        """Per series, ``n_changes`` and ``mean_growth`` after a position, and the raw last ``base_value``."""
-        return self.frame.selectExpr(
-            "* EXCEPT (history)",
-            f"{growth(as_points('history'), after_step)} AS growth",
-            "try_element_at(history, -1) AS base_value",
-        ).selectExpr("* EXCEPT (growth, base_value)", "growth.*", "base_value")
+    def with_changes(self) -> DataFrame:
+        """Add the arrays ``filled``, with values carried across gaps, and ``changes`` to each next month.
+
+        A gap therefore counts as months without growth.
+        """
+        return (
+            self.frame.selectExpr("*", f"{as_points('history')} AS points")
+            .selectExpr("* EXCEPT (points)", f"{filled_in('points', 0, len(self.months) - 1)} AS filled")
+            .selectExpr("*", f"{changes('filled')} AS changes")
+        )
+
+    def growth(self, *window_starts: str) -> DataFrame:
+        """Per series and ``window_start``: the ``n_changes`` after it, their ``mean_growth``, and ``base_value``.
+
+        The base is the raw value of the final month, so a series that lacks it has none.
+        """
+        windows = rows([(text(start), max(self.step(start), 0)) for start in window_starts], "window_start", "skipped")
+        counted = "array_compact(slice(changes, skipped + 1, size(changes))) AS counted"
+        keep = [*self.frame.drop("history").columns, "window_start"]
+        return (
+            self.with_changes()
+            .selectExpr("*", "try_element_at(history, -1) AS base_value", windows)
+            .selectExpr("*", counted)
+            .selectExpr(*keep, "bigint(size(counted)) AS n_changes", f"{mean('counted')} AS mean_growth", "base_value")
+        )
 
     def project(self, window_start: str, as_of: str) -> DataFrame:
         """``growth`` after ``window_start``, and the ``current_value`` it leads to in the month ``as_of``."""
-        gap = month_number(as_of) - self.last_month
-        return self.growth(self.step(window_start)).selectExpr("*", f"{compounded(gap)} AS current_value")
+        value = compounded(month_number(as_of) - self.last_month)
+        return self.growth(window_start).selectExpr("* EXCEPT (window_start)", f"{value} AS current_value")
 
 
 def city_series(home_values: DataFrame, city: str) -> MonthlySeries:

@@ -19,7 +19,7 @@ def listing_versions(spark: SparkSession, folder: str, snapshot: DataFrame) -> M
     """
     table = MergedTable(spark, folder, ["id"], ["version_at", "scrape_id"])
     identity = ["id", "last_scraped AS version_at", "bigint(NULL) AS scrape_id", "false AS delisted"]
-    table.merge(snapshot.selectExpr(*identity, *FEATURES), "snapshot")
+    table.start_from(snapshot.selectExpr(*identity, *FEATURES))
     return table
 
 
@@ -41,7 +41,7 @@ def value_versions(spark: SparkSession, folder: str, block_values: DataFrame) ->
     table = MergedTable(spark, folder, BLOCK_MONTH, NOTICE_ORDER)
     cells = MonthlySeries.from_wide(block_values, ["block_id"]).long().where("home_value IS NOT NULL")
     unrevised = ["bigint(NULL) AS revision_id", "CAST(NULL AS TIMESTAMP_NTZ) AS published_at"]
-    table.merge(cells.selectExpr(*BLOCK_MONTH, "home_value", *unrevised), "index")
+    table.start_from(cells.selectExpr(*BLOCK_MONTH, "home_value", *unrevised))
     return table
 
 

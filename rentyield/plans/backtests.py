@@ -61,7 +61,7 @@ def projection_backtest(spark: SparkSession, data_dir: str, assumptions: Assumpt
     ``flat_median_abs_error`` is the error of assuming no growth, which a projection has to beat.
     """
     series = block_series(spark, data_dir, "city")
-    growth = materialize(series.growth(series.step(assumptions.window_start)))
+    growth = materialize(series.growth(assumptions.window_start))
     notices = (
         valid_notices(read_feed(spark, data_dir, REVISIONS))
         .selectExpr("*", f"{label_to_month('value_month')} - {series.last_month} AS horizon")

@@ -1,15 +1,14 @@
 """The home-value index of small areas over time."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.assumptions import DEFAULTS, Assumptions
-from rentyield.functions.expressions import array, named, over, rows, text
+from rentyield.functions.expressions import array, named, over
 from rentyield.functions.months import month_number
 from rentyield.functions.parsing import positive
-from rentyield.functions.series import as_points, compounded, forward_filled, worst_fall
+from rentyield.functions.series import as_points, compounded, worst_fall
 from rentyield.operators.quantiles import Quantile, summarize
 from rentyield.operators.series import MonthlySeries
 from rentyield.sources.store import publish
@@ -37,8 +36,7 @@ def unpivot_block_values(spark: SparkSession, data_dir: str, output_dir: str | N
 def monthly_value_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry each block's value across its gaps and give the change on the month and the year before."""
     series = block_series(spark, data_dir)
-    filled = series.frame.selectExpr("block_id", "history", f"{forward_filled('history')} AS filled")
-    return filled.selectExpr("*", "posexplode_outer(filled) AS (step, filled_value)").selectExpr(
+    return series.with_changes().selectExpr("*", "posexplode_outer(filled) AS (step, filled_value)").selectExpr(
         "block_id",
         f"{series.label('step')} AS value_month",
         "filled_value",
@@ -61,8 +59,7 @@ def growth_window_sensitivity(
 ) -> DataFrame:
     """Show how each block's projected value depends on where the growth window starts."""
     series = block_series(spark, data_dir)
-    windows = rows([(text(start), series.step(start)) for start in window_starts], "window_start", "start_step")
-    growth = replace(series, frame=series.frame.selectExpr("*", windows)).growth("start_step")
+    growth = series.growth(*window_starts)
     value = compounded(month_number(assumptions.as_of) - series.last_month)
     return growth.selectExpr("block_id", "window_start", "n_changes", "mean_growth", f"{value} AS current_value")
 
@@ -96,7 +93,7 @@ def value_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     series = block_series(spark, data_dir)
     recovery = "get(filter(points, point -> point.step > fall.trough.step AND point.value >= fall.peak.value), 0)"
     return (
-        series.frame.selectExpr("block_id", f"filter({as_points('history')}, point -> point.value > 0) AS points")
+        series.frame.selectExpr("block_id", f"{as_points('history', '> 0')} AS points")
         .where("size(points) > 0")
         .selectExpr("*", f"{worst_fall('points')} AS fall")
         .selectExpr(

@@ -111,7 +111,7 @@ def monthly_zipcode_ranking(
     revenue = analysis.revenue(analysis.clean(last_visit_per_month(scrapes).where("NOT delisted"), analysis.by))
 
     series = city_series(read_table(spark, data_dir, "home_values"), assumptions.city)
-    growing = with_home_values(revenue, series.growth(series.step(assumptions.window_start)))
+    growing = with_home_values(revenue, series.growth(assumptions.window_start))
     valued = growing.withColumns(computed(current_value=compounded(f"month - {series.last_month}")))
     ranking = rank_zipcodes(analysis.estimate_returns(valued).listings, ["break_even_year"], by=analysis.by)
 

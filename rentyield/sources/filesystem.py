@@ -1,19 +1,10 @@
 """File metadata through Hadoop, so that any storage Spark can read works here too."""
 
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Contents(NamedTuple):
-    """What lies at a path: a folder or a single file, with its number of files and bytes."""
-
-    is_folder: bool
-    files: int
-    size: int
-
-
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -25,11 +16,16 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in filesystem.globStatus(location) or ())
 
 
-def contents(spark: SparkSession, path: str) -> Contents:
-    """Measure a file or a folder."""
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder and not a file."""
     filesystem, location = _locate(spark, path)
-    summary = filesystem.getContentSummary(location)
-    return Contents(summary.getDirectoryCount() > 0, summary.getFileCount(), summary.getLength())
+    return filesystem.getFileStatus(location).isDirectory()
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files in and below a folder."""
+    filesystem, location = _locate(spark, folder)
+    return filesystem.getContentSummary(location).getFileCount()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

@@ -30,6 +30,11 @@ class MergedTable:
     version: Sequence[str] = ()
     compact_after: int = 16
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Store ``rows``, which hold each key once, as the table's first content unless it has some."""
+        if not self.exists():
+            publish(rows.withColumn(MERGE_NUMBER, F.lit(0)), self.folder, label=COMPACTED)
+
     def merge(self, changes: DataFrame, batch: str) -> DataFrame:
         """Apply a batch whole or not at all, and return its stored rows. A batch name counts once."""
         history = commits(self.spark, self.folder)
@@ -43,21 +48,29 @@ class MergedTable:
         numbered = changes.withColumn(MERGE_NUMBER, F.lit(history[-1].number if history else 0))
         return publish(numbered, self.folder, label=batch).drop(MERGE_NUMBER)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The winning rows, deletes included. ``only`` restricts them to its values of some key columns."""
-        return self._winners(commits(self.spark, self.folder), only).drop(MERGE_NUMBER)
+    def read(self, only: DataFrame | None = None, clustered: bool = False) -> DataFrame:
+        """The winning rows, deletes included.
+
+        Args:
+            only: restricts them to its values of some key columns.
+            clustered: shuffle by the first key column alone, so that grouping by it afterwards needs no
+                second shuffle. Only for tables in which that column's groups are bounded.
+        """
+        return self._winners(commits(self.spark, self.folder), only, clustered).drop(MERGE_NUMBER)
 
     def exists(self) -> bool:
         """Whether any batch has been merged."""
         return bool(commits(self.spark, self.folder))
 
-    def _winners(self, history: list[Commit], only: DataFrame | None = None) -> DataFrame:
+    def _winners(self, history: list[Commit], only: DataFrame | None = None, clustered: bool = False) -> DataFrame:
         if not history:
             raise FileNotFoundError(f"nothing has been merged into {self.folder}")
         stored = self.spark.read.parquet(*(commit.path for commit in _since_compaction(history)))
         if only is not None:
             # Stored, the keys have a known size: if they are few, the table is filtered without a shuffle.
             stored = stored.join(materialize(only.distinct()), only.columns, "left_semi")
+        if clustered:
+            stored = stored.repartition(self.key[0])
         return latest_rows(stored, self.key, [*self.version, MERGE_NUMBER])
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentyield.functions.expressions import named, over
+from rentyield.functions.expressions import EARLIER_ROWS, named, over
 from rentyield.functions.parsing import money, positive
 from rentyield.operators.cleaning import clean, parse_features
 from rentyield.operators.ordered import Earlier, latest_rows, with_earlier
@@ -119,7 +119,7 @@ def stream_listing_spells(
 def _join_spells(pieces: DataFrame, longest_pause_days: int) -> DataFrame:
     """Per listing, its overlapping or nearby pieces joined into ``spells``."""
     order = ["first_seen", "last_seen"]
-    seen_until = f"max(last_seen) {over(['listing_id'], order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+    seen_until = f"max(last_seen) {over(['listing_id'], order, EARLIER_ROWS)}"
     totals = {"first_seen": "min(first_seen)", "last_seen": "max(last_seen)"}
     totals |= {name: f"sum({name})" for name in ("scrapes", "free_days", "readings")}
     return (

@@ -9,21 +9,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.functions.expressions import named
+from rentyield.operators.lookup import attach
 from rentyield.schema import Feed
-from rentyield.sources.filesystem import contents, find, set_modified
-from rentyield.sources.store import commits, publish_once
+from rentyield.sources.filesystem import count_files, find, is_folder, set_modified
+from rentyield.sources.store import commits, publish
 from rentyield.sources.tables import read_feed, table_path
 
 DEFAULT_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
-BYTES_PER_REPLAYED_FILE = 4 * 2**20
 
 BatchHandler = Callable[[DataFrame, str], object]
 
 
 def files_per_batch(spark: SparkSession, folder: str, batches: int) -> int:
-    """A batch size that works off what lies in the folder in about so many batches, or more if it is a lot."""
-    return min(max(-(-(contents(spark, folder).files - 1) // batches), 1), MAX_FILES_PER_BATCH)
+    """A batch size that works off what lies in the folder in at least so many batches, if it has that many files."""
+    return min(max(count_files(spark, folder) // batches, 1), MAX_FILES_PER_BATCH)
 
 
 def watch_feed(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str, batches: int) -> DataFrame:
@@ -32,17 +32,27 @@ def watch_feed(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str,
     A folder is read in place, and may go on receiving files. A single file is a closed archive; it is
     cut up by time of arrival below ``output_dir`` and replayed from there.
     """
-    path = table_path(data_dir, feed.name)
-    stored = contents(spark, path)
-    if not stored.is_folder:
-        pieces = batches * (1 + stored.size // (batches * BYTES_PER_REPLAYED_FILE))
-        replay = f"{output_dir}/replay"
-        publish_once(spark, replay, lambda: read_feed(spark, data_dir, feed).repartitionByRange(pieces, feed.arrival))
-        path = commits(spark, replay)[-1].path
-        # A file stream takes the oldest files first.
-        for position, piece in enumerate(find(spark, f"{path}/part-*"), start=1):
-            set_modified(spark, piece, position * 1000)
-    return spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch(spark, path, batches)).parquet(path)
+    folder = table_path(data_dir, feed.name)
+    if not is_folder(spark, folder):
+        folder = _replay(read_feed(spark, data_dir, feed), feed.arrival, f"{output_dir}/replay", batches)
+    reader = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch(spark, folder, batches))
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
+def _replay(archive: DataFrame, arrival: str, folder: str, periods: int) -> str:
+    """Write the rows once, in equally long periods of arrival, and return where they lie."""
+    spark = archive.sparkSession
+    if not commits(spark, folder):
+        day = f"unix_date(date({arrival}))"
+        spanned = attach(archive, archive.selectExpr(f"min({day}) AS first_day", f"max({day}) AS last_day"), [])
+        period = f"({day} - first_day) * {periods:d} DIV (last_day - first_day + 1) AS period"
+        publish(spanned.selectExpr(*archive.columns, period), folder, partition_by=["period"])
+    path = commits(spark, folder)[-1].path
+    # A file stream takes the oldest files first.
+    for period in range(periods):
+        for file in find(spark, f"{path}/period={period}/part-*"):
+            set_modified(spark, file, (period + 1) * 1000)
+    return path
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

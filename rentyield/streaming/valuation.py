@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentyield.assumptions import DEFAULTS, Assumptions
 from rentyield.functions.expressions import computed, named
 from rentyield.functions.months import label_to_month, month_number, month_to_label
-from rentyield.functions.series import compounded, growth
+from rentyield.functions.series import changes, compounded, filled_in, mean
 from rentyield.operators import versions
 from rentyield.operators.availability import annualize
 from rentyield.operators.bands import flag_prices
@@ -132,19 +132,19 @@ def stream_value_projection(
 ) -> DataFrame:
     """Keep every block's projected home value current as new and restated months arrive.
 
-    Only the blocks that a batch touches are projected anew, each from its own latest month. Stores
+    Each block is projected from its own latest month, and again whenever a batch touches it. Stores
     ``value_versions``, ``quarantined_notices`` and ``block_projections``.
     """
     folder = job_folder(spark, output_dir, "stream_value_projection")
     values = versions.value_versions(spark, f"{folder}/value_versions", read_table(spark, data_dir, "block_values"))
     quarantine = MergedTable(spark, f"{folder}/quarantined_notices", ["revision_id"])
     projections = MergedTable(spark, f"{folder}/block_projections", ["block_id"])
-    projections.merge(_project_blocks(values.read(), assumptions), "index")
 
     def handle(revisions: DataFrame, name: str) -> None:
         quarantine.merge(versions.malformed_notices(revisions), name)
         touched = values.merge(versions.valid_notices(revisions), name).select("block_id")
-        projections.merge(_project_blocks(values.read(only=touched), assumptions), name)
+        outdated = values.read(only=touched if projections.exists() else None, clustered=True)
+        projections.merge(_project_blocks(outdated, assumptions), name)
 
     catch_up(watch_feed(spark, data_dir, REVISIONS, folder, batches), folder, handle)
     return projections.read().where("base_value IS NOT NULL")
@@ -158,12 +158,10 @@ def _project_blocks(values: DataFrame, assumptions: Assumptions) -> DataFrame:
         values.selectExpr("*", f"{label_to_month('value_month')} AS step")
         .groupBy("block_id")
         .agg(*named(points=f"sort_array({known})"))
-        .selectExpr(
-            "block_id",
-            "try_element_at(points, -1) AS latest",
-            "latest.value AS base_value",
-            f"{growth('points', month_number(assumptions.window_start))}.mean_growth AS mean_growth",
-        )
+        .selectExpr("*", "try_element_at(points, -1) AS latest")
+        .selectExpr("*", f"{filled_in('points', month_number(assumptions.window_start), 'latest.step')} AS filled")
+        .selectExpr("*", f"array_compact({changes('filled')}) AS counted")
+        .selectExpr("*", "latest.value AS base_value", f"{mean('counted')} AS mean_growth")
         .selectExpr(
             "block_id",
             f"if(latest IS NULL, NULL, {month_to_label('latest.step')}) AS last_month",
