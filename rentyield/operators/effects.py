@@ -2,19 +2,19 @@
 
 Spark reduces the rows to the normal equations, which are sparse cross-tabulations of the factors.
 Conjugate gradients solve them even where the effects are not unique, since the fitted values are.
-Only vectors with one number per level are ever held outside Spark.
+Each step is scaled by the levels' weights, so that rare and common levels converge alike.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rentyield.functions.expressions import array, named, quoted, rows
-from rentyield.operators.lookup import attach, pin
+from rentyield.functions.expressions import array, named, number, quoted, rows
+from rentyield.operators.lookup import attach, is_small, pin
+from rentyield.sources.workspace import materialize
 
 # The fit ends when no level's mean residual is larger.
 TOLERANCE = 1e-11
@@ -22,54 +22,57 @@ MAX_STEPS = 10_000
 
 
 def with_additive_fit(cells: DataFrame, factors: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Add ``fitted``: the sum of effects that minimises the weighted squared error of ``value``.
+    """Add ``fitted``: the sum of effects that minimises the weighted squared error of the finite ``value``.
 
     ``cells`` is read more than once, so pass a stored table.
     """
     levels = {f"_level_{at}": f"xxhash64({at}, {quoted(factor)})" for at, factor in enumerate(factors)}
-    keyed = cells.select("*", *named(**levels))
-    per_level = keyed.selectExpr(f"explode({array(levels)}) AS level", f"double({weight}) AS weight", f"{value} AS value")
-    margins = per_level.groupBy("level").agg(*named(weight="sum(weight)", total="sum(weight * value)"))
-    ids, weights, totals = (column.to_numpy() for column in margins.toArrow().sort_by("level").columns)
-
-    crossed = keyed.selectExpr(rows(product(levels, levels), "level", "other"), f"double({weight}) AS weight")
-    equations = pin(crossed.groupBy("level", "other").agg(*named(weight="sum(weight)")))
-    if equations.isLocal():
-        multiply = partial(_product, equations.toArrow(), ids)
-    else:
-        multiply = partial(_distributed_product, equations, ids)
-    effects = cells.sparkSession.createDataFrame(pa.table({"level": ids, "effect": _solve(multiply, totals, weights)}))
+    keyed = cells.select("*", *named(**levels, _weight=f"double({weight})"))
+    margins = (
+        keyed.selectExpr(f"explode({array(levels)}) AS _level", "_weight", f"{value} AS _value")
+        .groupBy(*named(level="_level"))
+        .agg(*named(weight="sum(_weight)", residual="sum(_weight * _value)"))
+    )
+    crossed = keyed.selectExpr(rows(product(levels, levels), "level", "other"), "_weight")
+    equations = pin(crossed.groupBy("level", "other").agg(*named(overlap="sum(_weight)")))
+    effects = (_solve_in_memory if is_small(equations) else _solve_on_tables)(equations, margins)
 
     for level in levels:
         keyed = attach(keyed, effects.toDF(level, f"{level}_effect"), [level])
-    return keyed.selectExpr(*map(quoted, cells.columns), f"{' + '.join(f'{level}_effect' for level in levels)} AS fitted")
+    fitted = " + ".join(f"{level}_effect" for level in levels)
+    return keyed.selectExpr(*map(quoted, cells.columns), f"{fitted} AS fitted")
 
 
-def _solve(multiply: Callable[[np.ndarray], np.ndarray], totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Conjugate gradients, scaled by each level's weight so that rare and common levels converge alike."""
-    if not np.isfinite(totals).all():
-        raise ValueError("effects can only be fitted to finite values")
-    effects, residual, direction = np.zeros_like(totals), totals, totals / weights
+def _solve_in_memory(equations: DataFrame, margins: DataFrame) -> DataFrame:
+    """For equations within the broadcast limits, where a Spark job per step would only add latency."""
+    ids, weights, residual = (column.to_numpy() for column in margins.toArrow().sort_by("level").columns)
+    *pairs, overlap = (column.to_numpy() for column in equations.toArrow().columns)
+    level, other = np.searchsorted(ids, pairs)
+    effects, direction, previous_size = np.zeros(len(ids)), np.zeros(len(ids)), 1.0
     for _ in range(MAX_STEPS):
         if np.all(np.abs(residual / weights) < TOLERANCE):
-            return effects
+            return margins.sparkSession.createDataFrame(pa.table({"level": ids, "effect": effects}))
         size = residual @ (residual / weights)
-        change = multiply(direction)
+        direction = residual / weights + size / previous_size * direction
+        change = np.bincount(level, overlap * direction[other], len(ids))
         stride = size / (direction @ change)
-        effects, residual = effects + stride * direction, residual - stride * change
-        direction = residual / weights + residual @ (residual / weights) / size * direction
+        effects, residual, previous_size = effects + stride * direction, residual - stride * change, size
     raise ArithmeticError(f"the effects did not converge in {MAX_STEPS} steps")
 
 
-def _product(equations: pa.Table | pa.RecordBatch, ids: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    level, other = (np.searchsorted(ids, equations[name].to_numpy()) for name in ("level", "other"))
-    return np.bincount(level, equations["weight"].to_numpy() * vector[other], len(ids))
-
-
-def _distributed_product(equations: DataFrame, ids: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = sum((_product(batch, ids, vector) for batch in batches), np.zeros_like(vector))
-        yield pa.record_batch({"level": ids, "part": part})
-
-    parts = equations.mapInArrow(partial_products, "level bigint, part double")
-    return parts.groupBy("level").agg(*named(total="sum(part)")).toArrow().sort_by("level")["total"].to_numpy()
+def _solve_on_tables(equations: DataFrame, margins: DataFrame) -> DataFrame:
+    """The same steps for any number of levels, with one table row per level."""
+    state, previous_size = materialize(margins.selectExpr("*", "0D AS effect", "0D AS direction")), 1.0
+    for _ in range(MAX_STEPS):
+        worst, size = state.selectExpr("max(abs(residual / weight))", "sum(residual * residual / weight)").first()
+        if worst < TOLERANCE:
+            return state.select("level", "effect")
+        direction = f"residual / weight + {number(size / previous_size)} * direction AS direction"
+        state = state.selectExpr("* EXCEPT (direction)", direction)
+        products = equations.join(state.selectExpr("level AS other", "direction"), "other")
+        changes = products.groupBy("level").agg(*named(change="sum(overlap * direction)"))
+        state = materialize(state.join(changes, "level"))
+        stride = number(size / state.selectExpr("sum(direction * change)").first()[0])
+        moved = [f"effect + {stride} * direction AS effect", f"residual - {stride} * change AS residual"]
+        state, previous_size = state.selectExpr("level", "weight", "direction", *moved), size
+    raise ArithmeticError(f"the effects did not converge in {MAX_STEPS} steps")

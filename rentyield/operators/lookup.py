@@ -5,7 +5,6 @@ work to a handful of tasks. The statistics travel to the rows instead, once thei
 """
 
 from collections.abc import Sequence
-from weakref import WeakSet
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,25 +15,25 @@ from rentyield.sources.workspace import materialize
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-_pinned_as_files: WeakSet[DataFrame] = WeakSet()
-
 
 def pin(table: DataFrame) -> DataFrame:
     """Compute a table that is expected to be small, so that every later step sees the same rows.
 
     Within the broadcast limits its rows become part of the plan. Beyond them it is written to the
-    shared folder. Either way it is whole and no longer depends on any executor.
+    shared folder. Either way it is whole and no longer depends on any executor. A table that may well
+    be large is better passed through ``materialize`` first, or it would be computed twice.
     """
-    if table in _pinned_as_files or table.isLocal():
-        return table
     head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        stored = materialize(table)
-        _pinned_as_files.add(stored)
-        return stored
+        return materialize(table)
     return table.sparkSession.createDataFrame(head, table.schema)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table was pinned within the broadcast limits, or only selects from one that was."""
+    return table._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
+
+
 def attach(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``frame``, with null keys matching each other.
 
@@ -44,8 +43,9 @@ def attach(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     if not on:
         (row,) = table.take(2)
         return frame.withColumns({field.name: F.lit(row[field.name]).cast(field.dataType) for field in table.schema})
-    table = pin(table)
+    if not is_small(table):
+        table = pin(table)
     aliases = {key: f"_attached_{key}" for key in on}
     side = table.withColumnsRenamed(aliases)
     same_key = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
-    return frame.join(F.broadcast(side) if table.isLocal() else side, F.expr(same_key), how).drop(*aliases.values())
+    return frame.join(F.broadcast(side) if is_small(table) else side, F.expr(same_key), how).drop(*aliases.values())

@@ -134,5 +134,6 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _correlation(x: str, y: str) -> str:
-    # corr() fails on a constant column under ANSI arithmetic.
-    return f"try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y}))"
+    # corr() fails on a constant column under ANSI arithmetic, or divides by the rounding error of its variance.
+    both_vary = f"min({x}) < max({x}) AND min({y}) < max({y})"
+    return f"if({both_vary}, try_divide(covar_pop({x}, {y}), stddev_pop({x}) * stddev_pop({y})), NULL)"

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rentyield.functions.expressions import ALL_ROWS, EARLIER_ROWS, array, computed, named, number, over, quoted, rows
+from rentyield.functions.expressions import ALL_ROWS, EARLIER_ROWS, array, computed, named, number, over, rows
 from rentyield.functions.parsing import without_nan
 from rentyield.operators.lookup import attach, pin
 
@@ -19,11 +19,11 @@ BUCKETS_PER_DOUBLING = 4096
 BUCKETS_PER_SPLIT = 65536
 SKETCH_ACCURACY = 10_000
 
-# A bucket knows its smallest and its greatest value, so these ranks need no further look.
-_SETTLED = "(_low <=> _high OR _rank = 0 OR _rank = _size - 1)"
-_BUCKET_CONTENT = {"_size": "sum(_weight)", "_low": "min(_value)", "_high": "max(_value)"}
-# A pick is one of the two ranks that a quantile is interpolated between.
-_PICK = ["_source", "_quantile", "_is_upper", "_fraction", "_rows", "_rank"]
+_BUCKET = {"_size": "sum(_weight)", "_low": "min(_value)", "_high": "max(_value)"}
+# A pick is one of the two values that a quantile is interpolated between, as a rank within a bucket.
+_PICK = ["_quantile", "_is_upper", "_source", "_fraction", "_rows", "_rank"]
+# A bucket knows its smallest and its greatest value, so these picks need no further look.
+_SETTLED = "(pick._low <=> pick._high OR pick._rank IN (0, pick._size - 1))"
 
 
 class Quantile(NamedTuple):
@@ -49,30 +49,31 @@ def exact_quantiles(
     """One row per group with the named quantiles, interpolated linearly at position q * (n - 1).
 
     Args:
-        frame: is scanned more than once for some inputs, and must give the same rows each time.
+        frame: is scanned at once, for some inputs repeatedly, and must give the same rows each time.
         count: adds a column of this name with the group's number of rows.
         weight: how many rows each row stands for, where the input is already counted.
     """
     values = frame.selectExpr(
-        *map(quoted, by),
+        *by,
         f"bigint({weight}) AS _weight",
         f"posexplode({array(map(without_nan, _sources(quantiles)))}) AS (_source, _value)",
     )
-    picks = pin(_first_picks(values, by, quantiles))
-    while not (unsettled := picks.where(f"NOT {_SETTLED}")).isEmpty():
-        picks = pin(picks.where(_SETTLED).unionByName(_finer_picks(values, by, unsettled)))
+    groups = _by_group(_first_picks(values, by, quantiles), by)
+    while not groups.where(f"exists(_picks, pick -> NOT {_SETTLED})").isEmpty():
+        picks = groups.selectExpr(*by, "explode(_picks) AS pick")
+        settled, unsettled = (picks.where(which).selectExpr(*by, "pick.*") for which in (_SETTLED, f"NOT {_SETTLED}"))
+        groups = _by_group(settled.unionByName(_finer_picks(values, by, unsettled)), by)
 
-    measures = {count: "coalesce(max(_rows), 0)"} if count else {}
-    measures |= {name: _interpolated(index) for index, name in enumerate(quantiles)}
-    return (picks.coalesce(1) if picks.isLocal() else picks).groupBy(*by).agg(*named(**measures))
+    sizes = [f"coalesce(get(_picks, 0)._rows, 0) AS {count}"] if count else []
+    return groups.selectExpr(*by, *sizes, *(f"{_interpolated(at)} AS {name}" for at, name in enumerate(quantiles)))
 
 
 def approx_quantiles(
     frame: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile], count: str | None = None
 ) -> DataFrame:
     """Like ``exact_quantiles`` in a single scan, with ranks off by at most 1 / ``SKETCH_ACCURACY``."""
-    measures = {count: "count(*)"} if count else {}
-    return frame.groupBy(*by).agg(*named(**measures, **sketched(quantiles)))
+    sizes = {count: "count(*)"} if count else {}
+    return pin(frame.groupBy(*by).agg(*named(**sizes, **sketched(quantiles))))
 
 
 def sketched(quantiles: Mapping[str, Quantile]) -> dict[str, str]:
@@ -90,7 +91,7 @@ def summarize(frame: DataFrame, by: Sequence[str], **measures: str | Quantile) -
     quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
     ordinary = {name: measure for name, measure in measures.items() if name not in quantiles}
     summary = attach(frame.groupBy(*by).agg(*named(**ordinary)), exact_quantiles(frame, by, quantiles), by)
-    return summary.selectExpr(*map(quoted, [*by, *measures]))
+    return summary.selectExpr(*by, *measures)
 
 
 def _sources(quantiles: Mapping[str, Quantile]) -> list[str]:
@@ -101,8 +102,8 @@ def _first_picks(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, Q
     """Count values into logarithmic buckets, which need no knowledge of their range."""
     # The logarithm of a double lies within -1074..1024; the shift keeps it positive and the cap admits infinity.
     magnitude = f"floor((least(log2(abs(_value)), 1025) + 1076) * {BUCKETS_PER_DOUBLING})"
-    buckets = values.groupBy(*by, "_source", *named(_bucket=f"sign(_value) * {magnitude}"))
-    group, order = [*map(quoted, by), "_source"], ["_bucket NULLS LAST"]
+    buckets = values.groupBy(*by, "_source", *named(_bucket=f"sign(_value) * {magnitude}")).agg(*named(**_BUCKET))
+    group, order = [*by, "_source"], ["_bucket NULLS LAST"]
     wanted_by_source = array(
         array(f"struct({index}, {number(at)})" for index, (of, at) in enumerate(quantiles.values()) if of == source)
         for source in _sources(quantiles)
@@ -110,7 +111,7 @@ def _first_picks(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, Q
     position = "(_at * greatest(_known - 1, 0))"
     neighbours = [("false", f"floor({position}) - _before"), ("true", f"ceil({position}) - _before")]
     return (
-        buckets.agg(*named(**_BUCKET_CONTENT))
+        (buckets.repartition(*by) if by else buckets)
         .selectExpr(
             "*",
             f"sum(_size) {over(group, order, ALL_ROWS)} AS _rows",
@@ -120,7 +121,6 @@ def _first_picks(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, Q
         .selectExpr("*", f"inline({wanted_by_source}[_source]) AS (_quantile, _at)")
         .selectExpr("*", f"{position} % 1 AS _fraction", rows(neighbours, "_is_upper", "_rank"))
         .where("_rank >= 0 AND _rank < _size")
-        .selectExpr(*map(quoted, by), *_PICK, *_BUCKET_CONTENT)
     )
 
 
@@ -128,19 +128,22 @@ def _finer_picks(values: DataFrame, by: Sequence[str], picks: DataFrame) -> Data
     """Split each pick's bucket evenly and keep the part that holds its rank."""
     inside = attach(values, picks, [*by, "_source"], "inner").where("_value BETWEEN _low AND _high")
     part = f"floor((_value - _low) / (_high - _low) * {BUCKETS_PER_SPLIT})"
-    before = f"sum(_size) {over([*map(quoted, by), '_quantile', '_is_upper'], ['_bucket'])} - _size"
+    before = f"sum(_size) {over([*by, '_quantile', '_is_upper'], ['_bucket'])} - _size"
     return (
         inside.groupBy(*by, *_PICK, *named(_bucket=part))
-        .agg(*named(**_BUCKET_CONTENT))
+        .agg(*named(**_BUCKET))
         .withColumns(computed(_rank=f"_rank - ({before})"))
         .where("_rank >= 0 AND _rank < _size")
         .drop("_bucket")
     )
 
 
-def _interpolated(index: int) -> str:
-    value = "if(_rank = 0, _low, _high)"
-    lower = f"max(if(_quantile = {index} AND NOT _is_upper, {value}, NULL))"
-    upper = f"max(if(_quantile = {index} AND _is_upper, {value}, NULL))"
-    fraction = f"max(if(_quantile = {index}, _fraction, NULL))"
-    return f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * {fraction})"
+def _by_group(picks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per group with its ``_picks``: the lower and the upper one of each quantile in turn."""
+    return pin(picks.groupBy(*by).agg(*named(_picks=f"sort_array(collect_list(struct({', '.join([*_PICK, *_BUCKET])})))")))
+
+
+def _interpolated(quantile: int) -> str:
+    picks = [f"get(_picks, {2 * quantile + is_upper})" for is_upper in (0, 1)]
+    lower, upper = (f"if({pick}._rank = 0, {pick}._low, {pick}._high)" for pick in picks)
+    return f"if({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * {picks[0]}._fraction)"

@@ -86,7 +86,7 @@ class Analysis:
 
     def prepare(self, cleaned: DataFrame) -> Prepared:
         """Flag outlying prices by borough and impute missing floor area from the others."""
-        bands = pin(band_bounds(cleaned, PRICES, [*self.by, "borough"], self._band, self.quantiles))
+        bands = band_bounds(cleaned, PRICES, [*self.by, "borough"], self._band, self.quantiles)
         flagged = flag_prices(cleaned, bands, self.by)
         rates = pin(rent_rates(flagged, self.by))
         return Prepared(flagged, fill_area(flagged, rates, self.by), bands, rates)
@@ -96,7 +96,7 @@ class Analysis:
 
         Listings without a valid price still count towards both availability bands.
         """
-        bands = pin(band_bounds(prepared, HORIZONS, self.by, self._band, self.quantiles))
+        bands = band_bounds(prepared, HORIZONS, self.by, self._band, self.quantiles)
         marked = mark_kept(annualize(prepared, bands, self.by), self.by, self._band, self.quantiles)
         return Revenue(self.with_revenue(marked), bands)
 

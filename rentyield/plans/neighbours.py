@@ -59,7 +59,7 @@ def listing_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = on_grid(read_table(spark, data_dir, "listings"), HOTSPOT_CELLS_PER_DEGREE).select("id", *CELL)
     cells = materialize(listings.groupBy(*CELL).agg(*named(listings="count(*)", label="min(id)")))
     dense = attach(cells, cells.selectExpr("avg(listings) AS usual"), []).where("listings > usual").drop("usual")
-    joined = join_up(dense).withColumnRenamed("label", "hotspot_id")
+    joined = materialize(join_up(dense).withColumnRenamed("label", "hotspot_id"))
     sizes = joined.groupBy("hotspot_id").agg(*named(hotspot_cells="count(*)", hotspot_listings="sum(listings)"))
     hotspots = attach(joined.drop("listings"), sizes, ["hotspot_id"])
     return attach(listings, hotspots, CELL, "inner").select("id", *sizes.columns)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from weakref import WeakKeyDictionary
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentyield.sources.filesystem import temporary_folder
 
 _scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_materialized: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +47,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, lets later scans read only
     the columns they need, and tells the planner the table's true size.
     """
+    if frame in _materialized:
+        return frame
     path = scratch_path(frame.sparkSession)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _materialized.add(stored)
+    return stored

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentyield.functions.expressions import named
 from rentyield.operators.lookup import attach
 from rentyield.schema import Feed
+from rentyield.session import STATE_ON_DISK, unless_set
 from rentyield.sources.filesystem import count_files, find, is_folder, set_modified
 from rentyield.sources.store import commits, publish
 from rentyield.sources.tables import read_feed, table_path
@@ -72,15 +73,9 @@ def catch_up(stream: DataFrame, output_dir: str, handle: BatchHandler) -> None:
 
     If the stream has never delivered anything, it is called with an empty batch so that its tables exist.
     """
-    checkpoint = f"{output_dir}/checkpoint"
-    (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    spark = stream.sparkSession
+    spark, checkpoint = stream.sparkSession, f"{output_dir}/checkpoint"
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+    with unless_set(spark, STATE_ON_DISK):
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     if not find(spark, f"{checkpoint}/commits/[0-9]*"):
         handle(spark.createDataFrame([], stream.schema), "empty")
