@@ -43,6 +43,11 @@ def number(value: float | str) -> str:
     return f"({value})" if isinstance(value, str) else f"{float(value)!r}D"
 
 
+def clamped(value: str, low: float, high: float) -> str:
+    """A non-null value held within two limits."""
+    return f"least(greatest({value}, {number(low)}), {number(high)})"
+
+
 def array(items: Iterable[object]) -> str:
     """An array of formulas or integers."""
     return f"array({', '.join(map(str, items))})"

@@ -25,9 +25,14 @@ def changes(filled: str) -> str:
     return f"transform({filled}, (value, at) -> try_divide(get({filled}, at + 1), value) - 1)"
 
 
+def total(values: str) -> str:
+    """The sum of an array without nulls."""
+    return f"aggregate({values}, 0D, (so_far, value) -> so_far + value)"
+
+
 def mean(values: str) -> str:
     """The mean of an array column without nulls; null if it is empty."""
-    return f"try_divide(aggregate({values}, 0D, (total, value) -> total + value), size({values}))"
+    return f"try_divide({total(values)}, size({values}))"
 
 
 def compounded(months: int | str) -> str:

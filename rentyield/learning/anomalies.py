@@ -12,7 +12,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.functions.expressions import array, computed, named, text
-from rentyield.functions.parsing import without_nan
 from rentyield.operators.cleaning import parse_features
 from rentyield.operators.lookup import attach
 from rentyield.operators.quantiles import Quantile, approx_quantiles
@@ -49,14 +48,15 @@ def learn_listing_anomalies(spark: SparkSession, data_dir: str, output_dir: str
     ``main_cause``. A listing without any measure scores 0. Stores ``anomaly_model``.
     """
     listings = parse_features(read_table(spark, data_dir, "listings"), ["id", "accommodates"])
-    finite = {name: f"if(abs({value}) < double('inf'), {without_nan(value)}, NULL)" for name, value in MEASURES.items()}
+    finite = {name: f"if(abs({value}) < double('inf'), {value}, NULL)" for name, value in MEASURES.items()}
     measured = _without_location(materialize(listings.select("id", "zip", *named(**finite))))
 
     folder = job_folder(spark, output_dir, "learn_listing_anomalies")
     model = publish(_fit(measured), f"{folder}/anomaly_model").first()
     score = partial(_score, means=np.array(model.means), covariance=np.array(model.covariance))
     scores = measured.mapInPandas(score, "id bigint, anomaly_score double, measures int, main_cause string")
-    return scores.selectExpr("id", "anomaly_score", f"anomaly_score > {ALARM_SCORE} AS is_anomaly", "main_cause", "measures")
+    alarm = f"anomaly_score > {ALARM_SCORE} AS is_anomaly"
+    return scores.selectExpr("id", "anomaly_score", alarm, "main_cause", "measures")
 
 
 def _without_location(measured: DataFrame) -> DataFrame:
@@ -64,13 +64,14 @@ def _without_location(measured: DataFrame) -> DataFrame:
     centred = attach(measured, measured.selectExpr("avg(nightly_price) AS overall"), [])
     premium = f"sum(nightly_price - overall) / (count(nightly_price) + {ZIP_SHRINKAGE})"
     premiums = centred.where("zip IS NOT NULL").groupBy("zip").agg(*named(premium=premium))
-    adjusted = attach(measured, premiums, ["zip"]).withColumns(computed(nightly_price="nightly_price - coalesce(premium, 0)"))
-    return adjusted.select("id", *MEASURES)
+    adjusted = computed(nightly_price="nightly_price - coalesce(premium, 0)")
+    return attach(measured, premiums, ["zip"]).withColumns(adjusted).select("id", *MEASURES)
 
 
 def _fit(measured: DataFrame) -> DataFrame:
     """One row with the means, and each covariance over the listings that have both measures."""
-    limits = {f"{name}_{end}": Quantile(name, at) for name in MEASURES for end, at in (("low", TRIM), ("high", 1 - TRIM))}
+    limits = {f"{name}_low": Quantile(name, TRIM) for name in MEASURES}
+    limits |= {f"{name}_high": Quantile(name, 1 - TRIM) for name in MEASURES}
     held = attach(measured, approx_quantiles(measured, [], limits), []).selectExpr(
         *(f"if({name} IS NULL, NULL, least(greatest({name}, {name}_low), {name}_high)) AS {name}" for name in MEASURES)
     )

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentyield.functions.expressions import array, computed, named, number
+from rentyield.functions.expressions import array, clamped, computed, named
 from rentyield.functions.parsing import money, positive, without_nan, zip_number
 from rentyield.learning.ridge import fit_ridge, load_model, save_model, side_by_side
 from rentyield.sources.store import publish
@@ -49,12 +49,13 @@ class Attribute:
         """Add ``label`` and the ``features`` vector."""
         categories = {f"category_{at}": f"coalesce(string({value}), '')" for at, value in enumerate(self.categories)}
         numbers = array(f"coalesce(double({value}), 0), double({value} IS NULL)" for value in self.numbers)
-        inputs = listings.withColumns({**computed(label=self.label, **categories), "numbers": array_to_vector(F.expr(numbers))})
-        hashed = FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=self.slots).transform(inputs)
-        assembled = VectorAssembler(inputCols=["numbers", "hashed"], outputCol="features").transform(
-            hashed.withMetadata("numbers", {"ml_attr": {"num_attrs": 2 * len(self.numbers)}})
-        )
-        return assembled.drop("numbers", "hashed", *categories)
+        # Told the width of the vector, the assembler need not read a row to find it.
+        width = {"ml_attr": {"num_attrs": 2 * len(self.numbers)}}
+        vector = array_to_vector(F.expr(numbers)).alias("numbers", metadata=width)
+        inputs = listings.withColumns(computed(label=self.label, **categories)).select("*", vector)
+        hasher = FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=self.slots)
+        assembler = VectorAssembler(inputCols=["numbers", "hashed"], outputCol="features")
+        return assembler.transform(hasher.transform(inputs)).drop("numbers", "hashed", *categories)
 
     def fit(self, featured: DataFrame) -> LinearRegressionModel:
         """Learn from the rows that have a label."""
@@ -65,9 +66,8 @@ class Attribute:
 
     def predict(self, model: LinearRegressionModel, featured: DataFrame) -> DataFrame:
         """Replace the ``features`` by the prediction."""
-        low, high = map(number, self.limits)
-        value = f"least(greatest({'exp(prediction)' if self.logarithmic else 'prediction'}, {low}), {high})"
-        return model.transform(featured).withColumns(computed(**{self.prediction: value})).drop("features", "prediction")
+        value = clamped("exp(prediction)" if self.logarithmic else "prediction", *self.limits)
+        return model.transform(featured).selectExpr("* EXCEPT (features, prediction)", f"{value} AS {self.prediction}")
 
 
 def _between(value: str, low: float, high: float) -> str:
@@ -76,7 +76,8 @@ def _between(value: str, low: float, high: float) -> str:
 
 def _free_share(*horizons: int) -> str:
     """The share of free days within the first of these horizons that has a possible count."""
-    return f"coalesce({', '.join(f'{_between(f"availability_{days}", 0, days)} / {days}' for days in horizons)})"
+    shares = (_between(f"availability_{days}", 0, days) + f" / {days}" for days in horizons)
+    return f"coalesce({', '.join(shares)})"
 
 
 _SIZE = (
@@ -102,7 +103,7 @@ NIGHTLY_PRICE = Attribute(
     name="price",
     prediction="predicted_price",
     label=positive(money("price")),
-    numbers=(*_SIZE, f"ln({_between('square_feet', 100, 10_000)})", f"{_between('review_scores_rating', 0, 100)} / 100"),
+    numbers=(*_SIZE, f"ln({_between('square_feet', 100, 10_000)})", _between("review_scores_rating", 0, 100)),
     categories=(*_KIND, "lower(trim(neighbourhood_cleansed))", zip_number("zipcode")),
     slots=512,
     typical=120,
@@ -113,7 +114,12 @@ AVAILABILITY = Attribute(
     name="availability_365",
     prediction="predicted_days",
     label=_between("availability_365", 1, 365),
-    numbers=(_free_share(90, 60, 30), f"pow({_free_share(90, 60, 30)}, 2)", _free_share(60, 90, 30), _free_share(30, 60, 90)),
+    numbers=(
+        _free_share(90, 60, 30),
+        f"pow({_free_share(90, 60, 30)}, 2)",
+        _free_share(60, 90, 30),
+        _free_share(30, 60, 90),
+    ),
     categories=("availability_90 BETWEEN 1 AND 90",),
     slots=16,
     typical=150,

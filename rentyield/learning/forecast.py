@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentyield.assumptions import DEFAULTS, Assumptions
-from rentyield.functions.expressions import array, rows
+from rentyield.functions.expressions import array, clamped, rows
 from rentyield.functions.months import month_to_label
 from rentyield.functions.parsing import positive
-from rentyield.functions.series import as_points, compounded
+from rentyield.functions.series import compounded, total
 from rentyield.learning.ridge import fit_ridge, load_model, save_model
 from rentyield.operators.quantiles import Quantile, exact_quantiles
 from rentyield.operators.series import MonthlySeries
@@ -29,54 +29,11 @@ LOOKBACK_MONTHS = (6, 12, 24, 36)
 MIN_TRAINING_YEARS = 2
 # A step in the logarithm beyond this is a slip in the data, such as an extra digit, and not the market.
 SPIKE = 1.0
+# The last value is checked for such a slip against the median of this many months.
+SPIKE_CHECK_MONTHS = 5
 PENALTY = 1e-4
 
 
-def fit_forecaster(series: MonthlySeries, horizons: int) -> LinearRegressionModel:
-    """Learn to forecast 1 to ``horizons`` months beyond the end of such series."""
-    years = max(MIN_TRAINING_YEARS, math.ceil(horizons / 12))
-    origins = array(len(series.months) - 1 - 12 * year for year in range(1, years + 1))
-    past = _with_features(series.frame.selectExpr("history", f"explode({origins}) AS origin"), horizons)
-    examples = past.selectExpr("features", "ln(get(history, origin + horizon) / level) AS target", "1D / horizon AS weight")
-    return fit_ridge(materialize(examples).where(f"abs(target) < {SPIKE}"), 2 * len(LOOKBACK_MONTHS) + horizons, PENALTY, 0)
-
-
-def forecast(model: LinearRegressionModel, series: MonthlySeries, horizons: int) -> DataFrame:
-    """One row per ``horizon`` with its ``forecast``, for each series that has a positive last value."""
-    latest = _with_features(series.frame.selectExpr("*", f"{len(series.months) - 1} AS origin"), horizons)
-    value = f"level * exp(least(greatest(prediction, -{SPIKE}), {SPIKE})) AS forecast"
-    return model.transform(latest).selectExpr(*series.frame.drop("history").columns, "horizon", value)
-
-
-def _with_features(series: DataFrame, horizons: int) -> DataFrame:
-    """Per series, ``origin`` and ``horizon``: the ``level`` to grow from, and ``features`` known at the origin."""
-    known = f"least(origin, {max(LOOKBACK_MONTHS)})"
-    points = as_points(f"slice(history, origin - {known} + 1, {known} + 1)", "> 0")
-    move = "struct(later.step, later.step - points[at].step AS months, ln(later.value / points[at].value) AS change)"
-    moves = f"filter(transform(slice(points, 2, size(points)), (later, at) -> {move}), move -> abs(move.change) < {SPIKE})"
-    usual = "sort_array(slice(points.value, -least(size(points), 5), 5))[int((least(size(points), 5) - 1) / 2)]"
-
-    paces = []
-    for span in LOOKBACK_MONTHS:
-        change, months = (
-            f"aggregate(moves, 0D, (total, move) -> total + if(move.step > {known} - {span}, move.{part}, 0))"
-            for part in ("change", "months")
-        )
-        # The share of the span without data lets the model put the market's pace in for it.
-        paces += [f"{change} / greatest({months}, {span})", f"greatest(1 - {months} / {span}, 0)"]
-    this_horizon = f"transform(sequence(1, {horizons}), other -> double(other = horizon))"
-    return (
-        series.where("get(history, origin) > 0")
-        .selectExpr("*", f"{points} AS points")
-        .selectExpr("*", f"{moves} AS moves", f"{usual} AS usual")
-        .selectExpr(
-            "*", f"if(abs(ln(history[origin] / usual)) < {SPIKE}, history[origin], usual) AS level", f"{array(paces)} AS paces"
-        )
-        .selectExpr("*", f"explode(sequence(1, {horizons})) AS horizon")
-        .withColumn("features", array_to_vector(F.expr(f"concat(transform(paces, pace -> pace * horizon), {this_horizon})")))
-    )
-
-
 def forecast_block_values(
     spark: SparkSession,
     data_dir: str,
@@ -89,19 +46,13 @@ def forecast_block_values(
     Stores ``forecast_model``, ``block_forecasts`` and ``forecast_error``. The last compares the model
     with the mean-growth projection and with assuming no change.
     """
-    series = block_series(spark, data_dir)
-    known = len(series.months) - horizons
-    if known < 1:
-        raise ValueError(f"holding back {horizons} months leaves no history to learn from")
-    split = series.frame.selectExpr(
-        "block_id", f"slice(history, 1, {known}) AS history", f"slice(history, {known + 1}, {horizons}) AS held_back"
-    )
-    past = MonthlySeries(split.selectExpr("*", "history AS seen"), series.months[:known])
-    past = replace(past, frame=past.growth(assumptions.window_start).withColumnRenamed("seen", "history"))
-
     folder = job_folder(spark, output_dir, "forecast_block_values")
+    past = _hold_back(block_series(spark, data_dir), horizons)
     save_model(spark, fit_forecaster(past, horizons), f"{folder}/forecast_model")
-    forecasts = forecast(load_model(spark, f"{folder}/forecast_model"), past, horizons).selectExpr(
+
+    with_rule = replace(past, frame=past.frame.selectExpr("*", "history AS seen")).growth(assumptions.window_start)
+    compared = replace(past, frame=with_rule.withColumnRenamed("seen", "history"))
+    forecasts = forecast(load_model(spark, f"{folder}/forecast_model"), compared, horizons).selectExpr(
         "block_id",
         f"{month_to_label(f'{past.last_month} + horizon')} AS value_month",
         f"{positive('held_back[horizon - 1]')} AS actual",
@@ -110,9 +61,68 @@ def forecast_block_values(
         "base_value",
     )
     stored = publish(forecasts, f"{folder}/block_forecasts")
+    publish(_errors(stored), f"{folder}/forecast_error")
+    return stored.drop("projection", "base_value")
+
 
+def fit_forecaster(series: MonthlySeries, horizons: int) -> LinearRegressionModel:
+    """Learn to forecast 1 to ``horizons`` months beyond the end of such series."""
+    years = max(MIN_TRAINING_YEARS, math.ceil(horizons / 12))
+    origins = [len(series.months) - 1 - 12 * year for year in range(1, years + 1)]
+    examples = _with_features(series, origins, horizons).selectExpr(
+        "features", "ln(get(history, origin + horizon) / level) AS target", "1D / horizon AS weight"
+    )
+    plausible = materialize(examples).where(f"abs(target) < {SPIKE}")
+    return fit_ridge(plausible, width=2 * len(LOOKBACK_MONTHS) + horizons, penalty=PENALTY, prior=0)
+
+
+def forecast(model: LinearRegressionModel, series: MonthlySeries, horizons: int) -> DataFrame:
+    """One row per ``horizon`` with its ``forecast``, for each series that has a positive last value."""
+    predicted = model.transform(_with_features(series, [len(series.months) - 1], horizons))
+    value = f"level * exp({clamped('prediction', -SPIKE, SPIKE)}) AS forecast"
+    return predicted.selectExpr(*series.frame.drop("history").columns, "horizon", value)
+
+
+def _with_features(series: MonthlySeries, origins: list[int], horizons: int) -> DataFrame:
+    """Per series, ``origin`` and ``horizon``: the ``level`` to grow from, and ``features`` known at the origin."""
+    paces = []
+    for span in LOOKBACK_MONTHS:
+        moves = f"filter({_last('moves', span, 'origin')}, move -> abs(move) < {SPIKE})"
+        # The share of the span without data lets the model put the market's pace in for it.
+        paces += [f"{total(moves)} / {span}", f"1 - size({moves}) / {span}"]
+    lately = f"sort_array(filter({_last('filled', SPIKE_CHECK_MONTHS, 'origin + 1')}, value -> value > 0))"
+    usual = "lately[int((size(lately) - 1) / 2)]"
+    level = f"if(abs(ln(history[origin] / {usual})) < {SPIKE}, history[origin], {usual})"
+    own_growth = "transform(paces, pace -> pace * horizon)"
+    this_horizon = f"transform(sequence(1, {horizons}), other -> double(other = horizon))"
+    return (
+        series.with_changes()
+        .selectExpr("*", "transform(changes, change -> ln(1 + change)) AS moves")
+        .selectExpr("*", f"explode({array(origins)}) AS origin")
+        .where("get(history, origin) > 0")
+        .selectExpr("*", f"{array(paces)} AS paces", f"{lately} AS lately")
+        .selectExpr("*", f"{level} AS level")
+        .selectExpr("*", f"explode(sequence(1, {horizons})) AS horizon")
+        .withColumn("features", array_to_vector(F.expr(f"concat({own_growth}, {this_horizon})")))
+    )
+
+
+def _last(values: str, count: int, among_first: str) -> str:
+    """The last ``count`` of the first so many elements of an array."""
+    return f"slice({values}, greatest({among_first} - {count}, 0) + 1, least({among_first}, {count}))"
+
+
+def _hold_back(series: MonthlySeries, months: int) -> MonthlySeries:
+    """The series without their final months, whose values move to the array ``held_back``."""
+    known = len(series.months) - months
+    if known < 1:
+        raise ValueError(f"holding back {months} months leaves no history to learn from")
+    parts = [f"slice(history, 1, {known}) AS history", f"slice(history, {known + 1}, {months}) AS held_back"]
+    return MonthlySeries(series.frame.selectExpr("* EXCEPT (history)", *parts), series.months[:known])
+
+
+def _errors(forecasts: DataFrame) -> DataFrame:
     methods = [("'model'", "forecast"), ("'mean_growth'", "projection"), ("'no_change'", "base_value")]
-    guesses = stored.selectExpr("actual", rows(methods, "method", "guess")).where("actual > 0 AND guess > 0")
-    errors = exact_quantiles(guesses, ["method"], {"median_abs_log_error": Quantile("abs(ln(guess / actual))")}, count="n")
-    publish(errors, f"{folder}/forecast_error")
-    return stored.drop("projection", "base_value")
+    guesses = forecasts.selectExpr("actual", rows(methods, "method", "guess")).where("actual > 0 AND guess > 0")
+    typical = {"median_abs_log_error": Quantile("abs(ln(guess / actual))")}
+    return exact_quantiles(guesses, ["method"], typical, count="n")

@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
-from rentyield.functions.expressions import array, named
+from rentyield.functions.expressions import array, clamped, named
 from rentyield.learning.ridge import side_by_side
 from rentyield.operators.lookup import attach
 from rentyield.plans.block_values import block_series
@@ -18,7 +18,9 @@ MAX_YEARLY_CHANGE = 0.3
 RESTARTS = 4
 
 
-def cluster_value_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4) -> DataFrame:
+def cluster_value_trends(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 4
+) -> DataFrame:
     """Group the blocks that have a value every June by their June-to-June growth, with k-means.
 
     Returns each block's cluster and its distance from the cluster's mean. Stores the means and the
@@ -29,10 +31,10 @@ def cluster_value_trends(spark: SparkSession, data_dir: str, output_dir: str | N
     if len(junes) < 2:
         raise ValueError("market types need block values for at least two Junes")
     changes = [
-        f"least(greatest(ln(junes[{later}]) - ln(junes[{earlier}]), -{MAX_YEARLY_CHANGE}), {MAX_YEARLY_CHANGE})"
-        for earlier, later in pairwise(range(len(junes)))
+        clamped(f"ln({later}) - ln({earlier})", -MAX_YEARLY_CHANGE, MAX_YEARLY_CHANGE)
+        for earlier, later in pairwise(junes)
     ]
-    complete = series.frame.selectExpr("block_id", f"{array(junes)} AS junes").where("forall(junes, value -> value > 0)")
+    complete = series.frame.where(" AND ".join(f"{june} > 0" for june in junes))
     assigned = _assign(materialize(complete.selectExpr("block_id", f"{array(changes)} AS shape")), clusters)
 
     means = array(f"avg(shape[{year}])" for year in range(len(changes)))

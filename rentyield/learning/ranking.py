@@ -1,11 +1,12 @@
 """The profit analysis with its three rules of thumb replaced by models."""
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.assumptions import DEFAULTS, Assumptions
 from rentyield.functions.expressions import computed, text
 from rentyield.functions.months import month_number
-from rentyield.learning.attributes import AVAILABILITY, SQUARE_FEET
+from rentyield.learning.attributes import AVAILABILITY, SQUARE_FEET, Attribute
 from rentyield.learning.forecast import fit_forecaster, forecast
 from rentyield.learning.ridge import side_by_side
 from rentyield.operators.availability import DAYS_PER_YEAR, annualize, mark_kept
@@ -42,8 +43,10 @@ def rank_zipcodes_with_models(spark: SparkSession, data_dir: str, assumptions: A
 
 
 def _with_predictions(listings: DataFrame) -> DataFrame:
-    models = side_by_side(listings.sparkSession, lambda attribute: attribute.fit(attribute.with_features(listings)), LEARNED)
-    for attribute, model in zip(LEARNED, models, strict=True):
+    def fit(attribute: Attribute) -> LinearRegressionModel:
+        return attribute.fit(attribute.with_features(listings))
+
+    for attribute, model in zip(LEARNED, side_by_side(listings.sparkSession, fit, LEARNED), strict=True):
         listings = attribute.predict(model, attribute.with_features(listings))
     return listings
 
@@ -52,6 +55,6 @@ def _forecast_home_values(home_values: DataFrame, assumptions: Assumptions) -> D
     series = MonthlySeries.from_wide(home_values, ["region_name", "city"])
     gap = month_number(assumptions.as_of) - series.last_month
     if gap < 1:
-        raise ValueError(f"the as-of month {assumptions.as_of} must come after the last home value, {series.months[-1]}")
+        raise ValueError(f"the as-of month must come after the last home value, {series.months[-1]}")
     forecasts = forecast(fit_forecaster(series, gap), series.where(f"city = {text(assumptions.city)}"), gap)
     return forecasts.where(f"horizon = {gap}").selectExpr("region_name AS zip", "forecast AS current_value")

@@ -39,7 +39,9 @@ def load_model(spark: SparkSession, folder: str) -> LinearRegressionModel:
     return LinearRegressionModel.load(f"{folder}/{read_published(spark, f'{folder}/current').first().name}")
 
 
-def side_by_side[Item, Result](spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def side_by_side[Item, Result](
+    spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Run independent fits as concurrent Spark jobs."""
     with ThreadPoolExecutor() as pool:
         fits = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]

@@ -21,7 +21,8 @@ def resampled_medians(frame: DataFrame, group: str, value: str, row_id: str, dra
     The result depends only on the values and the seed. ``frame`` is read more than once.
     """
     sizes = frame.groupBy(*named(group_id=group)).agg(*named(size="count(*)"))
-    middles = sizes.mapInPandas(partial(_middle_ranks, draws=draws, seed=seed), f"{group} bigint, draw int, rank bigint")
+    draw_ranks = partial(_middle_ranks, draws=draws, seed=seed)
+    middles = sizes.mapInPandas(draw_ranks, f"{group} bigint, draw int, rank bigint")
     ranked = with_earlier(frame, [group], [value, row_id], rank=Earlier("sum", "1"))
     return middles.join(ranked, [group, "rank"]).groupBy(group, "draw").agg(*named(**{value: f"avg({value})"}))
 

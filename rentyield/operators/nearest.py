@@ -121,20 +121,37 @@ class _Cubes:
         visits = visits.select(*_VISIT)
         demand = pin(visits.groupBy(*_CUBE).agg(*named(copies=f"ceil(count(*) / {MAX_VISITS_PER_GROUP})")))
         dealt = attach(visits, demand, _CUBE).selectExpr(*_VISIT, "pmod(xxhash64(x, y, z), copies) AS copy")
-        copied = attach(self.locate(self.sites), demand, _CUBE, "inner").selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
+        visited = attach(self.locate(self.sites), demand, _CUBE, "inner")
+        copied = visited.selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
 
         details = self.sites.drop(*_AXES).schema
-        schema = f"{visits.schema.toDDL()}, found array<struct<millimetres bigint, {details.toDDL()}, distance_m double>>"
+        found = f"found array<struct<millimetres bigint, {details.toDDL()}, distance_m double>>"
         search = partial(_search_cube, details=details.names, count=self.count, radius_m=self.radius_m)
-        return dealt.groupBy(*_CUBE, "copy").cogroup(copied.groupBy(*_CUBE, "copy")).applyInArrow(search, schema)
+        groups = dealt.groupBy(*_CUBE, "copy").cogroup(copied.groupBy(*_CUBE, "copy"))
+        return groups.applyInArrow(search, f"{visits.schema.toDDL()}, {found}")
 
 
 def _search_cube(visits: pa.Table, sites: pa.Table, *, details: list[str], count: int, radius_m: float) -> pa.Table:
+    """The visits to one cube, each with its new reach and the sites within it."""
     origins, places = (np.column_stack([table[axis].to_numpy() for axis in _AXES]) for table in (visits, sites))
-    origins, places = origins - origins[0], places - origins[0]
-    reach = visits["reach"].to_numpy().copy()
-    close = []
+    reach, origin, site = _within_reach(origins, places, visits["reach"].to_numpy(), count)
+    chords = np.linalg.norm(origins[origin] - places[site], axis=1)
+    metres = 2 * EARTH_RADIUS_M * np.arcsin(chords / (2 * EARTH_RADIUS_M))
+    millimetres = np.floor(metres * 1000 + 0.5).astype(np.int64)
+    inside = millimetres <= radius_m * 1000
+
+    columns = {"millimetres": millimetres, **{name: sites[name].take(site) for name in details}, "distance_m": metres}
+    found = pa.table(columns).filter(inside).to_struct_array().combine_chunks()
+    per_visit = pa.ListArray.from_arrays(np.searchsorted(origin[inside], np.arange(len(origins) + 1)), found)
+    return pa.table({**{name: visits[name] for name in _VISIT}, "reach": reach, "found": per_visit})
+
+
+def _within_reach(origins: np.ndarray, places: np.ndarray, reach: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """Each origin's reach, shortened to its ``count`` nearest places, and the row numbers of what is within it."""
+    # Measured from a nearby point, the squares are small enough to be subtracted from each other.
+    origins, places, reach = origins - origins[0], places - origins[0], reach.copy()
     step = max(_DISTANCES_PER_STEP // max(len(places), 1), 1)
+    close = []
     for start in range(0, len(origins), step):
         some = slice(start, start + step)
         squares = (origins[some] ** 2).sum(axis=1)[:, None] + (places**2).sum(axis=1) - 2 * origins[some] @ places.T
@@ -142,13 +159,4 @@ def _search_cube(visits: pa.Table, sites: pa.Table, *, details: list[str], count
             last_needed = np.partition(squares, count - 1)[:, count - 1]
             reach[some] = np.minimum(reach[some], np.sqrt(np.abs(last_needed)) + _SLACK_M)
         close.append(np.argwhere(squares <= reach[some, None] ** 2) + (start, 0))
-
-    origin, site = np.concatenate(close).T
-    chords = np.linalg.norm(origins[origin] - places[site], axis=1)
-    metres = 2 * EARTH_RADIUS_M * np.arcsin(chords / (2 * EARTH_RADIUS_M))
-    millimetres = np.floor(metres * 1000 + 0.5).astype(np.int64)
-    inside = millimetres <= radius_m * 1000
-    found = sites.select(details).take(site).add_column(0, "millimetres", [millimetres]).append_column("distance_m", [metres])
-    starts = np.searchsorted(origin[inside], np.arange(len(origins) + 1))
-    per_visit = pa.ListArray.from_arrays(starts, found.filter(inside).to_struct_array().combine_chunks())
-    return visits.select(_VISIT[:-1]).append_column("reach", [reach]).append_column("found", per_visit)
+    return reach, *np.concatenate(close).T

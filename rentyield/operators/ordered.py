@@ -16,8 +16,8 @@ MAX_WINDOW_ROWS = 100_000
 def first_rows(frame: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies such a limit in every task before the shuffle, so the task that finishes a group
-    receives at most ``count`` of its rows from each of them.
+    Spark applies a limit of up to 1,000 in every task before the shuffle, so the task that finishes a
+    group receives at most ``count`` of its rows from each of them.
     """
     return frame.selectExpr("*", f"row_number() {over(by, order)} AS place").where(f"place <= {count}")
 

@@ -30,7 +30,8 @@ def cells(frame: DataFrame, columns: Sequence[str], kind: str) -> DataFrame:
 
 def stack_tables(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Frames of one shape in one frame, told apart by a leading ``table_name``."""
-    return reduce(DataFrame.union, (frame.selectExpr(f"{text(name)} AS table_name", "*") for name, frame in frames.items()))
+    labelled = (frame.selectExpr(f"{text(name)} AS table_name", "*") for name, frame in frames.items())
+    return reduce(DataFrame.union, labelled)
 
 
 def type_census(frame: DataFrame) -> DataFrame:
@@ -66,9 +67,9 @@ def missing_values(frame: DataFrame) -> DataFrame:
 
 def describe(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of every numeric column of the named tables."""
-    numbers = stack_tables({name: cells(frame, columns_of(frame, NumericType), "DOUBLE") for name, frame in frames.items()})
+    numbers = {name: cells(frame, columns_of(frame, NumericType), "DOUBLE") for name, frame in frames.items()}
     return summarize(
-        numbers.withColumns(computed(value=without_nan("value"))),
+        stack_tables(numbers).withColumns(computed(value=without_nan("value"))),
         ["table_name", "column_name"],
         n="count(value)",
         mean="avg(value)",
@@ -99,11 +100,11 @@ def value_shares(frame: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 def histograms(frame: DataFrame, by: Sequence[str], widths: Mapping[str, float]) -> DataFrame:
     """Per group and ``measure``, the count and shares of the non-zero values in each bin of the given width."""
-    measures = rows([(text(column), f"double({quoted(column)})", width) for column, width in widths.items()], "measure", "value", "width")
+    measures = [(text(column), without_nan(quoted(column)), width) for column, width in widths.items()]
     # floor() gives a bigint, and doubles beyond its range are whole numbers already.
     bin_start = "if(abs(value / width) < 1e18, floor(value / width), value / width) * width"
     group = [*by, "measure"]
-    values = frame.selectExpr(*by, measures).where("value != 0")
+    values = frame.selectExpr(*by, rows(measures, "measure", "value", "width")).where("value != 0")
     bins = materialize(values.groupBy(*group, *named(bin_start=bin_start)).agg(*named(n="count(*)")))
     running = with_earlier(bins, group, ["bin_start"], below=Earlier("sum", "n"))
     totals = bins.groupBy(*group).agg(*named(total="sum(n)"))
@@ -118,13 +119,14 @@ def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     Ranks are worked out on each column's distinct values, so the rows are never sorted.
     """
     pairs = list(combinations(columns, 2))
-    numbered = [(index, f"double({quoted(a)})", f"double({quoted(b)})") for index, (a, b) in enumerate(pairs)]
+    numbered = [(index, without_nan(quoted(a)), without_nan(quoted(b))) for index, (a, b) in enumerate(pairs)]
     points = frame.selectExpr(rows(numbered, "pair", "a", "b")).where("a != 0 AND b != 0")
     sides = points.selectExpr("pair", rows([("'a'", "a"), ("'b'", "b")], "side", "value"))
     counts = materialize(sides.groupBy("pair", "side", "value").agg(*named(ties="count(*)")))
     ranks = with_earlier(counts, ["pair", "side"], ["value"], below=Earlier("sum", "ties"))
     for side in "ab":
-        mean_ranks = ranks.where(f"side = '{side}'").selectExpr("pair", f"value AS {side}", f"below + ties / 2 AS rank_{side}")
+        of_side = ranks.where(f"side = '{side}'")
+        mean_ranks = of_side.selectExpr("pair", f"value AS {side}", f"below + ties / 2 AS rank_{side}")
         points = attach(points, mean_ranks, ["pair", side])
 
     measures = named(n="count(*)", pearson=_correlation("a", "b"), spearman=_correlation("rank_a", "rank_b"))

@@ -140,7 +140,8 @@ def _finer_picks(values: DataFrame, by: Sequence[str], picks: DataFrame) -> Data
 
 def _by_group(picks: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group with its ``_picks``: the lower and the upper one of each quantile in turn."""
-    return pin(picks.groupBy(*by).agg(*named(_picks=f"sort_array(collect_list(struct({', '.join([*_PICK, *_BUCKET])})))")))
+    pick = f"struct({', '.join([*_PICK, *_BUCKET])})"
+    return pin(picks.groupBy(*by).agg(*named(_picks=f"sort_array(collect_list({pick}))")))
 
 
 def _interpolated(quantile: int) -> str:

@@ -33,8 +33,8 @@ class MonthlySeries:
         if not columns:
             raise ValueError("home values have no month columns, such as m2012_06 or 2012-06")
         months = sorted(columns)
-        cells = array(f"double({quoted(columns[month])})" for month in months)
-        return cls(table.selectExpr(*keep, f"transform({cells}, cell -> {without_nan('cell')}) AS history"), months)
+        history = array(without_nan(quoted(columns[month])) for month in months)
+        return cls(table.selectExpr(*keep, f"{history} AS history"), months)
 
     @classmethod
     def from_long(cls, values: DataFrame, keep: Sequence[str]) -> Self:
@@ -69,7 +69,7 @@ class MonthlySeries:
 
     def long(self) -> DataFrame:
         """One row per series and month, nulls included, with ``value_month`` and ``home_value``."""
-        cells = self.frame.selectExpr("* EXCEPT (history)", "posexplode(history) AS (step, home_value)")
+        cells = self.frame.selectExpr("* EXCEPT (history)", "posexplode_outer(history) AS (step, home_value)")
         return cells.withColumns(computed(value_month=self.label("step"))).drop("step")
 
     def with_changes(self) -> DataFrame:

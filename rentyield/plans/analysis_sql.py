@@ -97,7 +97,7 @@ VALID_DAYS = f"""CASE WHEN {valid("availability_365")} THEN availability_365
 
 def blend(day: str = "3", week: str = "1", month: str = "1", nights: tuple[int, int] = (1, 1)) -> str:
     """The blended price at a guest mix."""
-    d, w, m = "coalesce(price, 0)", f"coalesce(weekly_price, 0) / {nights[0]}", f"coalesce(monthly_price, 0) / {nights[1]}"
+    d, w, m = (f"coalesce({price}, 0) / {stay}" for price, stay in zip(TIER_PRICES, (1, *nights), strict=True))
     return f"""CASE price_mask WHEN 0 THEN NULL WHEN 1 THEN {d} WHEN 2 THEN {w} WHEN 4 THEN {m}
         ELSE (if(day_ok, {day} * {d}, 0) + if(week_ok, {week} * {w}, 0) + if(month_ok, {month} * {m}, 0))
              / (if(day_ok, {day}, 0) + if(week_ok, {week}, 0) + if(month_ok, {month}, 0)) END"""

@@ -69,7 +69,10 @@ def projection_backtest(spark: SparkSession, data_dir: str, assumptions: Assumpt
     )
     actuals = latest_rows(notices, BLOCK_MONTH, NOTICE_ORDER).where("home_value > 0")
     pairs = actuals.join(growth, "block_id").selectExpr(
-        "city", "horizon", f"{compounded('horizon')} / home_value - 1 AS error", "base_value / home_value - 1 AS flat_error"
+        "city",
+        "horizon",
+        f"{compounded('horizon')} / home_value - 1 AS error",
+        "base_value / home_value - 1 AS flat_error",
     )
     return summarize(
         materialize(pairs.where("error IS NOT NULL")),

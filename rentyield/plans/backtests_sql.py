@@ -8,7 +8,8 @@ AREA_IMPUTATION_BACKTEST = f"""{STAGES},
 estimates AS (
     SELECT borough, square_feet, price * sum(square_feet) OVER others / sum(price) OVER others AS estimate
     FROM flagged WHERE day_ok AND borough IS NOT NULL AND price > 0 AND square_feet > 0
-    WINDOW others AS (PARTITION BY borough ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
+    WINDOW others AS (
+        PARTITION BY borough ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
 SELECT borough, count(*) AS n, median(estimate / square_feet) AS median_ratio,
        avg(abs(estimate - square_feet)) AS mean_abs_error, sqrt(avg(pow(estimate - square_feet, 2))) AS rmse
 FROM estimates GROUP BY borough HAVING n > 1"""

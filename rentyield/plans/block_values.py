@@ -30,13 +30,15 @@ def unpivot_block_values(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     cells = block_series(spark, data_dir, "region_name", "city").long()
     folder = job_folder(spark, output_dir, "unpivot_block_values")
-    return publish(cells.select("block_id", "value_month", "region_name", "city", "home_value"), f"{folder}/block_series")
+    series = cells.select("block_id", "value_month", "region_name", "city", "home_value")
+    return publish(series, f"{folder}/block_series")
 
 
 def monthly_value_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry each block's value across its gaps and give the change on the month and the year before."""
     series = block_series(spark, data_dir)
-    return series.with_changes().selectExpr("*", "posexplode_outer(filled) AS (step, filled_value)").selectExpr(
+    months = series.with_changes().selectExpr("*", "posexplode_outer(filled) AS (step, filled_value)")
+    return months.selectExpr(
         "block_id",
         f"{series.label('step')} AS value_month",
         "filled_value",
@@ -71,7 +73,7 @@ def city_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     series = block_series(spark, data_dir, "city")
     previous = positive(f"get(history, {series.earlier_step('step', 1)})")
-    cells = series.frame.selectExpr("city", "history", "posexplode(history) AS (step, cell)")
+    cells = series.frame.selectExpr("city", "history", "posexplode_outer(history) AS (step, cell)")
     monthly = summarize(
         cells.selectExpr("city", "step", f"{positive('cell')} AS value", f"value / {previous} AS factor"),
         ["city", "step"],
@@ -111,7 +113,7 @@ def value_trend_fit(spark: SparkSession, data_dir: str, assumptions: Assumptions
     series = block_series(spark, data_dir)
     # Time is counted from the as-of month, which makes the intercept the projection.
     elapsed = array(month_number(month) - month_number(assumptions.as_of) for month in series.months)
-    points = series.frame.selectExpr("block_id", "posexplode(history) AS (step, cell)").selectExpr(
+    points = series.frame.selectExpr("block_id", "posexplode_outer(history) AS (step, cell)").selectExpr(
         "block_id",
         f"{elapsed}[step] AS elapsed",
         f"if(cell > 0 AND step > {series.step(assumptions.window_start)}, ln(cell), NULL) AS level",

@@ -15,7 +15,8 @@ FROM {BLOCK_MONTHS}"""
 PROJECT_BLOCK_VALUES = f"""
 SELECT block_id, region_name, city, count(change) FILTER (value_month > '2012-06') AS n_changes,
        avg(change) FILTER (value_month > '2012-06') AS mean_growth,
-       max(home_value) FILTER (value_month = '2017-06') AS base_value, base_value * pow(1 + mean_growth, 28) AS current_value
+       max(home_value) FILTER (value_month = '2017-06') AS base_value,
+       base_value * pow(1 + mean_growth, 28) AS current_value
 FROM {BLOCK_MONTHS} GROUP BY block_id, region_name, city"""
 
 GROWTH_WINDOW_SENSITIVITY = f"""
@@ -38,7 +39,8 @@ WITH falls AS MATERIALIZED (
     SELECT block_id, value_month, home_value, max(home_value) OVER (PARTITION BY block_id ORDER BY value_month) AS peak,
            1 - home_value / peak AS drawdown
     FROM {BLOCK_MONTHS} WHERE home_value > 0),
-troughs AS (SELECT * FROM falls QUALIFY row_number() OVER (PARTITION BY block_id ORDER BY drawdown DESC, value_month) = 1)
+troughs AS (
+    SELECT * FROM falls QUALIFY row_number() OVER (PARTITION BY block_id ORDER BY drawdown DESC, value_month) = 1)
 SELECT block_id, drawdown AS max_drawdown,
        (SELECT min(value_month) FROM falls
         WHERE block_id = troughs.block_id AND troughs.drawdown > 0 AND home_value = troughs.peak) AS peak_month,
@@ -54,5 +56,6 @@ WITH points AS (
            ln(if(home_value > 0 AND value_month > '2012-06', home_value, NULL)) AS y
     FROM {BLOCK_MONTHS})
 SELECT block_id, count(y) AS n, if(n > 1, exp(regr_slope(y, x)), NULL) AS monthly_factor,
-       if(n > 1, exp(regr_intercept(y, x)), NULL) AS trend_value, if(min(y) < max(y), pow(corr(y, x), 2), NULL) AS r_squared
+       if(n > 1, exp(regr_intercept(y, x)), NULL) AS trend_value,
+       if(min(y) < max(y), pow(corr(y, x), 2), NULL) AS r_squared
 FROM points GROUP BY block_id"""

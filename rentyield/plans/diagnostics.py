@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentyield.assumptions import DEFAULTS, Assumptions, Band
 from rentyield.functions.expressions import computed, named, over, rows, text
 from rentyield.operators.availability import annualize, mark_kept
-from rentyield.operators.bands import band_bounds, in_band, tier_prices
+from rentyield.operators.bands import band_bounds, flag_prices, in_band, tier_prices
 from rentyield.operators.cleaning import clean
 from rentyield.operators.lookup import attach
 from rentyield.operators.quantiles import Quantile, exact_quantiles
@@ -41,6 +41,21 @@ def _band_report(amounts: DataFrame, by: list[str], band: Band) -> DataFrame:
     )
 
 
+def flag_price_band(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """Show which prices the analysis believes, for all homes under study and not only those it keeps."""
+    homes = clean(read_table(spark, data_dir, "listings"), bedrooms=assumptions.bedrooms)
+    flagged = flag_prices(homes, band_bounds(homes, PRICES, ["borough"], assumptions.band))
+    flags = [f"{tier.is_valid} AS {tier.name}_valid" for tier in TIERS]
+    return flagged.selectExpr("id", "borough", *flags, "price_mask")
+
+
+def flag_availability_band(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """Show which of each listing's four counts of free days lie in the normal range of all listings."""
+    listings = read_table(spark, data_dir, "listings")
+    banded = attach(listings, band_bounds(listings, HORIZONS, band=assumptions.band), [])
+    return banded.selectExpr("id", *(f"{in_band(column)} AS valid_{days}" for column, days in HORIZONS.items()))
+
+
 def flag_price_outliers(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Judge each listing's three prices against the homes of its size in its own zip code."""
     peers = ["zip", "bedrooms"]
@@ -119,8 +134,13 @@ def listing_attrition(spark: SparkSession, data_dir: str, assumptions: Assumptio
 
 def zipcode_value_coverage(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Reconcile the two sources: which zip codes have listings, a projected value or only one, and why."""
-    counts = {"listings": "count(*)", "two_bedroom_listings": "count_if(bedrooms = 2)", "boroughs": "count(DISTINCT borough)"}
-    listed = clean(read_table(spark, data_dir, "listings")).where("zip IS NOT NULL").groupBy("zip").agg(*named(**counts))
+    counts = {
+        "listings": "count(*)",
+        "two_bedroom_listings": "count_if(bedrooms = 2)",
+        "boroughs": "count(DISTINCT borough)",
+    }
+    listings = clean(read_table(spark, data_dir, "listings")).where("zip IS NOT NULL")
+    listed = listings.groupBy("zip").agg(*named(**counts))
     home_values = read_table(spark, data_dir, "home_values")
     projected = one_per_zip(Analysis(assumptions).project(home_values)).selectExpr("*", "true AS in_city")
     indexed = home_values.selectExpr("region_name AS zip", "true AS has_series").distinct()

@@ -23,8 +23,8 @@ FROM amounts JOIN bands USING ({keys}) WHERE amount <> 0 GROUP BY ALL"""
 
 
 def _flag(price: str) -> str:
-    return f"""CASE WHEN {price} IS NULL THEN 'missing' WHEN {price} = 0 THEN 'zero' WHEN {price} < {price}_lo THEN 'low'
-                    WHEN {price} > {price}_hi THEN 'high' ELSE 'valid' END"""
+    return f"""CASE WHEN {price} IS NULL THEN 'missing' WHEN {price} = 0 THEN 'zero'
+                    WHEN {price} < {price}_lo THEN 'low' WHEN {price} > {price}_hi THEN 'high' ELSE 'valid' END"""
 
 
 PRICE_BAND_BOUNDS = _band_report(
@@ -38,6 +38,14 @@ AVAILABILITY_BAND_BOUNDS = _band_report(
     "horizon",
 )
 
+FLAG_PRICE_BAND = f"""{STAGES}
+SELECT id, borough, day_ok AS day_valid, week_ok AS week_valid, month_ok AS month_valid, price_mask FROM flagged"""
+
+FLAG_AVAILABILITY_BAND = f"""
+SELECT id, {valid("availability_30")} AS valid_30, {valid("availability_60")} AS valid_60,
+       {valid("availability_90")} AS valid_90, {valid("availability_365")} AS valid_365
+FROM listings, (SELECT {bounds(AVAILABILITIES)} FROM listings)"""
+
 FLAG_PRICE_OUTLIERS = f"""
 WITH bands AS (SELECT zip, bedrooms, {bounds(TIER_PRICES)} FROM {CLEANED} GROUP BY ALL)
 SELECT id, zip, bedrooms, {_flag("price")} AS day_flag, {_flag("weekly_price")} AS week_flag,
@@ -81,7 +89,8 @@ SELECT borough, outcome, count(*) AS listings, count(*) / sum(count(*)) OVER (PA
 FROM outcomes GROUP BY borough, outcome"""
 
 ZIPCODE_VALUE_COVERAGE = f"""
-WITH projected AS (SELECT zip, if(count(*) = 1, max(current_value), NULL) AS current_value FROM {PROJECTED} GROUP BY zip),
+WITH projected AS (
+    SELECT zip, if(count(*) = 1, max(current_value), NULL) AS current_value FROM {PROJECTED} GROUP BY zip),
 counted AS (
     SELECT zip, count(id) AS listings, count(*) FILTER (bedrooms = 2) AS two_bedroom_listings,
            count(DISTINCT borough) AS boroughs, max(current_value) AS current_value

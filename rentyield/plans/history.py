@@ -63,7 +63,8 @@ def monthly_listing_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     their running total, so no listing is repeated for the months in which nothing happens to it.
     """
     scrapes = read_feed(spark, data_dir, SCRAPES)
-    places = scrapes.selectExpr("listing_id", "scraped_at", "scrape_id", f"if(delisted, NULL, {zip_number('zipcode')}) AS now")
+    active_in = f"if(delisted, NULL, {zip_number('zipcode')})"
+    places = scrapes.selectExpr("listing_id", "scraped_at", "scrape_id", f"{active_in} AS now")
     moves = (
         last_visit_per_month(places)
         .selectExpr("month", "now", f"lag(now) {over(['listing_id'], ['month'])} AS before")
@@ -132,10 +133,10 @@ def rent_to_value_asof(spark: SparkSession, data_dir: str, assumptions: Assumpti
     Each notice becomes a change to its zip's number of valued blocks and to their total. Changes and
     visits then share one timeline per zip, on which a running sum gives every visit its figures.
     """
-    zips = read_table(spark, data_dir, "block_values").selectExpr("block_id", "region_name AS zip").where("zip IS NOT NULL")
+    zips = read_table(spark, data_dir, "block_values").selectExpr("block_id", "region_name AS zip")
     changes = (
         _known_value_changes(read_feed(spark, data_dir, REVISIONS))
-        .join(zips, "block_id")
+        .join(zips.where("zip IS NOT NULL"), "block_id")
         .groupBy("zip", *named(moment="published_at"))
         .agg(*named(new_blocks="sum(new_blocks)", new_value="sum(new_value)"))
     )
@@ -144,11 +145,12 @@ def rent_to_value_asof(spark: SparkSession, data_dir: str, assumptions: Assumpti
     visits = homes.where("price > 0 AND zip IS NOT NULL").select("scrape_id", "zip", "moment", "price").distinct()
     timeline = materialize(visits.unionByName(changes, allowMissingColumns=True))
     # A change has no scrape_id, so it sorts before the visits of the same moment.
-    known = with_earlier(
-        timeline, ["zip"], ["moment", "scrape_id"], blocks=Earlier("sum", "new_blocks"), total=Earlier("sum", "new_value")
-    )
-    return known.where("scrape_id IS NOT NULL").selectExpr(
-        "scrape_id", "zip", "price", "blocks", "try_divide(total, blocks) AS zip_value", "zip_value / price AS nights_to_buy"
+    so_far = {"blocks": Earlier("sum", "new_blocks"), "total": Earlier("sum", "new_value")}
+    return (
+        with_earlier(timeline, ["zip"], ["moment", "scrape_id"], **so_far)
+        .where("scrape_id IS NOT NULL")
+        .selectExpr("scrape_id", "zip", "price", "blocks", "try_divide(total, blocks) AS zip_value")
+        .selectExpr("*", "zip_value / price AS nights_to_buy")
     )
 
 

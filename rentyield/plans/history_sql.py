@@ -4,20 +4,24 @@ from rentyield.plans.analysis_sql import SCRAPES, month_index, place, stages
 from rentyield.plans.merges_sql import NOTICES
 
 CORRECTED_SCRAPES = f"""(
-    SELECT * FROM {SCRAPES} QUALIFY row_number() OVER (PARTITION BY listing_id, scraped_at ORDER BY scrape_id DESC) = 1)"""
+    SELECT * FROM {SCRAPES}
+    QUALIFY row_number() OVER (PARTITION BY listing_id, scraped_at ORDER BY scrape_id DESC) = 1)"""
 
 LISTING_PRICE_HISTORY = f"""
 WITH marked AS (
-    SELECT *, delisted IS DISTINCT FROM lag(delisted) OVER visits OR price IS DISTINCT FROM lag(price) OVER visits AS changed
+    SELECT *, delisted IS DISTINCT FROM lag(delisted) OVER visits
+              OR price IS DISTINCT FROM lag(price) OVER visits AS changed
     FROM {CORRECTED_SCRAPES} WINDOW visits AS (PARTITION BY listing_id ORDER BY scraped_at)),
 runs AS (SELECT *, sum(changed::INTEGER) OVER (PARTITION BY listing_id ORDER BY scraped_at) AS run FROM marked)
-SELECT listing_id, min(scraped_at) AS valid_from, lead(valid_from) OVER (PARTITION BY listing_id ORDER BY run) AS valid_to,
+SELECT listing_id, min(scraped_at) AS valid_from,
+       lead(valid_from) OVER (PARTITION BY listing_id ORDER BY run) AS valid_to,
        delisted, price, count(*) AS scrapes
 FROM runs GROUP BY listing_id, run, delisted, price"""
 
 MONTHLY_LISTING_TURNOVER = f"""
 WITH months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(scraped_at))::TIMESTAMP, max(scraped_at), INTERVAL 1 MONTH)) AS start
+    SELECT unnest(generate_series(
+        date_trunc('month', min(scraped_at))::TIMESTAMP, max(scraped_at), INTERVAL 1 MONTH)) AS start
     FROM listing_scrapes),
 states AS (
     SELECT start, listing_id, if(delisted, NULL, zip) AS zip
@@ -49,5 +53,6 @@ known AS (
     WHERE home_value > 0 AND published_at <= scraped_at
     QUALIFY row_number() OVER (
         PARTITION BY scrape_id, block_id ORDER BY value_month DESC, published_at DESC, revision_id DESC) = 1)
-SELECT scrape_id, zip, price, count(home_value) AS blocks, avg(home_value) AS zip_value, zip_value / price AS nights_to_buy
+SELECT scrape_id, zip, price, count(home_value) AS blocks, avg(home_value) AS zip_value,
+       zip_value / price AS nights_to_buy
 FROM visits LEFT JOIN known USING (scrape_id) GROUP BY scrape_id, zip, price"""

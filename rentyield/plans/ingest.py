@@ -48,7 +48,8 @@ def profit_report_from_files(
 def audit_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every archived listing export: missing columns, skipped and padded records, and repeats."""
     archive = read_table(spark, data_dir, "listing_files")
-    accounts = listing_files.file_accounts(listing_files.records(archive.selectExpr("file_id", "binary(body) AS content")))
+    files = archive.selectExpr("file_id", "binary(body) AS content")
+    accounts = listing_files.file_accounts(listing_files.records(files))
     digests = archive.selectExpr("file_id", "sha2(body, 256) AS digest")
     originals = digests.groupBy("digest").agg(*named(copy_of="min(file_id)", sent="count(*)")).where("sent > 1")
     copies = attach(digests, originals, ["digest"], "inner").where("file_id != copy_of")

@@ -109,7 +109,8 @@ def listing_irr(spark: SparkSession, data_dir: str, assumptions: Assumptions = D
     """
     if years < 1:
         raise ValueError(f"a home is held for at least one year, got {years}")
-    per_dollar = computed(income="est_yearly_revenue / est_cost", resale=f"pow(1 + coalesce(mean_growth, 0), {12 * years})")
+    resale = f"pow(1 + coalesce(mean_growth, 0), {12 * years})"
+    per_dollar = computed(income="est_yearly_revenue / est_cost", resale=resale)
     flows = listing_metrics(spark, data_dir, assumptions).where(WORTH_BUYING).withColumns(per_dollar)
     irr = internal_rate("income", "resale", years)
     return flows.selectExpr("id", "zip", "est_cost * resale AS resale_value", f"{irr} AS irr")

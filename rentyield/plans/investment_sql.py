@@ -20,7 +20,8 @@ MARKET_ROLLUP = f"""{STAGES}
 SELECT CASE grouping(borough, district, zip) WHEN 7 THEN 'city' WHEN 3 THEN 'borough' WHEN 1 THEN 'district'
             ELSE 'zip' END AS grain,
        borough, district, zip, count(*) AS listings,
-       sum(est_yearly_revenue) FILTER (est_cost > 0) AS total_revenue, sum(est_cost) FILTER (est_cost > 0) AS total_cost,
+       sum(est_yearly_revenue) FILTER (est_cost > 0) AS total_revenue,
+       sum(est_cost) FILTER (est_cost > 0) AS total_cost,
        total_revenue / total_cost * 100 AS pooled_roi, median(annual_roi) AS median_roi
 FROM (SELECT *, neighbourhood_cleansed AS district FROM metrics)
 GROUP BY ROLLUP (borough, district, zip) HAVING count(*) > 0"""
@@ -36,5 +37,6 @@ WHERE NOT EXISTS (
 
 CAPITAL_RETURN_CURVE = f"""{_OFFERS}
 SELECT id, row_number() OVER bought AS place, sum(est_cost) OVER bought AS cumulative_cost,
-       sum(est_yearly_revenue) OVER bought AS cumulative_revenue, cumulative_revenue / cumulative_cost * 100 AS portfolio_roi
+       sum(est_yearly_revenue) OVER bought AS cumulative_revenue,
+       cumulative_revenue / cumulative_cost * 100 AS portfolio_roi
 FROM offers WINDOW bought AS (ORDER BY round(annual_roi, 6) DESC, id)"""

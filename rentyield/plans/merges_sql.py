@@ -19,5 +19,6 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY version_at DESC, scrape_id D
 MERGE_VALUE_REVISIONS = f"""
 SELECT block_id, value_month, home_value, revision_id
 FROM (SELECT block_id, value_month, home_value FROM {BLOCK_MONTHS} UNION ALL BY NAME SELECT * FROM {NOTICES})
-QUALIFY row_number() OVER (PARTITION BY block_id, value_month ORDER BY published_at DESC NULLS LAST, revision_id DESC) = 1
+QUALIFY row_number() OVER (
+        PARTITION BY block_id, value_month ORDER BY published_at DESC NULLS LAST, revision_id DESC) = 1
     AND home_value IS NOT NULL"""

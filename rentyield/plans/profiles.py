@@ -25,7 +25,8 @@ def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size of each raw table and its number of columns by type."""
-    return profiling.stack_tables({name: profiling.type_census(read_table(spark, data_dir, name)) for name in RAW_TABLES})
+    censuses = {name: profiling.type_census(read_table(spark, data_dir, name)) for name in RAW_TABLES}
+    return profiling.stack_tables(censuses)
 
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:

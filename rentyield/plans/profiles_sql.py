@@ -50,7 +50,9 @@ WITH measured AS (
     SELECT borough, unnest(['price', 'square_feet', 'availability_365']) AS measure,
            unnest([price, square_feet, availability_365]) AS x, unnest([25, 100, 30]) AS width
     FROM {CLEANED}),
-bins AS (SELECT borough, measure, floor(x / width) * width AS bin_start, count(*) AS n FROM measured WHERE x <> 0 GROUP BY ALL)
+bins AS (
+    SELECT borough, measure, floor(x / width) * width AS bin_start, count(*) AS n
+    FROM measured WHERE x <> 0 GROUP BY ALL)
 SELECT *, n / sum(n) OVER (PARTITION BY borough, measure) AS share,
        sum(n) OVER (PARTITION BY borough, measure ORDER BY bin_start)
            / sum(n) OVER (PARTITION BY borough, measure) AS cumulative_share

@@ -117,7 +117,9 @@ def rank_zipcodes_by_roi(
     return rank_zipcodes(metrics, [metric], ascending=ascending, top=top).drop("listings")
 
 
-def top_zipcodes_roi(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS, top: int = 10) -> DataFrame:
+def top_zipcodes_roi(
+    spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS, top: int = 10
+) -> DataFrame:
     """List the zip codes with the highest median return."""
     return rank_zipcodes_by_roi(spark, data_dir, assumptions, top=top, ascending=False)
 

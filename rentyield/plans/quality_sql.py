@@ -2,7 +2,9 @@
 
 from rentyield.plans.analysis_sql import ON_MAP, parsed
 
-_WITH_RAW_PRICES = parsed("(SELECT *, price AS day_text, weekly_price AS week_text, monthly_price AS month_text FROM listings)")
+_WITH_RAW_PRICES = parsed(
+    "(SELECT *, price AS day_text, weekly_price AS week_text, monthly_price AS month_text FROM listings)"
+)
 
 VALIDATE_LISTINGS = f"""
 WITH checked AS MATERIALIZED {_WITH_RAW_PRICES}
@@ -12,7 +14,8 @@ UNION ALL SELECT id, 'missing_borough' FROM checked WHERE borough IS NULL
 UNION ALL SELECT id, 'bad_price' FROM checked
     WHERE day_text IS NOT NULL AND coalesce(price, -1) < 0 OR week_text IS NOT NULL AND coalesce(weekly_price, -1) < 0
        OR month_text IS NOT NULL AND coalesce(monthly_price, -1) < 0
-UNION ALL SELECT id, 'no_price' FROM checked WHERE NOT coalesce(price > 0 OR weekly_price > 0 OR monthly_price > 0, false)
+UNION ALL SELECT id, 'no_price' FROM checked
+    WHERE NOT coalesce(price > 0 OR weekly_price > 0 OR monthly_price > 0, false)
 UNION ALL SELECT id, 'bad_coordinates' FROM checked WHERE NOT coalesce({ON_MAP}, false)
 UNION ALL SELECT id, 'availability_range' FROM checked
     WHERE least(availability_30, availability_60, availability_90, availability_365) < 0

@@ -31,31 +31,41 @@ def price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives the ratio of the medians and the Kolmogorov-Smirnov distance. The two distributions are
     farthest apart at, or just below, one of the month's prices, so only those points are compared.
     """
-    visits = _priced_visits(spark, data_dir).selectExpr("scrape_id", "borough", "price", f"{month_of('scraped_at')} AS month")
+    month = f"{month_of('scraped_at')} AS month"
+    visits = _priced_visits(spark, data_dir).selectExpr("scrape_id", "borough", "price", month).distinct()
     snapshot = parse_features(read_table(spark, data_dir, "listings")).where(_PRICED).select("borough", "price")
     # The snapshot's prices are those without a month.
-    prices = visits.distinct().unionByName(snapshot, allowMissingColumns=True)
+    prices = visits.unionByName(snapshot, allowMissingColumns=True)
     counts = materialize(prices.groupBy("borough", "month", "price").agg(*named(n="count(*)")))
 
-    medians = exact_quantiles(counts, ["borough", "month"], {"median": Quantile("price")}, count="size", weight="n")
-    baselines = medians.where("month IS NULL").selectExpr("borough", "size AS n_baseline", "median AS usual")
-    samples = attach(medians.where("month IS NOT NULL"), baselines, ["borough"], "inner").selectExpr(
-        "borough", "month", "n_baseline", "size AS n_month", "median / usual AS median_ratio"
-    )
-
-    all_prices = counts.groupBy("borough", "price").agg(*named(baseline_n="sum(if(month IS NULL, n, 0))"))
-    baseline = with_earlier(all_prices, ["borough"], ["price"], baseline_below=Earlier("sum", "baseline_n"))
-    monthly = with_earlier(counts.where("month IS NOT NULL"), ["borough", "month"], ["price"], below=Earlier("sum", "n"))
+    samples = _sample_medians(counts)
     gap_below = "below / n_month - baseline_below / n_baseline"
     gap_at = "(below + n) / n_month - (baseline_below + baseline_n) / n_baseline"
     return (
-        attach(monthly.join(baseline, ["borough", "price"]), samples, ["borough", "month"], "inner")
+        attach(_cumulative_counts(counts), samples, ["borough", "month"], "inner")
         .groupBy(*samples.columns)
         .agg(*named(ks_distance=f"max(greatest(abs({gap_below}), abs({gap_at})))"))
         .selectExpr("borough", f"{month_to_label('month')} AS scrape_month", "* EXCEPT (borough, month)")
     )
 
 
+def _sample_medians(counts: DataFrame) -> DataFrame:
+    """Per borough and month: the sizes of its sample and of the baseline, and the ratio of their medians."""
+    medians = exact_quantiles(counts, ["borough", "month"], {"median": Quantile("price")}, count="size", weight="n")
+    baselines = medians.where("month IS NULL").selectExpr("borough", "size AS n_baseline", "median AS usual")
+    compared = attach(medians.where("month IS NOT NULL"), baselines, ["borough"], "inner")
+    return compared.selectExpr("borough", "month", "n_baseline", "size AS n_month", "median / usual AS median_ratio")
+
+
+def _cumulative_counts(counts: DataFrame) -> DataFrame:
+    """Each month's distinct prices, with how many prices of the month and of the baseline are at and below it."""
+    all_prices = counts.groupBy("borough", "price").agg(*named(baseline_n="sum(if(month IS NULL, n, 0))"))
+    baseline = with_earlier(all_prices, ["borough"], ["price"], baseline_below=Earlier("sum", "baseline_n"))
+    in_months = counts.where("month IS NOT NULL")
+    monthly = with_earlier(in_months, ["borough", "month"], ["price"], below=Earlier("sum", "n"))
+    return monthly.join(baseline, ["borough", "price"])
+
+
 def repeat_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each borough's monthly rent index from price changes of the same listings.
 
@@ -71,7 +81,8 @@ def repeat_rent_index(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("borough", *named(start="earlier.month", end="month"))
         .agg(*named(pairs="count(*)", change="sum(ln(price / earlier.price))"))
     )
-    index = spans.groupBy("borough").applyInPandas(_month_effects, "borough string, month int, pairs bigint, rent_index double")
+    schema = "borough string, month int, pairs bigint, rent_index double"
+    index = spans.groupBy("borough").applyInPandas(_month_effects, schema)
     return index.selectExpr("borough", f"{month_to_label('month')} AS scrape_month", "pairs", "rent_index")
 
 

@@ -4,7 +4,8 @@ from rentyield.plans.analysis_sql import LISTINGS, SCRAPES
 
 PRICE_DRIFT = f"""
 WITH seen AS (
-    SELECT borough, strftime(scraped_at, '%Y-%m') AS scrape_month, price FROM {SCRAPES} WHERE NOT delisted AND price > 0),
+    SELECT borough, strftime(scraped_at, '%Y-%m') AS scrape_month, price
+    FROM {SCRAPES} WHERE NOT delisted AND price > 0),
 both_samples AS (
     SELECT *, false AS is_baseline FROM seen
     UNION ALL SELECT borough, scrape_month, price, true

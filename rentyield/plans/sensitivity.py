@@ -55,11 +55,13 @@ def scenario_rankings(
     publish(scenarios.where("problem IS NOT NULL"), f"{folder}/unusable_scenarios")
 
     usable = scenarios.where("problem IS NULL").select("scenario_id", *_RATIOS, "occupancy_rate")
-    listings = listing_metrics(spark, data_dir, assumptions).select("zip", "price_mask", *PRICES, "annual_days", "est_cost")
+    metrics = listing_metrics(spark, data_dir, assumptions)
+    listings = metrics.select("zip", "price_mask", *PRICES, "annual_days", "est_cost")
     rankings = [spark.createDataFrame([], _SCENARIO_RANKING).limit(0)]
     for some in batched(usable.toLocalIterator(), SCENARIOS_PER_SCAN):
         constants = [(f"{scenario_id}L", *map(number, rates)) for scenario_id, *rates in some]
-        priced = with_revenue(listings.selectExpr("*", rows(constants, *usable.columns)), _RATIOS, "occupancy_rate")
+        variants = listings.selectExpr("*", rows(constants, *usable.columns))
+        priced = with_revenue(variants, _RATIOS, "occupancy_rate", assumptions.nightly_prices)
         medians = ["break_even_year", "est_yearly_revenue", "annual_roi"]
         rankings.append(rank_zipcodes(with_returns(priced), medians, by=["scenario_id"]).drop("listings"))
     return reduce(DataFrame.unionByName, rankings)

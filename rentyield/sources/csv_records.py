@@ -40,7 +40,9 @@ def split_records(files: DataFrame, required: Sequence[str], optional: str | Non
     return files.mapInArrow(partial(_split_files, required=list(required), optional=optional), schema)
 
 
-def _split_files(batches: Iterator[pa.RecordBatch], required: list[str], optional: str | None) -> Iterator[pa.RecordBatch]:
+def _split_files(
+    batches: Iterator[pa.RecordBatch], required: list[str], optional: str | None
+) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(MAX_FIELD_LENGTH)
     for files in batches:
         records = (

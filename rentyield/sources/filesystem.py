@@ -1,6 +1,8 @@
 """File metadata through Hadoop, so that any storage Spark can read works here too."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,10 +43,22 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     filesystem.setTimes(location, epoch_millis, -1)
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Create a new folder below ``parent``. That folder alone is removed when the application ends."""
     path = f"{parent}/{uuid.uuid4().hex}"
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder below ``parent``. That folder alone is removed when the block ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    filesystem, location = _locate(spark, path)
+    filesystem.mkdirs(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)

@@ -41,8 +41,6 @@ def rejects(split: DataFrame) -> DataFrame:
 def _verdicts(split: DataFrame) -> DataFrame:
     findings = named(months=f"max(if(record_no = 0, {_MONTH_FIELDS}, NULL))", surplus="max(surplus)")
     telling = split.where("record_no = 0 OR surplus > 0")
-    return telling.groupBy("path", "file_id", "status").agg(*findings).selectExpr(
-        "*",
-        """CASE WHEN status != 'ok' THEN status WHEN size(months) = 0 THEN 'no_month_columns'
-                WHEN surplus > 0 THEN 'too_many_fields' END AS reason""",
-    )
+    reason = """CASE WHEN status != 'ok' THEN status WHEN size(months) = 0 THEN 'no_month_columns'
+                     WHEN surplus > 0 THEN 'too_many_fields' END"""
+    return telling.groupBy("path", "file_id", "status").agg(*findings).selectExpr("*", f"{reason} AS reason")

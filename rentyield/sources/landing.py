@@ -15,14 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.sources.filesystem import make_folder
 
+# By default a file stream ignores a file that is a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 _CSV_FILES = "*.{csv,csv.gz}"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ID_IN_NAME = r"regexp_extract(path, r'_(-?[0-9]+)\.csv(?:\.gz)?\z')"
+_TIME_IN_NAME = r"regexp_replace(path, r'^.*/([0-9-]+T[0-9]+)\.([0-9]+)\.([0-9.]+)_[^/]*\z', '$1:$2:$3')"
 _FILE_COLUMNS = (
     "path",
-    r"try_cast(regexp_extract(path, r'_(-?[0-9]+)\.csv(?:\.gz)?\z') AS BIGINT) AS file_id",
-    r"""coalesce(
-        try_cast(regexp_replace(path, r'^.*/([0-9-]+T[0-9]+)\.([0-9]+)\.([0-9.]+)_[^/]*\z', '$1:$2:$3') AS TIMESTAMP_NTZ),
-        CAST(modificationTime AS TIMESTAMP_NTZ)) AS landed_at""",
+    f"try_cast({_ID_IN_NAME} AS BIGINT) AS file_id",
+    f"coalesce(try_cast({_TIME_IN_NAME} AS TIMESTAMP_NTZ), CAST(modificationTime AS TIMESTAMP_NTZ)) AS landed_at",
     "length",
     "content",
 )
@@ -35,8 +38,8 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """``read_files`` as a stream."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    return reader.load(folder, pathGlobFilter=_CSV_FILES, maxFilesPerTrigger=files_per_batch).selectExpr(*_FILE_COLUMNS)
+    options = {"pathGlobFilter": _CSV_FILES, "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+    return spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options).selectExpr(*_FILE_COLUMNS)
 
 
 def unpack_archive(archive: DataFrame, folder: str, compress: bool = False) -> str:

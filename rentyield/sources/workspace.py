@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from rentyield.sources.filesystem import temporary_folder
+from rentyield.sources.filesystem import folder_for_block, folder_until_exit
 
 _scratch_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_block_scratch: ContextVar[str | None] = ContextVar("block_scratch", default=None)
 _materialized: WeakSet[DataFrame] = WeakSet()
 
 
@@ -33,12 +37,22 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return output_dir or f"{shared_folder(spark)}/rentyield/{job}-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this application's own temporary folder."""
+def _scratch_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context not in _scratch_folders:
-        _scratch_folders[context] = temporary_folder(spark, f"{shared_folder(spark)}/rentyield/scratch")
-    return f"{_scratch_folders[context]}/{uuid.uuid4().hex}"
+        _scratch_folders[context] = folder_until_exit(spark, f"{shared_folder(spark)}/rentyield/scratch")
+    return _block_scratch.get() or _scratch_folders[context]
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block at its end, and not only when the application ends."""
+    with folder_for_block(spark, _scratch_folder(spark)) as folder:
+        outer = _block_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _block_scratch.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -49,7 +63,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     if frame in _materialized:
         return frame
-    path = scratch_path(frame.sparkSession)
+    path = f"{_scratch_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _materialized.add(stored)

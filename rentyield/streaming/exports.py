@@ -19,7 +19,9 @@ def stream_listing_files(
     return follow_listing_folder(spark, land_listing_files(spark, data_dir, folder), folder, batches)
 
 
-def follow_listing_folder(spark: SparkSession, listing_dir: str, output_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def follow_listing_folder(
+    spark: SparkSession, listing_dir: str, output_dir: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Merge the files of a landing folder that have not been loaded yet into ``newest_listings``.
 
     The file that landed last wins, and within a file the last record. Records without an id are

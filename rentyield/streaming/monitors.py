@@ -111,9 +111,13 @@ def stream_listing_spells(
             pieces = known.unionByName(pieces)
         table.merge(_join_spells(pieces, longest_pause_days), name)
 
-    catch_up(first_deliveries(listed.select("scrape_id", "listing_id", "scraped_at", "availability_30")), folder, handle)
-    spells = table.read().selectExpr("listing_id", "inline(spells)")
-    return spells.selectExpr("* EXCEPT (free_days, readings)", "try_divide(free_days, readings) AS mean_availability_30")
+    visits = listed.select("scrape_id", "listing_id", "scraped_at", "availability_30")
+    catch_up(first_deliveries(visits), folder, handle)
+    return (
+        table.read()
+        .selectExpr("listing_id", "inline(spells)")
+        .selectExpr("* EXCEPT (free_days, readings)", "try_divide(free_days, readings) AS mean_availability_30")
+    )
 
 
 def _join_spells(pieces: DataFrame, longest_pause_days: int) -> DataFrame:
@@ -133,7 +137,11 @@ def _join_spells(pieces: DataFrame, longest_pause_days: int) -> DataFrame:
 
 
 def stream_price_jumps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES, factor: float = 1.5
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = DEFAULT_BATCHES,
+    factor: float = 1.5,
 ) -> DataFrame:
     """Raise an alert when a listing's nightly price rises or falls by ``factor`` or more between visits.
 
@@ -160,7 +168,8 @@ def stream_price_jumps(
         alerts.merge(changes, name)
 
     feed = watch_feed(spark, data_dir, SCRAPES, folder, batches)
-    catch_up(feed.selectExpr("scrape_id", *visit, f"if(delisted, NULL, {positive(money('price'))}) AS price"), folder, handle)
+    price = f"if(delisted, NULL, {positive(money('price'))}) AS price"
+    catch_up(feed.selectExpr("scrape_id", *visit, price), folder, handle)
     return alerts.read().where(standing)
 
 

@@ -19,7 +19,8 @@ FROM {SCRAPES}, range(7) AS week(back) WHERE NOT delisted AND zip IS NOT NULL AN
 
 STREAM_LISTING_SPELLS = f"""
 WITH marked AS (
-    SELECT *, scraped_at > lag(scraped_at) OVER (PARTITION BY listing_id ORDER BY scraped_at) + INTERVAL 1080 HOUR AS resumed
+    SELECT *, scraped_at > lag(scraped_at) OVER (PARTITION BY listing_id ORDER BY scraped_at)
+                           + INTERVAL 1080 HOUR AS resumed
     FROM {SCRAPES} WHERE NOT delisted),
 spells AS (SELECT *, count(*) FILTER (resumed) OVER (PARTITION BY listing_id ORDER BY scraped_at) AS spell FROM marked)
 SELECT listing_id, min(scraped_at) AS first_seen, max(scraped_at) AS last_seen, count(*) AS scrapes,
@@ -27,7 +28,8 @@ SELECT listing_id, min(scraped_at) AS first_seen, max(scraped_at) AS last_seen,
 FROM spells GROUP BY listing_id, spell"""
 
 STREAM_PRICE_JUMPS = f"""
-SELECT scrape_id, listing_id, scraped_at, lag(price) OVER (PARTITION BY listing_id ORDER BY scraped_at) AS previous_price,
+SELECT scrape_id, listing_id, scraped_at,
+       lag(price) OVER (PARTITION BY listing_id ORDER BY scraped_at) AS previous_price,
        price, price / previous_price AS price_ratio
 FROM {CORRECTED_SCRAPES} WHERE NOT delisted AND price > 0
 QUALIFY price >= 1.5 * previous_price OR previous_price >= 1.5 * price"""

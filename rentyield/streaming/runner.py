@@ -13,8 +13,10 @@ from rentyield.operators.lookup import attach
 from rentyield.schema import Feed
 from rentyield.session import STATE_ON_DISK, unless_set
 from rentyield.sources.filesystem import count_files, find, is_folder, set_modified
+from rentyield.sources.landing import ANY_FILE_AGE
 from rentyield.sources.store import commits, publish
 from rentyield.sources.tables import read_feed, table_path
+from rentyield.sources.workspace import short_lived_scratch
 
 DEFAULT_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
@@ -36,8 +38,8 @@ def watch_feed(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str,
     folder = table_path(data_dir, feed.name)
     if not is_folder(spark, folder):
         folder = _replay(read_feed(spark, data_dir, feed), feed.arrival, f"{output_dir}/replay", batches)
-    reader = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", files_per_batch(spark, folder, batches))
-    return reader.parquet(folder, recursiveFileLookup=True)
+    options = {"maxFilesPerTrigger": files_per_batch(spark, folder, batches), "maxFileAge": ANY_FILE_AGE}
+    return spark.readStream.load(folder, "parquet", feed.schema, recursiveFileLookup=True, **options)
 
 
 def _replay(archive: DataFrame, arrival: str, folder: str, periods: int) -> str:
@@ -74,7 +76,12 @@ def catch_up(stream: DataFrame, output_dir: str, handle: BatchHandler) -> None:
     If the stream has never delivered anything, it is called with an empty batch so that its tables exist.
     """
     spark, checkpoint = stream.sparkSession, f"{output_dir}/checkpoint"
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(spark):
+            handle(batch, f"batch-{number}")
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     with unless_set(spark, STATE_ON_DISK):
         writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     if not find(spark, f"{checkpoint}/commits/[0-9]*"):

@@ -54,8 +54,9 @@ class FrozenStatistics(NamedTuple):
         Only the listings of boroughs without a cost rate are dropped. What cannot be estimated is null.
         """
         filled = fill_area(flag_prices(cleaned, self.price_bands), self.rent_rates)
-        unknown_as_null = computed(square_feet="nullif(square_feet, 0)", annual_days="if(source_days > 0, annual_days, NULL)")
-        repaired = annualize(filled, self.availability_bands).withColumns(unknown_as_null)
+        repaired = annualize(filled, self.availability_bands).withColumns(
+            computed(square_feet="nullif(square_feet, 0)", annual_days="if(source_days IS NULL, NULL, annual_days)")
+        )
         usable_rates = self.cost_rates.where("avg_cost_per_square_feet IS NOT NULL")
         return with_returns(with_cost(analysis.with_revenue(repaired), usable_rates))
 
@@ -84,12 +85,11 @@ def stream_score_listings(
 
     statistics = FrozenStatistics(*map(stored, FrozenStatistics._fields))
     listed = watch_feed(spark, data_dir, SCRAPES, folder, batches).where("NOT delisted")
-    scored = statistics.score(analysis, clean(listed, ["scrape_id", "listing_id"], assumptions.bedrooms)).select(
-        "scrape_id", "listing_id", "price_mask", "square_feet", "annual_days", "est_yearly_revenue", "est_cost", "annual_roi"
-    )
+    scored = statistics.score(analysis, clean(listed, ["scrape_id", "listing_id"], assumptions.bedrooms))
+    figures = ["price_mask", "square_feet", "annual_days", "est_yearly_revenue", "est_cost", "annual_roi"]
     # A repeated delivery gets the same score under the same key, so the stream needs no state.
     scores = MergedTable(spark, f"{folder}/scores", ["scrape_id"])
-    catch_up(scored, folder, scores.merge)
+    catch_up(scored.select("scrape_id", "listing_id", *figures), folder, scores.merge)
     return scores.read()
 
 

@@ -30,7 +30,8 @@ SELECT scrape_id, listing_id, price_mask, area AS square_feet, annual_days,
        est_yearly_revenue / nullif(est_cost, 0) * 100 AS annual_roi
 FROM arrivals"""
 
-_MERGED_HOMES = f"SELECT *, 0 AS cohort FROM {parsed(f'({UPSERT_LISTINGS})')} WHERE zipcode IS NOT NULL AND bedrooms = 2"
+_MERGED_LISTINGS = parsed(f"({UPSERT_LISTINGS})")
+_MERGED_HOMES = f"SELECT *, 0 AS cohort FROM {_MERGED_LISTINGS} WHERE zipcode IS NOT NULL AND bedrooms = 2"
 
 STREAM_ZIPCODE_RANKING = f"""{stages(_MERGED_HOMES)}
 SELECT zip, {place("median(break_even_year)")}, count(*) AS listings, median(break_even_year) AS break_even_year
@@ -43,8 +44,10 @@ calendar AS (SELECT block_id, unnest(generate_series(min(step), max(step))) AS s
 padded AS (
     SELECT *, last_value(home_value IGNORE NULLS) OVER (PARTITION BY block_id ORDER BY step) AS filled
     FROM calendar LEFT JOIN merged USING (block_id, step)),
-changes AS (SELECT *, filled / nullif(lag(filled) OVER (PARTITION BY block_id ORDER BY step), 0) - 1 AS change FROM padded)
+changes AS (
+    SELECT *, filled / nullif(lag(filled) OVER (PARTITION BY block_id ORDER BY step), 0) - 1 AS change FROM padded)
 SELECT block_id, max(value_month) AS last_month, arg_max(filled, step) AS base_value,
        avg(change) FILTER (step > 2012 * 12 + 6) AS mean_growth,
-       if(last_month = '2020-06', base_value, base_value * pow(1 + mean_growth, 2020 * 12 + 6 - max(step))) AS current_value
+       if(last_month = '2020-06', base_value,
+          base_value * pow(1 + mean_growth, 2020 * 12 + 6 - max(step))) AS current_value
 FROM changes GROUP BY block_id"""

@@ -12,8 +12,12 @@ from tests.support import MONTH_COLUMNS, SNAPSHOT_TIME
 FIRST_ID = 2**40
 ZIPS = [*range(10001, 10015), 7030]
 BOROUGHS = ["North"] * 8 + ["Süd"] * 5 + ["East"] * 3 + ["north", "North ", "", None, None]
-ODD_ZIPCODES = [None, "", "10002-1234", "10003.0", "7030", " 10004", "QA 10005", "1000\n10006", "00000", "١٠٠٠١", "-1234"]
-ODD_PRICES = [None, "", "$0.00", "-$40.00", " $95 ", "ask", "€90.00", "$1.2.3", "1e3", "$.50", "$90\n", "NaN", "$25,000.00"]
+ODD_ZIPCODES = [
+    None, "", "10002-1234", "10003.0", "7030", " 10004", "QA 10005", "1000\n10006", "00000", "١٠٠٠١", "-1234"
+]
+ODD_PRICES = [
+    None, "", "$0.00", "-$40.00", " $95 ", "ask", "€90.00", "$1.2.3", "1e3", "$.50", "$90\n", "NaN", "$25,000.00"
+]
 ODD_POINTS = [(None, None), (0, 0), (math.nan, 1), (407.1, -73.9), (40.7, None), (0, 0.001), (0.0005, -0.001)]
 ODD_POINTS += [(10, 179.9995), (10, -179.9995), (10, 180), (89.9999, 10), (89.9999, -170), (90, 0)]
 
@@ -94,7 +98,9 @@ def _listing(random: Random, listing_id: int) -> dict:
 def _scrape(random: Random, scrape_id: int) -> dict:
     # Visits fall on a coarse timetable, so that equal times and pauses of exactly 45 days occur.
     scraped_at = SNAPSHOT_TIME + timedelta(days=5 * random.choice([*range(-30, 8), *range(20, 34)]))
-    scraped_at += _mostly(random, timedelta(0), [timedelta(microseconds=1), timedelta(minutes=random.randrange(1440))], 0.4)
+    scraped_at += _mostly(
+        random, timedelta(0), [timedelta(microseconds=1), timedelta(minutes=random.randrange(1440))], 0.4
+    )
     visit = {
         "scrape_id": scrape_id,
         "listing_id": FIRST_ID + _mostly(random, random.randrange(150), [0], 0.33),

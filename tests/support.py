@@ -16,7 +16,9 @@ SNAPSHOT_TIME = datetime(2019, 7, 8)
 MONTHS = [f"{number // 12}-{number % 12 + 1:02d}" for number in range(2007 * 12 + 6, 2017 * 12 + 6)]
 MONTH_COLUMNS = [f"m{month.replace('-', '_')}" for month in MONTHS]
 
-_TYPES = {"long": pa.int64(), "double": pa.float64(), "text": pa.string(), "time": pa.timestamp("us"), "bool": pa.bool_()}
+_TYPES = {
+    "long": pa.int64(), "double": pa.float64(), "text": pa.string(), "time": pa.timestamp("us"), "bool": pa.bool_()
+}
 _FEATURES = """neighbourhood_group_cleansed text, zipcode text, latitude double, longitude double, bedrooms double,
     square_feet double, price text, weekly_price text, monthly_price text, availability_30 long, availability_60 long,
     availability_90 long, availability_365 long"""
@@ -25,7 +27,8 @@ _COLUMNS = {
     "listings": f"""id long, last_scraped time, host_id long, title text, neighbourhood_cleansed text,
         property_type text, room_type text, accommodates long, bathrooms double, {_FEATURES},
         review_scores_rating double, instant_bookable bool""",
-    "listing_scrapes": f"scrape_id long, listing_id long, scraped_at time, received_at time, delisted bool, {_FEATURES}",
+    "listing_scrapes": f"""scrape_id long, listing_id long, scraped_at time, received_at time, delisted bool,
+        {_FEATURES}""",
     "listing_files": "file_id long, file_name text, landed_at time, body text",
     "home_values": f"region_id long, region_name long, city text, {_MONTH_VALUES}",
     "home_value_files": "file_id long, file_name text, body text",

@@ -75,7 +75,9 @@ def test_imputed_areas_are_lent_to_the_later_tiers(spark):
         (9, "B", 150.0, None, None, None),
     ]
     prepared = Analysis(UNTRIMMED).prepare(spark.createDataFrame(rows, PRICED))
-    assert_same_rows(prepared.rent_rates.select("day_rate", "week_rate", "month_rate"), [(0.2, 1, 4), (None, None, None)])
+    assert_same_rows(
+        prepared.rent_rates.select("day_rate", "week_rate", "month_rate"), [(0.2, 1, 4), (None, None, None)]
+    )
     assert_same_rows(
         prepared.listings.select("id", "price_mask", "square_feet"),
         [(1, 3, 1000), (2, 1, 500), (3, 3, 500), (4, 6, 700), (5, 4, 800), (6, 0, 0), (8, 1, 0)],
@@ -91,7 +93,9 @@ def _repair(spark, assumptions, rows):
 
 def test_availability_falls_back_on_the_longest_valid_horizon(spark):
     rows = [(10, 20, 30, 200), (5, 10, 45, 0), (3, 12, 0, None), (3, 0, 0, 0), (0, 0, 0, 0)]
-    assert_same_rows(_repair(spark, UNTRIMMED, rows), [(200, True), (182.5, True), (73, True), (36.5, True), (0, False)])
+    assert_same_rows(
+        _repair(spark, UNTRIMMED, rows), [(200, True), (182.5, True), (73, True), (36.5, True), (0, False)]
+    )
 
 
 def test_repaired_availability_is_trimmed_by_a_new_band(spark):

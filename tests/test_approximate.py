@@ -22,7 +22,8 @@ def _assert_near_in_rank(estimate, values, fraction):
 
 
 def test_price_bands(spark, odd_dir):
-    tiers = f"""SELECT zip, unnest(['day', 'week', 'month']) AS tier, unnest([price, weekly_price, monthly_price]) AS amount
+    tiers = f"""SELECT zip, unnest(['day', 'week', 'month']) AS tier,
+                       unnest([price, weekly_price, monthly_price]) AS amount
                 FROM {SCRAPES} WHERE NOT delisted AND zip IS NOT NULL"""
     exact = query(odd_dir, f"SELECT zip, tier, list(amount) AS amounts FROM ({tiers}) WHERE amount <> 0 GROUP BY ALL")
     bands = {(row["zip"], row["tier"]): row for row in records_of(approximate.approx_price_bands(spark, odd_dir))}
@@ -62,7 +63,8 @@ def test_zipcode_medians(spark, odd_dir):
 
 
 def test_sketched_ranking_resembles_the_exact_one(spark, sample_dir):
-    medians = "SELECT zip, count(*) AS n, median(break_even_year) AS years FROM metrics WHERE zip IS NOT NULL GROUP BY zip"
+    medians = """SELECT zip, count(*) AS n, median(break_even_year) AS years
+                 FROM metrics WHERE zip IS NOT NULL GROUP BY zip"""
     exact = query(sample_dir, f"{STAGES} {medians}")
     ranking = sorted(records_of(approximate.approx_profit_ranking(spark, sample_dir)), key=lambda row: row["place"])
     years = {row["zip"]: row["break_even_year"] for row in ranking}
@@ -79,7 +81,9 @@ def test_active_listings(spark, odd_dir):
         f"""SELECT zip, strftime(scraped_at, '%Y-%m') AS label, count(DISTINCT listing_id) AS listings
             FROM {SCRAPES} WHERE NOT delisted AND zip IS NOT NULL GROUP BY CUBE (zip, label)""",
     )
-    estimates = {(zip_code, label): n for zip_code, label, n in approximate.approx_active_listings(spark, odd_dir).collect()}
+    estimates = {
+        (zip_code, label): n for zip_code, label, n in approximate.approx_active_listings(spark, odd_dir).collect()
+    }
     assert estimates == pytest.approx({(row["zip"], row["label"]): row["listings"] for row in exact}, rel=0.05, abs=2)
 
 

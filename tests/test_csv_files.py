@@ -49,14 +49,24 @@ TOLERATED = "\r\n".join(
         " ",
     ]
 )
-DELIVERIES = [TOLERATED, "", "\n\r\n", HEADER, HEADER.replace("title", "Title").replace(",zipcode", "") + "\n1\n", TOLERATED]
+DELIVERIES = [
+    TOLERATED, "", "\n\r\n", HEADER, HEADER.replace("title", "Title").replace(",zipcode", "") + "\n1\n", TOLERATED
+]
 
 
 def test_bad_lines_are_skipped_and_short_ones_padded(spark, tmp_path):
     data_dir = write_tables(tmp_path, listing_files=_archive(DELIVERIES[:5]))
-    expected = [(1, 'two\nlines "q"\r\n', "$1,200.00"), (2, "short", None), (4, None, " $7 "), (None, "back\\", None), (None,) * 3]
+    expected = [
+        (1, 'two\nlines "q"\r\n', "$1,200.00"),
+        (2, "short", None),
+        (4, None, " $7 "),
+        (None, "back\\", None),
+        (None,) * 3,
+    ]
     for _ in range(2):
-        assert_same_rows(ingest.load_listing_files(spark, data_dir, f"{tmp_path}/out").select("id", "title", "price"), expected)
+        assert_same_rows(
+            ingest.load_listing_files(spark, data_dir, f"{tmp_path}/out").select("id", "title", "price"), expected
+        )
     assert len(commits(spark, f"{tmp_path}/out/raw_listings")) == 1
     assert_same_rows(
         read_published(spark, f"{tmp_path}/out/listing_rejects").drop("path"),
@@ -80,7 +90,9 @@ def test_audit_accounts_for_every_file(spark, tmp_path):
 
 def _exports(listings):
     """The listings in three files that differ in column order, quoting and line ends."""
-    layouts = [(COLUMNS, {}), (COLUMNS[::-1], {"quoting": csv.QUOTE_ALL}), (["host_id", *COLUMNS], {"lineterminator": "\n"})]
+    layouts = [
+        (COLUMNS, {}), (COLUMNS[::-1], {"quoting": csv.QUOTE_ALL}), (["host_id", *COLUMNS], {"lineterminator": "\n"})
+    ]
     return [
         _as_csv(columns, ([row[column] for column in columns] for row in listings[at::3]), **dialect)
         for at, (columns, dialect) in enumerate(layouts)
@@ -103,7 +115,9 @@ def test_listings_survive_the_trip_through_files(spark, odd_dir, tmp_path):
 def test_a_damaged_gzip_is_rejected_whole(spark, tmp_path):
     landing = tmp_path / "with space"
     landing.mkdir()
-    content = gzip.compress(("\N{BYTE ORDER MARK}" + HEADER + "".join(f"\n{number},flat" for number in range(20_000))).encode())
+    content = gzip.compress(
+        ("\N{BYTE ORDER MARK}" + HEADER + "".join(f"\n{number},flat" for number in range(20_000))).encode()
+    )
     (landing / "whole.csv.gz").write_bytes(content)
     (landing / "cut_7.csv.gz").write_bytes(content[:-500])
     (landing / "notes.txt").write_text("not an export")
@@ -120,10 +134,17 @@ def test_home_value_files_are_taken_or_rejected_whole(spark, tmp_path):
         "RegionName,City\n1,X\n",
         "",
     ]
-    values = ingest.load_home_value_files(spark, write_tables(tmp_path, home_value_files=_archive(bodies)), str(tmp_path))
+    values = ingest.load_home_value_files(
+        spark, write_tables(tmp_path, home_value_files=_archive(bodies)), str(tmp_path)
+    )
     padded = [(1, None, None, "2012-07", None), (1, None, None, "2012-06", None)]
     assert_same_rows(
-        values, [(1, 7030, "A, B", "2012-07", 2), (1, 7030, "A, B", "2012-06", 1000), *padded * 2, (2, None, "X", "2017-01", None)]
+        values, [
+            (1, 7030, "A, B", "2012-07", 2),
+            (1, 7030, "A, B", "2012-06", 1000),
+            *padded * 2,
+            (2, None, "X", "2017-01", None),
+        ]
     )
     reasons = by_key(read_published(spark, f"{tmp_path}/home_value_rejects"), "file_id", "reason")
     assert reasons == {3: "too_many_fields", 4: "missing_columns", 5: "no_month_columns", 6: "empty"}
@@ -159,7 +180,9 @@ def test_report_from_files_resumes_and_matches_the_tables(spark, odd_dir, tmp_pa
         assert len(commits(spark, f"{output_dir}/{table}")) == 1
 
     emptier = ingest.profit_report_from_files(spark, data_dir, output_dir, replace(DEFAULTS, occupancy_rate=0.375))
-    assert by_key(emptier, "zip", "annual_roi") == pytest.approx({row["zip"]: row["annual_roi"] / 2 for row in expected})
+    assert by_key(emptier, "zip", "annual_roi") == pytest.approx(
+        {row["zip"]: row["annual_roi"] / 2 for row in expected}
+    )
 
 
 def test_the_newest_record_of_each_listing_wins(spark, tmp_path):

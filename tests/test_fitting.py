@@ -27,8 +27,11 @@ def _clipped(values):
 
 
 def test_clipping_matches_a_plain_loop(spark, odd_dir):
-    sql = f"SELECT zip, bedrooms, list(price) AS prices FROM {CLEANED} WHERE price > 0 AND zip + bedrooms IS NOT NULL GROUP BY ALL"
-    expected = [(row["zip"], row["bedrooms"], len(row["prices"]), *_clipped(row["prices"])) for row in query(odd_dir, sql)]
+    sql = f"""SELECT zip, bedrooms, list(price) AS prices FROM {CLEANED}
+              WHERE price > 0 AND zip IS NOT NULL AND bedrooms IS NOT NULL GROUP BY ALL"""
+    expected = [
+        (row["zip"], row["bedrooms"], len(row["prices"]), *_clipped(row["prices"])) for row in query(odd_dir, sql)
+    ]
     assert_same_rows(prices.clip_prices_until_stable(spark, odd_dir), expected)
 
 
@@ -37,12 +40,16 @@ def test_clipping_goes_on_until_nothing_changes(spark, tmp_path):
     rows = [(zipcode, price) for zipcode, amounts in groups.items() for price in amounts]
     listings = [listing(number, zipcode=zipcode, price=str(price)) for number, (zipcode, price) in enumerate(rows)]
     clipped = prices.clip_prices_until_stable(spark, write_tables(tmp_path, listings=listings))
-    assert_same_rows(clipped, [(1, 2, 45, 40, 5, 100, 100, 100), (2, 2, 10, 10, 0, 100, 900, 180), (3, 2, 2, 2, 0, 70, 70, 70)])
+    assert_same_rows(
+        clipped, [(1, 2, 45, 40, 5, 100, 100, 100), (2, 2, 10, 10, 0, 100, 900, 180), (3, 2, 2, 2, 0, 70, 70, 70)]
+    )
 
 
 def test_price_effects_match_dense_least_squares(spark, odd_dir):
     factors = ["zip", "bedrooms", "room_type"]
-    rows = pd.DataFrame(query(odd_dir, f"SELECT {', '.join(factors)}, ln(price) AS level FROM {CLEANED} WHERE price > 0")).dropna()
+    rows = pd.DataFrame(
+        query(odd_dir, f"SELECT {', '.join(factors)}, ln(price) AS level FROM {CLEANED} WHERE price > 0")
+    ).dropna()
     design = pd.get_dummies(rows[factors].astype(str)).to_numpy(float)
     rows["fitted"] = design @ np.linalg.lstsq(design, rows["level"])[0]
     expected = [
@@ -54,7 +61,9 @@ def test_price_effects_match_dense_least_squares(spark, odd_dir):
 
 def test_effects_of_unconnected_levels_with_distributed_equations(spark, tight_limits):
     cells = [("a", "x", 1.0), ("a", "y", 2.0), ("b", "x", 3.0), ("b", "y", 8.0), ("island", "alone", 5.0)]
-    fitted = with_additive_fit(materialize(spark.createDataFrame(cells, ["one", "two", "value"])), ["one", "two"], "value", "1")
+    fitted = with_additive_fit(
+        materialize(spark.createDataFrame(cells, ["one", "two", "value"])), ["one", "two"], "value", "1"
+    )
     assert_same_rows(fitted, [(*cell, fit) for cell, fit in zip(cells, [0, 3, 4, 7, 5], strict=True)])
 
 
@@ -69,7 +78,9 @@ def test_rent_index_matches_dense_least_squares(spark, odd_dir):
     boroughs = defaultdict(list)
     for before, after in pairwise(visits):
         if (before["listing_id"], before["borough"]) == (after["listing_id"], after["borough"]):
-            boroughs[after["borough"]].append((before["label"], after["label"], np.log(after["price"] / before["price"])))
+            boroughs[after["borough"]].append(
+                (before["label"], after["label"], np.log(after["price"] / before["price"]))
+            )
 
     expected = []
     for borough, pairs in boroughs.items():
@@ -78,7 +89,12 @@ def test_rent_index_matches_dense_least_squares(spark, odd_dir):
         effects = np.linalg.lstsq(design, [change for *_, change in pairs])[0]
         linked = np.linalg.matrix_power(np.abs(design.T @ design) > 0, len(months))[0]
         expected += [
-            (borough, month, np.abs(design[:, at]).sum(), 100 * np.exp(effects[at] - effects[0]) if linked[at] else None)
+            (
+                borough,
+                month,
+                np.abs(design[:, at]).sum(),
+                100 * np.exp(effects[at] - effects[0]) if linked[at] else None,
+            )
             for at, month in enumerate(months)
         ]
     assert_same_rows(rent_trends.repeat_rent_index(spark, odd_dir), expected)
@@ -87,7 +103,9 @@ def test_rent_index_matches_dense_least_squares(spark, odd_dir):
 def test_rent_index_is_null_where_no_pairs_lead(spark, tmp_path):
     visits = [(1, "01", "100"), (1, "03", "120"), (2, "02", "50"), (2, "04", "60"), (3, "05", "70")]
     scrapes = [scrape(at, home, f"2019-{month}-10", price=price) for at, (home, month, price) in enumerate(visits)]
-    index = rent_trends.repeat_rent_index(spark, write_tables(tmp_path, listing_scrapes=scrapes)).drop("borough", "pairs")
+    index = rent_trends.repeat_rent_index(
+        spark, write_tables(tmp_path, listing_scrapes=scrapes)
+    ).drop("borough", "pairs")
     assert_same_rows(index, [("2019-01", 100), ("2019-02", None), ("2019-03", 120), ("2019-04", None)])
 
 
@@ -120,7 +138,9 @@ def test_top_ten_chances_match_plain_resampling(spark, odd_dir):
             WHERE zip IS NOT NULL AND break_even_year IS NOT NULL GROUP BY zip ORDER BY zip""",
     )
     random = np.random.default_rng(0)
-    medians = np.array([np.median(random.choice(group["years"], (20_000, len(group["years"]))), axis=1) for group in groups])
+    medians = np.array(
+        [np.median(random.choice(group["years"], (20_000, len(group["years"]))), axis=1) for group in groups]
+    )
     chances = (medians.round(6).argsort(axis=0, kind="stable").argsort(axis=0) < 10).mean(axis=1)
     assert ((chances > 0.2) & (chances < 0.8)).any()
 

@@ -54,10 +54,14 @@ def test_nearest_sites_in_uneven_crowds(spark, tight_limits, wanted):
 
     expected = []
     for origin in origins:
-        ranked = sorted((round(distance := _haversine(origin, point), 3), site, distance) for site, point in enumerate(points))
+        ranked = sorted(
+            (round(distance := _haversine(origin, point), 3), site, distance) for site, point in enumerate(points)
+        )
         nearest = [entry for entry in ranked[:wanted] if entry[0] <= 1000]
         expected += [(*origin, site, distance, place) for place, (_, site, distance) in enumerate(nearest, start=1)]
-    sites = spark.createDataFrame([(site, *point) for site, point in enumerate(points)], ["id", "latitude", "longitude"])
+    sites = spark.createDataFrame(
+        [(site, *point) for site, point in enumerate(points)], ["id", "latitude", "longitude"]
+    )
     found = with_nearest(spark.createDataFrame(origins, ["latitude", "longitude"]), sites, wanted, 1000)
     assert found.count() == len(origins)
     ranked = found.selectExpr("*", "posexplode(nearest) AS (at, site)")
@@ -66,12 +70,15 @@ def test_nearest_sites_in_uneven_crowds(spark, tight_limits, wanted):
 
 def test_areas_join_up_across_tiles(spark):
     random = Random(2)
-    snake = {(y, x) for y in range(-6, 7, 2) for x in range(-300, 300)} | {(y, 300 if y % 4 == 1 else -301) for y in range(-5, 6, 2)}
+    snake = {(y, x) for y in range(-6, 7, 2) for x in range(-300, 300)}
+    snake |= {(y, 300 if y % 4 == 1 else -301) for y in range(-5, 6, 2)}
     diagonal = {(1900 + step, 2300 - step) for step in range(600)}
     speckle = {(random.randrange(240, 275), random.randrange(16370, 16400)) for _ in range(400)}
     cells = sorted(snake | diagonal | speckle)
     labels = dict(zip(cells, random.sample(range(10**6), len(cells)), strict=True))
-    frame = materialize(spark.createDataFrame([(*cell, label) for cell, label in labels.items()], ["cell_y", "cell_x", "label"]))
+    frame = materialize(
+        spark.createDataFrame([(*cell, label) for cell, label in labels.items()], ["cell_y", "cell_x", "label"])
+    )
     expected = []
     for area in _areas(cells):
         smallest = min(map(labels.get, area))
@@ -97,7 +104,12 @@ def test_values_spread_hop_by_hop(spark, tmp_path):
     random = Random(4)
     spots = [(random.randrange(3), random.randrange(12)) for _ in range(150)] + [(40, 40)]
     listings = [
-        listing(number, zipcode=str(100 + x // 2 * 10 + y + (number % 7 == 0)), latitude=40.005 + y / 100, longitude=5.005 + x / 100)
+        listing(
+            number,
+            zipcode=str(100 + x // 2 * 10 + y + (number % 7 == 0)),
+            latitude=40.005 + y / 100,
+            longitude=5.005 + x / 100,
+        )
         for number, (y, x) in enumerate(spots)
     ]
     listings += [listing(900, zipcode="999", latitude=None), listing(901, zipcode="none")]
@@ -119,7 +131,9 @@ def test_values_spread_hop_by_hop(spark, tmp_path):
         offers = {zip_code: others & set(known) for zip_code, others in bordering.items() if zip_code not in known}
         if not any(offers.values()):
             break
-        known |= {zip_code: (hop, mean(known[other][1] for other in others)) for zip_code, others in offers.items() if others}
+        known |= {
+            zip_code: (hop, mean(known[other][1] for other in others)) for zip_code, others in offers.items() if others
+        }
 
     assert hop > 2
     expected = [(zip_code, *known.get(zip_code, (None, None))) for zip_code in {row["zip"] for row in rows}]
@@ -128,7 +142,9 @@ def test_values_spread_hop_by_hop(spark, tmp_path):
 
 def test_map_sample_is_whole_fair_and_repeatable(spark, tmp_path):
     listings = [listing(number, latitude=40.005 + number % 30 / 100 + number * 1e-7) for number in range(3000)]
-    listings += [listing(-1, latitude=12.345, price="ask"), listing(-2, latitude=None), listing(-3, latitude=0, longitude=0)]
+    listings += [
+        listing(-1, latitude=12.345, price="ask"), listing(-2, latitude=None), listing(-3, latitude=0, longitude=0)
+    ]
     sample = records_of(maps.map_sample(spark, write_tables(tmp_path, listings=listings)))
 
     assert len({row["id"] for row in sample}) == len(sample) == 30 * 20 + 1

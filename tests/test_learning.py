@@ -33,8 +33,9 @@ def test_learned_availability_beats_scaling(spark, sample_dir):
     rows = attributes.learn_availability(spark, sample_dir).toArrow().to_pandas()
     assert rows["predicted_days"].between(0, 365).all()
     rows = rows.merge(pd.DataFrame(query(sample_dir, known))).dropna()
-    scaled = rows["availability_90"] / 90 * 365
-    assert ((rows["predicted_days"] - rows["availability_365"]) ** 2).mean() < ((scaled - rows["availability_365"]) ** 2).mean()
+    learned_error = rows["predicted_days"] - rows["availability_365"]
+    scaling_error = rows["availability_90"] / 90 * 365 - rows["availability_365"]
+    assert (learned_error**2).mean() < (scaling_error**2).mean()
 
 
 def test_no_prediction_depends_on_a_label_of_its_own_fold(spark, odd_dir, tmp_path):
@@ -45,7 +46,9 @@ def test_no_prediction_depends_on_a_label_of_its_own_fold(spark, odd_dir, tmp_pa
     folds = by_key(before, "id", "fold")
     changed = [row | {"square_feet": 9999} if folds[row["id"]] == 2 else row for row in listings]
     after = attributes.learn_square_feet(spark, write_tables(tmp_path, listings=changed))
-    assert_same_rows(after.where("fold = 2").drop("square_feet"), records_of(before.where("fold = 2").drop("square_feet")))
+    assert_same_rows(
+        after.where("fold = 2").drop("square_feet"), records_of(before.where("fold = 2").drop("square_feet"))
+    )
 
 
 def test_without_labels_every_listing_gets_the_typical_value(spark, tmp_path):
@@ -54,7 +57,9 @@ def test_without_labels_every_listing_gets_the_typical_value(spark, tmp_path):
 
 
 def test_forecasts_beat_assuming_no_change(spark, sample_dir, tmp_path):
-    origins = pd.DataFrame(query(sample_dir, "SELECT block_id, m2016_06 FROM block_values WHERE m2016_06 BETWEEN 1 AND 1e99"))
+    origins = pd.DataFrame(
+        query(sample_dir, "SELECT block_id, m2016_06 FROM block_values WHERE m2016_06 BETWEEN 1 AND 1e99")
+    )
     rows = forecast.forecast_block_values(spark, sample_dir, str(tmp_path)).toArrow().to_pandas()
     assert len(rows) == 12 * len(origins)
     rows = rows.merge(origins)
@@ -69,13 +74,16 @@ def test_forecasts_do_not_look_ahead(spark, odd_dir, tmp_path):
     rewritten = [row | dict.fromkeys(MONTH_COLUMNS[-12:], 1.0) for row in build_odd_tables()["block_values"]]
     before = records_of(forecast.forecast_block_values(spark, odd_dir).drop("actual"))
     assert all(0 < row["forecast"] < math.inf for row in before)
-    assert_same_rows(forecast.forecast_block_values(spark, write_tables(tmp_path, block_values=rewritten)).drop("actual"), before)
+    assert_same_rows(
+        forecast.forecast_block_values(spark, write_tables(tmp_path, block_values=rewritten)).drop("actual"), before
+    )
 
 
 def test_market_types_are_tight_and_settled(spark, sample_dir, tmp_path):
     junes = pd.DataFrame(query(sample_dir, "SELECT block_id, COLUMNS('_06$') FROM block_values")).set_index("block_id")
     shapes = np.log(junes[(junes > 0).all(axis=1)]).diff(axis=1).iloc[:, 1:].clip(-0.3, 0.3).sort_index()
-    types = market_types.cluster_value_trends(spark, sample_dir, str(tmp_path)).toArrow().to_pandas().set_index("block_id").sort_index()
+    types = market_types.cluster_value_trends(spark, sample_dir, str(tmp_path)).toArrow().to_pandas()
+    types = types.set_index("block_id").sort_index()
     assert list(types.index) == list(shapes.index)
 
     centres = shapes.groupby(types["cluster_no"]).mean()
@@ -94,7 +102,9 @@ def test_four_shapes_make_four_types_however_uneven(spark, tmp_path):
         {"block_id": number, **{column: 1e5 * (1 + pace) ** step for step, column in enumerate(MONTH_COLUMNS)}}
         for number, pace in enumerate(paces)
     ]
-    types = records_of(market_types.cluster_value_trends(spark, write_tables(tmp_path, block_values=[*blocks, {"block_id": -1}])))
+    types = records_of(
+        market_types.cluster_value_trends(spark, write_tables(tmp_path, block_values=[*blocks, {"block_id": -1}]))
+    )
     assert len(types) == len(paces)
     assert {row["cluster_no"] for row in types} == {0, 1, 2, 3}
     assert max(row["distance"] for row in types) < 1e-9
@@ -110,7 +120,9 @@ def test_anomalies_are_combinations_of_ordinary_values(spark, tmp_path):
         return listing(number, **{"accommodates": 2 + 2 * bedrooms, "price": f"{nightly:.2f}", **figures, **changes})
 
     listings = [home(number, random.randint(0, 5), random.random()) for number in range(1000)]
-    listings += [home(-1, 0, 0.5, price="330"), home(-2, 5, 0.5, square_feet=320), home(-3, 2, 0.05, availability_365=270)]
+    listings += [
+        home(-1, 0, 0.5, price="330"), home(-2, 5, 0.5, square_feet=320), home(-3, 2, 0.05, availability_365=270)
+    ]
     listings += [{"id": -4}, home(-5, 2, 0.5, price=None, square_feet=math.inf)]
     scores = anomalies.learn_listing_anomalies(spark, write_tables(tmp_path, listings=listings))
     assert len(by_key(scores.where("abs(anomaly_score) < 100"), "id", "anomaly_score")) == len(listings)
@@ -119,7 +131,8 @@ def test_anomalies_are_combinations_of_ordinary_values(spark, tmp_path):
 
 
 def test_ranking_with_models_stays_near_the_fixed_rules(spark, sample_dir):
-    medians = "SELECT zip, count(*) AS n, median(break_even_year) AS years FROM metrics WHERE zip IS NOT NULL GROUP BY zip"
+    medians = """SELECT zip, count(*) AS n, median(break_even_year) AS years
+                 FROM metrics WHERE zip IS NOT NULL GROUP BY zip"""
     learned = ranking.rank_zipcodes_with_models(spark, sample_dir).toArrow().to_pandas().sort_values("place")
     assert list(learned["place"]) == list(range(1, len(learned) + 1))
     assert learned["break_even_year"].round(6).is_monotonic_increasing

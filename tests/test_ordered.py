@@ -31,7 +31,9 @@ def test_running_measures_within_groups(spark, request, limits):
     if limits:
         request.getfixturevalue(limits)
     frame = materialize(spark.createDataFrame(_events(), "key string, step int, x int"))
-    assert_same_rows(with_earlier(frame, ["key"], ["step"], **MEASURES), _expected(_events(), lambda event: str(event[0])))
+    assert_same_rows(
+        with_earlier(frame, ["key"], ["step"], **MEASURES), _expected(_events(), lambda event: str(event[0]))
+    )
 
 
 def test_running_measures_over_a_whole_table(spark):
@@ -40,5 +42,7 @@ def test_running_measures_over_a_whole_table(spark):
 
 
 def test_latest_rows_treat_null_as_the_oldest(spark):
-    frame = spark.createDataFrame([(1, 5, None), (1, 5, 2), (1, 4, 9), (2, None, None)], "key int, time int, serial int")
+    frame = spark.createDataFrame(
+        [(1, 5, None), (1, 5, 2), (1, 4, 9), (2, None, None)], "key int, time int, serial int"
+    )
     assert_same_rows(latest_rows(frame.union(frame), ["key"], ["time", "serial"]), [(1, 5, 2), (2, None, None)])

@@ -54,7 +54,9 @@ def test_a_running_total_over_all_listings_is_not_left_to_one_task(spark, odd_di
 
 
 @pytest.mark.parametrize(("groups", "is_broadcast"), [(2, True), (3, False)])
-def test_only_measured_small_tables_are_broadcast(spark, plan_of, tight_limits, no_automatic_broadcast, groups, is_broadcast):
+def test_only_measured_small_tables_are_broadcast(
+    spark, plan_of, tight_limits, no_automatic_broadcast, groups, is_broadcast
+):
     rows = spark.range(4).selectExpr("nullif(id, 0) AS key")
     joined = attach(rows, spark.range(groups).selectExpr("nullif(id, 0) AS key", "id + 10 AS value"), ["key"])
     assert ("Broadcast" in plan_of(joined)) == is_broadcast

@@ -22,7 +22,9 @@ def _assert_exact(spark, groups):
     expected = []
     for key, values in groups.items():
         known = [value for value in values if value is not None and not math.isnan(value)]
-        expected.append((key, len(values), *(np.quantile(known, FRACTIONS).tolist() if known else [None] * len(FRACTIONS))))
+        expected.append(
+            (key, len(values), *(np.quantile(known, FRACTIONS).tolist() if known else [None] * len(FRACTIONS)))
+        )
     assert_same_rows(exact_quantiles(_frame(spark, groups), ["key"], WANTED, count="n"), expected, tolerance=1e-15)
 
 
@@ -51,7 +53,9 @@ def test_exact_quantiles_with_coarse_buckets_and_no_broadcast(spark, tight_limit
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.none() | st.integers(-50, 50).map(float), min_size=1), min_size=20, max_size=40))
 def test_medians_of_arbitrary_small_groups(spark, groups):
-    medians = exact_quantiles(_frame(spark, {str(at): group for at, group in enumerate(groups)}), ["key"], {"m": Quantile("x")})
+    medians = exact_quantiles(
+        _frame(spark, {str(at): group for at, group in enumerate(groups)}), ["key"], {"m": Quantile("x")}
+    )
     known = [[value for value in group if value is not None] for group in groups]
     assert_same_rows(medians, [(str(at), float(np.median(group)) if group else None) for at, group in enumerate(known)])
 

@@ -6,7 +6,7 @@ import pytest
 from rentyield.plans import history, quality
 from rentyield.sources.merged_table import COMPACTED, MergedTable
 from rentyield.sources.store import commits, publish, publish_once, publish_partitions, read_published
-from rentyield.sources.workspace import materialize, shared_folder
+from rentyield.sources.workspace import materialize, shared_folder, short_lived_scratch
 from tests.support import MONTH_COLUMNS, assert_same_rows, by_key, query, scrape, write_tables
 
 
@@ -57,10 +57,14 @@ def test_rerunning_one_month_of_the_ranking_keeps_the_others(spark, tmp_path):
 
 def test_merges_survive_replays_and_compaction(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), ["key"], ["version"], compact_after=2)
-    batches = [[(1, 1, "a"), (2, 5, "b")], [(1, 2, "c"), (1, 3, "d")], [(3, 1, "e")], [(2, 4, "late"), (3, 1, "same version")]]
+    batches = [
+        [(1, 1, "a"), (2, 5, "b")], [(1, 2, "c"), (1, 3, "d")], [(3, 1, "e")], [(2, 4, "late"), (3, 1, "same version")]
+    ]
     for number, rows in [*enumerate(batches), (2, batches[2])]:
         table.merge(spark.createDataFrame(rows, "key int, version int, value string"), f"batch-{number}")
-    assert [commit.label for commit in commits(spark, str(tmp_path))] == ["batch-0", "batch-1", "batch-2", COMPACTED, "batch-3"]
+    assert [
+        commit.label for commit in commits(spark, str(tmp_path))
+    ] == ["batch-0", "batch-1", "batch-2", COMPACTED, "batch-3"]
     assert by_key(table.read(), "key", "value") == {1: "d", 2: "b", 3: "same version"}
     assert by_key(table.read(only=spark.sql("SELECT 2 AS key")), "key", "value") == {2: "b"}
 
@@ -79,6 +83,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert Path(written.removeprefix("file:")).is_relative_to(shared_folder(spark).removeprefix("file:"))
 
 
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        (passing,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        assert Path(passing.removeprefix("file:")).exists()
+    assert not Path(passing.removeprefix("file:")).exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
