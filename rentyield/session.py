@@ -34,6 +34,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream should run under, in a session that was not built here."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return STATE_ON_DISK
+    # State partitions are never coalesced, and Spark's default of 200 stores is too many for one machine.
+    return {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has made no choice about."""

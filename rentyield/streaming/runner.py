@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentyield.functions.expressions import named
 from rentyield.operators.lookup import attach
 from rentyield.schema import Feed
-from rentyield.session import STATE_ON_DISK, unless_set
+from rentyield.session import stream_settings, unless_set
 from rentyield.sources.filesystem import count_files, find, is_folder, set_modified
 from rentyield.sources.landing import ANY_FILE_AGE
 from rentyield.sources.store import commits, publish
@@ -82,7 +82,7 @@ def catch_up(stream: DataFrame, output_dir: str, handle: BatchHandler) -> None:
             handle(batch, f"batch-{number}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
-    with unless_set(spark, STATE_ON_DISK):
+    with unless_set(spark, stream_settings(spark)):
         writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     if not find(spark, f"{checkpoint}/commits/[0-9]*"):
         handle(spark.createDataFrame([], stream.schema), "empty")
