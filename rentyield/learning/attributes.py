@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rentyield.functions.expressions import array, clamped, computed, named
 from rentyield.functions.parsing import money, positive, without_nan, zip_number
-from rentyield.learning.ridge import fit_ridge, load_model, save_model, side_by_side
+from rentyield.learning.ridge import fit_ridge, load_model, save_model
+from rentyield.session import side_by_side
 from rentyield.sources.store import publish
 from rentyield.sources.tables import read_table
 from rentyield.sources.workspace import job_folder, materialize
@@ -157,7 +159,7 @@ def learn(attribute: Attribute, listings: DataFrame, output_dir: str) -> DataFra
     fold = f"if(label IS NULL, NULL, int(pmod(xxhash64(id), {FOLDS}))) AS fold"
     featured = materialize(attribute.with_features(listings).selectExpr("id", "label", fold, "features"))
     training_sets = [featured, *(featured.where(f"fold != {held_out}") for held_out in range(FOLDS))]
-    final, *held_out_models = side_by_side(spark, attribute.fit, training_sets)
+    final, *held_out_models = side_by_side(spark, *(partial(attribute.fit, rows) for rows in training_sets))
     save_model(spark, final, f"{prefix}_model")
 
     scored = attribute.predict(load_model(spark, f"{prefix}_model"), featured.where("fold IS NULL"))

@@ -1,5 +1,6 @@
 """Market types: blocks grouped by the shape of their value history."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.ml.clustering import KMeans
@@ -7,9 +8,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.functions.expressions import array, clamped, named
-from rentyield.learning.ridge import side_by_side
 from rentyield.operators.lookup import attach
 from rentyield.plans.block_values import block_series
+from rentyield.session import side_by_side
 from rentyield.sources.store import publish
 from rentyield.sources.workspace import job_folder, materialize
 
@@ -54,5 +55,5 @@ def _assign(shapes: DataFrame, clusters: int) -> DataFrame:
         KMeans(predictionCol="cluster_no", k=clusters, initSteps=clusters, maxIter=100, seed=seed)
         for seed in range(RESTARTS)
     ]
-    models = side_by_side(shapes.sparkSession, lambda start: start.fit(shapes), starts)
+    models = side_by_side(shapes.sparkSession, *(partial(start.fit, shapes) for start in starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(shapes)

@@ -1,14 +1,12 @@
 """The profit analysis with its three rules of thumb replaced by models."""
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.assumptions import DEFAULTS, Assumptions
 from rentyield.functions.expressions import computed, text
 from rentyield.functions.months import month_number
-from rentyield.learning.attributes import AVAILABILITY, SQUARE_FEET, Attribute
+from rentyield.learning.attributes import AVAILABILITY, SQUARE_FEET
 from rentyield.learning.forecast import fit_forecaster, forecast
-from rentyield.learning.ridge import side_by_side
 from rentyield.operators.availability import DAYS_PER_YEAR, annualize, mark_kept
 from rentyield.operators.bands import band_bounds, flag_prices
 from rentyield.operators.ranking import rank_zipcodes
@@ -16,6 +14,7 @@ from rentyield.operators.series import MonthlySeries
 from rentyield.plans.analysis import Analysis, with_home_values
 from rentyield.plans.profit import RANKING_METRICS
 from rentyield.schema import HORIZONS, PRICES
+from rentyield.session import side_by_side
 from rentyield.sources.tables import read_table
 
 LEARNED = (SQUARE_FEET, AVAILABILITY)
@@ -29,7 +28,11 @@ def rank_zipcodes_with_models(spark: SparkSession, data_dir: str, assumptions: A
     value. The models learn from homes of every size and from the series of every city.
     """
     analysis, band = Analysis(assumptions), assumptions.band
-    listings = _with_predictions(read_table(spark, data_dir, "listings"))
+    listings, home_values = side_by_side(
+        spark,
+        lambda: _with_predictions(read_table(spark, data_dir, "listings")),
+        lambda: _forecast_home_values(read_table(spark, data_dir, "home_values"), assumptions),
+    )
     cleaned = analysis.clean(listings, keep=[attribute.prediction for attribute in LEARNED])
     flagged = flag_prices(cleaned, band_bounds(cleaned, PRICES, ["borough"], band))
     estimates = computed(
@@ -38,15 +41,13 @@ def rank_zipcodes_with_models(spark: SparkSession, data_dir: str, assumptions: A
     )
     estimated = annualize(flagged, band_bounds(cleaned, HORIZONS, band=band)).withColumns(estimates)
     revenue = analysis.with_revenue(mark_kept(estimated, band=band).where("kept AND price_mask != 0"))
-    valued = with_home_values(revenue, _forecast_home_values(read_table(spark, data_dir, "home_values"), assumptions))
+    valued = with_home_values(revenue, home_values)
     return rank_zipcodes(analysis.estimate_returns(valued).listings, RANKING_METRICS)
 
 
 def _with_predictions(listings: DataFrame) -> DataFrame:
-    def fit(attribute: Attribute) -> LinearRegressionModel:
-        return attribute.fit(attribute.with_features(listings))
-
-    for attribute, model in zip(LEARNED, side_by_side(listings.sparkSession, fit, LEARNED), strict=True):
+    models = [attribute.fit(attribute.with_features(listings)) for attribute in LEARNED]
+    for attribute, model in zip(LEARNED, models, strict=True):
         listings = attribute.predict(model, attribute.with_features(listings))
     return listings
 

@@ -1,9 +1,5 @@
 """Ridge regression with MLlib, shared by the models here."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +33,3 @@ def save_model(spark: SparkSession, model: LinearRegressionModel, folder: str) -
 def load_model(spark: SparkSession, folder: str) -> LinearRegressionModel:
     """The model that was last saved whole in ``folder``."""
     return LinearRegressionModel.load(f"{folder}/{read_published(spark, f'{folder}/current').first().name}")
-
-
-def side_by_side[Item, Result](
-    spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run independent fits as concurrent Spark jobs."""
-    with ThreadPoolExecutor() as pool:
-        fits = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
-        return [running.result() for running in fits]

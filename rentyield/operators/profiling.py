@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, NumericType, StringType
 
-from rentyield.functions.expressions import array, computed, named, over, quoted, rows, text
+from rentyield.functions.expressions import array, named, over, quoted, rows, text
 from rentyield.functions.parsing import without_nan
 from rentyield.operators.lookup import attach
 from rentyield.operators.ordered import Earlier, with_earlier
@@ -67,10 +67,17 @@ def missing_values(frame: DataFrame) -> DataFrame:
 
 def describe(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of every numeric column of the named tables."""
-    numbers = {name: cells(frame, columns_of(frame, NumericType), "DOUBLE") for name, frame in frames.items()}
-    return summarize(
-        stack_tables(numbers).withColumns(computed(value=without_nan("value"))),
-        ["table_name", "column_name"],
+    names, numbers = [], []
+    for table, frame in frames.items():
+        columns = columns_of(frame, NumericType)
+        values = f"CAST({array(without_nan(quoted(column)) for column in columns)} AS ARRAY<DOUBLE>)"
+        # Every cell is grouped by its column, which is much cheaper with a number than with two names.
+        exploded = frame.selectExpr(f"posexplode({values}) AS (position, value)")
+        numbers.append(exploded.selectExpr(f"position + {len(names)} AS column_no", "value"))
+        names += [f"struct({text(table)}, {text(column)})" for column in columns]
+    summary = summarize(
+        reduce(DataFrame.union, numbers),
+        ["column_no"],
         n="count(value)",
         mean="avg(value)",
         std="stddev_samp(value)",
@@ -78,6 +85,8 @@ def describe(frames: Mapping[str, DataFrame]) -> DataFrame:
         **QUARTILES,
         max_value="max(value)",
     )
+    name = f"CAST({array(names)} AS ARRAY<STRUCT<table_name: STRING, column_name: STRING>>)[column_no]"
+    return summary.selectExpr(f"inline(array({name}))", "* EXCEPT (column_no)")
 
 
 def value_shares(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from rentyield.operators.revenue import with_revenue
 from rentyield.operators.series import city_series
 from rentyield.operators.valuation import cost_rates, one_per_zip, with_cost, with_returns
 from rentyield.schema import HORIZONS, PRICES
+from rentyield.session import side_by_side
 from rentyield.sources.tables import read_table
 from rentyield.sources.workspace import materialize
 
@@ -122,7 +123,10 @@ class Analysis:
 
     def metrics(self, cleaned: DataFrame, home_values: DataFrame) -> DataFrame:
         """From cleaned listings and raw home values to the listings with a cost and a return."""
-        return self.estimate_returns(with_home_values(self.revenue(cleaned), self.project(home_values))).listings
+        revenue, zip_values = side_by_side(
+            cleaned.sparkSession, lambda: self.revenue(cleaned), lambda: pin(one_per_zip(self.project(home_values)))
+        )
+        return self.estimate_returns(attach(revenue, zip_values, ["zip"])).listings
 
 
 def with_home_values(listings: DataFrame, projected: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from rentyield.operators.ranking import rank_zipcodes
 from rentyield.operators.series import MonthlySeries
 from rentyield.plans.analysis import Analysis, with_home_values
 from rentyield.plans.profit import METRICS_COLUMNS, PREPARED_COLUMNS, RANKING_METRICS, REVENUE_COLUMNS
+from rentyield.session import side_by_side
 from rentyield.sources import home_value_files, listing_files
 from rentyield.sources.landing import read_files, unpack_archive
 from rentyield.sources.store import publish, publish_once
@@ -116,7 +117,8 @@ def run_profit_report(
         return series.project(assumptions.window_start, assumptions.as_of).drop("path", "record_no", "n_changes")
 
     def metrics() -> DataFrame:
-        valued = with_home_values(stage("revenue", revenue), stage("projected_values", projected))
+        branches = side_by_side(spark, lambda: stage("revenue", revenue), lambda: stage("projected_values", projected))
+        valued = with_home_values(*branches)
         return analysis.estimate_returns(valued).listings.selectExpr(*METRICS_COLUMNS)
 
     def stage(table: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -1,8 +1,10 @@
-"""A Spark session with the settings that the jobs work best under."""
+"""The Spark session: the settings that the jobs work best under, and running work on it concurrently."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The feeds accept rows however late, so stream state grows and belongs on disk.
@@ -54,3 +56,10 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for name in added:
             spark.conf.unset(name)
+
+
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps as concurrent Spark jobs, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

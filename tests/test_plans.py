@@ -7,6 +7,7 @@ import pytest
 from rentyield.operators.lookup import attach
 from rentyield.plans import block_values, investment, maps, profit
 from rentyield.plans.analysis import listing_metrics
+from rentyield.session import unless_set
 from tests.support import assert_same_rows
 
 
@@ -21,9 +22,8 @@ def plan_of(capsys):
 
 @pytest.fixture
 def no_automatic_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 def test_cleaning_reads_only_the_features_and_filters_in_the_scan(spark, odd_dir, plan_of):
@@ -53,6 +53,20 @@ def test_a_running_total_over_all_listings_is_not_left_to_one_task(spark, odd_di
     assert "SinglePartition" not in plan_of(investment.capital_return_curve(spark, odd_dir))
 
 
+def test_a_hot_key_is_split_when_the_table_is_too_large_to_broadcast(
+    spark, plan_of, tight_limits, no_automatic_broadcast
+):
+    rows = spark.range(90_000).selectExpr("if(id % 10 < 9, NULL, id % 1000) AS key", "xxhash64(id) AS payload")
+    joined = attach(rows, spark.range(1000).selectExpr("nullif(id, 0) AS key").groupBy("key").count(), ["key"])
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with unless_set(spark, scaled_down):
+        assert joined.toArrow()["count"].to_pylist() == [1] * 90_000
+    assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize(("groups", "is_broadcast"), [(2, True), (3, False)])
 def test_only_measured_small_tables_are_broadcast(
     spark, plan_of, tight_limits, no_automatic_broadcast, groups, is_broadcast

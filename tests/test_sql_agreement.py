@@ -22,6 +22,7 @@ def test_job_agrees_with_its_sql(spark, odd_dir, name):
     expected = query(odd_dir, STATEMENTS[name])
     assert expected, "the tables should give the job something to return"
     assert_same_rows(jobs()[name](spark, odd_dir), expected)
+    assert not spark.sparkContext._jsc.getPersistentRDDs(), "nothing may be left to live on executors"
 
 
 @pytest.mark.parametrize(
