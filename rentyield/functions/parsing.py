@@ -10,7 +10,7 @@ ZIP_LENGTH = 5
 
 def _matching(value: str, pattern: str, kind: str) -> str:
     # Java's `$` also matches before a final line break; `\z` does not.
-    return rf"try_cast(regexp_extract({value}, r'^ *({pattern}) *\z') AS {kind})"
+    return rf"if({value} RLIKE r'^ *(?:{pattern}) *\z', try_cast({value} AS {kind}), NULL)"
 
 
 def money(value: str) -> str:
@@ -39,9 +39,10 @@ def positive(value: str) -> str:
 
 
 def csv_field(value: str, kind: str) -> str:
-    """A CSV field as a ``string``, ``bigint`` or ``double``."""
+    """A CSV field as a ``string``, ``boolean``, ``bigint`` or ``double``."""
     return {
         "string": f"if({value} IN ({', '.join(map(text, MISSING_TOKENS))}), NULL, {value})",
+        "boolean": f"CASE lower({value}) WHEN 'true' THEN true WHEN 'false' THEN false END",
         "bigint": _matching(value, "[-+]?[0-9]+", "BIGINT"),
         "double": _matching(value, r"[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?", "DOUBLE"),
     }[kind]

@@ -11,7 +11,7 @@ from rentyield.functions.expressions import array, named, over, quoted, rows, te
 from rentyield.functions.parsing import without_nan
 from rentyield.operators.lookup import attach
 from rentyield.operators.ordered import Earlier, with_earlier
-from rentyield.operators.quantiles import Quantile, summarize
+from rentyield.operators.quantiles import Quantile, exact_quantiles
 from rentyield.sources.workspace import materialize
 
 QUARTILES = {"q25": Quantile("value", 0.25), "q50": Quantile("value", 0.5), "q75": Quantile("value", 0.75)}
@@ -70,21 +70,23 @@ def describe(frames: Mapping[str, DataFrame]) -> DataFrame:
     names, numbers = [], []
     for table, frame in frames.items():
         columns = columns_of(frame, NumericType)
-        values = f"CAST({array(without_nan(quoted(column)) for column in columns)} AS ARRAY<DOUBLE>)"
+        row = f"CAST({array(without_nan(quoted(column)) for column in columns)} AS ARRAY<DOUBLE>)"
         # Every cell is grouped by its column, which is much cheaper with a number than with two names.
-        exploded = frame.selectExpr(f"posexplode({values}) AS (position, value)")
+        exploded = frame.selectExpr(f"posexplode({row}) AS (position, value)")
         numbers.append(exploded.selectExpr(f"position + {len(names)} AS column_no", "value"))
         names += [f"struct({text(table)}, {text(column)})" for column in columns]
-    summary = summarize(
-        reduce(DataFrame.union, numbers),
-        ["column_no"],
+    values = reduce(DataFrame.union, numbers)
+    quartiles = exact_quantiles(values, ["column_no"], QUARTILES)
+    measures = named(
         n="count(value)",
         mean="avg(value)",
-        std="stddev_samp(value)",
+        # Taken around the median, the spread of large values that lie close together keeps its digits.
+        std="stddev_samp(value - q50)",
         min_value="min(value)",
-        **QUARTILES,
+        **{quartile: f"max({quartile})" for quartile in QUARTILES},
         max_value="max(value)",
     )
+    summary = attach(values, quartiles, ["column_no"]).groupBy("column_no").agg(*measures)
     name = f"CAST({array(names)} AS ARRAY<STRUCT<table_name: STRING, column_name: STRING>>)[column_no]"
     return summary.selectExpr(f"inline(array({name}))", "* EXCEPT (column_no)")
 

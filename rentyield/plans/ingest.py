@@ -18,7 +18,7 @@ from rentyield.plans.analysis import Analysis, with_home_values
 from rentyield.plans.profit import METRICS_COLUMNS, PREPARED_COLUMNS, RANKING_METRICS, REVENUE_COLUMNS
 from rentyield.session import side_by_side
 from rentyield.sources import home_value_files, listing_files
-from rentyield.sources.landing import read_files, unpack_archive
+from rentyield.sources.landing import archived_files, read_files, unpack_archive
 from rentyield.sources.store import publish, publish_once
 from rentyield.sources.tables import read_table
 from rentyield.sources.workspace import job_folder, materialize
@@ -49,8 +49,7 @@ def profit_report_from_files(
 def audit_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every archived listing export: missing columns, skipped and padded records, and repeats."""
     archive = read_table(spark, data_dir, "listing_files")
-    files = archive.selectExpr("file_id", "binary(body) AS content")
-    accounts = listing_files.file_accounts(listing_files.records(files))
+    accounts = listing_files.file_accounts(listing_files.records(archived_files(archive)))
     digests = archive.selectExpr("file_id", "sha2(body, 256) AS digest")
     originals = digests.groupBy("digest").agg(*named(copy_of="min(file_id)", sent="count(*)")).where("sent > 1")
     copies = attach(digests, originals, ["digest"], "inner").where("file_id != copy_of")

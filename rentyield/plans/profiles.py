@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.operators import profiling
 from rentyield.operators.cleaning import clean
+from rentyield.sources.any_csv import read_csv
+from rentyield.sources.landing import archived_files, read_files
 from rentyield.sources.tables import read_table
 
 ANALYSIS_INPUTS = ("listings", "home_values")
+ARCHIVES = ("listing_files", "home_value_files")
 RAW_TABLES = ("listings", "listing_scrapes", "home_values", "block_values")
 BIN_WIDTHS = {"price": 25, "square_feet": 100, "availability_365": 30}
 CORRELATED = ("availability_365", "availability_90", "monthly_price", "price", "square_feet", "weekly_price")
@@ -17,6 +20,17 @@ def summarize_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe({name: read_table(spark, data_dir, name) for name in ANALYSIS_INPUTS})
 
 
+def summarize_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe every numeric column of the archived CSV files, including those that the loaders do not keep."""
+    tables = {name: read_csv(archived_files(read_table(spark, data_dir, name))) for name in ARCHIVES}
+    return profiling.describe(tables)
+
+
+def summarize_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Describe every numeric column of the CSV files in a folder, whatever their layout."""
+    return profiling.describe({csv_dir: read_csv(read_files(spark, csv_dir))})
+
+
 def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in every column of both inputs, worst first."""
     profiles = {name: profiling.missing_values(read_table(spark, data_dir, name)) for name in ANALYSIS_INPUTS}

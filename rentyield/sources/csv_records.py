@@ -65,7 +65,7 @@ def _split_file(content: bytes, required: list[str], optional: str | None) -> It
     records = filter(None, csv.reader(io.TextIOWrapper(_open(content), "utf-8-sig", errors="replace", newline="")))
     header = next(records, [])
     positions = [header.index(name) for name in required if name in header]
-    status = "ok" if len(positions) == len(required) else "missing_columns" if header else "empty"
+    status = "empty" if not header else "missing_columns" if len(positions) < len(required) else "ok"
     positions += [at for at, name in enumerate(header) if optional and re.fullmatch(optional, name)]
 
     yield status, 0, 0, [header[at] for at in positions]

@@ -42,6 +42,11 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
     return spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options).selectExpr(*_FILE_COLUMNS)
 
 
+def archived_files(archive: DataFrame) -> DataFrame:
+    """A table of ``file_id`` and ``body`` as files with a ``path`` and a ``content``, without landing them."""
+    return archive.selectExpr("string(file_id) AS path", "file_id", "binary(body) AS content")
+
+
 def unpack_archive(archive: DataFrame, folder: str, compress: bool = False) -> str:
     """Write each row of a table of ``file_id``, ``body`` and perhaps ``landed_at`` as a file in ``folder``.
 

@@ -9,9 +9,11 @@ from datetime import datetime
 import pytest
 
 from rentyield.assumptions import DEFAULTS
-from rentyield.plans import ingest
+from rentyield.plans import ingest, profiles
 from rentyield.plans.analysis_sql import STAGES, place
+from rentyield.plans.profiles_sql import SUMMARIZE_INPUTS
 from rentyield.schema import FEATURES
+from rentyield.sources.any_csv import read_csv
 from rentyield.sources.landing import read_files
 from rentyield.sources.store import commits, read_published
 from rentyield.streaming import exports
@@ -125,6 +127,28 @@ def test_a_damaged_gzip_is_rejected_whole(spark, tmp_path):
     assert_same_rows(read_published(spark, f"{tmp_path}/listing_rejects").drop("path"), [(7, 0, "unreadable")])
 
 
+def test_unknown_layouts_are_matched_by_name_and_typed_from_all_values(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("count,size,open,note,unused\n1,2,True,7,\n2,N/A,false\n3,4,true,x,,extra\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"count,size,open,note,unused,2012-06\n4,2.5,,seven,NA,1e3"))
+    (tmp_path / "c.csv").write_text("\n")
+    table = read_csv(read_files(spark, str(tmp_path)))
+    assert table.columns == ["count", "size", "open", "note", "unused", "2012-06"]
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "boolean", "string", "double", "double"]
+    expected = [(1, 2, True, "7", None, None), (2, None, False, None, None, None), (4, 2.5, None, "seven", None, 1000)]
+    assert_same_rows(table, expected)
+    means = by_key(profiles.summarize_csv_folder(spark, str(tmp_path)), "column_name", "mean")
+    assert means == {"count": 7 / 3, "size": 2.25, "unused": None, "2012-06": 1000}
+
+
+def test_files_are_described_like_the_tables_they_came_from(spark, odd_dir, tmp_path):
+    archives = {"listing_files": _archive(_exports(query(odd_dir, "FROM listings"))), "home_value_files": []}
+    summary = profiles.summarize_delivered_files(spark, write_tables(tmp_path, **archives))
+    expected = [row for row in query(odd_dir, SUMMARIZE_INPUTS) if row["column_name"] in COLUMNS]
+    in_every_file = summary.where("column_name != 'host_id'")
+    assert_same_rows(in_every_file, [row | {"table_name": "listing_files"} for row in expected])
+    assert summary.count() == len(expected) + 1
+
+
 def test_home_value_files_are_taken_or_rejected_whole(spark, tmp_path):
     bodies = [
         '"2012-07","City",Note 2012-01,"RegionName","2012-06"\r\n2,"A, B",x,07030,1e3\r\n\r\nNA,null\r\nNA,null',
