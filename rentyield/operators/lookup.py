@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentyield.functions.expressions import quoted
+from rentyield.functions.expressions import named, quoted
 from rentyield.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+# More rows of one key than this are not left to a single task.
+MAX_ROWS_PER_KEY = 100_000
 
 
 def pin(table: DataFrame) -> DataFrame:
@@ -49,3 +51,22 @@ def attach(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     side = table.withColumnsRenamed(aliases)
     same_key = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
     return frame.join(F.broadcast(side) if is_small(table) else side, F.expr(same_key), how).drop(*aliases.values())
+
+
+def hot_keys(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The keys that have more than ``MAX_ROWS_PER_KEY`` rows."""
+    sizes = frame.groupBy(*by).agg(*named(_rows="count(*)"))
+    return pin(sizes.where(f"_rows > {MAX_ROWS_PER_KEY}").drop("_rows"))
+
+
+def join_large(frame: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join to a table that grows with the data and has each non-null key once.
+
+    Rows of hot keys stay where they are and have their matches attached; only the rest is shuffled.
+    Both sides are read more than once.
+    """
+    hot = hot_keys(frame, on)
+    if hot.isEmpty():
+        return frame.join(table, list(on))
+    in_place = attach(frame, attach(table, hot, on, "left_semi"), on, "inner")
+    return attach(frame, hot, on, "left_anti").join(table, list(on)).unionByName(in_place)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from rentyield.functions.expressions import computed, named, number, over
 from rentyield.functions.geo import EARTH_RADIUS_M, POSITION
-from rentyield.operators.lookup import attach, pin
+from rentyield.operators.lookup import attach, join_large, pin
 from rentyield.operators.ordered import first_rows
 from rentyield.sources.workspace import materialize
 
@@ -47,7 +47,7 @@ def with_nearest(origins: DataFrame, sites: DataFrame, count: int, radius_m: flo
 
     Both frames have valid ``latitude`` and ``longitude``, and sites a unique ``id``. An element has
     the great-circle ``distance_m`` and the site's other columns. Distances compare in millimetres,
-    and ties go to the smaller id.
+    and ties go to the smaller id. ``origins`` is read more than once.
     """
     details = ["id", *(column for column in sites.columns if column not in ("id", *POINT))]
     # Origins at one point share a search, and of the sites at one point only the smallest ids can win.
@@ -58,8 +58,8 @@ def with_nearest(origins: DataFrame, sites: DataFrame, count: int, radius_m: flo
     at_home = materialize(cubes.measure(materialize(cubes.locate(points))))
     next_door = cubes.measure(cubes.others_within_reach(at_home))
     best = f"slice(sort_array(flatten(collect_list(found))), 1, {count:d})"
-    # Stored first, so that adaptive execution is free to split the join at a point with very many origins.
-    return origins.join(materialize(at_home.union(next_door).groupBy(*POINT).agg(*named(nearest=best))), POINT)
+    per_point = materialize(at_home.union(next_door).groupBy(*POINT).agg(*named(nearest=best)))
+    return join_large(origins, per_point, POINT)
 
 
 class _Cubes:

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentyield.functions.expressions import EARLIER_ROWS, computed, named, over
-from rentyield.operators.lookup import attach, pin
+from rentyield.operators.lookup import attach, hot_keys
 from rentyield.sources.workspace import materialize
 
-MAX_WINDOW_ROWS = 100_000
-
 
 def first_rows(frame: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
@@ -60,18 +58,18 @@ class Earlier(NamedTuple):
 def with_earlier(frame: DataFrame, by: Sequence[str], order: Sequence[str], **measures: Earlier) -> DataFrame:
     """Add running totals, running maxima or previous values, in ascending ``order`` within each group.
 
-    Groups of up to ``MAX_WINDOW_ROWS`` rows get an ordinary window. Larger ones are cut into ranges
-    that are worked on side by side. ``frame`` is read more than once, so pass a stored table, and
-    ``order`` must leave no ties within a group.
+    Most groups get an ordinary window. Those of hot keys are cut into ranges that are worked on side
+    by side. ``frame`` is read more than once, so pass a stored table, and ``order`` must leave no ties
+    within a group.
     """
     if not by:
         return _in_slices(frame, by, order, measures)
-    large = pin(frame.groupBy(*by).agg(*named(_rows="count(*)")).where(f"_rows > {MAX_WINDOW_ROWS}"))
+    hot = hot_keys(frame, by)
     whole = computed(**{name: measure.within(by, order) for name, measure in measures.items()})
-    if large.isEmpty():
+    if hot.isEmpty():
         return frame.withColumns(whole)
-    sliced = _in_slices(attach(frame, large, by, "left_semi"), by, order, measures)
-    return attach(frame, large, by, "left_anti").withColumns(whole).unionByName(sliced)
+    sliced = _in_slices(attach(frame, hot, by, "left_semi"), by, order, measures)
+    return attach(frame, hot, by, "left_anti").withColumns(whole).unionByName(sliced)
 
 
 def _in_slices(frame: DataFrame, by: Sequence[str], order: Sequence[str], measures: Mapping[str, Earlier]) -> DataFrame:

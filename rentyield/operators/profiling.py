@@ -78,7 +78,7 @@ def describe(frames: Mapping[str, DataFrame]) -> DataFrame:
     values = reduce(DataFrame.union, numbers)
     quartiles = exact_quantiles(values, ["column_no"], QUARTILES)
     measures = named(
-        n="count(value)",
+        present="count(value)",
         mean="avg(value)",
         # Taken around the median, the spread of large values that lie close together keeps its digits.
         std="stddev_samp(value - q50)",
@@ -87,8 +87,11 @@ def describe(frames: Mapping[str, DataFrame]) -> DataFrame:
         max_value="max(value)",
     )
     summary = attach(values, quartiles, ["column_no"]).groupBy("column_no").agg(*measures)
-    name = f"CAST({array(names)} AS ARRAY<STRUCT<table_name: STRING, column_name: STRING>>)[column_no]"
-    return summary.selectExpr(f"inline(array({name}))", "* EXCEPT (column_no)")
+    listed = f"CAST({array(names)} AS ARRAY<STRUCT<table_name: STRING, column_name: STRING>>)"
+    all_columns = values.sparkSession.range(1).selectExpr(f"posexplode({listed}) AS (column_no, name)")
+    return attach(all_columns, summary, ["column_no"]).selectExpr(
+        "name.*", "coalesce(present, 0) AS n", "* EXCEPT (column_no, name, present)"
+    )
 
 
 def value_shares(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

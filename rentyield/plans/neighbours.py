@@ -22,7 +22,7 @@ HOTSPOT_CELLS_PER_DEGREE = 1000
 def fill_missing_zipcodes(spark: SparkSession, data_dir: str, radius_m: float = 1000) -> DataFrame:
     """Recover the zip code of each listing without a usable one from the nearest listing that has one."""
     listings = parse_features(read_table(spark, data_dir, "listings")).where(HAS_COORDINATES)
-    unknown = listings.where("zip IS NULL").select("id", *POINT)
+    unknown = materialize(listings.where("zip IS NULL").select("id", *POINT))
     matched = with_nearest(unknown, listings.where("zip IS NOT NULL").select("id", "zip", *POINT), 1, radius_m)
     return matched.selectExpr("id", "get(nearest, 0) AS site").selectExpr(
         "id", "site.id AS nearest_id", "site.zip", "site.distance_m"
@@ -38,7 +38,7 @@ def nearest_comparables(
 ) -> DataFrame:
     """Compare each listing's nightly price with the median of its nearest neighbours of the same size."""
     homes = clean(read_table(spark, data_dir, "listings"), bedrooms=assumptions.bedrooms)
-    homes = homes.where(f"price > 0 AND {HAS_COORDINATES}").select("id", "price", *POINT)
+    homes = materialize(homes.where(f"price > 0 AND {HAS_COORDINATES}").select("id", "price", *POINT))
     median = "(get(prices, int((comparables - 1) / 2)) + get(prices, int(comparables / 2))) / 2"
     # One more is looked for than needed, so that each listing can leave itself out.
     return (

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rentyield import build_session
-from rentyield.operators import lookup, nearest, ordered, quantiles
+from rentyield.operators import lookup, nearest, quantiles
 from tests.odd_tables import build_odd_tables
 from tests.support import write_tables
 
@@ -34,7 +34,7 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def tight_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes small inputs take the paths meant for large ones."""
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 2)
-    monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 10)
+    monkeypatch.setattr(lookup, "MAX_ROWS_PER_KEY", 10)
     monkeypatch.setattr(quantiles, "BUCKETS_PER_DOUBLING", 1)
     monkeypatch.setattr(quantiles, "BUCKETS_PER_SPLIT", 32)
     monkeypatch.setattr(nearest, "MAX_SITES_PER_CUBE", 40)

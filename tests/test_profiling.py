@@ -25,6 +25,7 @@ def test_quartiles_are_interpolated(table):
     expected = [("t", NUMBER, 4, 2.5, math.sqrt(5 / 3), 1, 1.75, 2.5, 3.25, 4)]
     assert_same_rows(profiling.describe({"t": table, "no numbers": table.drop(NUMBER)}), expected)
     assert profiling.describe({"no numbers": table.drop(NUMBER)}).isEmpty()
+    assert_same_rows(profiling.describe({"no rows": table.limit(0)}), [("no rows", NUMBER, 0, *[None] * 7)])
 
 
 def test_booleans_count_as_numeric_too(table):
