@@ -21,7 +21,7 @@ from rentyield.sources import home_value_files, listing_files
 from rentyield.sources.landing import archived_files, read_files, unpack_archive
 from rentyield.sources.store import publish, publish_once
 from rentyield.sources.tables import read_table
-from rentyield.sources.workspace import job_folder, materialize
+from rentyield.sources.workspace import job_folder
 
 
 def load_listing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def profit_report_from_files(
 def audit_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every archived listing export: missing columns, skipped and padded records, and repeats."""
     archive = read_table(spark, data_dir, "listing_files")
-    accounts = listing_files.file_accounts(listing_files.records(archived_files(archive)))
+    accounts = listing_files.file_accounts(archived_files(archive))
     digests = archive.selectExpr("file_id", "sha2(body, 256) AS digest")
     originals = digests.groupBy("digest").agg(*named(copy_of="min(file_id)", sent="count(*)")).where("sent > 1")
     copies = attach(digests, originals, ["digest"], "inner").where("file_id != copy_of")
@@ -73,7 +73,7 @@ def ingest_listings(files: DataFrame, output_dir: str) -> DataFrame:
     """
 
     def load() -> DataFrame:
-        records = materialize(listing_files.records(files))
+        records = listing_files.records(files)
         publish(listing_files.rejects(records), f"{output_dir}/listing_rejects")
         return listing_files.listings(records, "file_id")
 
@@ -84,7 +84,7 @@ def ingest_home_values(files: DataFrame, output_dir: str) -> DataFrame:
     """Like ``ingest_listings``, into ``home_value_series`` and ``home_value_rejects``."""
 
     def load() -> DataFrame:
-        records = materialize(home_value_files.records(files))
+        records = home_value_files.records(files)
         publish(home_value_files.rejects(records), f"{output_dir}/home_value_rejects")
         return home_value_files.monthly_values(records, "path", "record_no", "file_id")
 

@@ -21,7 +21,7 @@ def read_csv(files: DataFrame) -> DataFrame:
     Columns are matched by name. Records with too many fields are skipped and short ones padded.
     Types are inferred from all values and not from a sample; a column without any value is a double.
     """
-    records = materialize(split_records(files.select("path", "content"), required=[], optional=".+"))
+    records = split_records(files.select("path", "content"), required=[], optional=".+")
     headers = records.where("record_no = 0")
     names = _column_names(headers)
     if not names:

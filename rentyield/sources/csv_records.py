@@ -3,6 +3,9 @@
 Spark's CSV reader applies one column order to all files, and cannot tell a short record from one
 with empty fields. So tasks split the text with Python's ``csv`` module, unzipping as they go, and
 leave typing, filtering and counting to Spark.
+
+Gzip and quoted line breaks both force a file to be read from its start. The task that does so only
+cuts a long file into pieces of whole records, and a second pass splits those all over the cluster.
 """
 
 import csv
@@ -12,21 +15,43 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-RECORDS_PER_BATCH = 10_000
+from rentyield.functions.expressions import computed
+from rentyield.sources.workspace import materialize
+
+RECORDS_IN_FIRST_PASS = 20_000
+CHARACTERS_PER_PIECE = 2**22
+ROWS_PER_BATCH = 10_000
 MAX_FIELD_LENGTH = 2**31 - 1
 
 _GZIP_MAGIC = b"\x1f\x8b"
-_RECORD_COLUMNS = "status string, record_no bigint, surplus int, fields array<string>"
-_RECORD_TYPES = {"status": pa.string(), "record_no": pa.int64(), "surplus": pa.int32(), "fields": pa.list_(pa.string())}
+# A record runs to the next line break outside quotes. Only at the start of a field does a quote open any.
+_RECORD = re.compile(r'(?:[^"\r\n]++|(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+"?|")++')
+
+
+class _Row(NamedTuple):
+    """A record, or a piece of ``content`` whose records follow the ``record_no`` given."""
+
+    status: str
+    record_no: int
+    surplus: int = 0
+    fields: list[str] | None = None
+    content: bytes | None = None
 
 
-def split_records(files: DataFrame, required: Sequence[str], optional: str | None = None) -> DataFrame:
-    """One row per non-empty record of each file's ``content``, after the file's other columns.
+_ROW_COLUMNS = "status string, record_no bigint, surplus int, fields array<string>, content binary"
+_ROW_TYPES = (pa.string(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.binary())
+
+
+def split_records(
+    files: DataFrame, required: Sequence[str], optional: str | None = None, keep_values: bool = True
+) -> DataFrame:
+    """A stored table with a row per non-empty record of each file's ``content``, after the file's other columns.
 
     Columns are found by exact name: the ``required`` ones, then all that match the pattern ``optional``.
 
@@ -34,45 +59,83 @@ def split_records(files: DataFrame, required: Sequence[str], optional: str | Non
         status: of the file; ``ok``, ``empty``, ``missing_columns``, or ``unreadable`` for a damaged gzip.
         record_no: from 1. Every file has a record 0, whose fields are the names of the columns found.
         surplus: how many more fields the record has than the header; negative if it was padded.
-        fields: the text of the columns found; null unless the file is ``ok``.
+        fields: the text of the columns found; null unless the file is ``ok`` and ``keep_values`` is set.
     """
-    schema = f"{files.drop('content').schema.toDDL()}, {_RECORD_COLUMNS}"
-    return files.mapInArrow(partial(_split_files, required=list(required), optional=optional), schema)
+    details = files.drop("content").schema
+    split = partial(_split_contents, required=list(required), optional=optional)
+
+    def one_pass(contents: DataFrame) -> DataFrame:
+        rows = contents.mapInArrow(split, f"{details.toDDL()}, {_ROW_COLUMNS}")
+        if not keep_values:
+            rows = rows.withColumns(computed(fields="if(record_no = 0, fields, NULL)"))
+        return materialize(rows)
+
+    rows = one_pass(files.selectExpr("*", "0L AS record_no"))
+    pieces = rows.where("content IS NOT NULL").select(*details.names, "content", "record_no")
+    if not pieces.isEmpty():
+        rows = rows.where("content IS NULL").union(one_pass(pieces.repartition(*details.names, "record_no")))
+    return rows.drop("content")
 
 
-def _split_files(
+def _split_contents(
     batches: Iterator[pa.RecordBatch], required: list[str], optional: str | None
 ) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(MAX_FIELD_LENGTH)
     for files in batches:
-        records = (
-            (file, *record)
-            for file, content in enumerate(files["content"])
-            for record in _split_file(content.as_py(), required, optional)
-        )
-        for some in batched(records, RECORDS_PER_BATCH):
-            origins, *columns = zip(*some, strict=True)
-            batch = files.drop_columns("content").take(pa.array(origins))
-            for (name, kind), values in zip(_RECORD_TYPES.items(), columns, strict=True):
-                batch = batch.append_column(name, pa.array(values, kind))
-            yield batch
-
-
-def _split_file(content: bytes, required: list[str], optional: str | None) -> Iterator[tuple]:
+        details = files.drop_columns(["content", "record_no"])
+        origins, rows = [], []
+        for file, (content, before) in enumerate(zip(files["content"], files["record_no"], strict=True)):
+            for row in _split_content(content.as_py(), before.as_py(), required, optional):
+                origins.append(file)
+                rows.append(row)
+                if len(rows) == ROWS_PER_BATCH or row.content:
+                    yield _as_batch(details.take(origins), rows)
+                    origins, rows = [], []
+        if rows:
+            yield _as_batch(details.take(origins), rows)
+
+
+def _as_batch(details: pa.RecordBatch, rows: list[_Row]) -> pa.RecordBatch:
+    columns = map(pa.array, zip(*rows, strict=True), _ROW_TYPES)
+    return pa.record_batch([*details.columns, *columns], names=[*details.column_names, *_Row._fields])
+
+
+def _split_content(content: bytes, before: int, required: list[str], optional: str | None) -> Iterator[_Row]:
+    """The rows of a whole file, or of a piece that has ``before`` records ahead of it."""
     if not _is_readable(content):
-        yield "unreadable", 0, 0, []
+        yield _Row("unreadable", 0, fields=[])
         return
-    records = filter(None, csv.reader(io.TextIOWrapper(_open(content), "utf-8-sig", errors="replace", newline="")))
+    text = io.TextIOWrapper(_open(content), "utf-8-sig", errors="replace", newline="")
+    records = filter(None, csv.reader(text))
     header = next(records, [])
     positions = [header.index(name) for name in required if name in header]
     status = "empty" if not header else "missing_columns" if len(positions) < len(required) else "ok"
     positions += [at for at, name in enumerate(header) if optional and re.fullmatch(optional, name)]
 
-    yield status, 0, 0, [header[at] for at in positions]
-    for number, fields in enumerate(records, start=1):
+    if before == 0:
+        yield _Row(status, 0, fields=[header[at] for at in positions])
+        records = islice(records, RECORDS_IN_FIRST_PASS)
+    for number, fields in enumerate(records, start=before + 1):
         surplus = len(fields) - len(header)
         fields += [""] * -surplus
-        yield status, number, surplus, [fields[at] for at in positions] if status == "ok" else None
+        yield _Row(status, number, surplus, [fields[at] for at in positions] if status == "ok" else None)
+    for ahead, piece in _pieces(text, header):
+        yield _Row(status, RECORDS_IN_FIRST_PASS + ahead, content=piece)
+
+
+def _pieces(text: io.TextIOBase, header: list[str]) -> Iterator[tuple[int, bytes]]:
+    """What is left of a text as small CSV files, each with the number of records in the ones before it."""
+    heading = ",".join('"' + name.replace('"', '""') + '"' for name in header) + "\n"
+    ahead, pending = 0, ""
+    while more := text.read(max(CHARACTERS_PER_PIECE, len(pending))):
+        pending += more
+        starts = [record.start() for record in _RECORD.finditer(pending)]
+        # The last record may go on beyond what has been read.
+        if len(starts) > 1:
+            yield ahead, (heading + pending[: starts[-1]]).encode()
+            ahead, pending = ahead + len(starts) - 1, pending[starts[-1] :]
+    if pending:
+        yield ahead, (heading + pending).encode()
 
 
 def _open(content: bytes) -> io.BufferedIOBase:

@@ -14,7 +14,7 @@ _LOADED = "status = 'ok' AND record_no > 0 AND surplus <= 0"
 
 
 def records(files: DataFrame) -> DataFrame:
-    """The records of listing files, which the other functions here take."""
+    """The records of listing files, which ``listings`` and ``rejects`` take."""
     return split_records(files, list(COLUMNS))
 
 
@@ -30,8 +30,9 @@ def rejects(split: DataFrame) -> DataFrame:
     return left_out.selectExpr("path", "file_id", "record_no", "if(status = 'ok', 'too_many_fields', status) AS reason")
 
 
-def file_accounts(split: DataFrame) -> DataFrame:
+def file_accounts(files: DataFrame) -> DataFrame:
     """Per ``file_id``: its status, the columns it lacks and what became of its records."""
+    split = split_records(files, list(COLUMNS), keep_values=False)
     absent = f"array_join(sort_array(array_except({array(map(text, COLUMNS))}, fields)), ',')"
     return split.groupBy("file_id", "status").agg(
         *named(

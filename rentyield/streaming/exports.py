@@ -7,7 +7,7 @@ from rentyield.schema import FEATURES
 from rentyield.sources import listing_files
 from rentyield.sources.landing import watch_files
 from rentyield.sources.merged_table import MergedTable
-from rentyield.sources.workspace import job_folder, materialize
+from rentyield.sources.workspace import job_folder
 from rentyield.streaming.runner import DEFAULT_BATCHES, catch_up, files_per_batch
 
 
@@ -32,7 +32,7 @@ def follow_listing_folder(
     rejects = MergedTable(spark, f"{output_dir}/listing_rejects", ["path", "record_no"])
 
     def handle(files: DataFrame, name: str) -> None:
-        records = materialize(listing_files.records(files))
+        records = listing_files.records(files)
         rejects.merge(listing_files.rejects(records), name)
         newest.merge(listing_files.listings(records, *order).where("id IS NOT NULL"), name)
 

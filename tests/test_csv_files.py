@@ -5,6 +5,7 @@ import gzip
 import io
 from dataclasses import replace
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -13,6 +14,7 @@ from rentyield.plans import ingest, profiles
 from rentyield.plans.analysis_sql import STAGES, place
 from rentyield.plans.profiles_sql import SUMMARIZE_INPUTS
 from rentyield.schema import FEATURES
+from rentyield.sources import csv_records
 from rentyield.sources.any_csv import read_csv
 from rentyield.sources.landing import read_files
 from rentyield.sources.store import commits, read_published
@@ -114,6 +116,20 @@ def test_listings_survive_the_trip_through_files(spark, odd_dir, tmp_path):
     assert_same_rows(loaded, expected, tolerance=0)
 
 
+def test_cutting_files_into_pieces_changes_no_record(spark, monkeypatch):
+    monkeypatch.setattr(csv_records, "RECORDS_IN_FIRST_PASS", 2)
+    monkeypatch.setattr(csv_records, "CHARACTERS_PER_PIECE", 7)
+    random = Random(6)
+    bodies = ['"a ""b""\n",c,d\n' + "".join(random.choices('xé ,,""\r\n\n', k=length)) for length in range(150)]
+
+    expected = []
+    for file, body in enumerate(bodies):
+        records = enumerate(filter(None, csv.reader(io.StringIO(body, newline=""))))
+        expected += [(file, "ok", number, len(fields) - 3, [*fields, "", ""][:3]) for number, fields in records]
+    files = spark.createDataFrame([(file, body.encode()) for file, body in enumerate(bodies)], ["file", "content"])
+    assert_same_rows(csv_records.split_records(files, ['a "b"\n', "c"], optional="d"), expected)
+
+
 def test_a_damaged_gzip_is_rejected_whole(spark, tmp_path):
     landing = tmp_path / "with space"
     landing.mkdir()
