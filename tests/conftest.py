@@ -12,7 +12,8 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    short_history = {"spark.sql.ui.retainedExecutions": "20", "spark.ui.retainedStages": "100"}
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", **short_history})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

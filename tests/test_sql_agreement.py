@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,11 +18,19 @@ def _statement(name: str) -> str | None:
 STATEMENTS = {name: statement for name in jobs() if (statement := _statement(name))}
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, odd_dir, request):
+    """The jobs of the selected tests, run a few at a time because none of them fills the machine."""
+    names = [test.callspec.params["name"] for test in request.session.items if "outcomes" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(jobs()[name], spark, odd_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, odd_dir, name):
+def test_job_agrees_with_its_sql(spark, odd_dir, outcomes, name):
     expected = query(odd_dir, STATEMENTS[name])
     assert expected, "the tables should give the job something to return"
-    assert_same_rows(jobs()[name](spark, odd_dir), expected)
+    assert_same_rows(outcomes[name].result(), expected)
     assert not spark.sparkContext._jsc.getPersistentRDDs(), "nothing may be left to live on executors"
 
 
