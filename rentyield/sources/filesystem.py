@@ -31,10 +31,10 @@ def count_files(spark: SparkSession, folder: str) -> int:
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder unless it exists, and return its full URI."""
+    """Create a folder unless it exists, and return its full URI with any mount points resolved."""
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
-    return filesystem.makeQualified(location).toUri().toASCIIString()
+    return filesystem.resolvePath(location).toUri().toASCIIString()
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
