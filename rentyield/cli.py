@@ -2,49 +2,35 @@
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
+from importlib import import_module
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from rentyield import learning, plans, streaming
 from rentyield.assumptions import Assumptions
-from rentyield.learning import anomalies, attributes, forecast, market_types, ranking
-from rentyield.plans import (
-    approximate,
-    backtests,
-    block_values,
-    diagnostics,
-    history,
-    ingest,
-    investment,
-    maps,
-    merges,
-    neighbours,
-    prices,
-    profiles,
-    profit,
-    quality,
-    rent_trends,
-    sensitivity,
-)
 from rentyield.session import build_session
 from rentyield.sources.store import publish
-from rentyield.streaming import exports, monitors, valuation
 
-JOB_MODULES = (
-    *(profit, ingest, quality, profiles, diagnostics, investment, sensitivity, backtests, prices, maps, neighbours),
-    *(block_values, merges, history, rent_trends, approximate),
-    *(exports, monitors, valuation),
-    *(attributes, anomalies, forecast, market_types, ranking),
-)
+JOB_PACKAGES = (plans, streaming, learning)
+# Modules whose functions look like jobs but are parts of them.
+SUPPORT_MODULES = ("analysis", "runner")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job modules that takes a session and returns a DataFrame."""
+    """Every public function of the job packages that takes a session and returns a DataFrame."""
+    modules = [
+        import_module(f"{package.__name__}.{found.name}")
+        for package in JOB_PACKAGES
+        for found in pkgutil.iter_modules(package.__path__)
+        if found.name not in SUPPORT_MODULES
+    ]
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if "spark" in function.__annotations__ and function.__annotations__["return"] is DataFrame

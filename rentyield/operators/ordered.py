@@ -35,6 +35,7 @@ class Earlier(NamedTuple):
     of: str
 
     def within(self, by: Sequence[str], order: Sequence[str]) -> str:
+        """The measure as a window function."""
         window = over(by, order, EARLIER_ROWS)
         return {
             "sum": f"coalesce(sum({self.of}) {window}, 0)",
@@ -43,11 +44,13 @@ class Earlier(NamedTuple):
         }[self.kind]
 
     def total(self, order: Sequence[str]) -> str:
+        """The aggregate that a whole range of rows hands on to later ones."""
         if self.kind == "last":
             return f"max_by({self.of}, struct({', '.join(order)})) FILTER (WHERE ({self.of}) IS NOT NULL)"
         return f"{self.kind}({self.of})"
 
     def combined(self, nearer: str, farther: str) -> str:
+        """The measure over two ranges of earlier rows, from its value over each."""
         return {
             "sum": f"{nearer} + {farther}",
             "max": f"greatest({nearer}, {farther})",

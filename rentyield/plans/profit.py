@@ -15,12 +15,40 @@ from rentyield.sources.workspace import job_folder
 
 RANKING_METRICS = ("break_even_year", "annual_roi")
 
-PREPARED_COLUMNS = ["id", "borough", "zipcode", "zip", "latitude", "longitude", *PRICES, *HORIZONS]
-PREPARED_COLUMNS += ["price_mask", "square_feet"]
-REVENUE_COLUMNS = ["id", "borough", "zip", "square_feet", "price_mask", "annual_days AS availability_365"]
-REVENUE_COLUMNS += ["blended_price", "est_yearly_revenue"]
-METRICS_COLUMNS = ["id", "borough", "zip", "square_feet", "est_yearly_revenue", "current_value"]
-METRICS_COLUMNS += ["avg_cost_per_square_feet", "est_cost", *RANKING_METRICS]
+# The columns of the stored tables.
+PREPARED_COLUMNS = (
+    "id",
+    "borough",
+    "zipcode",
+    "zip",
+    "latitude",
+    "longitude",
+    *PRICES,
+    *HORIZONS,
+    "price_mask",
+    "square_feet",
+)
+REVENUE_COLUMNS = (
+    "id",
+    "borough",
+    "zip",
+    "square_feet",
+    "price_mask",
+    "annual_days AS availability_365",
+    "blended_price",
+    "est_yearly_revenue",
+)
+METRICS_COLUMNS = (
+    "id",
+    "borough",
+    "zip",
+    "square_feet",
+    "est_yearly_revenue",
+    "current_value",
+    "avg_cost_per_square_feet",
+    "est_cost",
+    *RANKING_METRICS,
+)
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

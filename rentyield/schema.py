@@ -36,6 +36,7 @@ class Tier(NamedTuple):
 
     @property
     def is_valid(self) -> str:
+        """A formula for whether this tier's bit is set."""
         return f"(price_mask & {self.bit} != 0)"
 
 
