@@ -77,12 +77,18 @@ def approx_quantiles(
 
 
 def sketched(quantiles: Mapping[str, Quantile]) -> dict[str, str]:
-    """Aggregate formulas for approximate quantiles. Those of one formula share a sketch."""
+    """Aggregate formulas for approximate quantiles. Those of one formula share a sketch.
+
+    A sketch answers with one of its values. It is also asked a hair further on, so that a quantile
+    that falls between two values, such as the median of an even number, is their mean.
+    """
     formulas = {}
     for name, quantile in quantiles.items():
         fractions = [other.at for other in quantiles.values() if other.of == quantile.of]
-        sketch = f"percentile_approx({without_nan(quantile.of)}, {array(map(number, fractions))}, {SKETCH_ACCURACY})"
-        formulas[name] = f"{sketch}[{fractions.index(quantile.at)}]"
+        asked = array(number(min(fraction + hair, 1)) for fraction in fractions for hair in (0, 1e-12))
+        sketch = f"percentile_approx({without_nan(quantile.of)}, {asked}, {SKETCH_ACCURACY})"
+        first = 2 * fractions.index(quantile.at)
+        formulas[name] = f"({sketch}[{first}] / 2 + {sketch}[{first + 1}] / 2)"
     return formulas
 
 

@@ -74,8 +74,8 @@ def approx_zipcode_medians(spark: SparkSession, data_dir: str, assumptions: Assu
 def approx_profit_ranking(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
     """Rank all zip codes by break-even time with every band and median taken from a sketch.
 
-    Each statistic then costs exactly one scan and a fixed amount of memory per group. A sketch
-    returns one of the values instead of interpolating, which shows in zip codes with few listings.
+    Each statistic then costs exactly one scan and a fixed amount of memory per group. Sketched bands
+    are not interpolated, which can change the listings that a very small borough keeps.
     """
     analysis = Analysis(assumptions, quantiles=approx_quantiles)
     cleaned = analysis.clean(read_table(spark, data_dir, "listings"), keep=[])

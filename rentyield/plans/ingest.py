@@ -21,7 +21,7 @@ from rentyield.sources import home_value_files, listing_files
 from rentyield.sources.landing import archived_files, read_files, unpack_archive
 from rentyield.sources.store import publish, publish_once
 from rentyield.sources.tables import read_table
-from rentyield.sources.workspace import job_folder
+from rentyield.sources.workspace import job_folder, materialize
 
 
 def load_listing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def audit_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every archived listing export: missing columns, skipped and padded records, and repeats."""
     archive = read_table(spark, data_dir, "listing_files")
     accounts = listing_files.file_accounts(archived_files(archive))
-    digests = archive.selectExpr("file_id", "sha2(body, 256) AS digest")
+    digests = materialize(archive.selectExpr("file_id", "sha2(body, 256) AS digest"))
     originals = digests.groupBy("digest").agg(*named(copy_of="min(file_id)", sent="count(*)")).where("sent > 1")
     copies = attach(digests, originals, ["digest"], "inner").where("file_id != copy_of")
     return accounts.join(copies.select("file_id", "copy_of"), "file_id", "left")

@@ -82,6 +82,12 @@ def test_no_rows_give_no_groups_but_one_total(spark):
     assert_same_rows(exact_quantiles(nothing, [], {"median": Quantile("x")}, count="n"), [(0, None)])
 
 
+def test_sketched_medians_of_small_groups_are_exact(spark):
+    groups = {str(size): [float(value**2) for value in range(size)] for size in range(1, 12)}
+    medians = approx_quantiles(_frame(spark, groups), ["key"], {"median": Quantile("x")})
+    assert_same_rows(medians, [(key, float(np.median(values))) for key, values in groups.items()])
+
+
 def test_sketched_quantiles_are_close_in_rank(spark):
     (estimates,) = approx_quantiles(spark.range(200_000).toDF("x"), [], WANTED).collect()
     assert np.allclose(estimates, np.array(FRACTIONS) * 200_000, rtol=0, atol=25)
