@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from rentyield.functions.expressions import ALL_ROWS, EARLIER_ROWS, array, computed, named, number, over, rows
 from rentyield.functions.parsing import without_nan
-from rentyield.operators.lookup import attach, pin
+from rentyield.operators.lookup import attach, is_small, pin
+from rentyield.sources.workspace import materialize
 
 BUCKETS_PER_DOUBLING = 4096
 BUCKETS_PER_SPLIT = 65536
@@ -58,11 +59,12 @@ def exact_quantiles(
         f"bigint({weight}) AS _weight",
         f"posexplode({array(map(without_nan, _sources(quantiles)))}) AS (_source, _value)",
     )
-    groups = _by_group(_first_picks(values, by, quantiles), by)
+    groups = pin(_by_group(_first_picks(values, by, quantiles), by))
     while not groups.where(f"exists(_picks, pick -> NOT {_SETTLED})").isEmpty():
         picks = groups.selectExpr(*by, "explode(_picks) AS pick")
         settled, unsettled = (picks.where(which).selectExpr(*by, "pick.*") for which in (_SETTLED, f"NOT {_SETTLED}"))
-        groups = _by_group(settled.unionByName(_finer_picks(values, by, unsettled)), by)
+        finer = _by_group(settled.unionByName(_finer_picks(values, by, unsettled)), by)
+        groups = pin(finer) if is_small(groups) else materialize(finer)
 
     sizes = [f"coalesce(get(_picks, 0)._rows, 0) AS {count}"] if count else []
     return groups.selectExpr(*by, *sizes, *(f"{_interpolated(at)} AS {name}" for at, name in enumerate(quantiles)))
@@ -147,7 +149,7 @@ def _finer_picks(values: DataFrame, by: Sequence[str], picks: DataFrame) -> Data
 def _by_group(picks: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group with its ``_picks``: the lower and the upper one of each quantile in turn."""
     pick = f"struct({', '.join([*_PICK, *_BUCKET])})"
-    return pin(picks.groupBy(*by).agg(*named(_picks=f"sort_array(collect_list({pick}))")))
+    return picks.groupBy(*by).agg(*named(_picks=f"sort_array(collect_list({pick}))"))
 
 
 def _interpolated(quantile: int) -> str:
