@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary, WeakSet
@@ -44,6 +44,11 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _block_scratch.get() or _scratch_folders[context]
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A path that nothing uses yet, in the working storage that is removed after the job."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized inside the block at its end, and not only when the application ends."""
@@ -61,9 +66,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, lets later scans read only
     the columns they need, and tells the planner the table's true size.
     """
-    if frame in _materialized:
-        return frame
-    path = f"{_scratch_folder(frame.sparkSession)}/{uuid.uuid4().hex}"
+    return frame if frame in _materialized else _store(frame, scratch_path(frame.sparkSession))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build``, and remove the tables that it wrote on the way there."""
+    path = scratch_path(spark)
+    with short_lived_scratch(spark):
+        return _store(build(), path)
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _materialized.add(stored)
