@@ -4,9 +4,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentyield.llm import exact_dedup, language_id, mixing, token_counts
+from rentyield.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    language_id,
+    licenses,
+    mixing,
+    near_dedup,
+    token_counts,
+    toxicity,
+    warc,
+)
 from rentyield.operators.ordered import Earlier, with_earlier
+from rentyield.sources.store import publish
 from rentyield.sources.tables import read_table
+from rentyield.sources.workspace import materialize, materialize_alone, scratch_path
 
 # A fixed quarter of the documents is never learned from, so that models can be judged on it.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 4 = 2, false)"
@@ -29,6 +42,12 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     return sample.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model of the labels that are not held out."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
 def exact_copies(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Group the documents that are equal but for the case of A-Z, and name the one of each group that stays."""
     copies = exact_dedup.find_exact_copies(read_table(spark, data_dir, "documents"), index_dir=index_dir)
@@ -42,6 +61,57 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score", "margin")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles, directly or through others."""
+    return near_dedup.find_near_copies(read_table(spark, data_dir, "documents")).drop("text_hash")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as WARC files, each payload once, and report what reading the files back finds.
+
+    With ``output_dir`` the files stay in its folder ``archives``, and any damage in its table ``quarantine``.
+    """
+
+    def round_trip() -> DataFrame:
+        folder = output_dir or scratch_path(spark)
+        warc.write_archives(read_table(spark, data_dir, "pages"), f"{folder}/archives")
+        entries = materialize(warc.read_archives(spark, f"{folder}/archives", with_payloads=False))
+        publish(warc.quarantined_gaps(entries), f"{folder}/quarantine")
+        pages = warc.resolve_revisits(entries)
+        return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+    return materialize_alone(spark, round_trip)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Measure how much of every document lies in 13-word passages of the benchmark."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contamination(docs, benchmark, index_dir).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "CAST(size(item_ids) AS BIGINT) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "contaminated",
+    )
+
+
+def chat_windows(spark: SparkSession, data_dir: str, budget: int = 2048, history: int = 512) -> DataFrame:
+    """Format the conversations as training windows with loss masks."""
+    return chat.format_windows(read_table(spark, data_dir, "conversations"), budget, history)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licenses whose names or notices it contains."""
+    return licenses.label_documents(licenses.scan_licenses(read_table(spark, data_dir, "documents")))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The standard model: learned from the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def plan_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The standard mix: the sources, by name and null last, weigh 1, 2, 3, 1, 2, 3 and so on."""
     units = mixing.measure_documents(docs)

@@ -76,3 +76,9 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``range(start, start + count)`` for each pair, end to end."""
     offsets = offsets_of(counts)
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct integers in ascending order. A plain sort is several times faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
