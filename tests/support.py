@@ -81,10 +81,8 @@ def scrape(scrape_id: int, listing_id: int, scraped_at: str, **changes: object)
 def query(data_dir: str, sql: str) -> list[dict]:
     """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as database:
-        for name in _COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = database.sql(sql)
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
