@@ -24,8 +24,8 @@ from rentyield.sources.workspace import materialize, short_lived_scratch
 
 FOLDS = 5
 THRESHOLD = 0.3
-# A term enters the lexicon if at least this share of the examples that contain it are toxic.
-MIN_PRECISION = 0.75
+# A term enters the lexicon if at least this share of its matches are in toxic examples.
+MIN_PRECISION = 0.6
 LEXICON_SIZE = 20_000
 VALID_TEXT = "make_valid_utf8(coalesce(text, ''))"
 
@@ -117,14 +117,15 @@ def _by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean examples of a fold contain each term."""
+    """How many words of a fold's toxic and clean examples match each term. An example counts each word once."""
     for fold, piece in _by_fold(batches):
         words = split_words(as_bytes(piece["text"]), WHITESPACE)
-        is_toxic = piece["toxic"].to_numpy(zero_copy_only=False)
-        for terms in map(pc.dictionary_encode, terms_of(plain_forms(words.vocabulary)[0])):
-            count = len(terms.dictionary)
-            owner, term = np.divmod(sorted_distinct(words.owners() << 32 | terms.indices.to_numpy()[words.ids]), 2**32)
-            toxic, clean = (np.bincount(term[is_toxic[owner] == label], minlength=count) for label in (True, False))
+        forms = plain_forms(words.vocabulary)[0].dictionary_encode()
+        owner, form = np.divmod(sorted_distinct(words.owners() << 32 | forms.indices.to_numpy()[words.ids]), 2**32)
+        is_toxic = piece["toxic"].to_numpy(zero_copy_only=False)[owner]
+        for terms in map(pc.dictionary_encode, terms_of(forms.dictionary)):
+            term, count = terms.indices.to_numpy()[form], len(terms.dictionary)
+            toxic, clean = (np.bincount(term[is_toxic == label], minlength=count) for label in (True, False))
             yield pa.record_batch(
                 {"term": terms.dictionary, "fold": np.full(count, fold), "toxic": toxic, "clean": clean}
             )

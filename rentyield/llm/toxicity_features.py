@@ -26,9 +26,9 @@ STRETCHED = "|".join(letter * 3 for letter in ascii_lowercase)
 WORD_EDGES = punctuation + "«»„“”‘’¡¿…"
 CHARACTER_CLASSES = {"capitals": ascii_uppercase.encode(), "exclamations": b"!?", "punctuation": punctuation.encode()}
 # A stem carries what is learned about a word over to its other forms.
-STEM_LENGTHS = (4, 6)
-# The learned lexicon is counted at several strengths, and the trees choose among them.
-EVIDENCE_TIERS = (4, 10, 30, 100)
+STEM_LENGTHS = (4, 5, 6)
+# Learned words and stems are each counted at several strengths, and the trees choose among them.
+EVIDENCE_TIERS = (5, 12, 30, 100)
 NEARBY_WORDS = 5
 
 
@@ -66,9 +66,10 @@ def dense_features(texts: Sequence[bytes], lexicon: Lexicon) -> dict[str, np.nda
         return np.bincount(owners[found], minlength=len(texts)) / lengths
 
     known, weights = pa.array(lexicon.terms, pa.string()), np.append(lexicon.evidence, 0.0)
-    evidence = np.max([weights[pc.index_in(term, known).fill_null(-1).to_numpy()] for term in terms_of(forms)], axis=0)
+    as_word, *as_stems = (weights[pc.index_in(terms, known).fill_null(-1).to_numpy()] for terms in terms_of(forms))
     lexicons = {name: _flags(pc.is_in(forms, pa.array(listed))) for name, listed in LISTED_WORDS.items()}
-    lexicons |= {f"learned_{tier}": evidence >= tier for tier in EVIDENCE_TIERS}
+    for kind, evidence in (("word", as_word), ("stem", np.max(as_stems, axis=0))):
+        lexicons |= {f"{kind}_{tier}": evidence >= tier for tier in EVIDENCE_TIERS}
     abusive = np.any(list(lexicons.values()), axis=0)
 
     features = {"log_words": np.log(lengths)}
