@@ -5,36 +5,38 @@ archive tables ``listing_files`` and ``home_value_files``, which hold one file p
 """
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.assumptions import DEFAULTS, Assumptions
-from rentyield.functions.expressions import named
-from rentyield.operators.lookup import attach
+from rentyield.functions.expressions import named, quoted
 from rentyield.operators.ranking import rank_zipcodes
 from rentyield.operators.series import MonthlySeries
 from rentyield.plans.analysis import Analysis, with_home_values
 from rentyield.plans.profit import METRICS_COLUMNS, PREPARED_COLUMNS, RANKING_METRICS, REVENUE_COLUMNS
 from rentyield.session import side_by_side
 from rentyield.sources import home_value_files, listing_files
-from rentyield.sources.landing import archived_files, read_files, unpack_archive
+from rentyield.sources.csv_records import read_records
+from rentyield.sources.landing import CsvFiles, read_files, unpack_archive
 from rentyield.sources.store import publish, publish_once
 from rentyield.sources.tables import read_table
-from rentyield.sources.workspace import job_folder, materialize
+from rentyield.sources.workspace import job_folder, materialize, scratch_path
+
+SHOWN_COLUMNS = ("summary", "host_id", "room_type", "property_type", "minimum_nights", "number_of_reviews")
 
 
 def load_listing_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the archived listing exports as gzip files and load them into a typed table, skipping bad lines."""
     folder = job_folder(spark, output_dir, "load_listing_files")
-    return ingest_listings(read_files(spark, land_listing_files(spark, data_dir, folder)), folder)
+    return ingest_listings(land_listing_files(spark, data_dir, folder), folder)
 
 
 def load_home_value_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the archived home-value releases and load them as one row per record and month."""
     folder = job_folder(spark, output_dir, "load_home_value_files")
-    values = ingest_home_values(read_files(spark, land_home_value_files(spark, data_dir, folder)), folder)
-    return values.drop("path", "record_no")
+    return ingest_home_values(land_home_value_files(spark, data_dir, folder), folder).drop("path", "record_no")
 
 
 def profit_report_from_files(
@@ -42,53 +44,98 @@ def profit_report_from_files(
 ) -> DataFrame:
     """Land both archives and run the whole analysis from the files to a published zip code report."""
     folder = job_folder(spark, output_dir, "profit_report_from_files")
-    landed = land_listing_files(spark, data_dir, folder), land_home_value_files(spark, data_dir, folder)
-    return run_profit_report(spark, *landed, folder, assumptions)
+    landed = side_by_side(
+        spark, lambda: land_listing_files(spark, data_dir, folder), lambda: land_home_value_files(spark, data_dir, folder)
+    )
+    return _report(*landed, folder, assumptions)
+
+
+def profit_dataset_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    assumptions: Assumptions = DEFAULTS,
+    shown: Sequence[str] = SHOWN_COLUMNS,
+) -> DataFrame:
+    """Land both archives and estimate every record's return, carrying all the delivered columns along.
+
+    Stores ``full_prepared_listings``, ``full_revenue`` and ``full_listing_metrics`` with every column that any
+    accepted file has. Those beyond the required ones stay text, and one whose name is taken, in whatever
+    case, gets a suffix like ``_2``. Of those, the result has the ``shown`` ones, even if no file does.
+    """
+    folder, analysis = job_folder(spark, output_dir, "profit_dataset_from_files"), Analysis(assumptions)
+    exports, projected = side_by_side(
+        spark,
+        lambda: read_records(land_listing_files(spark, data_dir, folder)),
+        lambda: _projected(land_home_value_files(spark, data_dir, folder), folder, assumptions),
+    )
+    publish(listing_files.rejects(exports), f"{folder}/listing_rejects")
+    carried = list(dict.fromkeys([*shown, *listing_files.other_columns(exports)]))
+    keep = ["file_id", "id", "title", "neighbourhood_group_cleansed", *(["carried"] if carried else [])]
+    prepared = analysis.prepare(analysis.clean(listing_files.listings(exports, "file_id", carried=carried), keep))
+    revenue = analysis.estimate_revenue(prepared.listings).listings
+    metrics = analysis.estimate_returns(with_home_values(revenue, projected)).listings
+    names = _free_names(carried, taken=metrics.columns)
+
+    def store(table: str, listings: DataFrame) -> DataFrame:
+        unpacked = named(**{name: f"carried[{at}]" for at, name in enumerate(names)})
+        return publish(listings.select("*", *unpacked).drop("carried"), f"{folder}/full_{table}")
+
+    *_, stored = side_by_side(
+        spark,
+        lambda: store("prepared_listings", prepared.listings),
+        lambda: store("revenue", revenue),
+        lambda: store("listing_metrics", metrics),
+    )
+    figures = ["zip", "square_feet", "est_yearly_revenue", "est_cost", *RANKING_METRICS]
+    return stored.select("file_id", "id", "title", *map(quoted, names[: len(set(shown))]), *figures)
 
 
 def audit_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every archived listing export: missing columns, skipped and padded records, and repeats."""
     archive = read_table(spark, data_dir, "listing_files")
-    accounts = listing_files.file_accounts(archived_files(archive))
+    accounts = listing_files.file_accounts(read_records(unpack_archive(archive, scratch_path(spark))))
     digests = materialize(archive.selectExpr("file_id", "sha2(body, 256) AS digest"))
     originals = digests.groupBy("digest").agg(*named(copy_of="min(file_id)", sent="count(*)")).where("sent > 1")
-    copies = attach(digests, originals, ["digest"], "inner").where("file_id != copy_of")
+    copies = digests.join(originals, "digest").where("file_id != copy_of")
     return accounts.join(copies.select("file_id", "copy_of"), "file_id", "left")
 
 
-def land_listing_files(spark: SparkSession, data_dir: str, output_dir: str) -> str:
-    """Unpack the listing archive below ``output_dir`` and return the landing folder."""
+def land_listing_files(spark: SparkSession, data_dir: str, output_dir: str) -> CsvFiles:
+    """Unpack the listing archive below ``output_dir``."""
     return unpack_archive(read_table(spark, data_dir, "listing_files"), f"{output_dir}/landing/listings", compress=True)
 
 
-def land_home_value_files(spark: SparkSession, data_dir: str, output_dir: str) -> str:
-    """Unpack the home-value archive below ``output_dir`` and return the landing folder."""
+def land_home_value_files(spark: SparkSession, data_dir: str, output_dir: str) -> CsvFiles:
+    """Unpack the home-value archive below ``output_dir``."""
     return unpack_archive(read_table(spark, data_dir, "home_value_files"), f"{output_dir}/landing/home_values")
 
 
-def ingest_listings(files: DataFrame, output_dir: str) -> DataFrame:
-    """Store the ``read_files`` of a landing folder as ``raw_listings``, and what was left out as ``listing_rejects``.
+def ingest_listings(files: CsvFiles, output_dir: str) -> DataFrame:
+    """Store listing exports as ``raw_listings``, and what was left out as ``listing_rejects``.
 
     Nothing is read again if these very files have been loaded.
     """
 
     def load() -> DataFrame:
-        records = listing_files.records(files)
-        publish(listing_files.rejects(records), f"{output_dir}/listing_rejects")
-        return listing_files.listings(records, "file_id")
+        exports = read_records(files)
+        publish(listing_files.rejects(exports), f"{output_dir}/listing_rejects")
+        return listing_files.listings(exports, "file_id")
 
-    return publish_once(files.sparkSession, f"{output_dir}/raw_listings", load, _fingerprint(files))
+    return publish_once(files.listing.sparkSession, f"{output_dir}/raw_listings", load, files.fingerprint())
 
 
-def ingest_home_values(files: DataFrame, output_dir: str) -> DataFrame:
+def ingest_home_values(files: CsvFiles, output_dir: str) -> DataFrame:
     """Like ``ingest_listings``, into ``home_value_series`` and ``home_value_rejects``."""
 
     def load() -> DataFrame:
-        records = home_value_files.records(files)
-        publish(home_value_files.rejects(records), f"{output_dir}/home_value_rejects")
-        return home_value_files.monthly_values(records, "path", "record_no", "file_id")
+        releases = read_records(files)
+        judged = home_value_files.verdicts(releases)
+        rejects = judged.where("reason IS NOT NULL").select("path", "file_id", "reason")
+        publish(rejects, f"{output_dir}/home_value_rejects")
+        return home_value_files.monthly_values(releases, judged, "path", "record_no", "file_id")
 
-    return publish_once(files.sparkSession, f"{output_dir}/home_value_series", load, _fingerprint(files))
+    return publish_once(files.listing.sparkSession, f"{output_dir}/home_value_series", load, files.fingerprint())
 
 
 def run_profit_report(
@@ -99,8 +146,13 @@ def run_profit_report(
     Every stage is stored under a label made from the input files and the assumptions. A run that was
     stopped goes on after its last finished stage, and one with other inputs does not reuse any.
     """
-    exports, releases = read_files(spark, listing_dir), read_files(spark, home_value_dir)
-    label = hashlib.sha256(f"{_fingerprint(exports.union(releases))} {assumptions}".encode()).hexdigest()[:16]
+    return _report(read_files(spark, listing_dir), read_files(spark, home_value_dir), output_dir, assumptions)
+
+
+def _report(exports: CsvFiles, releases: CsvFiles, output_dir: str, assumptions: Assumptions) -> DataFrame:
+    spark = exports.listing.sparkSession
+    inputs = side_by_side(spark, exports.fingerprint, releases.fingerprint)
+    label = hashlib.sha256(f"{inputs} {assumptions}".encode()).hexdigest()[:16]
     analysis = Analysis(assumptions)
 
     def prepared() -> DataFrame:
@@ -111,9 +163,7 @@ def run_profit_report(
         return analysis.estimate_revenue(stage("prepared_listings", prepared)).listings.selectExpr(*REVENUE_COLUMNS)
 
     def projected() -> DataFrame:
-        values = ingest_home_values(releases, output_dir).withColumnRenamed("region_name", "zip")
-        series = MonthlySeries.from_long(values.where(values.city == assumptions.city), ["path", "record_no", "zip"])
-        return series.project(assumptions.window_start, assumptions.as_of).drop("path", "record_no", "n_changes")
+        return _projected(releases, output_dir, assumptions)
 
     def metrics() -> DataFrame:
         branches = side_by_side(spark, lambda: stage("revenue", revenue), lambda: stage("projected_values", projected))
@@ -126,6 +176,17 @@ def run_profit_report(
     return stage("zipcode_report", lambda: rank_zipcodes(stage("listing_metrics", metrics), RANKING_METRICS))
 
 
-def _fingerprint(files: DataFrame) -> str:
-    """Changes when a file is added, removed or replaced. No content is read."""
-    return files.selectExpr("hex(xxhash64(count(*), bit_xor(xxhash64(path, landed_at, length))))").first()[0]
+def _projected(releases: CsvFiles, output_dir: str, assumptions: Assumptions) -> DataFrame:
+    values = ingest_home_values(releases, output_dir).withColumnRenamed("region_name", "zip")
+    series = MonthlySeries.from_long(values.where(values.city == assumptions.city), ["path", "record_no", "zip"])
+    return series.project(assumptions.window_start, assumptions.as_of).drop("path", "record_no", "n_changes")
+
+
+def _free_names(wanted: Sequence[str], taken: Sequence[str]) -> list[str]:
+    """Each name, or its first numbered variant, that Spark can tell from the others."""
+    used, names = {"", *map(str.casefold, taken)}, []
+    for name in wanted:
+        variants = chain([name], (f"{name}_{number}" for number in count(2)))
+        names.append(next(variant for variant in variants if variant.casefold() not in used))
+        used.add(names[-1].casefold())
+    return names

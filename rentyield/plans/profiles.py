@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rentyield.operators import profiling
 from rentyield.operators.cleaning import clean
 from rentyield.sources.any_csv import read_csv
-from rentyield.sources.landing import archived_files, read_files
+from rentyield.sources.landing import read_files, unpack_archive
 from rentyield.sources.tables import read_table
+from rentyield.sources.workspace import scratch_path
 
 ANALYSIS_INPUTS = ("listings", "home_values")
 ARCHIVES = ("listing_files", "home_value_files")
@@ -22,8 +23,8 @@ def summarize_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarize_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every numeric column of the archived CSV files, including those that the loaders do not keep."""
-    tables = {name: read_csv(archived_files(read_table(spark, data_dir, name))) for name in ARCHIVES}
-    return profiling.describe(tables)
+    landed = {name: unpack_archive(read_table(spark, data_dir, name), scratch_path(spark)) for name in ARCHIVES}
+    return profiling.describe({name: read_csv(files) for name, files in landed.items()})
 
 
 def summarize_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:

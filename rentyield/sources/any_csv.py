@@ -4,47 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rentyield.functions.expressions import array, named, quoted, text
+from rentyield.functions.expressions import named, quoted
 from rentyield.functions.parsing import csv_field
-from rentyield.operators.lookup import attach
-from rentyield.sources.csv_records import split_records
+from rentyield.sources.csv_records import column_names, positions_of, read_records
+from rentyield.sources.landing import CsvFiles
 from rentyield.sources.workspace import materialize
 
-MAX_COLUMNS = 10_000
 # A column gets the first of these types that all its values have, and is text otherwise.
 INFERRED_TYPES = ("bigint", "double", "boolean")
 
 
-def read_csv(files: DataFrame) -> DataFrame:
-    """The records of files given by ``path`` and ``content``, with all the columns that any of them has.
+def read_csv(files: CsvFiles) -> DataFrame:
+    """The records of the files, with all the columns that any of them has.
 
     Columns are matched by name. Records with too many fields are skipped and short ones padded.
     Types are inferred from all values and not from a sample; a column without any value is a double.
     """
-    records = split_records(files.select("path", "content"), required=[], optional=".+")
-    headers = records.where("record_no = 0")
-    names = _column_names(headers)
+    content = read_records(files)
+    names = column_names(content.headers)
     if not names:
-        return headers.select().limit(0)
-    position_of_each = f"transform({array(map(text, names))}, name -> int(array_position(fields, name)) - 1)"
-    layouts = headers.selectExpr("path", f"{position_of_each} AS positions")
-    kept = attach(records.where("record_no > 0 AND surplus <= 0"), layouts, ["path"])
-    aligned = kept.selectExpr("transform(positions, position -> get(fields, position)) AS cells")
+        return content.headers.select().limit(0)
+    aligned = content.records(content.headers, positions_of(names)).where("surplus <= 0").selectExpr("fields AS cells")
 
     kinds = _column_types(aligned, len(names))
     typed = (f"{csv_field(f'cells[{at}]', kinds[at])} AS {quoted(name)}" for at, name in enumerate(names))
     return materialize(aligned.selectExpr(*typed))
 
 
-def _column_names(headers: DataFrame) -> list[str]:
-    """The names in all headers, by their earliest position."""
-    places = headers.selectExpr("posexplode(fields) AS (position, name)")
-    names = places.groupBy("name").agg(*named(position="min(position)")).take(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the files name more than {MAX_COLUMNS} different columns; do they all have a header?")
-    return [row.name for row in sorted(names, key=lambda row: (row.position, row.name))]
-
-
 def _column_types(aligned: DataFrame, width: int) -> Sequence[str]:
     cells = aligned.selectExpr("posexplode_outer(cells) AS (position, cell)")
     values = cells.where(f"{csv_field('cell', 'string')} IS NOT NULL")

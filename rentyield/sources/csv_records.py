@@ -1,152 +1,135 @@
-"""Splitting CSV files that each have a header of their own into records.
+"""Reading CSV files that each have a header of their own, in one scan and without Python per record.
 
-Spark's CSV reader applies one column order to all files, and cannot tell a short record from one
-with empty fields. So tasks split the text with Python's ``csv`` module, unzipping as they go, and
-leave typing, filtering and counting to Spark.
-
-Gzip and quoted line breaks both force a file to be read from its start. The task that does so only
-cuts a long file into pieces of whole records, and a second pass splits those all over the cluster.
+Spark's CSV reader applies one column order to all files and pads short records unseen, so it is only
+asked where records end: held against a one-column schema, every record is malformed and comes back
+as its own text. That text is stored, and SQL then splits it by each file's header on all executors,
+however few and large the files were.
 """
 
-import csv
-import gzip
-import io
-import re
-import zlib
 from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import islice
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rentyield.functions.expressions import computed
+from rentyield.functions.expressions import array, named, text
+from rentyield.operators.lookup import attach, pin
+from rentyield.sources.filesystem import open_storage
+from rentyield.sources.landing import CsvFiles
 from rentyield.sources.workspace import materialize
 
-RECORDS_IN_FIRST_PASS = 20_000
-CHARACTERS_PER_PIECE = 2**22
-ROWS_PER_BATCH = 10_000
-MAX_FIELD_LENGTH = 2**31 - 1
+# More different column names than this mean that records were taken for headers.
+MAX_COLUMNS = 10_000
 
-_GZIP_MAGIC = b"\x1f\x8b"
-# A record runs to the next line break outside quotes. Only at the start of a field does a quote open any.
-_RECORD = re.compile(r'(?:[^"\r\n]++|(?<![^,\r\n])"[^"]*+(?:""[^"]*+)*+"?|")++')
+# Only LF ends a record. The CR of a CRLF is taken off afterwards, and any other CR is text.
+_READER_OPTIONS = {"multiLine": True, "lineSep": "\n", "escape": '"', "columnNameOfCorruptRecord": "record"}
+# A quote opens a quoted stretch only at the start of a field.
+_QUOTED = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"'
 
 
-class _Row(NamedTuple):
-    """A record, or a piece of ``content`` whose records follow the ``record_no`` given."""
+@dataclass(frozen=True)
+class CsvRecords:
+    """``headers`` lists the files with the names in their ``header``; ``lines`` holds the text of all records."""
 
-    status: str
-    record_no: int
-    surplus: int = 0
-    fields: list[str] | None = None
-    content: bytes | None = None
+    headers: DataFrame
+    lines: DataFrame
 
+    def files(self, required: Sequence[str] = ()) -> DataFrame:
+        """The files with their ``absent`` columns and ``status``: ok, empty, missing_columns or unreadable."""
+        status = """CASE WHEN damaged THEN 'unreadable' WHEN header IS NULL THEN 'empty'
+                         WHEN size(absent) > 0 THEN 'missing_columns' ELSE 'ok' END"""
+        absent = f"sort_array(array_except({_strings(required)}, header))"
+        return self.headers.selectExpr("*", f"{absent} AS absent").selectExpr("*", f"{status} AS status")
 
-_ROW_COLUMNS = "status string, record_no bigint, surplus int, fields array<string>, content binary"
-_ROW_TYPES = (pa.string(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.binary())
+    def records(self, files: DataFrame, positions: str = "CAST(array() AS ARRAY<INT>)") -> DataFrame:
+        """A row for each non-empty record of some of the ``files``, after the file's columns.
 
+        Adds ``record_no`` (from 1), the ``surplus`` of fields over the header (negative for a short record) and
+        the ``fields`` at ``positions``, a formula over the file's columns. A field that is not there is null.
+        """
+        layouts = files.selectExpr("* EXCEPT (header)", "size(header) AS header_width", f"{positions} AS positions")
+        return (
+            attach(self.lines, layouts, ["uri"], "inner")
+            .where("line > header_line")
+            .selectExpr("*", "line - header_line AS record_no", "width - header_width AS surplus")
+            .selectExpr("*", f"{_split('record')} AS cells")
+            .selectExpr("*", f"transform(positions, at -> {_unquoted('get(cells, at)')}) AS fields")
+        )
 
-def split_records(
-    files: DataFrame, required: Sequence[str], optional: str | None = None, keep_values: bool = True
-) -> DataFrame:
-    """A stored table with a row per non-empty record of each file's ``content``, after the file's other columns.
 
-    Columns are found by exact name: the ``required`` ones, then all that match the pattern ``optional``.
+def read_records(files: CsvFiles) -> CsvRecords:
+    """Read every file once. A gzip file that does not unzip to its end gives no records at all."""
+    try:
+        lines, damaged = _store_lines(files, []), []
+    except Py4JJavaError:
+        damaged = [row.uri for row in files.listing.select("uri").mapInArrow(_damaged_files, "uri string").collect()]
+        if not damaged:
+            raise
+        lines = _store_lines(files, damaged)
+    firsts = lines.groupBy("uri").agg(*named(first="min(struct(line, record))"))
+    header = named(header_line="first.line", header=f"transform({_split('first.record')}, name -> {_unquoted('name')})")
+    headers = files.listing.join(firsts.select("uri", *header), "uri", "left")
+    return CsvRecords(pin(materialize(headers.withColumn("damaged", F.col("uri").isin(damaged)))), lines)
+
+
+def positions_of(names: Sequence[str]) -> str:
+    """Where a file's header first has each of these exact names; -1 where it does not."""
+    return f"transform({_strings(names)}, name -> int(array_position(header, name)) - 1)"
+
+
+def column_names(files: DataFrame) -> list[str]:
+    """The names in the headers of the files, by their earliest position."""
+    places = files.selectExpr("posexplode(header) AS (position, name)")
+    names = places.groupBy("name").agg(*named(position="min(position)")).take(MAX_COLUMNS + 1)
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"the files name more than {MAX_COLUMNS} different columns; do they all have a header?")
+    return [row.name for row in sorted(names, key=lambda row: (row.position, row.name))]
+
+
+def _store_lines(files: CsvFiles, skipped: list[str]) -> DataFrame:
+    """The non-empty records with their ``width`` in fields. One task reads a file, so its ``line`` numbers are a run."""
+    reader = files.listing.sparkSession.read.schema("only_field string, record string")
+    scanned = reader.options(**_READER_OPTIONS, **files.options).csv(files.locations).select("*", "_metadata.file_path")
+    requoted = f"""concat('"', replace({_without_cr("nvl(only_field, '')")}, '"', '""'), '"')"""
+    bare = f"""if(contains(record, '"'), regexp_replace(record, {text(_QUOTED)}, ''), record)"""
+    return materialize(
+        scanned.where(~F.col("file_path").isin(skipped))
+        .where(r"record IS NOT NULL OR only_field IS DISTINCT FROM '\r'")
+        .selectExpr("file_path AS uri", f"nvl({_without_cr('record')}, {requoted}) AS record")
+        .selectExpr("*", "monotonically_increasing_id() AS line", f"{bare} AS bare")
+        .selectExpr("* EXCEPT (bare)", "octet_length(bare) - octet_length(replace(bare, ',')) + 1 AS width")
+    )
+
+
+def _damaged_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def is_damaged(uri: str) -> bool:
+        storage, path = open_storage(uri)
+        with storage.open_input_stream(path) as stream:
+            try:
+                while stream.read(2**20):
+                    continue
+            except OSError:
+                return True
+        return False
 
-    Adds:
-        status: of the file; ``ok``, ``empty``, ``missing_columns``, or ``unreadable`` for a damaged gzip.
-        record_no: from 1. Every file has a record 0, whose fields are the names of the columns found.
-        surplus: how many more fields the record has than the header; negative if it was padded.
-        fields: the text of the columns found; null unless the file is ``ok`` and ``keep_values`` is set.
-    """
-    details = files.drop("content").schema
-    split = partial(_split_contents, required=list(required), optional=optional)
+    for files in batches:
+        yield files.filter([uri.endswith(".gz") and is_damaged(uri) for uri in files["uri"].to_pylist()])
 
-    def one_pass(contents: DataFrame) -> DataFrame:
-        rows = contents.mapInArrow(split, f"{details.toDDL()}, {_ROW_COLUMNS}")
-        if not keep_values:
-            rows = rows.withColumns(computed(fields="if(record_no = 0, fields, NULL)"))
-        return materialize(rows)
 
-    rows = one_pass(files.selectExpr("*", "0L AS record_no"))
-    pieces = rows.where("content IS NOT NULL").select(*details.names, "content", "record_no")
-    if not pieces.isEmpty():
-        rows = rows.where("content IS NULL").union(one_pass(pieces.repartition(*details.names, "record_no")))
-    return rows.drop("content")
+def _strings(names: Sequence[str]) -> str:
+    return f"CAST({array(map(text, names))} AS ARRAY<STRING>)"
 
 
-def _split_contents(
-    batches: Iterator[pa.RecordBatch], required: list[str], optional: str | None
-) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(MAX_FIELD_LENGTH)
-    for files in batches:
-        details = files.drop_columns(["content", "record_no"])
-        origins, rows = [], []
-        for file, (content, before) in enumerate(zip(files["content"], files["record_no"], strict=True)):
-            for row in _split_content(content.as_py(), before.as_py(), required, optional):
-                origins.append(file)
-                rows.append(row)
-                if len(rows) == ROWS_PER_BATCH or row.content:
-                    yield _as_batch(details.take(origins), rows)
-                    origins, rows = [], []
-        if rows:
-            yield _as_batch(details.take(origins), rows)
-
-
-def _as_batch(details: pa.RecordBatch, rows: list[_Row]) -> pa.RecordBatch:
-    columns = map(pa.array, zip(*rows, strict=True), _ROW_TYPES)
-    return pa.record_batch([*details.columns, *columns], names=[*details.column_names, *_Row._fields])
-
-
-def _split_content(content: bytes, before: int, required: list[str], optional: str | None) -> Iterator[_Row]:
-    """The rows of a whole file, or of a piece that has ``before`` records ahead of it."""
-    if not _is_readable(content):
-        yield _Row("unreadable", 0, fields=[])
-        return
-    text = io.TextIOWrapper(_open(content), "utf-8-sig", errors="replace", newline="")
-    records = filter(None, csv.reader(text))
-    header = next(records, [])
-    positions = [header.index(name) for name in required if name in header]
-    status = "empty" if not header else "missing_columns" if len(positions) < len(required) else "ok"
-    positions += [at for at, name in enumerate(header) if optional and re.fullmatch(optional, name)]
-
-    if before == 0:
-        yield _Row(status, 0, fields=[header[at] for at in positions])
-        records = islice(records, RECORDS_IN_FIRST_PASS)
-    for number, fields in enumerate(records, start=before + 1):
-        surplus = len(fields) - len(header)
-        fields += [""] * -surplus
-        yield _Row(status, number, surplus, [fields[at] for at in positions] if status == "ok" else None)
-    for ahead, piece in _pieces(text, header):
-        yield _Row(status, RECORDS_IN_FIRST_PASS + ahead, content=piece)
-
-
-def _pieces(text: io.TextIOBase, header: list[str]) -> Iterator[tuple[int, bytes]]:
-    """What is left of a text as small CSV files, each with the number of records in the ones before it."""
-    heading = ",".join('"' + name.replace('"', '""') + '"' for name in header) + "\n"
-    ahead, pending = 0, ""
-    while more := text.read(max(CHARACTERS_PER_PIECE, len(pending))):
-        pending += more
-        starts = [record.start() for record in _RECORD.finditer(pending)]
-        # The last record may go on beyond what has been read.
-        if len(starts) > 1:
-            yield ahead, (heading + pending[: starts[-1]]).encode()
-            ahead, pending = ahead + len(starts) - 1, pending[starts[-1] :]
-    if pending:
-        yield ahead, (heading + pending).encode()
-
-
-def _open(content: bytes) -> io.BufferedIOBase:
-    stored = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stored) if content.startswith(_GZIP_MAGIC) else stored
-
-
-def _is_readable(content: bytes) -> bool:
-    """Whether the file unzips to its end. Checked first, so that a damaged one gives no rows at all."""
-    try:
-        _open(content).seek(0, io.SEEK_END)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        return False
-    return True
+def _without_cr(line: str) -> str:
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
+def _split(record: str) -> str:
+    with_quotes = f"regexp_extract_all({record} || ',', {text(f'((?:{_QUOTED})?+[^,]*+),')})"
+    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
+
+
+def _unquoted(cell: str) -> str:
+    return f"""if(startswith({cell}, '"'), replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -37,6 +38,11 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return filesystem.resolvePath(location).toUri().toASCIIString()
 
 
+def open_storage(uri: str) -> tuple[FileSystem, str]:
+    """The storage and the path behind a full URI, for a task that streams a file itself."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://"))
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set a file's modification time, where the storage allows it."""
     filesystem, location = _locate(spark, path)

@@ -2,45 +2,36 @@
 
 from pyspark.sql import DataFrame
 
-from rentyield.functions.expressions import named
 from rentyield.functions.parsing import csv_field
-from rentyield.operators.lookup import attach
-from rentyield.sources.csv_records import split_records
+from rentyield.operators.lookup import pin
+from rentyield.sources.csv_records import CsvRecords, positions_of
+from rentyield.sources.workspace import materialize
 
 KEY_COLUMNS = ("RegionName", "City")
 MONTH_COLUMN = "[0-9]{4}-[0-9]{2}"
 
-_MONTH_FIELDS = f"slice(fields, {len(KEY_COLUMNS) + 1}, size(fields))"
 
+def verdicts(releases: CsvRecords) -> DataFrame:
+    """The files with their ``month_positions`` and, if they are rejected, the ``reason``."""
+    months = rf"array_compact(transform(header, (name, at) -> if(name RLIKE r'^{MONTH_COLUMN}\z', at, NULL)))"
+    files = releases.files(KEY_COLUMNS).selectExpr("*", f"{months} AS month_positions")
+    overlong = releases.records(releases.headers).where("surplus > 0").selectExpr("uri", "true AS overlong").distinct()
+    reason = """CASE WHEN status != 'ok' THEN status WHEN size(month_positions) = 0 THEN 'no_month_columns'
+                     WHEN overlong THEN 'too_many_fields' END"""
+    return pin(materialize(files.join(overlong, "uri", "left").selectExpr("*", f"{reason} AS reason")))
 
-def records(files: DataFrame) -> DataFrame:
-    """The records of home-value files, which the other functions here take."""
-    return split_records(files, KEY_COLUMNS, MONTH_COLUMN)
 
-
-def monthly_values(split: DataFrame, *keep: str) -> DataFrame:
-    """One row per record of an accepted file and month of that file, after the ``keep`` columns."""
-    accepted = _verdicts(split).where("reason IS NULL").select("path", "months")
+def monthly_values(releases: CsvRecords, judged: DataFrame, *keep: str) -> DataFrame:
+    """One row per record of a file that ``judged`` accepts and month of that file, after the ``keep`` columns."""
+    accepted = judged.where("reason IS NULL").selectExpr("*", "transform(month_positions, at -> header[at]) AS months")
     return (
-        attach(split.where("record_no > 0"), accepted, ["path"], "inner")
+        releases.records(accepted, f"concat({positions_of(KEY_COLUMNS)}, month_positions)")
         .selectExpr(
             *keep,
             f"{csv_field('fields[0]', 'bigint')} AS region_name",
             f"{csv_field('fields[1]', 'string')} AS city",
-            f"inline(arrays_zip(months, {_MONTH_FIELDS})) AS (value_month, cell)",
+            f"arrays_zip(months, slice(fields, {len(KEY_COLUMNS) + 1}, size(fields))) AS cells",
         )
+        .selectExpr("* EXCEPT (cells)", "inline_outer(cells) AS (value_month, cell)")
         .selectExpr("* EXCEPT (cell)", f"{csv_field('cell', 'double')} AS home_value")
     )
-
-
-def rejects(split: DataFrame) -> DataFrame:
-    """The rejected files and the ``reason``."""
-    return _verdicts(split).where("reason IS NOT NULL").select("path", "file_id", "reason")
-
-
-def _verdicts(split: DataFrame) -> DataFrame:
-    findings = named(months=f"max(if(record_no = 0, {_MONTH_FIELDS}, NULL))", surplus="max(surplus)")
-    telling = split.where("record_no = 0 OR surplus > 0")
-    reason = """CASE WHEN status != 'ok' THEN status WHEN size(months) = 0 THEN 'no_month_columns'
-                     WHEN surplus > 0 THEN 'too_many_fields' END"""
-    return telling.groupBy("path", "file_id", "status").agg(*findings).selectExpr("*", f"{reason} AS reason")

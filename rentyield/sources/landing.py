@@ -1,67 +1,89 @@
 """Landing folders: where delivered CSV files lie, plain or gzipped.
 
-A file may carry its number and its time of arrival in its name, as in
+A file may carry its time of arrival and its number at the start and the end of its name, as in
 ``2019-07-09T01.12.32_42.csv.gz``. Otherwise it has no ``file_id``, and its modification time counts.
 """
 
 import gzip
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 
-from rentyield.sources.filesystem import make_folder
+from rentyield.sources.filesystem import make_folder, open_storage
+from rentyield.sources.workspace import materialize
 
 # By default a file stream ignores a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
-_CSV_FILES = "*.{csv,csv.gz}"
+_ONLY_CSV_FILES = {"pathGlobFilter": "*.{csv,csv.gz}"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ID_IN_NAME = r"regexp_extract(path, r'_(-?[0-9]+)\.csv(?:\.gz)?\z')"
 _TIME_IN_NAME = r"regexp_replace(path, r'^.*/([0-9-]+T[0-9]+)\.([0-9]+)\.([0-9.]+)_[^/]*\z', '$1:$2:$3')"
 _FILE_COLUMNS = (
     "path",
+    "_metadata.file_path AS uri",
     f"try_cast({_ID_IN_NAME} AS BIGINT) AS file_id",
     f"coalesce(try_cast({_TIME_IN_NAME} AS TIMESTAMP_NTZ), CAST(modificationTime AS TIMESTAMP_NTZ)) AS landed_at",
+    "modificationTime AS modified_at",
     "length",
-    "content",
 )
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per CSV file: ``path``, ``file_id``, ``landed_at``, ``length`` and its ``content`` as stored."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", _CSV_FILES).load(folder).selectExpr(*_FILE_COLUMNS)
+class CsvFiles(NamedTuple):
+    """A ``listing`` of files without their content, and the ``locations`` and ``options`` that a reader finds them by.
+
+    The listing has ``path``, ``uri``, ``file_id``, ``landed_at``, ``modified_at`` and ``length``. Other files
+    at the locations do not count.
+    """
+
+    listing: DataFrame
+    locations: list[str]
+    options: Mapping[str, str] = _ONLY_CSV_FILES
+
+    def fingerprint(self) -> str:
+        """Changes when a file is added, removed or written again."""
+        return self.listing.selectExpr("hex(xxhash64(count(*), bit_xor(xxhash64(uri, modified_at, length))))").first()[0]
+
+
+def read_files(spark: SparkSession, folder: str) -> CsvFiles:
+    """The CSV files of a folder."""
+    return CsvFiles(spark.read.load(folder, "binaryFile", **_ONLY_CSV_FILES).selectExpr(*_FILE_COLUMNS), [folder])
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """``read_files`` as a stream."""
-    options = {"pathGlobFilter": _CSV_FILES, "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+    """The listing of a folder as a stream."""
+    options = {**_ONLY_CSV_FILES, "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
     return spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **options).selectExpr(*_FILE_COLUMNS)
 
 
-def archived_files(archive: DataFrame) -> DataFrame:
-    """A table of ``file_id`` and ``body`` as files with a ``path`` and a ``content``, without landing them."""
-    return archive.selectExpr("string(file_id) AS path", "file_id", "binary(body) AS content")
+def files_of_batch(listing: DataFrame) -> CsvFiles:
+    """The files in one batch of ``watch_files``, whose number that stream bounds."""
+    return CsvFiles(listing, [re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", file.path) for file in listing.collect()])
 
 
-def unpack_archive(archive: DataFrame, folder: str, compress: bool = False) -> str:
+def unpack_archive(archive: DataFrame, folder: str, compress: bool = False) -> CsvFiles:
     """Write each row of a table of ``file_id``, ``body`` and perhaps ``landed_at`` as a file in ``folder``.
 
-    Executors write the files. A file appears whole or not at all, and one that is there is left
-    alone, so retries and reruns are safe. Returns the folder.
+    Executors write the files, each whole or not at all. A name holds a digest of the body, so a retry or
+    a rerun writes only what is new or corrected. Returns just the files that the archive has now.
     """
     prefix = "translate(string(landed_at), ' :', 'T.')" if "landed_at" in archive.columns else "'file'"
-    files = archive.selectExpr(f"concat({prefix}, '_', file_id, '.csv{'.gz' if compress else ''}') AS name", "body")
+    name = f"concat_ws('_', {prefix}, hex(xxhash64(body)), file_id) || '.csv{'.gz' if compress else ''}'"
     write = partial(_write_files, uri=make_folder(archive.sparkSession, folder))
-    files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
-    return folder
+    names = materialize(archive.selectExpr(f"{name} AS name", "body").mapInArrow(write, "name string"))
+    landed = read_files(archive.sparkSession, folder)
+    by_name = landed.listing.selectExpr("*", "substring_index(path, '/', -1) AS name")
+    return landed._replace(listing=by_name.join(names, "name", "left_semi").drop("name"))
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    storage, folder = FileSystem.from_uri(uri.replace("s3a://", "s3://"))
+    storage, folder = open_storage(uri)
     for files in batches:
         for name, body in zip(files["name"].to_pylist(), files["body"], strict=True):
             if storage.get_file_info(f"{folder}/{name}").type != FileType.NotFound:

@@ -1,45 +1,58 @@
 """Listing exports, read tolerantly: a record with too many fields is skipped and a short one padded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from rentyield.functions.expressions import array, named, text
+from rentyield.functions.expressions import named
 from rentyield.functions.parsing import csv_field
 from rentyield.schema import FEATURES
-from rentyield.sources.csv_records import split_records
+from rentyield.sources.csv_records import CsvRecords, column_names, positions_of
 
 # What every export must have, and the declared types. A file that lacks any of these gives no rows.
 COLUMNS = {"id": "bigint", "title": "string", **FEATURES}
 
-_LOADED = "status = 'ok' AND record_no > 0 AND surplus <= 0"
 
+def listings(exports: CsvRecords, *keep: str, carried: Sequence[str] = ()) -> DataFrame:
+    """The loadable records as typed raw listings, after the ``keep`` columns.
 
-def records(files: DataFrame) -> DataFrame:
-    """The records of listing files, which ``listings`` and ``rejects`` take."""
-    return split_records(files, list(COLUMNS))
+    The columns named in ``carried`` follow as one array of that name, as text and null where a file lacks them.
+    """
+    typed = [f"{csv_field(f'fields[{at}]', kind)} AS {name}" for at, (name, kind) in enumerate(COLUMNS.items())]
+    if carried:
+        others = f"slice(fields, {len(COLUMNS) + 1}, {len(carried)})"
+        typed.append(f"transform({others}, field -> {csv_field('field', 'string')}) AS carried")
+    records = exports.records(_accepted(exports), positions_of([*COLUMNS, *carried]))
+    return records.where("surplus <= 0").selectExpr(*keep, *typed)
 
 
-def listings(split: DataFrame, *keep: str) -> DataFrame:
-    """The loadable records as typed raw listings, after the ``keep`` columns."""
-    typed = (f"{csv_field(f'fields[{at}]', kind)} AS {name}" for at, (name, kind) in enumerate(COLUMNS.items()))
-    return split.where(_LOADED).selectExpr(*keep, *typed)
+def other_columns(exports: CsvRecords) -> list[str]:
+    """The names beyond the required ones that any accepted file has."""
+    return [name for name in column_names(_accepted(exports)) if name not in COLUMNS]
 
 
-def rejects(split: DataFrame) -> DataFrame:
+def rejects(exports: CsvRecords) -> DataFrame:
     """What was left out and the ``reason``: whole files, as ``record_no`` 0, and single records."""
-    left_out = split.where("if(status = 'ok', surplus > 0, record_no = 0)")
-    return left_out.selectExpr("path", "file_id", "record_no", "if(status = 'ok', 'too_many_fields', status) AS reason")
-
-
-def file_accounts(files: DataFrame) -> DataFrame:
-    """Per ``file_id``: its status, the columns it lacks and what became of its records."""
-    split = split_records(files, list(COLUMNS), keep_values=False)
-    absent = f"array_join(sort_array(array_except({array(map(text, COLUMNS))}, fields)), ',')"
-    return split.groupBy("file_id", "status").agg(
-        *named(
-            missing_columns=f"max(if(status = 'missing_columns' AND record_no = 0, {absent}, NULL))",
-            records="max(record_no)",
-            too_long="count_if(surplus > 0)",
-            too_short="count_if(surplus < 0)",
-            loaded=f"count_if({_LOADED})",
-        )
+    files = exports.files(COLUMNS).where("status != 'ok'")
+    records = exports.records(_accepted(exports)).where("surplus > 0")
+    return files.selectExpr("path", "file_id", "0L AS record_no", "status AS reason").union(
+        records.selectExpr("path", "file_id", "record_no", "'too_many_fields'")
+    )
+
+
+def file_accounts(exports: CsvRecords) -> DataFrame:
+    """Per file: its ``file_id`` and status, the columns it lacks and what became of its records."""
+    files = exports.files(COLUMNS)
+    counts = {"records": "count(*)", "too_long": "count_if(surplus > 0)", "too_short": "count_if(surplus < 0)"}
+    counted = files.join(exports.records(files).groupBy("uri").agg(*named(**counts)), "uri", "left")
+    return counted.fillna(0, list(counts)).selectExpr(
+        "file_id",
+        "status",
+        "if(status = 'missing_columns', array_join(absent, ','), NULL) AS missing_columns",
+        *counts,
+        "if(status = 'ok', records - too_long, 0) AS loaded",
     )
+
+
+def _accepted(exports: CsvRecords) -> DataFrame:
+    return exports.files(COLUMNS).where("status = 'ok'")

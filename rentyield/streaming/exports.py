@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rentyield.plans.ingest import land_listing_files
 from rentyield.schema import FEATURES
 from rentyield.sources import listing_files
-from rentyield.sources.landing import watch_files
+from rentyield.sources.csv_records import read_records
+from rentyield.sources.landing import files_of_batch, watch_files
 from rentyield.sources.merged_table import MergedTable
 from rentyield.sources.workspace import job_folder
 from rentyield.streaming.runner import DEFAULT_BATCHES, catch_up, files_per_batch
@@ -16,7 +17,8 @@ def stream_listing_files(
 ) -> DataFrame:
     """Land the archived listing exports, take them in batch by batch and keep each listing's newest record."""
     folder = job_folder(spark, output_dir, "stream_listing_files")
-    return follow_listing_folder(spark, land_listing_files(spark, data_dir, folder), folder, batches)
+    (listing_dir,) = land_listing_files(spark, data_dir, folder).locations
+    return follow_listing_folder(spark, listing_dir, folder, batches)
 
 
 def follow_listing_folder(
@@ -27,12 +29,12 @@ def follow_listing_folder(
     The file that landed last wins, and within a file the last record. Records without an id are
     dropped. Rejected files and skipped records replace nothing and are kept in ``listing_rejects``.
     """
-    order = ["landed_at", "file_id", "path", "record_no"]
+    order = ["landed_at", "file_id", "modified_at", "path", "record_no"]
     newest = MergedTable(spark, f"{output_dir}/newest_listings", ["id"], order)
     rejects = MergedTable(spark, f"{output_dir}/listing_rejects", ["path", "record_no"])
 
     def handle(files: DataFrame, name: str) -> None:
-        records = listing_files.records(files)
+        records = read_records(files_of_batch(files))
         rejects.merge(listing_files.rejects(records), name)
         newest.merge(listing_files.listings(records, *order).where("id IS NOT NULL"), name)
 

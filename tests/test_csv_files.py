@@ -3,6 +3,8 @@
 import csv
 import gzip
 import io
+import os
+import re
 from dataclasses import replace
 from datetime import datetime
 from random import Random
@@ -19,7 +21,7 @@ from rentyield.sources.any_csv import read_csv
 from rentyield.sources.landing import read_files
 from rentyield.sources.store import commits, read_published
 from rentyield.streaming import exports
-from tests.support import MONTH_COLUMNS, MONTHS, assert_same_rows, by_key, query, records_of, write_tables
+from tests.support import MONTH_COLUMNS, MONTHS, assert_same_rows, by_key, features, query, records_of, write_tables
 
 COLUMNS = ["id", "title", *FEATURES]
 HEADER = ",".join(["id", "title", "price", *(column for column in FEATURES if column != "price")])
@@ -116,18 +118,76 @@ def test_listings_survive_the_trip_through_files(spark, odd_dir, tmp_path):
     assert_same_rows(loaded, expected, tolerance=0)
 
 
-def test_cutting_files_into_pieces_changes_no_record(spark, monkeypatch):
-    monkeypatch.setattr(csv_records, "RECORDS_IN_FIRST_PASS", 2)
-    monkeypatch.setattr(csv_records, "CHARACTERS_PER_PIECE", 7)
-    random = Random(6)
-    bodies = ['"a ""b""\n",c,d\n' + "".join(random.choices('xé ,,""\r\n\n', k=length)) for length in range(150)]
+def test_fields_survive_any_quoting_and_line_ends(spark, tmp_path, monkeypatch):
+    # A tiny buffer makes most records straddle one of its ends.
+    monkeypatch.setitem(csv_records._READER_OPTIONS, "inputBufferSize", 7)
+    random, expected = Random(6), []
 
-    expected = []
-    for file, body in enumerate(bodies):
-        records = enumerate(filter(None, csv.reader(io.StringIO(body, newline=""))))
-        expected += [(file, "ok", number, len(fields) - 3, [*fields, "", ""][:3]) for number, fields in records]
-    files = spark.createDataFrame([(file, body.encode()) for file, body in enumerate(bodies)], ["file", "content"])
-    assert_same_rows(csv_records.split_records(files, ['a "b"\n', "c"], optional="d"), expected)
+    def written(field):
+        must_quote = re.search(r'^"|[,\n]|\r\Z', field)
+        return '"' + field.replace('"', '""') + '"' if must_quote or random.random() < 0.3 else field
+
+    for file in range(60):
+        body = '"a ""b""\n",c,d'
+        for number in range(1, file // 4):
+            width = random.randint(2, 4)
+            fields = ["".join(random.choices('xé ,"\r\n\\#', k=random.randint(0, 4))) for _ in range(width)]
+            body += random.choice(["\n", "\r\n", "\n\r\n\n"]) + ",".join(map(written, fields))
+            expected.append((file, number, width - 3, [*fields, None][:3]))
+        (tmp_path / f"file_{file}.csv").write_bytes((body + random.choice(["", "\n", "\r\n"])).encode())
+    content = csv_records.read_records(read_files(spark, str(tmp_path)))
+    records = content.records(content.headers, csv_records.positions_of(['a "b"\n', "c", "d"]))
+    assert_same_rows(records.select("file_id", "record_no", "surplus", "fields"), expected)
+
+
+def test_a_lone_carriage_return_is_text(spark, tmp_path):
+    data_dir = write_tables(tmp_path, listing_files=_archive([f"{HEADER}\r\n1,a\rb,$5{REST}\r\n"]))
+    assert_same_rows(ingest.load_listing_files(spark, data_dir).select("id", "title", "price"), [(1, "a\rb", "$5")])
+
+
+def test_a_rerun_sees_corrected_and_removed_files(spark, tmp_path):
+    def load(*prices):
+        data_dir = write_tables(tmp_path, listing_files=_archive([f"{HEADER}\n1,flat,{price}" for price in prices]))
+        return by_key(ingest.load_listing_files(spark, data_dir, f"{tmp_path}/out"), "file_id", "price")
+
+    def written():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("out/**/*") if path.is_file()}
+
+    assert load(100, 5) == {1: "100", 2: "5"}
+    assert load(900, 77777) == {1: "900", 2: "77777"}
+    assert load(100) == {1: "100"}
+    before = written()
+    assert load(100) == {1: "100"} and written() == before
+
+
+def test_a_file_replaced_by_one_of_its_length_is_loaded_again(spark, tmp_path):
+    file = tmp_path / "landing" / "2019-07-09T01.12.32_42.csv"
+    file.parent.mkdir()
+    for value in (100, 900):
+        file.write_text(f"RegionName,City,2017-01\n1,X,{value}")
+        os.utime(file, (value, value))
+        values = ingest.ingest_home_values(read_files(spark, str(file.parent)), f"{tmp_path}/out")
+        assert by_key(values, "file_id", "home_value") == {42: value}
+
+
+def test_every_delivered_column_is_carried_through_the_analysis(spark, tmp_path):
+    home = dict.fromkeys(COLUMNS) | features(id=1)
+    others = [
+        [("summary", ' a "view",\n'), ("Zip", "z"), ("odd. `name`", "o"), ("summary", "second"), ("", "blank")],
+        [("host_id", "007"), ("room_type", "N/A"), ("Summary", "other case")],
+    ]
+    bodies = [_as_csv([*(name for name, _ in more), *home], [[*(v for _, v in more), *home.values()]]) for more in others]
+    release = "RegionName,City,2019-09,2019-10\n10001,New York,400000,400000"
+    archives = {"listing_files": _archive([*bodies, "id,unseen\n1,2"]), "home_value_files": _archive([release])}
+    dataset = ingest.profit_dataset_from_files(spark, write_tables(tmp_path, **archives), f"{tmp_path}/out")
+    figures = (10001, 800, 15_000, 400_000, 400 / 15, 3.75)
+    expected = [(1, 1, None, ' a "view",\n', *[None] * 5, *figures), (2, 1, None, None, "007", *[None] * 4, *figures)]
+    assert_same_rows(dataset, expected)
+    for table in ("prepared_listings", "revenue", "listing_metrics"):
+        stored = read_published(spark, f"{tmp_path}/out/full_{table}")
+        assert set(COLUMNS) < set(stored.columns) and "unseen" not in stored.columns
+        carried = stored.select("file_id", "Zip_2", "`odd. ``name```", "_2", "Summary_2")
+        assert_same_rows(carried, [(1, "z", "o", "blank", None), (2, None, None, None, "other case")])
 
 
 def test_a_damaged_gzip_is_rejected_whole(spark, tmp_path):
