@@ -6,8 +6,10 @@ work to a handful of tasks. The statistics travel to the rows instead, once thei
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from rentyield.functions.expressions import named, quoted
 from rentyield.sources.workspace import materialize
@@ -25,10 +27,31 @@ def pin(table: DataFrame) -> DataFrame:
     shared folder. Either way it is whole and no longer depends on any executor. A table that may well
     be large is better passed through ``materialize`` first, or it would be computed twice.
     """
-    head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+    # A row takes as many of the permitted slots as its size calls for, and shows its values only in the
+    # last of them. One limit therefore bounds both the rows and the bytes that are fetched.
+    size = " + ".join(_bytes(quoted(field.name), field.dataType) for field in table.schema)
+    slots = f"least(({size}) DIV {MAX_BROADCAST_BYTES // MAX_BROADCAST_ROWS}, {MAX_BROADCAST_ROWS + 1})"
+    values = (f"if(_slots_left = 0, {quoted(name)}, NULL) AS {quoted(name)}" for name in table.columns)
+    slotted = table.selectExpr("*", f"explode(sequence({slots}, 0)) AS _slots_left").selectExpr(*values, "_slots_left")
+    head = slotted.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS:
         return materialize(table)
-    return table.sparkSession.createDataFrame(head, table.schema)
+    rows = head.filter(pc.equal(head["_slots_left"], 0)).drop_columns("_slots_left")
+    return table.sparkSession.createDataFrame(rows, table.schema.toNullable())
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    """A formula for about the memory that a value takes."""
+    match kind:
+        case StringType() | BinaryType():
+            return f"8L + nvl(octet_length({value}), 0)"
+        case StructType():
+            return " + ".join(["8L", *(_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+        case ArrayType():
+            return f"nvl(aggregate({value}, 8L, (total, item) -> total + {_bytes('item', kind.elementType)}), 8L)"
+        case MapType():
+            return f"8L + nvl(octet_length(string({value})), 0)"
+    return "8L"
 
 
 def is_small(table: DataFrame) -> bool:
@@ -39,14 +62,14 @@ def is_small(table: DataFrame) -> bool:
 def attach(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``frame``, with null keys matching each other.
 
-    The table is broadcast if it proves small. Otherwise both sides are shuffled and adaptive
-    execution splits the hot keys. Without keys, the table's single row is added as constants.
+    The table is computed once, and broadcast if it proves small. Otherwise both sides are shuffled and
+    adaptive execution splits the hot keys. Without keys, the table's single row is added as constants.
     """
     if not on:
         (row,) = table.take(2)
         return frame.withColumns({field.name: F.lit(row[field.name]).cast(field.dataType) for field in table.schema})
     if not is_small(table):
-        table = pin(table)
+        table = pin(materialize(table))
     aliases = {key: f"_attached_{key}" for key in on}
     side = table.withColumnsRenamed(aliases)
     same_key = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
