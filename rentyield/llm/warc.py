@@ -12,14 +12,13 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentyield.functions.expressions import named
 from rentyield.llm.warc_records import Gap, Record, encode_record, salvage, sha1_digest
-from rentyield.sources.filesystem import count_files, make_folder
+from rentyield.sources.filesystem import count_files, make_folder, open_storage
 from rentyield.sources.workspace import materialize
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,7 +63,7 @@ def write_archives(
     stamp = date.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(location)
+        filesystem, root = open_storage(location)
         rows = (batch.slice(start, 64).to_pylist() for batch in batches for start in range(0, len(batch), 64))
         members = (zlib.compress(_page_record(page, stamp), 3, wbits=31) for page in chain.from_iterable(rows))
         for number, first in enumerate(members):
@@ -94,7 +93,7 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for file in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
-            filesystem, path = FileSystem.from_uri(file)
+            filesystem, path = open_storage(file)
             with io.BufferedReader(filesystem.open_input_file(path), BUFFER_BYTES) as stream:
                 for entry in salvage(stream):
                     rows.append(_entry_row(file, entry, with_payloads))

@@ -26,7 +26,7 @@ ODD_ROWS = [
 ]
 
 
-def corpus(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str = "doc_id long, text string") -> DataFrame:
+def corpus(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id long, text string") -> DataFrame:
     """A table of these rows, with extra columns whose names could clash."""
     table = spark.createDataFrame(list(rows), schema).coalesce(3)
     return table.withColumns({name: F.lit("extra") for name in CLASHING_NAMES if name not in table.columns})

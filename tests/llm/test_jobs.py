@@ -38,7 +38,8 @@ def test_held_out_languages_are_recognised(spark, sample_dir):
 
 def test_held_out_toxic_documents_are_caught(spark, sample_dir):
     data_dir = sample_dir.replace("sf0.01", "sf0.1")
-    judged = jobs.toxicity_scores(spark, data_dir).where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
+    held_out = jobs.toxicity_scores(spark, data_dir).where("held_out")
+    judged = held_out.join(read_table(spark, data_dir, "labels"), "doc_id")
     flagged = by_key(judged.groupBy("toxic").avg("predicted"), "toxic", "avg(predicted)")
     assert flagged[1] >= 0.95 and flagged[0] <= 0.01
 

@@ -30,7 +30,7 @@ def _by_brute_force(text, language_size, document_size):
         return "und", 0, 0
     for language in ("de", "en", "ru"):
         known = _profile(" ".join(sample or "" for name, sample in TRAINING if name == language), language_size)
-        shifts = (abs(known.index(gram) - rank) if gram in known else language_size for rank, gram in enumerate(profile))
+        shifts = (abs(known.index(gram) - at) if gram in known else language_size for at, gram in enumerate(profile))
         distances.append((sum(shifts) / (language_size * len(profile)), language))
     (nearest, language), (runner_up, _), _ = sorted(distances)
     return language, 1 - nearest, runner_up - nearest

@@ -26,11 +26,12 @@ def test_the_filters_lose_no_block(spark):
             for start in range(0, len(words), stride):
                 block = words[start : start + 2 * stride]
                 shared, wanted = len(set(block) & set(phrase)), len(set(phrase))
-                places = [start + at for at in range(stride) if template.literal and block[at:][: len(phrase)] == phrase]
+                places = [start + at for at in range(stride * template.literal) if block[at:][: len(phrase)] == phrase]
                 if 100 * shared >= template.percent * wanted:
                     expected.append((doc_id, template.label, start, start + len(block), shared / wanted, places))
     assert len({row[1] for row in expected}) >= 7
-    assert_same_rows(scan_licenses(corpus(spark, enumerate(texts)), templates).matches.drop("row", "template"), expected)
+    scan = scan_licenses(corpus(spark, enumerate(texts)), templates)
+    assert_same_rows(scan.matches.drop("row", "template"), expected)
 
 
 def test_names_and_reworded_notices_are_found_among_odd_rows(spark):

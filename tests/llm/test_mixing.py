@@ -12,7 +12,9 @@ from tests.support import assert_same_rows, by_key, records_of
 SCHEMA = "doc_id long, text string, source string"
 
 
-@pytest.mark.parametrize("sizes", [[90, 40, 22, 9, 9, 3, 1, 0], [5] * 8, [10**9, *[7] * 7], range(10**9 + 8, 10**9, -1)])
+@pytest.mark.parametrize(
+    "sizes", [[90, 40, 22, 9, 9, 3, 1, 0], [5] * 8, [10**9, *[7] * 7], range(10**9 + 8, 10**9, -1)]
+)
 def test_the_flight_keeps_both_totals_and_every_probability(sizes):
     sizes, chances = np.array(sizes, float), np.array([0.5, 0.2, 0.9, 0.4, 1.0, 0.3, 0.6, 0.0])
     flights = np.array([fly(chances, sizes, np.random.default_rng(seed)) for seed in range(1500)])
