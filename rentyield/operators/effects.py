@@ -1,20 +1,18 @@
 """Least squares with one additive effect per level of several categorical factors.
 
-Spark reduces the rows to the normal equations, which are sparse cross-tabulations of the factors.
-Conjugate gradients solve them even where the effects are not unique, since the fitted values are.
-Each step is scaled by the levels' weights, so that rare and common levels converge alike.
+The first factor is absorbed: whatever the other effects are, its own are the means of what those leave
+in each of its groups. Conjugate gradients find the others, even where they are not unique, in about as
+many steps as they have levels. Each step is one aggregation of the cells, at every size of input.
 """
 
 from collections.abc import Sequence
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rentyield.functions.expressions import array, named, number, quoted, rows
-from rentyield.operators.lookup import attach, is_small, pin
-from rentyield.sources.workspace import materialize
+from rentyield.functions.expressions import array, named, over, quoted
+from rentyield.operators.lookup import attach, pin
 
 # The fit ends when no level's mean residual is larger.
 TOLERANCE = 1e-11
@@ -24,55 +22,38 @@ MAX_STEPS = 10_000
 def with_additive_fit(cells: DataFrame, factors: Sequence[str], value: str, weight: str) -> DataFrame:
     """Add ``fitted``: the sum of effects that minimises the weighted squared error of the finite ``value``.
 
-    ``cells`` is read more than once, so pass a stored table.
+    Name the factor with the most levels first; the driver holds a coefficient for each level of the
+    others. ``cells`` is read more than once, so pass a stored table.
     """
-    levels = {f"_level_{at}": f"xxhash64({at}, {quoted(factor)})" for at, factor in enumerate(factors)}
+    absorbed, *others = map(quoted, factors)
+    levels = {f"_level_{at}": f"xxhash64({at}, {factor})" for at, factor in enumerate(others)}
     keyed = cells.select("*", *named(**levels, _weight=f"double({weight})"))
-    margins = (
-        keyed.selectExpr(f"explode({array(levels)}) AS _level", "_weight", f"{value} AS _value")
-        .groupBy(*named(level="_level"))
-        .agg(*named(weight="sum(_weight)", residual="sum(_weight * _value)"))
-    )
-    crossed = keyed.selectExpr(rows(product(levels, levels), "level", "other"), "_weight")
-    equations = pin(crossed.groupBy("level", "other").agg(*named(overlap="sum(_weight)")))
-    effects = (_solve_in_memory if is_small(equations) else _solve_on_tables)(equations, margins)
 
-    for level in levels:
-        keyed = attach(keyed, effects.toDF(level, f"{level}_effect"), [level])
-    fitted = " + ".join(f"{level}_effect" for level in levels)
-    return keyed.selectExpr(*map(quoted, cells.columns), f"{fitted} AS fitted")
+    def centred(formula: str) -> str:
+        return f"({formula}) - sum(_weight * ({formula})) {over([absorbed])} / sum(_weight) {over([absorbed])}"
 
+    def level_sums(frame: DataFrame, formula: str) -> list[np.ndarray]:
+        terms = frame.selectExpr("*", f"{centred(formula)} AS _term")
+        by_level = terms.selectExpr("_weight", "_term", f"explode({array(levels)}) AS level").groupBy("level")
+        sums = by_level.agg(*named(weight="sum(_weight)", total="sum(_weight * _term)")).toArrow().sort_by("level")
+        return [column.to_numpy() for column in sums.columns]
 
-def _solve_in_memory(equations: DataFrame, margins: DataFrame) -> DataFrame:
-    """For equations within the broadcast limits, where a Spark job per step would only add latency."""
-    ids, weights, residual = (column.to_numpy() for column in margins.toArrow().sort_by("level").columns)
-    *pairs, overlap = (column.to_numpy() for column in equations.toArrow().columns)
-    level, other = np.searchsorted(ids, pairs)
+    def with_effects(coefficients: np.ndarray) -> DataFrame:
+        table, frame = pin(cells.sparkSession.createDataFrame(pa.table({"level": ids, "effect": coefficients}))), keyed
+        for level in levels:
+            frame = attach(frame, table.toDF(level, f"{level}_effect"), [level])
+        return frame.selectExpr("*", f"{' + '.join(f'{level}_effect' for level in levels)} AS _effects")
+
+    ids, weights, residual = level_sums(keyed, value)
     effects, direction, previous_size = np.zeros(len(ids)), np.zeros(len(ids)), 1.0
     for _ in range(MAX_STEPS):
         if np.all(np.abs(residual / weights) < TOLERANCE):
-            return margins.sparkSession.createDataFrame(pa.table({"level": ids, "effect": effects}))
+            fitted = f"{value} - ({centred(f'{value} - _effects')}) AS fitted"
+            return with_effects(effects).selectExpr(*map(quoted, cells.columns), fitted)
+        # Scaled by their weights, rare and common levels converge alike.
         size = residual @ (residual / weights)
         direction = residual / weights + size / previous_size * direction
-        change = np.bincount(level, overlap * direction[other], len(ids))
+        *_, change = level_sums(with_effects(direction), "_effects")
         stride = size / (direction @ change)
         effects, residual, previous_size = effects + stride * direction, residual - stride * change, size
     raise ArithmeticError(f"the effects did not converge in {MAX_STEPS} steps")
-
-
-def _solve_on_tables(equations: DataFrame, margins: DataFrame) -> DataFrame:
-    """The same steps for any number of levels, with one table row per level."""
-    state, previous_size = materialize(margins.selectExpr("*", "0D AS effect", "0D AS direction")), 1.0
-    for _ in range(MAX_STEPS):
-        worst, size = state.selectExpr("max(abs(residual / weight))", "sum(residual * residual / weight)").first()
-        if worst < TOLERANCE:
-            return state.select("level", "effect")
-        direction = f"residual / weight + {number(size / previous_size)} * direction AS direction"
-        state = state.selectExpr("* EXCEPT (direction)", direction)
-        products = equations.join(state.selectExpr("level AS other", "direction"), "other")
-        changes = products.groupBy("level").agg(*named(change="sum(overlap * direction)"))
-        state = materialize(state.join(changes, "level"))
-        stride = number(size / state.selectExpr("sum(direction * change)").first()[0])
-        moved = [f"effect + {stride} * direction AS effect", f"residual - {stride} * change AS residual"]
-        state, previous_size = state.selectExpr("level", "weight", "direction", *moved), size
-    raise ArithmeticError(f"the effects did not converge in {MAX_STEPS} steps")

@@ -59,7 +59,7 @@ def test_price_effects_match_dense_least_squares(spark, odd_dir):
     assert_same_rows(prices.zipcode_price_effects(spark, odd_dir), expected)
 
 
-def test_effects_of_unconnected_levels_with_distributed_equations(spark, tight_limits):
+def test_effects_of_unconnected_levels(spark):
     cells = [("a", "x", 1.0), ("a", "y", 2.0), ("b", "x", 3.0), ("b", "y", 8.0), ("island", "alone", 5.0)]
     fitted = with_additive_fit(
         materialize(spark.createDataFrame(cells, ["one", "two", "value"])), ["one", "two"], "value", "1"
