@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple, Self
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -14,12 +15,36 @@ from pyspark.sql import functions as F
 from rentyield.functions.expressions import array, clamped, computed, named
 from rentyield.functions.parsing import money, positive, without_nan, zip_number
 from rentyield.learning.ridge import fit_ridge, load_model, save_model
+from rentyield.operators.lookup import attach, pin
 from rentyield.session import side_by_side
-from rentyield.sources.store import publish
+from rentyield.sources.filesystem import find
+from rentyield.sources.store import publish, read_published
 from rentyield.sources.tables import read_table
 from rentyield.sources.workspace import job_folder, materialize
 
 FOLDS = 5
+# A place's effect is shrunk as if it had this many more listings that the model gets right.
+PLACE_PRIOR_LISTINGS = 3
+
+
+class AttributeModel(NamedTuple):
+    """A regression, and for each kind of place a table of what its places add to that."""
+
+    regression: LinearRegressionModel
+    place_effects: list[DataFrame]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as the current one in ``folder``."""
+        for at, effects in enumerate(self.place_effects):
+            publish(effects, f"{folder}/place_effects/{self.regression.uid}/{at}")
+        save_model(spark, self.regression, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model that was last saved whole in ``folder``."""
+        regression = load_model(spark, folder)
+        tables = find(spark, f"{folder}/place_effects/{regression.uid}/*")
+        return cls(regression, [read_published(spark, table) for table in tables])
 
 
 @dataclass(frozen=True)
@@ -30,7 +55,9 @@ class Attribute:
         name, prediction: the columns that the known and the predicted value are returned in.
         label: the known value, null where there is none.
         numbers: bounded inputs. Each comes with a flag for being null, so any listing can be scored.
-        categories: inputs that are hashed into ``slots``, so their number of values does not matter.
+        categories: inputs with few common values, which are hashed into ``slots``.
+        places: inputs with any number of values, widest first. Each value gets the shrunken mean of
+            what the regression and the wider places leave unexplained.
         typical: the prediction when there is nothing to learn from.
         limits: what predictions are held within.
         logarithmic: learn the logarithm, for attributes whose errors are proportional.
@@ -46,30 +73,46 @@ class Attribute:
     limits: tuple[float, float]
     logarithmic: bool = True
     penalty: float = 0.005
+    places: Sequence[str] = ()
 
     def with_features(self, listings: DataFrame) -> DataFrame:
-        """Add ``label`` and the ``features`` vector."""
+        """Add ``label``, the ``features`` vector and the array of ``places``."""
         categories = {f"category_{at}": f"coalesce(string({value}), '')" for at, value in enumerate(self.categories)}
         numbers = array(f"coalesce(double({value}), 0), double({value} IS NULL)" for value in self.numbers)
         # Told the width of the vector, the assembler need not read a row to find it.
         width = {"ml_attr": {"num_attrs": 2 * len(self.numbers)}}
         vector = array_to_vector(F.expr(numbers)).alias("numbers", metadata=width)
-        inputs = listings.withColumns(computed(label=self.label, **categories)).select("*", vector)
+        places = f"CAST({array(f'string({place})' for place in self.places)} AS ARRAY<STRING>)"
+        inputs = listings.withColumns(computed(label=self.label, places=places, **categories)).select("*", vector)
         hasher = FeatureHasher(inputCols=list(categories), outputCol="hashed", numFeatures=self.slots)
         assembler = VectorAssembler(inputCols=["numbers", "hashed"], outputCol="features")
         return assembler.transform(hasher.transform(inputs)).drop("numbers", "hashed", *categories)
 
-    def fit(self, featured: DataFrame) -> LinearRegressionModel:
+    def fit(self, featured: DataFrame) -> AttributeModel:
         """Learn from the rows that have a label."""
         target = "ln(label)" if self.logarithmic else "double(label)"
-        examples = featured.where("label < double('inf')").selectExpr("features", f"{target} AS target", "1D AS weight")
+        examples = featured.where("label < double('inf')").selectExpr("*", f"{target} AS target", "1D AS weight")
         prior = math.log(self.typical) if self.logarithmic else self.typical
-        return fit_ridge(examples, 2 * len(self.numbers) + self.slots, self.penalty, prior)
-
-    def predict(self, model: LinearRegressionModel, featured: DataFrame) -> DataFrame:
-        """Replace the ``features`` by the prediction."""
+        model = AttributeModel(fit_ridge(examples, 2 * len(self.numbers) + self.slots, self.penalty, prior), [])
+        effect = named(effect=f"sum(target - prediction) / (count(*) + {PLACE_PRIOR_LISTINGS})")
+        for at in range(len(self.places)):
+            by_place = _estimate(model, examples).groupBy(*named(place=f"places[{at}]"))
+            model.place_effects.append(pin(materialize(by_place.agg(*effect))))
+        return model
+
+    def predict(self, model: AttributeModel, featured: DataFrame) -> DataFrame:
+        """Replace the ``features`` and ``places`` by the prediction."""
         value = clamped("exp(prediction)" if self.logarithmic else "prediction", *self.limits)
-        return model.transform(featured).selectExpr("* EXCEPT (features, prediction)", f"{value} AS {self.prediction}")
+        others = "* EXCEPT (features, places, prediction)"
+        return _estimate(model, featured).selectExpr(others, f"{value} AS {self.prediction}")
+
+
+def _estimate(model: AttributeModel, featured: DataFrame) -> DataFrame:
+    estimated = model.regression.transform(featured)
+    for at, effects in enumerate(model.place_effects):
+        placed = attach(estimated.withColumns(computed(place=f"places[{at}]")), effects, ["place"])
+        estimated = placed.withColumns(computed(prediction="prediction + nvl(effect, 0)")).drop("place", "effect")
+    return estimated
 
 
 def _between(value: str, low: float, high: float) -> str:
@@ -106,8 +149,9 @@ NIGHTLY_PRICE = Attribute(
     prediction="predicted_price",
     label=positive(money("price")),
     numbers=(*_SIZE, f"ln({_between('square_feet', 100, 10_000)})", _between("review_scores_rating", 0, 100)),
-    categories=(*_KIND, "lower(trim(neighbourhood_cleansed))", zip_number("zipcode")),
-    slots=512,
+    categories=_KIND,
+    slots=128,
+    places=("lower(trim(neighbourhood_cleansed))", zip_number("zipcode")),
     typical=120,
     limits=(1, 100_000),
 )
@@ -157,12 +201,12 @@ def learn(attribute: Attribute, listings: DataFrame, output_dir: str) -> DataFra
     """
     spark, prefix = listings.sparkSession, f"{output_dir}/{attribute.name}"
     fold = f"if(label IS NULL, NULL, int(pmod(xxhash64(id), {FOLDS}))) AS fold"
-    featured = materialize(attribute.with_features(listings).selectExpr("id", "label", fold, "features"))
+    featured = materialize(attribute.with_features(listings).selectExpr("id", "label", fold, "features", "places"))
     training_sets = [featured, *(featured.where(f"fold != {held_out}") for held_out in range(FOLDS))]
     final, *held_out_models = side_by_side(spark, *(partial(attribute.fit, rows) for rows in training_sets))
-    save_model(spark, final, f"{prefix}_model")
+    final.save(spark, f"{prefix}_model")
 
-    scored = attribute.predict(load_model(spark, f"{prefix}_model"), featured.where("fold IS NULL"))
+    scored = attribute.predict(AttributeModel.load(spark, f"{prefix}_model"), featured.where("fold IS NULL"))
     for held_out, model in enumerate(held_out_models):
         scored = scored.union(attribute.predict(model, featured.where(f"fold = {held_out}")))
     predictions = publish(scored.withColumnRenamed("label", attribute.name), f"{prefix}_predictions")

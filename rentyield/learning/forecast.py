@@ -1,11 +1,10 @@
 """Home-value forecasts from one model for all series.
 
 Growth over the coming months is regressed on the series' own growth over several past spans, with an
-effect per horizon for the season and the market's drift. The examples are forecasts made whole years
-before the end of the history, so they start in the same season as the real one.
+effect per horizon for the season and the market's drift. The examples are forecasts made from every
+earlier year of the history, in the same season as the real one.
 """
 
-import math
 from dataclasses import replace
 
 from pyspark.ml.functions import array_to_vector
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentyield.assumptions import DEFAULTS, Assumptions
-from rentyield.functions.expressions import array, clamped, rows
+from rentyield.functions.expressions import array, clamped, number, rows
 from rentyield.functions.months import month_to_label
 from rentyield.functions.parsing import positive
 from rentyield.functions.series import compounded, total
@@ -26,7 +25,8 @@ from rentyield.sources.store import publish
 from rentyield.sources.workspace import job_folder, materialize
 
 LOOKBACK_MONTHS = (6, 12, 24, 36)
-MIN_TRAINING_YEARS = 2
+# An example counts this much of what one a year later does, since the market's drift changes.
+YEARLY_DISCOUNT = 0.5
 # A step in the logarithm beyond this is a slip in the data, such as an extra digit, and not the market.
 SPIKE = 1.0
 # The last value is checked for such a slip against the median of this many months.
@@ -40,6 +40,7 @@ def forecast_block_values(
     output_dir: str | None = None,
     assumptions: Assumptions = DEFAULTS,
     horizons: int = 12,
+    yearly_discount: float = YEARLY_DISCOUNT,
 ) -> DataFrame:
     """Forecast the last known year of every block from the years before it, beside what happened.
 
@@ -48,7 +49,7 @@ def forecast_block_values(
     """
     folder = job_folder(spark, output_dir, "forecast_block_values")
     past = _hold_back(block_series(spark, data_dir), horizons)
-    save_model(spark, fit_forecaster(past, horizons), f"{folder}/forecast_model")
+    save_model(spark, fit_forecaster(past, horizons, yearly_discount), f"{folder}/forecast_model")
 
     with_rule = replace(past, frame=past.frame.selectExpr("*", "history AS seen")).growth(assumptions.window_start)
     compared = replace(past, frame=with_rule.withColumnRenamed("seen", "history"))
@@ -65,12 +66,14 @@ def forecast_block_values(
     return stored.drop("projection", "base_value")
 
 
-def fit_forecaster(series: MonthlySeries, horizons: int) -> LinearRegressionModel:
-    """Learn to forecast 1 to ``horizons`` months beyond the end of such series."""
-    years = max(MIN_TRAINING_YEARS, math.ceil(horizons / 12))
-    origins = [len(series.months) - 1 - 12 * year for year in range(1, years + 1)]
-    examples = _with_features(series, origins, horizons).selectExpr(
-        "features", "ln(get(history, origin + horizon) / level) AS target", "1D / horizon AS weight"
+def fit_forecaster(
+    series: MonthlySeries, horizons: int, yearly_discount: float = YEARLY_DISCOUNT
+) -> LinearRegressionModel:
+    """Learn to forecast 1 to ``horizons`` months beyond the end of such series, from their whole history."""
+    end = len(series.months) - 1
+    weight = f"pow({number(yearly_discount)}, ({end} - origin) / 12 - 1) / horizon AS weight"
+    examples = _with_features(series, list(range(end - 12, -1, -12)) or [0], horizons).selectExpr(
+        "features", "ln(get(history, origin + horizon) / level) AS target", weight
     )
     plausible = materialize(examples).where(f"abs(target) < {SPIKE}")
     return fit_ridge(plausible, width=2 * len(LOOKBACK_MONTHS) + horizons, penalty=PENALTY, prior=0)

@@ -39,16 +39,24 @@ def test_learned_availability_beats_scaling(spark, sample_dir):
 
 
 def test_no_prediction_depends_on_a_label_of_its_own_fold(spark, odd_dir, tmp_path):
-    before = attributes.learn_square_feet(spark, odd_dir)
+    before = attributes.learn_nightly_price(spark, odd_dir)
     listings = build_odd_tables()["listings"]
-    assert all(0 < guess < math.inf for guess in by_key(before, "id", "predicted_square_feet").values())
+    assert all(0 < guess < math.inf for guess in by_key(before, "id", "predicted_price").values())
 
     folds = by_key(before, "id", "fold")
-    changed = [row | {"square_feet": 9999} if folds[row["id"]] == 2 else row for row in listings]
-    after = attributes.learn_square_feet(spark, write_tables(tmp_path, listings=changed))
-    assert_same_rows(
-        after.where("fold = 2").drop("square_feet"), records_of(before.where("fold = 2").drop("square_feet"))
-    )
+    changed = [row | {"price": "$9,999"} if folds[row["id"]] == 2 else row for row in listings]
+    after = attributes.learn_nightly_price(spark, write_tables(tmp_path, listings=changed))
+    assert_same_rows(after.where("fold = 2").drop("price"), records_of(before.where("fold = 2").drop("price")))
+
+
+def test_location_is_learned_however_many_zip_codes_there_are(spark, tmp_path):
+    random = Random(4)
+    levels = [random.gauss(5, 0.6) for _ in range(5000)]
+    prices = [math.exp(levels[number % 5000] + random.gauss(0, 0.1)) for number in range(40_000)]
+    homes = [listing(n, zipcode=f"{10_000 + n % 5000}", price=f"{price:.2f}") for n, price in enumerate(prices)]
+    rows = attributes.learn_nightly_price(spark, write_tables(tmp_path, listings=homes)).toArrow().to_pandas()
+    error = np.log(rows["predicted_price"] / rows["price"]).abs().mean()
+    assert error <= 0.45 * np.log(rows["price"].median() / rows["price"]).abs().mean()
 
 
 def test_without_labels_every_listing_gets_the_typical_value(spark, tmp_path):
