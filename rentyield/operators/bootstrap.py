@@ -22,7 +22,9 @@ def resampled_medians(frame: DataFrame, group: str, value: str, row_id: str, dra
     """
     sizes = frame.groupBy(*named(group_id=group)).agg(*named(size="count(*)"))
     draw_ranks = partial(_middle_ranks, draws=draws, seed=seed)
-    middles = sizes.mapInPandas(draw_ranks, f"{group} bigint, draw int, rank bigint")
+    # Each of these few rows becomes thousands, so they are dealt out first.
+    dealt = sizes.repartition(frame.sparkSession.sparkContext.defaultParallelism, "group_id")
+    middles = dealt.mapInPandas(draw_ranks, f"{group} bigint, draw int, rank bigint")
     ranked = with_earlier(frame, [group], [value, row_id], rank=Earlier("sum", "1"))
     return middles.join(ranked, [group, "rank"]).groupBy(group, "draw").agg(*named(**{value: f"avg({value})"}))
 

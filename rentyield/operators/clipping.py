@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from rentyield.functions.expressions import computed, named, number
-from rentyield.operators.lookup import attach, pin
+from rentyield.operators.lookup import attach
 from rentyield.sources.workspace import materialize
 
 # One value against nine equal ones lies exactly three deviations out; rounding must not tip it over.
@@ -30,7 +30,7 @@ def clip_until_stable(frame: DataFrame, by: Sequence[str], column: str, deviatio
     stable = []
     while True:
         remaining = attach(counts, ranges, by, "inner").where("level BETWEEN low AND high")
-        groups = pin(_describe(remaining, by, deviations).selectExpr("*", f"{len(stable)} AS passes"))
+        groups = materialize(_describe(remaining, by, deviations).selectExpr("*", f"{len(stable)} AS passes"))
         stable.append(groups.where("is_stable").selectExpr(*by, "n", "kept", "passes", "lowest", "highest", "mean"))
         ranges = groups.where("NOT is_stable").selectExpr(*by, "n", "centre", "low", "high")
         if ranges.isEmpty():

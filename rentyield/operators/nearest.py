@@ -27,7 +27,9 @@ MAX_LEVEL = 11
 
 # Distances compare in whole millimetres, so a site a little beyond the reach may still tie.
 _SLACK_M = 0.002
-_DISTANCES_PER_STEP = 2**18
+_POINTS_PER_STEP = 256
+_PLACE_BITS = 28
+_NOTHING = np.iinfo(np.int64).max
 _AXES = tuple(POSITION)
 _CUBE = ["level", *(f"cube_{axis}" for axis in _AXES)]
 _VISIT = [*POINT, *_AXES, *_CUBE, "reach"]
@@ -74,7 +76,8 @@ class _Cubes:
         is_cut = f"count(*) > {MAX_SITES_PER_CUBE} AND level < {MAX_LEVEL}"
         while True:
             deepest = self.locate(sites).where(f"level = {len(self.levels)}")
-            self.levels.append(pin(deepest.groupBy(*_CUBE).agg(*named(sites="count(*)", is_cut=is_cut, **box))))
+            cubes = deepest.groupBy(*_CUBE).agg(*named(sites="count(*)", is_cut=is_cut, **box))
+            self.levels.append(pin(materialize(cubes)))
             crowded = self.levels[-1].where("is_cut").select(*_CUBE, "is_cut")
             if crowded.isEmpty():
                 break
@@ -119,7 +122,8 @@ class _Cubes:
         ``visits`` is read twice.
         """
         visits = visits.select(*_VISIT)
-        demand = pin(visits.groupBy(*_CUBE).agg(*named(copies=f"ceil(count(*) / {MAX_VISITS_PER_GROUP})")))
+        copies = named(copies=f"ceil(count(*) / {MAX_VISITS_PER_GROUP})")
+        demand = pin(materialize(visits.groupBy(*_CUBE).agg(*copies)))
         dealt = attach(visits, demand, _CUBE).selectExpr(*_VISIT, "pmod(xxhash64(x, y, z), copies) AS copy")
         visited = attach(self.locate(self.sites), demand, _CUBE, "inner")
         copied = visited.selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
@@ -132,31 +136,46 @@ class _Cubes:
 
 
 def _search_cube(visits: pa.Table, sites: pa.Table, *, details: list[str], count: int, radius_m: float) -> pa.Table:
-    """The visits to one cube, each with its new reach and the sites within it."""
-    origins, places = (np.column_stack([table[axis].to_numpy() for axis in _AXES]) for table in (visits, sites))
-    reach, origin, site = _within_reach(origins, places, visits["reach"].to_numpy(), count)
-    chords = np.linalg.norm(origins[origin] - places[site], axis=1)
-    metres = 2 * EARTH_RADIUS_M * np.arcsin(chords / (2 * EARTH_RADIUS_M))
-    millimetres = np.floor(metres * 1000 + 0.5).astype(np.int64)
+    """The visits to one cube, each with its new reach and its at most ``count`` nearest sites there."""
+    sites = sites.sort_by("id")
+    origins, places = (np.array([table[axis].to_numpy() for axis in _AXES]) for table in (visits, sites))
+    millimetres, nearest = np.divmod(_nearest_places(origins, places, count), 2**_PLACE_BITS)
     inside = millimetres <= radius_m * 1000
+    origin, site = np.nonzero(inside)[0], nearest[inside]
+    metres = _metres(origins[:, origin] - places[:, site])
 
-    columns = {"millimetres": millimetres, **{name: sites[name].take(site) for name in details}, "distance_m": metres}
-    found = pa.table(columns).filter(inside).to_struct_array().combine_chunks()
-    per_visit = pa.ListArray.from_arrays(np.searchsorted(origin[inside], np.arange(len(origins) + 1)), found)
+    columns = {"millimetres": millimetres[inside], **{name: sites[name].take(site) for name in details}}
+    found = pa.table({**columns, "distance_m": metres}).to_struct_array().combine_chunks()
+    per_visit = pa.ListArray.from_arrays(np.searchsorted(origin, np.arange(len(visits) + 1)), found)
+    reach = np.minimum(visits["reach"].to_numpy(), millimetres[:, -1] / 1000 + _SLACK_M)
     return pa.table({**{name: visits[name] for name in _VISIT}, "reach": reach, "found": per_visit})
 
 
-def _within_reach(origins: np.ndarray, places: np.ndarray, reach: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """Each origin's reach, shortened to its ``count`` nearest places, and the row numbers of what is within it."""
-    # Measured from a nearby point, the squares are small enough to be subtracted from each other.
-    origins, places, reach = origins - origins[0], places - origins[0], reach.copy()
-    step = max(_DISTANCES_PER_STEP // max(len(places), 1), 1)
-    close = []
-    for start in range(0, len(origins), step):
-        some = slice(start, start + step)
-        squares = (origins[some] ** 2).sum(axis=1)[:, None] + (places**2).sum(axis=1) - 2 * origins[some] @ places.T
-        if len(places) >= count:
-            last_needed = np.partition(squares, count - 1)[:, count - 1]
-            reach[some] = np.minimum(reach[some], np.sqrt(np.abs(last_needed)) + _SLACK_M)
-        close.append(np.argwhere(squares <= reach[some, None] ** 2) + (start, 0))
-    return reach, *np.concatenate(close).T
+def _nearest_places(origins: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
+    """For each origin, its ``count`` least values of millimetres and place number packed into one integer.
+
+    A later place loses a tie, so an origin is done once nothing in the places' box could be nearer. Points
+    that are too close together to be cut apart thus cost one step each, however many they are.
+    """
+    best = np.full((origins.shape[1], count), _NOTHING)
+    if not places.size:
+        return best
+    nearest_in_box = origins.clip(places.min(axis=1, keepdims=True), places.max(axis=1, keepdims=True))
+    least_possible, searching = _millimetres(origins - nearest_in_box), np.arange(len(best))
+    for first in range(0, places.shape[1], _POINTS_PER_STEP):
+        some_places = places[:, None, first : first + _POINTS_PER_STEP]
+        numbers = first + np.arange(some_places.shape[2])
+        for start in range(0, len(searching), _POINTS_PER_STEP):
+            some = searching[start : start + _POINTS_PER_STEP]
+            keys = _millimetres(origins[:, some, None] - some_places) << _PLACE_BITS | numbers
+            best[some] = np.partition(np.hstack([best[some], keys]), count - 1)[:, :count]
+        searching = searching[best[searching, -1] >> _PLACE_BITS > least_possible[searching]]
+    return best
+
+
+def _metres(differences: np.ndarray) -> np.ndarray:
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt((differences**2).sum(axis=0)) / (2 * EARTH_RADIUS_M))
+
+
+def _millimetres(differences: np.ndarray) -> np.ndarray:
+    return (_metres(differences) * 1000 + 0.5).astype(np.int64)

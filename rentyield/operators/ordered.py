@@ -10,13 +10,20 @@ from rentyield.functions.expressions import EARLIER_ROWS, computed, named, over
 from rentyield.operators.lookup import attach, hot_keys
 from rentyield.sources.workspace import materialize
 
+# The greatest limit on a group that Spark applies before the shuffle.
+MAX_EARLY_LIMIT = 1000
+
 
 def first_rows(frame: DataFrame, by: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies a limit of up to 1,000 in every task before the shuffle, so the task that finishes a
-    group receives at most ``count`` of its rows from each of them.
+    The task that finishes a group receives at most ``count`` of its rows from each earlier task. Spark
+    sees to that for small limits; a larger one is first applied to each task's share of the group.
     """
+    if count > MAX_EARLY_LIMIT:
+        shares = frame.selectExpr("*", "spark_partition_id() AS _task")
+        numbered = shares.selectExpr("*", f"row_number() {over([*by, '_task'], order)} AS place")
+        frame = numbered.where(f"place <= {count}").drop("_task", "place")
     return frame.selectExpr("*", f"row_number() {over(by, order)} AS place").where(f"place <= {count}")
 
 

@@ -46,6 +46,7 @@ def exact_quantiles(
     quantiles: Mapping[str, Quantile],
     count: str | None = None,
     weight: str = "1",
+    many_groups: bool = False,
 ) -> DataFrame:
     """One row per group with the named quantiles, interpolated linearly at position q * (n - 1).
 
@@ -53,13 +54,14 @@ def exact_quantiles(
         frame: is scanned at once, for some inputs repeatedly, and must give the same rows each time.
         count: adds a column of this name with the group's number of rows.
         weight: how many rows each row stands for, where the input is already counted.
+        many_groups: their number grows with the data, so the result is stored and not first tried as a small one.
     """
     values = frame.selectExpr(
         *by,
         f"bigint({weight}) AS _weight",
         f"posexplode({array(map(without_nan, _sources(quantiles)))}) AS (_source, _value)",
     )
-    groups = pin(_by_group(_first_picks(values, by, quantiles), by))
+    groups = (materialize if many_groups else pin)(_by_group(_first_picks(values, by, quantiles), by))
     while not groups.where(f"exists(_picks, pick -> NOT {_SETTLED})").isEmpty():
         picks = groups.selectExpr(*by, "explode(_picks) AS pick")
         settled, unsettled = (picks.where(which).selectExpr(*by, "pick.*") for which in (_SETTLED, f"NOT {_SETTLED}"))
@@ -98,8 +100,8 @@ def summarize(frame: DataFrame, by: Sequence[str], **measures: str | Quantile) -
     """``groupBy(by).agg(...)`` for a mix of ordinary aggregate formulas and exact quantiles."""
     quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
     ordinary = {name: measure for name, measure in measures.items() if name not in quantiles}
-    summary = attach(frame.groupBy(*by).agg(*named(**ordinary)), exact_quantiles(frame, by, quantiles), by)
-    return summary.selectExpr(*by, *measures)
+    typical = exact_quantiles(frame, by, quantiles, many_groups=True)
+    return attach(frame.groupBy(*by).agg(*named(**ordinary)), typical, by).selectExpr(*by, *measures)
 
 
 def _sources(quantiles: Mapping[str, Quantile]) -> list[str]:

@@ -68,6 +68,19 @@ def test_nearest_sites_in_uneven_crowds(spark, tight_limits, wanted):
     assert_same_rows(ranked.selectExpr("latitude", "longitude", "site.id", "site.distance_m", "at + 1"), expected)
 
 
+def test_points_within_a_millimetre_are_not_paired(spark):
+    random = Random(8)
+    points = [(40.7 + random.random() * 6e-9, -73.9 + random.random() * 8e-9) for _ in range(20_000)]
+    sites = spark.createDataFrame([(at, *point) for at, point in enumerate(points)], ["id", "latitude", "longitude"])
+    expected = []
+    for origin in range(0, 20_000, 1000):
+        ranked = sorted((round(_haversine(points[origin], point), 3), site) for site, point in enumerate(points))
+        expected.append((origin, [site for _, site in ranked[:5]]))
+    found = materialize(with_nearest(sites, sites, 5, 1000).selectExpr("id", "nearest.id AS nearest"))
+    assert_same_rows(found.where("id % 1000 = 0"), expected)
+    assert found.where("size(nearest) = 5").count() == len(points)
+
+
 def test_areas_join_up_across_tiles(spark):
     random = Random(2)
     snake = {(y, x) for y in range(-6, 7, 2) for x in range(-300, 300)}

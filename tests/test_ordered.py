@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from rentyield.operators.ordered import Earlier, latest_rows, with_earlier
+from rentyield.operators.ordered import Earlier, first_rows, latest_rows, with_earlier
 from rentyield.sources.workspace import materialize
 from tests.support import assert_same_rows
 
@@ -46,3 +46,9 @@ def test_latest_rows_treat_null_as_the_oldest(spark):
         [(1, 5, None), (1, 5, 2), (1, 4, 9), (2, None, None)], "key int, time int, serial int"
     )
     assert_same_rows(latest_rows(frame.union(frame), ["key"], ["time", "serial"]), [(1, 5, 2), (2, None, None)])
+
+
+def test_a_limit_too_large_for_spark_to_apply_early_gives_the_same_rows(spark):
+    rows = spark.range(9000, numPartitions=3).selectExpr("id % 2 AS key", "id")
+    firsts = first_rows(rows, ["key"], ["id DESC"], 1200)
+    assert_same_rows(firsts, [(value % 2, value, (9001 - value) // 2) for value in range(6600, 9000)])
