@@ -2,16 +2,22 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentyield.operators.lookup import attach, is_small, pin
 from rentyield.operators.ordered import latest_rows
 from rentyield.sources.store import Commit, commits, publish
 from rentyield.sources.workspace import materialize
 
 COMPACTED = "compacted"
 MERGE_NUMBER = "merge_number"
+# The keys that a read asks for reach the scan as at most this many ranges.
+PUSHED_RANGES = 16
 
 
 @dataclass(frozen=True)
@@ -19,7 +25,8 @@ class MergedTable:
     """One row per ``key``: the one with the greatest ``version``, then from the latest batch.
 
     A merge writes only its own rows, so its cost follows the batch and not the table; readers pick
-    the winners. After ``compact_after`` batches the winners are written out, which keeps reads short.
+    the winners. After ``compact_after`` batches the winners are written out as a new base, which keeps
+    reads short. Files are sorted by key, so a read of a few keys skips most of their pages.
     A delete is a winning row that says so. It has to stay, or an older row arriving late would
     bring the key back.
     """
@@ -33,7 +40,7 @@ class MergedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Store ``rows``, which hold each key once, as the table's first content unless it has some."""
         if not self.exists():
-            publish(rows.withColumn(MERGE_NUMBER, F.lit(0)), self.folder, label=COMPACTED)
+            self._store_base(rows.withColumn(MERGE_NUMBER, F.lit(0)))
 
     def merge(self, changes: DataFrame, batch: str) -> DataFrame:
         """Apply a batch whole or not at all, and return its stored rows. A batch name counts once."""
@@ -42,17 +49,17 @@ class MergedTable:
             if commit.label == batch:
                 return self.spark.read.parquet(commit.path).drop(MERGE_NUMBER)
         if len(_since_compaction(history)) > self.compact_after:
-            publish(self._winners(history), self.folder, label=COMPACTED)
+            self._store_base(self._winners(history))
         if self.version:
             changes = latest_rows(changes, self.key, self.version)
         numbered = changes.withColumn(MERGE_NUMBER, F.lit(history[-1].number if history else 0))
-        return publish(numbered, self.folder, label=batch).drop(MERGE_NUMBER)
+        return publish(numbered.sortWithinPartitions(*self.key), self.folder, label=batch).drop(MERGE_NUMBER)
 
     def read(self, only: DataFrame | None = None, clustered: bool = False) -> DataFrame:
         """The winning rows, deletes included.
 
         Args:
-            only: restricts them to its values of some key columns.
+            only: restricts them to its values of the first key columns.
             clustered: shuffle by the first key column alone, so that grouping by it afterwards needs no
                 second shuffle. Only for tables in which that column's groups are bounded.
         """
@@ -62,16 +69,38 @@ class MergedTable:
         """Whether any batch has been merged."""
         return bool(commits(self.spark, self.folder))
 
+    def _store_base(self, rows: DataFrame) -> None:
+        publish(rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key), self.folder, label=COMPACTED)
+
     def _winners(self, history: list[Commit], only: DataFrame | None = None, clustered: bool = False) -> DataFrame:
         if not history:
             raise FileNotFoundError(f"nothing has been merged into {self.folder}")
-        stored = self.spark.read.parquet(*(commit.path for commit in _since_compaction(history)))
+        first, *later = _since_compaction(history)
+        stored = self.spark.read.parquet(first.path, *(commit.path for commit in later))
         if only is not None:
-            # Stored, the keys have a known size: if they are few, the table is filtered without a shuffle.
-            stored = stored.join(materialize(only.distinct()), only.columns, "left_semi")
-        if clustered:
-            stored = stored.repartition(self.key[0])
-        return latest_rows(stored, self.key, [*self.version, MERGE_NUMBER])
+            keys = pin(materialize(only.distinct()))
+            nearby = stored.where(_in_ranges_of(keys, self.key[0])) if is_small(keys) else stored
+            stored = attach(nearby, keys, keys.columns, "left_semi")
+        elif first.label == COMPACTED and later and not clustered:
+            base = self.spark.read.schema(stored.schema).parquet(first.path)
+            changes = self.spark.read.schema(stored.schema).parquet(*(commit.path for commit in later))
+            keys = pin(materialize(changes.select(*self.key).distinct()))
+            # With few changed keys, the rows of all others pass without a shuffle.
+            if is_small(keys):
+                contested = attach(base, keys, self.key, "left_semi").union(changes)
+                return attach(base, keys, self.key, "left_anti").union(self._latest(contested))
+        return self._latest(stored.repartition(self.key[0]) if clustered else stored)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self.key, [*self.version, MERGE_NUMBER])
+
+
+def _in_ranges_of(keys: DataFrame, name: str) -> Column:
+    """A condition that Parquet can hold against its statistics, and that every value of a small table meets."""
+    values = keys.select(name).toArrow()[name]
+    known = sorted(values.drop_null().unique().to_pylist())
+    ranges = (F.col(name).between(run[0], run[-1]) for run in batched(known, len(known) // PUSHED_RANGES + 1))
+    return reduce(or_, ranges, F.col(name).isNull() if values.null_count else F.lit(False))
 
 
 def _since_compaction(history: list[Commit]) -> list[Commit]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rentyield.functions.expressions import EARLIER_ROWS, named, over
 from rentyield.functions.parsing import money, positive
 from rentyield.operators.cleaning import clean, parse_features
-from rentyield.operators.ordered import Earlier, latest_rows, with_earlier
+from rentyield.operators.ordered import Earlier, with_earlier
 from rentyield.schema import SCRAPES
 from rentyield.sources.merged_table import MergedTable
 from rentyield.sources.workspace import job_folder, materialize
@@ -146,13 +146,14 @@ def stream_price_jumps(
     """Raise an alert when a listing's nightly price rises or falls by ``factor`` or more between visits.
 
     A late or corrected visit takes its place in time, so each batch works out the alerts of the
-    listings it touches anew, and withdraws those that no longer hold. Stores ``visits`` and ``price_alerts``.
+    listings it touches anew, and writes those that are new, changed or withdrawn.
+    Stores ``visits`` and ``price_alerts``.
     """
     folder = job_folder(spark, output_dir, "stream_price_jumps")
     visit = ["listing_id", "scraped_at"]
     visits = MergedTable(spark, f"{folder}/visits", visit, ["scrape_id"])
     alerts = MergedTable(spark, f"{folder}/price_alerts", visit)
-    standing = "scrape_id IS NOT NULL"
+    standing, identity = "scrape_id IS NOT NULL", "struct(scrape_id, previous_price)"
 
     def handle(scrapes: DataFrame, name: str) -> None:
         touched = visits.merge(scrapes, name).select("listing_id")
@@ -163,8 +164,9 @@ def stream_price_jumps(
             .selectExpr("scrape_id", *visit, "previous_price", "price", "price / previous_price AS price_ratio")
         )
         if alerts.exists():
-            withdrawals = alerts.read(only=touched).where(standing).select(*visit)
-            changes = latest_rows(changes.unionByName(withdrawals, allowMissingColumns=True), visit, ["scrape_id"])
+            stored = alerts.read(only=touched).where(standing)
+            compared = changes.join(stored.selectExpr(*visit, f"{identity} AS was"), visit, "full")
+            changes = compared.where(f"was IS DISTINCT FROM {identity}").select(*changes.columns)
         alerts.merge(changes, name)
 
     feed = watch_feed(spark, data_dir, SCRAPES, folder, batches)

@@ -8,8 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentyield.functions.expressions import named
-from rentyield.operators.lookup import attach
+from rentyield.functions.expressions import array, named, number
 from rentyield.schema import Feed
 from rentyield.session import stream_settings, unless_set
 from rentyield.sources.filesystem import count_files, find, is_folder, set_modified
@@ -37,19 +36,21 @@ def watch_feed(spark: SparkSession, data_dir: str, feed: Feed, output_dir: str,
     """
     folder = table_path(data_dir, feed.name)
     if not is_folder(spark, folder):
-        folder = _replay(read_feed(spark, data_dir, feed), feed.arrival, f"{output_dir}/replay", batches)
+        folder = _replay(read_feed(spark, data_dir, feed), feed, f"{output_dir}/replay", batches)
     options = {"maxFilesPerTrigger": files_per_batch(spark, folder, batches), "maxFileAge": ANY_FILE_AGE}
     return spark.readStream.load(folder, "parquet", feed.schema, recursiveFileLookup=True, **options)
 
 
-def _replay(archive: DataFrame, arrival: str, folder: str, periods: int) -> str:
-    """Write the rows once, in equally long periods of arrival, and return where they lie."""
+def _replay(archive: DataFrame, feed: Feed, folder: str, periods: int) -> str:
+    """Write the rows once, in periods of arrival that hold about equally many, and return where they lie."""
     spark = archive.sparkSession
     if not commits(spark, folder):
-        day = f"unix_date(date({arrival}))"
-        spanned = attach(archive, archive.selectExpr(f"min({day}) AS first_day", f"max({day}) AS last_day"), [])
-        period = f"({day} - first_day) * {periods:d} DIV (last_day - first_day + 1) AS period"
-        publish(spanned.selectExpr(*archive.columns, period), folder, partition_by=["period"])
+        # A fraction that depends on the row spreads out those that arrived in the same second.
+        moment = f"unix_seconds(timestamp({feed.arrival})) + pmod(xxhash64({feed.identity}), 1024) / 1024"
+        shares = array(number(period / periods) for period in range(1, periods + 1))
+        ends = archive.selectExpr(f"percentile_approx({moment}, {shares})").first()[0] or [0]
+        period = " + ".join(f"int({moment} > {number(end)})" for end in ends)
+        publish(archive.selectExpr("*", f"{period} AS period"), folder, partition_by=["period"])
     path = commits(spark, folder)[-1].path
     # A file stream takes the oldest files first.
     for period in range(periods):

@@ -167,6 +167,6 @@ def _project_blocks(values: DataFrame, assumptions: Assumptions) -> DataFrame:
             f"if(latest IS NULL, NULL, {month_to_label('latest.step')}) AS last_month",
             "base_value",
             "mean_growth",
-            f"{compounded(f'{as_of} - latest.step')} AS current_value",
+            f"if(latest.step = {as_of}, base_value, {compounded(f'{as_of} - latest.step')}) AS current_value",
         )
     )

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from rentyield.operators import lookup
 from rentyield.operators.lookup import attach
 from rentyield.plans import block_values, investment, maps, profit
 from rentyield.plans.analysis import listing_metrics
 from rentyield.session import unless_set
+from rentyield.sources.merged_table import MergedTable
 from tests.support import assert_same_rows
 
 
@@ -75,3 +77,39 @@ def test_only_measured_small_tables_are_broadcast(
     joined = attach(rows, spark.range(groups).selectExpr("nullif(id, 0) AS key", "id + 10 AS value"), ["key"])
     assert ("Broadcast" in plan_of(joined)) == is_broadcast
     assert_same_rows(joined, [(key or None, key + 10 if key < groups else None) for key in range(4)])
+
+
+def test_a_large_lookup_is_computed_once(spark, tight_limits):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    assert attach(spark.range(5), spark.range(50).mapInArrow(counted, "id long"), ["id"], "inner").count() == 5
+    assert seen.value == 50
+
+
+def test_wide_rows_are_not_fetched_before_their_size_is_known(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 50_000)
+    wide = spark.range(20).selectExpr("id", "array(struct(repeat('x', 20000))) AS texts")
+    fetch, fetched = type(wide).toArrow, []
+    monkeypatch.setattr(type(wide), "toArrow", lambda frame: fetched.append(fetch(frame)) or fetched[-1])
+    pinned = lookup.pin(wide)
+    assert not lookup.is_small(pinned) and pinned.count() == 20
+    assert lookup.is_small(lookup.pin(wide.where("id < 2")))
+    assert max(table.nbytes for table in fetched) < 50_000
+
+
+def test_rows_that_no_batch_touched_are_read_without_a_shuffle(spark, tmp_path, plan_of):
+    table = MergedTable(spark, str(tmp_path), ["id"])
+    table.start_from(spark.range(1000).selectExpr("id", "'old' AS value"))
+    table.merge(spark.range(998, 1002).selectExpr("id", "'new' AS value"), "batch-0")
+    rows = table.read()
+    untouched, contested = re.split(r"\n {3}\+- ", plan_of(rows).partition("\n\n")[0])
+    assert "LeftAnti" in untouched and not re.search(r"\bExchange", untouched)
+    assert re.search(r"\bExchange.*LeftSemi", contested, re.DOTALL)
+    assert_same_rows(rows.groupBy("value").count(), [("old", 998), ("new", 4)])
+    assert "LessThanOrEqual(id,7)" in plan_of(table.read(only=spark.range(7, 8)))

@@ -3,10 +3,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from rentyield.plans import history, quality
+from rentyield.plans import approximate, history, merges, quality
+from rentyield.session import side_by_side
 from rentyield.sources.merged_table import COMPACTED, MergedTable
 from rentyield.sources.store import commits, publish, publish_once, publish_partitions, read_published
-from rentyield.sources.workspace import materialize, shared_folder, short_lived_scratch
+from rentyield.sources.workspace import materialize, materialize_alone, shared_folder, short_lived_scratch
 from tests.support import MONTH_COLUMNS, assert_same_rows, by_key, query, scrape, write_tables
 
 
@@ -96,3 +97,30 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_notices_with_an_unreadable_month_are_quarantined(spark, odd_dir, tmp_path):
+    merges.merge_value_revisions(spark, odd_dir, str(tmp_path))
+    malformed = "regexp_full_match(value_month, '[0-9]{4}-(0[1-9]|1[0-2])') IS NOT TRUE"
+    quarantine = read_published(spark, f"{tmp_path}/quarantined_notices")
+    assert_same_rows(quarantine.distinct(), query(odd_dir, f"SELECT DISTINCT * FROM value_revisions WHERE {malformed}"))
+
+
+def test_stored_sketches_count_each_listing_once(spark, tmp_path):
+    visits = [scrape(1, 1, "2019-01-01"), scrape(2, 1, "2019-01-31"), scrape(3, 2, "2019-01-31")]
+    data_dir = write_tables(tmp_path, listing_scrapes=[*visits, scrape(4, 1, "2019-02-01")])
+    approximate.approx_active_listings(spark, data_dir, f"{tmp_path}/out")
+    sketches = read_published(spark, f"{tmp_path}/out/listing_sketches")
+    counts = sketches.selectExpr("zip", "scrape_month", "hll_sketch_estimate(sketch)")
+    assert_same_rows(counts, [(10001, "2019-01", 2), (10001, "2019-02", 1)])
+
+
+def test_only_the_result_outlives_work_done_alone_even_on_other_threads(spark):
+    passing = []
+
+    def build():
+        passing.extend(side_by_side(spark, lambda: materialize(spark.range(2, numPartitions=1))))
+        return passing[0].selectExpr("id + 1")
+
+    assert_same_rows(materialize_alone(spark, build), [(1,), (2,)])
+    assert not Path(passing[0].inputFiles()[0].removeprefix("file:")).exists()
