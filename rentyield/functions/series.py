@@ -36,8 +36,8 @@ def mean(values: str) -> str:
 
 
 def compounded(months: int | str) -> str:
-    """``base_value`` after so many months of ``mean_growth``. No growth rate is needed for zero months."""
-    return f"if({months} = 0, base_value, base_value * pow(1 + mean_growth, {months}))"
+    """``base_value`` after so many months of ``mean_growth``; null if either is, even after zero months."""
+    return f"(base_value * pow(1 + mean_growth, {months}))"
 
 
 def worst_fall(points: str) -> str:

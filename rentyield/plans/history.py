@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.assumptions import DEFAULTS, Assumptions
-from rentyield.functions.expressions import computed, named, over, rows, text
+from rentyield.functions.expressions import clamped, computed, named, over, rows, text
 from rentyield.functions.months import month_of, month_to_label
 from rentyield.functions.parsing import money, zip_number
 from rentyield.functions.series import compounded
@@ -21,6 +21,9 @@ from rentyield.sources.store import publish, publish_partitions
 from rentyield.sources.tables import read_feed, read_table
 from rentyield.sources.workspace import job_folder, materialize
 
+# Values within this many powers of ten are summed together, as decimals in units of the least such power.
+DIGITS_PER_MAGNITUDE = 8
+
 
 def last_visit_per_month(scrapes: DataFrame) -> DataFrame:
     """Each listing's last scrape in each calendar month, with the number of that ``month``."""
@@ -131,41 +134,50 @@ def rent_to_value_asof(spark: SparkSession, data_dir: str, assumptions: Assumpti
     """Relate each observed price to the mean block value of its zip, as published by the time of the visit.
 
     Each notice becomes a change to its zip's number of valued blocks and to their total. Changes and
-    visits then share one timeline per zip, on which a running sum gives every visit its figures.
+    visits then share one timeline per zip, on which a running sum gives every visit its figures. The
+    total is kept in decimals, apart for each order of magnitude, so a superseded value leaves no trace.
     """
     zips = read_table(spark, data_dir, "block_values").selectExpr("block_id", "region_name AS zip")
-    changes = (
+    # The limits give the tiniest values a magnitude whose unit is not zero, and infinity one of its own.
+    magnitude = f"int(floor({clamped('log10(value)', -304, 312)} / {DIGITS_PER_MAGNITUDE}))"
+    units = f"CAST(nanvl(value / pow(10, {DIGITS_PER_MAGNITUDE} * magnitude), 1) AS DECIMAL(26, 17))"
+    changes = materialize(
         _known_value_changes(read_feed(spark, data_dir, REVISIONS))
         .join(zips.where("zip IS NOT NULL"), "block_id")
-        .groupBy("zip", *named(moment="published_at"))
-        .agg(*named(new_blocks="sum(new_blocks)", new_value="sum(new_value)"))
+        .withColumns(computed(magnitude=magnitude, units=units))
+        .groupBy("zip", "magnitude", *named(moment="published_at"))
+        .agg(*named(new_blocks="sum(sign)", new_units="sum(if(sign > 0, units, -units))"))
+    )
+    magnitudes = sorted(row.magnitude for row in changes.select("magnitude").distinct().collect())
+    sums = {f"units_{at}": Earlier("sum", f"if(magnitude = {of}, new_units, NULL)") for at, of in enumerate(magnitudes)}
+    shares = (
+        f"if({name} = 0, 0, double({name}) / blocks * pow(10, {DIGITS_PER_MAGNITUDE * of}))"
+        for name, of in zip(sums, magnitudes, strict=True)
     )
     listed = read_feed(spark, data_dir, SCRAPES).where("NOT delisted")
     homes = clean(listed, ["scrape_id", "scraped_at AS moment"], assumptions.bedrooms)
     visits = homes.where("price > 0 AND zip IS NOT NULL").select("scrape_id", "zip", "moment", "price").distinct()
-    timeline = materialize(visits.unionByName(changes, allowMissingColumns=True))
+    timeline = materialize(visits).unionByName(changes, allowMissingColumns=True)
     # A change has no scrape_id, so it sorts before the visits of the same moment.
-    so_far = {"blocks": Earlier("sum", "new_blocks"), "total": Earlier("sum", "new_value")}
     return (
-        with_earlier(timeline, ["zip"], ["moment", "scrape_id"], **so_far)
+        with_earlier(timeline, ["zip"], ["moment", "scrape_id"], blocks=Earlier("sum", "new_blocks"), **sums)
         .where("scrape_id IS NOT NULL")
-        .selectExpr("scrape_id", "zip", "price", "blocks", "try_divide(total, blocks) AS zip_value")
-        .selectExpr("*", "zip_value / price AS nights_to_buy")
+        .withColumns(computed(zip_value=f"if(blocks > 0, {' + '.join(['0D', *shares])}, NULL)"))
+        .selectExpr("scrape_id", "zip", "price", "blocks", "zip_value", "zip_value / price AS nights_to_buy")
     )
 
 
 def _known_value_changes(revisions: DataFrame) -> DataFrame:
-    """How each release changes a block's value for its newest month. Restating older months changes nothing."""
+    """The ``value`` that each release gives a block for its newest month, and with ``sign`` -1 the one it replaces.
+
+    Restating older months changes nothing.
+    """
     notices = valid_notices(revisions).where("home_value > 0")
     releases = materialize(latest_rows(notices, ["block_id", "published_at"], ["value_month", "revision_id"]))
     newest = Earlier("max", "struct(value_month, published_at, home_value)")
     return (
         with_earlier(releases, ["block_id"], ["published_at"], known=newest)
         .where("known IS NULL OR value_month >= known.value_month")
-        .selectExpr(
-            "block_id",
-            "published_at",
-            "if(known IS NULL, 1, 0) AS new_blocks",
-            "home_value - coalesce(known.home_value, 0) AS new_value",
-        )
+        .selectExpr("block_id", "published_at", rows([(1, "home_value"), (-1, "known.home_value")], "sign", "value"))
+        .where("value IS NOT NULL")
     )

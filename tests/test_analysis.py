@@ -131,7 +131,8 @@ def test_projection_counts_gaps_as_months_without_growth(spark):
     series = MonthlySeries.from_wide(wide, ["zip"])
     projected = series.project("2012-06", "2012-10").select("zip", "current_value")
     assert_same_rows(projected, [(1, 146.41), (2, 145.2), (3, 231.525), (4, None), (5, None)])
-    assert by_key(series.project("2012-06", "2012-08"), "zip", "current_value")[5] == 300
+    at_once = by_key(series.project("2012-06", "2012-08"), "zip", "current_value")
+    assert at_once == {1: 121, 2: 120, 3: 210, 4: None, 5: None}
 
 
 def test_cost_return_and_ranking(spark):
