@@ -8,17 +8,21 @@ from rentyield.schema import TIERS
 NEWTON_STEPS = 12
 
 
-def blended_price(guest_ratios: Sequence[float | str], nightly_prices: bool = False) -> str:
-    """The mean of the valid tiers' prices, weighted by the guest mix; null without a valid tier.
+def blended(amounts: Sequence[str], guest_ratios: Sequence[float | str]) -> str:
+    """The mean of an amount per tier over the valid tiers, weighted by the guest mix; null without a valid tier.
 
-    A lone valid tier has weight 1 even if its ratio is zero, and a valid null price counts as 0.
+    A lone valid tier has weight 1 even if its ratio is zero.
     """
-    prices = [
-        f"if({tier.is_valid}, coalesce({tier.price}, 0) / {tier.nights if nightly_prices else 1}, 0)" for tier in TIERS
-    ]
+    valid = [f"if({tier.is_valid}, {amount}, 0)" for tier, amount in zip(TIERS, amounts, strict=True)]
     weights = [f"if({tier.is_valid}, {number(ratio)}, 0)" for tier, ratio in zip(TIERS, guest_ratios, strict=True)]
-    weighted = " + ".join(f"{weight} * {price}" for weight, price in zip(weights, prices, strict=True))
-    return f"if(bit_count(price_mask) = 1, {' + '.join(prices)}, try_divide({weighted}, {' + '.join(weights)}))"
+    weighted = " + ".join(f"{weight} * {amount}" for weight, amount in zip(weights, valid, strict=True))
+    return f"if(bit_count(price_mask) = 1, {' + '.join(valid)}, try_divide({weighted}, {' + '.join(weights)}))"
+
+
+def blended_price(guest_ratios: Sequence[float | str], nightly_prices: bool = False) -> str:
+    """The blend of the valid tiers' prices. A valid null price counts as 0."""
+    prices = [f"coalesce({tier.price}, 0) / {tier.nights if nightly_prices else 1}" for tier in TIERS]
+    return blended(prices, guest_ratios)
 
 
 def internal_rate(income: str, resale: str, years: int) -> str:

@@ -5,13 +5,18 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NumericType
 
-from rentyield.functions.expressions import computed, named, rows
+from rentyield.functions.expressions import computed, named, quoted, rows
 from rentyield.functions.geo import HAS_COORDINATES, grid_cell
+from rentyield.functions.parsing import without_nan
+from rentyield.operators.lookup import attach
+from rentyield.schema import require_columns
 from rentyield.sources.workspace import materialize
 
 CELL = ["cell_y", "cell_x"]
 MAP_CELLS_PER_DEGREE = 100
+LARGEST_MARKER = 15
 
 # Half of a cell's eight neighbours; the other half see it from their side.
 _FORWARD = [(0, 1), (1, -1), (1, 0), (1, 1)]
@@ -33,6 +38,27 @@ def map_layer(
     return on_grid(points, cells_per_degree).groupBy(*CELL, *colour).agg(*marker)
 
 
+def point_layer(points: DataFrame, colour: str | None = None, size: str | None = None) -> DataFrame:
+    """A marker for every row with usable coordinates. What belongs to a column that is left out is null.
+
+    A numeric ``colour`` gives ``colour_value`` and its range over the layer, any other a ``colour_category``.
+    A marker's area is proportional to its ``size`` value, and a negative one has no ``marker_size``.
+    """
+    require_columns(points, filter(None, ["id", "latitude", "longitude", colour, size]), "the points")
+    is_scale = colour and isinstance(points.schema[colour].dataType, NumericType)
+    markers = points.where(HAS_COORDINATES).selectExpr(
+        "id",
+        "latitude",
+        "longitude",
+        f"string({quoted(colour) if colour and not is_scale else 'NULL'}) AS colour_category",
+        f"{without_nan(quoted(colour) if is_scale else 'NULL')} AS colour_value",
+        f"{without_nan(quoted(size) if size else 'NULL')} AS size",
+    )
+    limits = markers.agg(*named(colour_low="min(colour_value)", colour_high="max(colour_value)", largest="max(size)"))
+    marker_size = f"CASE WHEN size = 0 THEN 0 WHEN size > 0 THEN {LARGEST_MARKER} * sqrt(size / largest) END"
+    return attach(markers, limits, []).selectExpr("* EXCEPT (size, largest)", f"{marker_size} AS marker_size")
+
+
 def touching(cells: DataFrame, column: str) -> DataFrame:
     """Each two cells that share an edge or a corner, once.
 

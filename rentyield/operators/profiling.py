@@ -5,9 +5,10 @@ from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, NumericType, StringType
 
-from rentyield.functions.expressions import array, named, over, quoted, rows, text
+from rentyield.functions.expressions import array, computed, named, over, quoted, rows, text
 from rentyield.functions.parsing import without_nan
 from rentyield.operators.lookup import attach
 from rentyield.operators.ordered import Earlier, with_earlier
@@ -48,20 +49,21 @@ def type_census(frame: DataFrame) -> DataFrame:
 
 def missing_values(frame: DataFrame) -> DataFrame:
     """Per column, the count and percentage of null or NaN cells and its ``place``, worst first."""
+    place = f"row_number() {over([], ['missing_count DESC', 'column_name'])} AS place"
+    return _presence(frame).selectExpr("* EXCEPT (n_rows)", place)
+
+
+def _presence(frame: DataFrame) -> DataFrame:
     floating = columns_of(frame, FloatType, DoubleType)
     counts = [
         (text(column), f"count({without_nan(quoted(column)) if column in floating else quoted(column)})")
         for column in frame.columns
     ]
-    return (
-        frame.selectExpr("count(*) AS total", rows(counts, "column_name", "present"))
-        .selectExpr("column_name", "total - present AS missing_count", "total")
-        .selectExpr(
-            "column_name",
-            "missing_count",
-            "try_divide(missing_count, total) * 100 AS missing_perc",
-            f"row_number() {over([], ['missing_count DESC', 'column_name'])} AS place",
-        )
+    return frame.selectExpr("count(*) AS n_rows", rows(counts, "column_name", "present")).selectExpr(
+        "column_name",
+        "n_rows",
+        "n_rows - present AS missing_count",
+        "try_divide(missing_count, n_rows) * 100 AS missing_perc",
     )
 
 
@@ -94,6 +96,29 @@ def describe(frames: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def profile(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of the named tables: its gaps, and its numeric summary or its most frequent category.
+
+    Text and Boolean columns have categories. Of equally frequent ones, the first by code point is the top one.
+    """
+    gaps, texts = {}, {}
+    for name, frame in frames.items():
+        categorical = columns_of(frame, StringType, BooleanType)
+        gaps[name] = _presence(frame).withColumn("is_categorical", F.col("column_name").isin(categorical))
+        texts[name] = cells(frame, categorical, "STRING")
+    column = ["table_name", "column_name"]
+    counts = stack_tables(texts).groupBy(*column, "value").agg(*named(n="count(*)"))
+    top = "min(struct(-n, value, n)) FILTER (WHERE value IS NOT NULL)"
+    categories = counts.groupBy(*column).agg(*named(categories="count(value)", top=top))
+    return (
+        stack_tables(gaps)
+        .join(describe(frames).drop("n"), column, "left")
+        .join(categories, column, "left")
+        .withColumns(computed(categories="if(is_categorical, nvl(categories, 0), NULL)"))
+        .selectExpr("* EXCEPT (is_categorical, top)", "top.value AS top_category", "top.n / n_rows AS top_share")
+    )
+
+
 def value_shares(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, ``share`` and ``place`` of every value, null included; by default of all text and Boolean columns.
 

@@ -104,11 +104,11 @@ class MonthlySeries:
         return self.growth(window_start).selectExpr("* EXCEPT (window_start)", f"{value} AS current_value")
 
 
-def city_series(home_values: DataFrame, city: str) -> MonthlySeries:
-    """The series of one city's zip codes, keyed by ``zip``."""
+def city_series(home_values: DataFrame, city: str, keep: Sequence[str] = ()) -> MonthlySeries:
+    """The series of one city's zip codes, with the ``keep`` columns and ``zip``."""
     require_columns(home_values, ["region_name", "city"], "home values")
     of_city = home_values.where(f"city = {text(city)}").withColumnRenamed("region_name", "zip")
-    return MonthlySeries.from_wide(of_city, ["zip"])
+    return MonthlySeries.from_wide(of_city, [*keep, "zip"])
 
 
 def _labels(months: Sequence[str]) -> str:

@@ -5,12 +5,13 @@ two availability bands, cost rates) is one more scan of that table with the earl
 attached, so the listings themselves are never shuffled.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.assumptions import DEFAULTS, Assumptions, Band
+from rentyield.functions.expressions import quoted
 from rentyield.operators.availability import annualize, mark_kept
 from rentyield.operators.bands import band_bounds, flag_prices
 from rentyield.operators.cleaning import clean
@@ -20,11 +21,32 @@ from rentyield.operators.quantiles import QuantileMethod, exact_quantiles
 from rentyield.operators.revenue import with_revenue
 from rentyield.operators.series import city_series
 from rentyield.operators.valuation import cost_rates, one_per_zip, with_cost, with_returns
-from rentyield.schema import HORIZONS, PRICES
+from rentyield.schema import FEATURES, HORIZONS, PRICES
 from rentyield.session import side_by_side
 from rentyield.sources.tables import read_table
 from rentyield.sources.workspace import materialize
 
+# The stages that a step can follow, in their order.
+STAGES = ("cleaning", "price_flags", "floor_area", "availability", "revenue", "cost", "returns")
+
+
+@dataclass(frozen=True)
+class Step:
+    """A caller's own work inside the analysis: ``function(listings, **arguments)``, run ``after`` one of ``STAGES``.
+
+    It gets the listings that the stage lets through, and may change, add or drop rows and add columns.
+    They carry every column of the listings table, unless ``reads`` names those it needs beyond the features.
+    """
+
+    after: str
+    function: Callable[..., DataFrame]
+    arguments: Mapping[str, object] = field(default_factory=dict)
+    reads: Sequence[str] | None = None
+
+    def __post_init__(self) -> None:
+        if self.after not in STAGES:
+            raise ValueError(f"a step follows one of {', '.join(STAGES)}, got {self.after!r}")
+
 
 @dataclass(frozen=True)
 class Prepared:
@@ -70,25 +92,36 @@ class Analysis:
         by: columns whose groups are analysed side by side, each with statistics of its own.
         band: replaces the assumed quantile limits where they differ between those groups.
         quantiles: ``exact_quantiles`` or ``approx_quantiles``.
+        steps: the caller's own, run in this order after their stages.
     """
 
     assumptions: Assumptions = DEFAULTS
     by: Sequence[str] = ()
     band: Band | None = None
     quantiles: QuantileMethod = exact_quantiles
+    steps: Sequence[Step] = ()
 
     @property
     def _band(self) -> Band:
         return self.band or self.assumptions.band
 
+    def _after(self, stage: str, listings: DataFrame) -> DataFrame:
+        for step in self.steps:
+            if step.after == stage:
+                listings = listings.transform(step.function, **step.arguments)
+        return listings
+
     def clean(self, listings: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
-        """Store the typed features of the homes under study, with the ``keep`` columns."""
-        return materialize(clean(listings, keep, self.assumptions.bedrooms))
+        """Store the typed features of the homes under study, with the ``keep`` columns and those that steps read."""
+        others = [name for name in listings.columns if name not in FEATURES]
+        read = {name: quoted(name) for step in self.steps for name in (others if step.reads is None else step.reads)}
+        carried = [*keep, *(column for name, column in read.items() if name not in keep)]
+        return materialize(self._after("cleaning", clean(listings, carried, self.assumptions.bedrooms)))
 
     def prepare(self, cleaned: DataFrame) -> Prepared:
         """Flag outlying prices by borough and impute missing floor area from the others."""
         bands = band_bounds(cleaned, PRICES, [*self.by, "borough"], self._band, self.quantiles)
-        flagged = flag_prices(cleaned, bands, self.by)
+        flagged = self._after("price_flags", flag_prices(cleaned, bands, self.by))
         rates = pin(rent_rates(flagged, self.by))
         return Prepared(flagged, fill_area(flagged, rates, self.by), bands, rates)
 
@@ -97,8 +130,12 @@ class Analysis:
 
         Listings without a valid price still count towards both availability bands.
         """
+        prepared = self._after("floor_area", prepared)
         bands = band_bounds(prepared, HORIZONS, self.by, self._band, self.quantiles)
         marked = mark_kept(annualize(prepared, bands, self.by), self.by, self._band, self.quantiles)
+        if any(step.after == "availability" for step in self.steps):
+            going_on = self._after("availability", marked.where("kept"))
+            marked = going_on.unionByName(marked.where("NOT kept"), allowMissingColumns=True)
         return Revenue(self.with_revenue(marked), bands)
 
     def with_revenue(self, listings: DataFrame) -> DataFrame:
@@ -106,16 +143,18 @@ class Analysis:
         assumed = self.assumptions
         return with_revenue(listings, assumed.guest_ratios, assumed.occupancy_rate, assumed.nightly_prices)
 
-    def project(self, home_values: DataFrame) -> DataFrame:
+    def project(self, home_values: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Project the home value of each of the city's zip codes to the as-of month."""
         assumed = self.assumptions
-        projected = city_series(home_values, assumed.city).project(assumed.window_start, assumed.as_of)
-        return projected.select("zip", "base_value", "mean_growth", "current_value")
+        projected = city_series(home_values, assumed.city, keep).project(assumed.window_start, assumed.as_of)
+        return projected.select(*keep, "zip", "base_value", "mean_growth", "current_value")
 
     def estimate_returns(self, valued: DataFrame) -> Returns:
         """Cost and return of listings that carry their revenue and their zip's ``current_value``."""
+        valued = self._after("revenue", valued)
         rates = pin(cost_rates(valued, self.by))
-        return Returns(with_returns(with_cost(valued, rates, self.by)), rates)
+        costed = self._after("cost", with_cost(valued, rates, self.by))
+        return Returns(self._after("returns", with_returns(costed)), rates)
 
     def revenue(self, cleaned: DataFrame) -> DataFrame:
         """From cleaned listings to those with a revenue estimate."""
@@ -135,9 +174,13 @@ def with_home_values(listings: DataFrame, projected: DataFrame) -> DataFrame:
 
 
 def listing_metrics(
-    spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS, keep: Sequence[str] = ("id",)
+    spark: SparkSession,
+    data_dir: str,
+    assumptions: Assumptions = DEFAULTS,
+    keep: Sequence[str] = ("id",),
+    steps: Sequence[Step] = (),
 ) -> DataFrame:
     """The whole analysis of the ``listings`` and ``home_values`` tables, one row per remaining listing."""
-    analysis = Analysis(assumptions)
+    analysis = Analysis(assumptions, steps=steps)
     cleaned = analysis.clean(read_table(spark, data_dir, "listings"), keep)
     return analysis.metrics(cleaned, read_table(spark, data_dir, "home_values"))

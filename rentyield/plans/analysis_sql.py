@@ -79,7 +79,7 @@ ON_MAP = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 AND NOT
 
 PROJECTED = f"""(
     SELECT *, base_value * pow(1 + mean_growth, 28) AS current_value
-    FROM (SELECT region_name AS zip,
+    FROM (SELECT region_id, region_name AS zip,
                  max(home_value) FILTER (value_month = '2017-06') AS base_value,
                  avg(change) FILTER (value_month > '2012-06') AS mean_growth
           FROM {monthly("home_values", "region_id")} WHERE city = 'New York' GROUP BY region_id, region_name))"""

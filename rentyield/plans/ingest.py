@@ -45,7 +45,9 @@ def profit_report_from_files(
     """Land both archives and run the whole analysis from the files to a published zip code report."""
     folder = job_folder(spark, output_dir, "profit_report_from_files")
     landed = side_by_side(
-        spark, lambda: land_listing_files(spark, data_dir, folder), lambda: land_home_value_files(spark, data_dir, folder)
+        spark,
+        lambda: land_listing_files(spark, data_dir, folder),
+        lambda: land_home_value_files(spark, data_dir, folder),
     )
     return _report(*landed, folder, assumptions)
 

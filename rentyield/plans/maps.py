@@ -1,4 +1,4 @@
-"""Map layers that stay drawable however many listings there are."""
+"""Map layers: every listing as a point, and summaries that stay drawable however many there are."""
 
 from collections.abc import Sequence
 
@@ -8,12 +8,13 @@ from rentyield.assumptions import DEFAULTS, Assumptions
 from rentyield.functions.expressions import array, computed, named
 from rentyield.functions.geo import FITS_WEB_MAP, web_map_tile
 from rentyield.functions.parsing import positive
-from rentyield.operators.cleaning import parse_features
-from rentyield.operators.grid import CELL, map_layer, on_grid
+from rentyield.operators.cleaning import clean, parse_features
+from rentyield.operators.grid import CELL, map_layer, on_grid, point_layer
 from rentyield.operators.ordered import first_rows
+from rentyield.operators.profiling import stack_tables
 from rentyield.operators.quantiles import Quantile, summarize
 from rentyield.plans.analysis import listing_metrics
-from rentyield.sources.store import publish
+from rentyield.sources.store import publish, read_any
 from rentyield.sources.tables import read_table
 from rentyield.sources.workspace import job_folder
 
@@ -28,6 +29,20 @@ def map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def map_table_points(spark: SparkSession, table: str, colour: str | None = None, size: str | None = None) -> DataFrame:
+    """Show every row of the raw or stored table at a path as a point, coloured and sized by chosen columns."""
+    return point_layer(read_any(spark, table), colour, size)
+
+
+def map_point_layers(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """Build two layers of points: the supply by borough and price, and the analysed homes by return and revenue."""
+    layers = {
+        "supply": point_layer(clean(read_table(spark, data_dir, "listings")), "borough", "price"),
+        "return": point_layer(listing_metrics(spark, data_dir, assumptions), "annual_roi", "est_yearly_revenue"),
+    }
+    return stack_tables(layers).withColumnRenamed("table_name", "layer")
+
+
 def map_sample(spark: SparkSession, data_dir: str, per_cell: int = 20, seed: int = 0) -> DataFrame:
     """Thin the listings to a few points per grid cell, each weighted by the listings it stands for.
 

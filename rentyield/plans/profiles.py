@@ -1,13 +1,23 @@
-"""A first look at the raw inputs."""
+"""A first look at the raw inputs, at any other table, and at what the analysis does to the listings."""
+
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentyield.assumptions import DEFAULTS, Assumptions
+from rentyield.functions.expressions import quoted
 from rentyield.operators import profiling
 from rentyield.operators.cleaning import clean
+from rentyield.plans.analysis import Analysis, with_home_values
+from rentyield.plans.profit import METRICS_COLUMNS, PREPARED_COLUMNS, REVENUE_COLUMNS
+from rentyield.schema import require_columns
+from rentyield.session import side_by_side
 from rentyield.sources.any_csv import read_csv
 from rentyield.sources.landing import read_files, unpack_archive
+from rentyield.sources.store import read_any
 from rentyield.sources.tables import read_table
-from rentyield.sources.workspace import scratch_path
+from rentyield.sources.workspace import materialize, scratch_path
 
 ANALYSIS_INPUTS = ("listings", "home_values")
 ARCHIVES = ("listing_files", "home_value_files")
@@ -32,6 +42,34 @@ def summarize_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
     return profiling.describe({csv_dir: read_csv(read_files(spark, csv_dir))})
 
 
+def profile_table(spark: SparkSession, table: str, columns: Sequence[str] = (), shares: bool = False) -> DataFrame:
+    """Profile the raw or stored table at a path, whole or in some ``columns``: gaps, numbers and categories.
+
+    With ``shares``, give the share of every value instead, null included.
+    """
+    frame = read_any(spark, table)
+    require_columns(frame, columns, f"the rows of {table}")
+    if shares:
+        return profiling.value_shares(frame, columns or None)
+    return profiling.profile({table: frame.select(*map(quoted, columns or frame.columns))})
+
+
+def profile_analysis_stages(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
+    """Profile the listings after each stage of the analysis, to show what filtering, imputing and trimming do."""
+    listings, analysis = read_table(spark, data_dir, "listings"), Analysis(assumptions)
+    prepared = analysis.prepare(analysis.clean(listings)).listings
+    revenue = analysis.estimate_revenue(prepared).listings
+    valued = with_home_values(revenue, analysis.project(read_table(spark, data_dir, "home_values")))
+    stages = {
+        "clean_listings": clean(listings),
+        "prepare_listings": prepared.selectExpr(*PREPARED_COLUMNS),
+        "estimate_revenue": revenue.selectExpr(*REVENUE_COLUMNS),
+        "investment_metrics": analysis.estimate_returns(valued).listings.selectExpr(*METRICS_COLUMNS),
+    }
+    stored = side_by_side(spark, *(partial(materialize, stage) for stage in stages.values()))
+    return profiling.profile(dict(zip(stages, stored, strict=True))).withColumnRenamed("table_name", "stage")
+
+
 def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values in every column of both inputs, worst first."""
     profiles = {name: profiling.missing_values(read_table(spark, data_dir, name)) for name in ANALYSIS_INPUTS}

@@ -97,7 +97,7 @@ def project_home_values(
 
     Stores ``projected_values``.
     """
-    projected = Analysis(assumptions).project(read_table(spark, data_dir, "home_values"))
+    projected = Analysis(assumptions).project(read_table(spark, data_dir, "home_values"), keep=["region_id"])
     folder = job_folder(spark, output_dir, "project_home_values")
     return publish(projected, f"{folder}/projected_values")
 
@@ -125,7 +125,7 @@ def top_zipcodes_break_even(
 
     Stores ``zipcode_ranking``.
     """
-    ranking = rank_zipcodes(listing_metrics(spark, data_dir, assumptions), ["break_even_year"], top=top)
+    ranking = rank_zipcodes(listing_metrics(spark, data_dir, assumptions, keep=[]), ["break_even_year"], top=top)
     folder = job_folder(spark, output_dir, "top_zipcodes_break_even")
     return publish(ranking, f"{folder}/zipcode_ranking")
 
@@ -141,7 +141,7 @@ def rank_zipcodes_by_roi(
     """List the first zip codes by the median of a metric; by default those with the lowest return."""
     if metric not in RANKING_METRICS:
         raise ValueError(f"the metric must be one of {', '.join(RANKING_METRICS)}, got {metric!r}")
-    metrics = listing_metrics(spark, data_dir, assumptions)
+    metrics = listing_metrics(spark, data_dir, assumptions, keep=[])
     return rank_zipcodes(metrics, [metric], ascending=ascending, top=top).drop("listings")
 
 
@@ -156,5 +156,5 @@ def best_zipcodes_nightly_roi(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS, top: int = 10
 ) -> DataFrame:
     """List the zip codes with the highest return once weekly and monthly prices count per night."""
-    metrics = listing_metrics(spark, data_dir, replace(assumptions, nightly_prices=True))
+    metrics = listing_metrics(spark, data_dir, replace(assumptions, nightly_prices=True), keep=[])
     return rank_zipcodes(metrics, ["annual_roi", "break_even_year"], ascending=False, top=top)

@@ -16,7 +16,7 @@ ESTIMATE_REVENUE = f"""{STAGES}
 SELECT id, borough, zip, square_feet, price_mask, annual_days AS availability_365, blended_price, est_yearly_revenue
 FROM revenue"""
 
-PROJECT_HOME_VALUES = f"SELECT zip, base_value, mean_growth, current_value FROM {PROJECTED}"
+PROJECT_HOME_VALUES = f"SELECT region_id, zip, base_value, mean_growth, current_value FROM {PROJECTED}"
 
 INVESTMENT_METRICS = f"""{STAGES}
 SELECT id, borough, zip, square_feet, est_yearly_revenue, current_value, avg_cost_per_square_feet, est_cost,

@@ -4,13 +4,15 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentyield.functions.expressions import array, text
+from rentyield.functions.expressions import array, computed, named, text
 from rentyield.functions.geo import HAS_COORDINATES
 from rentyield.functions.parsing import money, zip_number
+from rentyield.operators.cleaning import parse_features
+from rentyield.operators.lookup import attach
 from rentyield.schema import FEATURES, HORIZONS, PRICES, require_columns
 from rentyield.sources.store import publish
 from rentyield.sources.tables import read_table
-from rentyield.sources.workspace import job_folder
+from rentyield.sources.workspace import job_folder, materialize
 
 # Each problem, and when a raw listing has it. A condition that comes out null is no problem.
 PROBLEMS = {
@@ -44,3 +46,27 @@ def validate_listings(spark: SparkSession, data_dir: str, output_dir: str | None
     folder = job_folder(spark, output_dir, "validate_listings")
     stored = publish(judged, f"{folder}/validated_listings", partition_by=["verdict"])
     return stored.where("verdict = 'quarantine'").selectExpr("id", "explode(problems) AS problem")
+
+
+def double_posted_homes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the homes that are posted under several ids, and keep the most recently seen posting of each.
+
+    Postings are of one home if they agree in coordinates, bedrooms, floor area and nightly price. They are
+    grouped by those and never paired. Stores the listings without the other postings as ``single_listings``.
+    """
+    listings = read_table(spark, data_dir, "listings")
+    home = ["latitude", "longitude", "bedrooms", "square_feet", "price"]
+    parsed = parse_features(listings, ["id", "host_id", "last_scraped"]).where(f"price > 0 AND {HAS_COORDINATES}")
+    postings = parsed.withColumns(computed(square_feet="nullif(square_feet, 0)"))
+    facts = named(
+        home_id="min(id)",
+        postings="count(*)",
+        hosts="count(DISTINCT host_id)",
+        # Inverting its bits puts the smaller id first and cannot overflow.
+        kept_id="max_by(id, struct(last_scraped, ~id))",
+    )
+    doubled = attach(postings, postings.groupBy(*home).agg(*facts).where("postings > 1"), home, "inner")
+    found = materialize(doubled.selectExpr("id", "home_id", "postings", "hosts", "id = kept_id AS kept"))
+    single = attach(listings, found.where("NOT kept").select("id"), ["id"], "left_anti")
+    publish(single, f"{job_folder(spark, output_dir, 'double_posted_homes')}/single_listings")
+    return found

@@ -1,6 +1,6 @@
 """The listing checks as DuckDB SQL."""
 
-from rentyield.plans.analysis_sql import ON_MAP, parsed
+from rentyield.plans.analysis_sql import LISTINGS, ON_MAP, parsed
 
 _WITH_RAW_PRICES = parsed(
     "(SELECT *, price AS day_text, weekly_price AS week_text, monthly_price AS month_text FROM listings)"
@@ -23,3 +23,10 @@ UNION ALL SELECT id, 'availability_range' FROM checked
 UNION ALL SELECT id, 'availability_order' FROM checked
     WHERE availability_30 > least(availability_60, availability_90, availability_365)
        OR availability_60 > least(availability_90, availability_365) OR availability_90 > availability_365"""
+
+DOUBLE_POSTED_HOMES = f"""
+SELECT id, min(id) OVER home AS home_id, count(*) OVER home AS postings, count(DISTINCT host_id) OVER home AS hosts,
+       row_number() OVER (home ORDER BY last_scraped DESC, id) = 1 AS kept
+FROM {LISTINGS} WHERE price > 0 AND {ON_MAP}
+WINDOW home AS (PARTITION BY latitude, longitude, bedrooms, nullif(square_feet, 0), price)
+QUALIFY postings > 1"""

@@ -60,7 +60,7 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run independent steps as concurrent Spark jobs, in the caller's job group and scratch, and return their results."""
+    """Run independent steps as concurrent jobs, in the caller's job group and scratch, and return their results."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

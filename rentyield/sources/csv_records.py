@@ -89,7 +89,7 @@ def column_names(files: DataFrame) -> list[str]:
 
 
 def _store_lines(files: CsvFiles, skipped: list[str]) -> DataFrame:
-    """The non-empty records with their ``width`` in fields. One task reads a file, so its ``line`` numbers are a run."""
+    """The non-empty records and their ``width`` in fields. One task reads a file, so ``line`` counts through it."""
     reader = files.listing.sparkSession.read.schema("only_field string, record string")
     scanned = reader.options(**_READER_OPTIONS, **files.options).csv(files.locations).select("*", "_metadata.file_path")
     requoted = f"""concat('"', replace({_without_cr("nvl(only_field, '')")}, '"', '""'), '"')"""

@@ -48,7 +48,8 @@ class CsvFiles(NamedTuple):
 
     def fingerprint(self) -> str:
         """Changes when a file is added, removed or written again."""
-        return self.listing.selectExpr("hex(xxhash64(count(*), bit_xor(xxhash64(uri, modified_at, length))))").first()[0]
+        digest = "hex(xxhash64(count(*), bit_xor(xxhash64(uri, modified_at, length))))"
+        return self.listing.selectExpr(digest).first()[0]
 
 
 def read_files(spark: SparkSession, folder: str) -> CsvFiles:

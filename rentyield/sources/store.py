@@ -59,6 +59,13 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(versions[-1].path)
 
 
+def read_any(spark: SparkSession, path: str) -> DataFrame:
+    """The latest version of a stored table, or else the plain Parquet file or folder at ``path``."""
+    if not find(spark, path):
+        raise FileNotFoundError(f"there is no table at {path}")
+    return read_published(spark, path) if commits(spark, path) else spark.read.parquet(path)
+
+
 def publish_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame], label: str = "full") -> DataFrame:
     """A resumable stage: ``build`` runs unless the table's latest version already has this label."""
     versions = commits(spark, folder)

@@ -7,7 +7,7 @@ import math
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.support import MONTH_COLUMNS, SNAPSHOT_TIME
+from tests.support import MONTH_COLUMNS, SNAPSHOT_TIME, as_records
 
 FIRST_ID = 2**40
 ZIPS = [*range(10001, 10015), 7030]
@@ -39,6 +39,19 @@ def build_odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             for number in range(40)
         ],
         "value_revisions": _with_repeats(random, [_revision(random, number) for number in range(700)]),
+        "running_costs": as_records(
+            "running_costs",
+            [
+                (1, "North", 0.02, 90, 0.03),
+                (FIRST_ID, "North", 0, 0, 1),
+                (3, "Süd", 0.01, 40, 0.1),
+                (4, "Süd", 1.1, 40, 0.1),
+                (5, "Süd", 0.01, math.inf, 0.1),
+                (6, "East", 0.01, -1, 0.1),
+                (7, "East", 0.01, 40, math.nan),
+                (8, None, 0.01, 40, 0.1),
+            ],
+        ),
         "scenarios": [
             dict(zip(("scenario_id", "day_ratio", "week_ratio", "month_ratio", "occupancy_rate"), row, strict=True))
             for row in [
@@ -91,6 +104,7 @@ def _listing(random: Random, listing_id: int) -> dict:
         "room_type": random.choice(["Whole home"] * 4 + ["whole home", "Own room", None]),
         "accommodates": _mostly(random, random.randint(1, 6), [None, 0, -1, 2**62]),
         "bathrooms": _mostly(random, 1, [None, math.nan, 1.5, -0.0]),
+        "minimum_nights": [None, 1, 29, 30, 90][listing_id % 5],
         "instant_bookable": random.choice([True, False, None]),
     }
 

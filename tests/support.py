@@ -26,7 +26,7 @@ _MONTH_VALUES = ", ".join(f"{column} double" for column in MONTH_COLUMNS)
 _COLUMNS = {
     "listings": f"""id long, last_scraped time, host_id long, title text, neighbourhood_cleansed text,
         property_type text, room_type text, accommodates long, bathrooms double, {_FEATURES},
-        review_scores_rating double, instant_bookable bool""",
+        minimum_nights long, review_scores_rating double, instant_bookable bool""",
     "listing_scrapes": f"""scrape_id long, listing_id long, scraped_at time, received_at time, delisted bool,
         {_FEATURES}""",
     "listing_files": "file_id long, file_name text, landed_at time, body text",
@@ -35,6 +35,8 @@ _COLUMNS = {
     "block_values": f"block_id long, region_name long, city text, {_MONTH_VALUES}",
     "value_revisions": "revision_id long, block_id long, value_month text, home_value double, published_at time",
     "scenarios": "scenario_id long, day_ratio double, week_ratio double, month_ratio double, occupancy_rate double",
+    "running_costs": """cost_id long, borough text, property_tax_rate double, cleaning_cost_per_stay double,
+        platform_fee_rate double""",
 }
 
 
@@ -44,6 +46,11 @@ def as_table(name: str, records: Sequence[Record]) -> pa.Table:
     return pa.Table.from_pylist(list(records), pa.schema((column, _TYPES[kind]) for column, kind in columns))
 
 
+def as_records(name: str, rows: Iterable[tuple]) -> list[dict]:
+    """Rows that give every column of an input table, as records."""
+    return [dict(zip(as_table(name, []).column_names, row, strict=True)) for row in rows]
+
+
 def write_tables(folder: Path, **tables: Sequence[Record]) -> str:
     """Write input tables as single files and return their folder."""
     for name, records in tables.items():

@@ -176,7 +176,7 @@ def test_every_delivered_column_is_carried_through_the_analysis(spark, tmp_path)
         [("summary", ' a "view",\n'), ("Zip", "z"), ("odd. `name`", "o"), ("summary", "second"), ("", "blank")],
         [("host_id", "007"), ("room_type", "N/A"), ("Summary", "other case")],
     ]
-    bodies = [_as_csv([*(name for name, _ in more), *home], [[*(v for _, v in more), *home.values()]]) for more in others]
+    bodies = [_as_csv(names, [values]) for names, values in (zip(*more, *home.items()) for more in others)]
     release = "RegionName,City,2019-09,2019-10\n10001,New York,400000,400000"
     archives = {"listing_files": _archive([*bodies, "id,unseen\n1,2"]), "home_value_files": _archive([release])}
     dataset = ingest.profit_dataset_from_files(spark, write_tables(tmp_path, **archives), f"{tmp_path}/out")
