@@ -6,7 +6,7 @@ NET_INVESTMENT_METRICS = f"""{STAGES},
 costs AS (
     SELECT * FROM running_costs
     WHERE property_tax_rate BETWEEN 0 AND 1 AND platform_fee_rate BETWEEN 0 AND 1
-      AND isfinite(cleaning_cost_per_stay) AND cleaning_cost_per_stay >= 0
+      AND isfinite(property_tax_rate + platform_fee_rate + cleaning_cost_per_stay) AND cleaning_cost_per_stay >= 0
     QUALIFY cost_id = max(cost_id) OVER (PARTITION BY borough))
 SELECT id, borough, zip, est_yearly_revenue, est_cost,
        annual_days * 0.75e0 * (3 * day_ok::INT + week_ok::INT + month_ok::INT)
