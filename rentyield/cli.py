@@ -3,9 +3,10 @@
 import argparse
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import fields, replace
 from importlib import import_module
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -21,13 +22,17 @@ SUPPORT_MODULES = ("analysis", "runner")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that takes a session and returns a DataFrame."""
-    modules = [
+    """The jobs of all the job packages."""
+    return jobs_in(
         import_module(f"{package.__name__}.{found.name}")
         for package in JOB_PACKAGES
         for found in pkgutil.iter_modules(package.__path__)
         if found.name not in SUPPORT_MODULES
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the modules that takes a session and returns a DataFrame."""
     return {
         name: function
         for module in modules
@@ -37,9 +42,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and show or store its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    """Run the job that the arguments name, out of the ``offered`` ones or ``jobs``, and show or store its result."""
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, result_table, shown = options.pop("job"), options.pop("result_table"), options.pop("show")
     parameters = inspect.signature(job).parameters
     if "assumptions" in parameters:
@@ -51,10 +56,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(shown, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rentyield", description="Short-term rental investment analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
