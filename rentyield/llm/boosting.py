@@ -1,4 +1,8 @@
-"""A small calibrated classifier for a bounded matrix of dense features: boosted trees, then isotonic regression."""
+"""A small calibrated classifier for a bounded matrix of dense features: boosted trees, then isotonic regression.
+
+Every feature is taken as a sign of label 1: the trees are built so that raising one never lowers a score.
+A few mislabelled examples therefore cannot carve out a niche in which strong signs count for nothing.
+"""
 
 from typing import NamedTuple
 
@@ -6,7 +10,7 @@ import numpy as np
 
 BINS = 64
 # Added to the curvature of every leaf, which shrinks those that rest on few rows.
-RIDGE = 1.0
+RIDGE = 4.0
 
 
 class Forest(NamedTuple):
@@ -39,7 +43,7 @@ class Classifier(NamedTuple):
         """The chance of label 1; 0 for a classifier that saw no example."""
         if not self.forests:
             return np.zeros(len(rows))
-        return np.interp(np.mean([forest.margins(rows) for forest in self.forests], axis=0), self.knots, self.rates)
+        return np.mean([np.interp(forest.margins(rows), self.knots, self.rates) for forest in self.forests], axis=0)
 
 
 def fit_classifier(rows: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> Classifier:
@@ -63,13 +67,18 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int
     for tree in range(trees):
         predicted = 1 / (1 + np.exp(-margins))
         slopes, curvatures = labels - predicted, predicted * (1 - predicted)
-        nodes = np.zeros(len(rows), int)
+        nodes, limits = np.zeros(len(rows), int), np.array([[-np.inf], [np.inf]])
         for width in 2 ** np.arange(depth):
             features, bins = _best_splits(binned, nodes, width, slopes, curvatures)
             forest.features[tree, width - 1 : 2 * width - 1] = features
-            forest.thresholds[tree, width - 1 : 2 * width - 1] = cuts[features, bins]
+            forest.thresholds[tree, width - 1 : 2 * width - 1] = thresholds = cuts[features, bins]
             nodes = 2 * nodes + (binned[features[nodes], np.arange(len(rows))] > bins[nodes])
-        steps = np.bincount(nodes, slopes, inner + 1) / (np.bincount(nodes, curvatures, inner + 1) + RIDGE)
+            limits = limits.repeat(2, axis=1)
+            steps = np.bincount(nodes, slopes, 2 * width) / (np.bincount(nodes, curvatures, 2 * width) + RIDGE)
+            steps = steps.clip(*limits)
+            # Whatever grows from a left child stays below whatever grows from its right sibling.
+            between = np.where(np.isinf(thresholds), limits[1, 0::2], (steps[0::2] + steps[1::2]) / 2)
+            limits[1, 0::2], limits[0, 1::2] = between, np.minimum(between, steps[1::2])
         forest.leaves[tree] = rate * steps
         margins += forest.leaves[tree, nodes]
     return forest
@@ -108,5 +117,8 @@ def _best_splits(
         return np.stack(sums, axis=1).cumsum(axis=2)
 
     slope, curvature = up_to_each_bin(slopes), up_to_each_bin(curvatures)
-    gains = slope**2 / (curvature + RIDGE) + (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + RIDGE)
+    other_slope, other_curvature = slope[..., -1:] - slope, curvature[..., -1:] - curvature
+    left, right = slope / (curvature + RIDGE), other_slope / (other_curvature + RIDGE)
+    allowed = (left < right) & (curvature > 0) & (other_curvature > 0) | (np.arange(BINS) == BINS - 1)
+    gains = np.where(allowed, slope * left + other_slope * right, -1)
     return np.divmod(gains.reshape(width, -1).argmax(axis=1), BINS)

@@ -72,7 +72,7 @@ def dense_features(texts: Sequence[bytes], lexicon: Lexicon) -> dict[str, np.nda
         lexicons |= {f"{kind}_{tier}": evidence >= tier for tier in EVIDENCE_TIERS}
     abusive = np.any(list(lexicons.values()), axis=0)
 
-    features = {"log_words": np.log(lengths)}
+    features = {}
     for name, marked in lexicons.items():
         features[f"{name}_density"] = density(places(marked))
         features[f"{name}_hits"] = (features[f"{name}_density"] * lengths).round()
