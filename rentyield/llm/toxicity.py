@@ -45,7 +45,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000)
     class, and with none the score 0.
     """
     labelled = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").selectExpr(DOC_ID, "boolean(toxic) AS toxic")
-    chosen = labelled.distinct().orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
+    # Thinned by the same hash first, few labels reach the task that applies the limit.
+    draw, labelled = F.xxhash64("doc_id") / 2.0**64 + 0.5, labelled.distinct()
+    chosen = labelled.where(draw * labelled.count() <= 2 * max_examples).orderBy(draw, "toxic").limit(max_examples)
     texts = docs.selectExpr(DOC_ID, f"{VALID_TEXT} AS text").join(F.broadcast(chosen), "doc_id")
     with short_lived_scratch(docs.sparkSession):
         distinct = texts.groupBy("text").agg(*named(toxic="bool_or(toxic)"))
