@@ -68,9 +68,9 @@ class MinHash:
 
     def least_agreement(self) -> int:
         """The number of equal minima below which a pair is not worth confirming."""
-        count, chance = self.bands * self.rows, self.percent / 100
-        tail = accumulate(comb(count, same) * chance**same * (1 - chance) ** (count - same) for same in range(count))
-        return sum(risk <= SIGNATURE_RISK for risk in tail)
+        count, equal, unequal = self.bands * self.rows, self.percent, 100 - self.percent
+        ways = accumulate(comb(count, same) * equal**same * unequal ** (count - same) for same in range(count))
+        return sum(at_most / 100**count <= SIGNATURE_RISK for at_most in ways)
 
     def links(self, shared: np.ndarray | int, size: np.ndarray | int, other_size: np.ndarray | int) -> np.ndarray:
         """Whether sets of these sizes that have ``shared`` shingles in common reach the threshold."""

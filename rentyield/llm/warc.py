@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rentyield.functions.expressions import named
+from rentyield.llm.corpus import join_on
 from rentyield.llm.warc_records import Gap, Record, encode_record, salvage, sha1_digest
 from rentyield.sources.filesystem import count_files, make_folder, open_storage
 from rentyield.sources.workspace import materialize
@@ -78,7 +79,7 @@ def write_archives(
             filesystem.move(unfinished, f"{root}/{name}")
             yield pa.record_batch({"file": [f"{location}/{name}"], "records": [records], "bytes": [size]})
 
-    planned = _plan_revisits(pages, min_revisit_bytes).sortWithinPartitions("page")
+    planned = _plan_revisits(pages, min_revisit_bytes).sortWithinPartitions("page", "digest")
     return materialize(planned.mapInArrow(write, "file string, records long, bytes long"))
 
 
@@ -118,11 +119,11 @@ def resolve_revisits(entries: DataFrame) -> DataFrame:
 
     Those are null if the response was lost. ``entries`` is read more than once, so pass a stored table.
     """
-    payload = ["payload_bytes", "payload_digest", "payload"]
+    payload, link = ["payload_bytes", "payload_digest", "payload"], ["refers_to_record"]
     responses, revisits = (entries.where(f"record_type = '{kind}'") for kind in ("response", "revisit"))
     originals = responses.selectExpr("record_id AS refers_to_record", "page_id AS refers_to", *payload)
-    needed = originals.join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
-    resolved = revisits.drop(*payload).join(needed.dropDuplicates(["refers_to_record"]), "refers_to_record", "left")
+    needed = originals.join(revisits.select(link).distinct(), link, "left_semi")
+    resolved = join_on(revisits.drop(*payload), needed.dropDuplicates(link), link, "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("damage")
 
 

@@ -61,7 +61,8 @@ def salvage(stream: BinaryIO, unzip: bool = True) -> Iterator[Record | Gap]:
     """Account for every byte of a seekable stream of plain records and gzip members, in order.
 
     After a failed check the search goes on from the next byte, for a gzip header or a version line at which
-    all checks pass. Only one record or member is in memory at a time.
+    all checks pass; an archive stored inside a damaged record is therefore read as well. Only one record
+    or member is in memory at a time.
     """
     size, position, gap = stream.seek(0, io.SEEK_END), 0, None
     while position < size:
