@@ -112,11 +112,15 @@ class Analysis:
         return listings
 
     def clean(self, listings: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:
-        """Store the typed features of the homes under study, with the ``keep`` columns and those that steps read."""
+        """Store the typed features of the homes under study, with the ``keep`` columns and those that steps read.
+
+        Without either, only statistics can be wanted, and the columns that just describe a listing are left out.
+        """
         others = [name for name in listings.columns if name not in FEATURES]
         read = {name: quoted(name) for step in self.steps for name in (others if step.reads is None else step.reads)}
         carried = [*keep, *(column for name, column in read.items() if name not in keep)]
-        return materialize(self._after("cleaning", clean(listings, carried, self.assumptions.bedrooms)))
+        cleaned = self._after("cleaning", clean(listings, carried, self.assumptions.bedrooms))
+        return materialize(cleaned if keep or self.steps else cleaned.drop("zipcode", "latitude", "longitude"))
 
     def prepare(self, cleaned: DataFrame) -> Prepared:
         """Flag outlying prices by borough and impute missing floor area from the others."""

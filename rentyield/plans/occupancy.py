@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.functions.expressions import named, over
 from rentyield.operators.cleaning import parse_features
+from rentyield.operators.lookup import attach
 from rentyield.operators.ordered import latest_rows
 from rentyield.schema import HORIZONS, SCRAPES
 from rentyield.sources.tables import read_feed
@@ -59,12 +60,10 @@ def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     visits = materialize(latest_rows(scrapes, ["listing_id", "scraped_at"], ["scrape_id"]).drop("scrape_id"))
     ends = named(start="min(struct(scraped_at, borough)) FILTER (WHERE NOT delisted)", last_seen="max(scraped_at)")
-    lives = visits.groupBy("listing_id").agg(*ends).where("start IS NOT NULL")
-    removals = visits.where("delisted").selectExpr("listing_id", "scraped_at AS gone_at")
+    lives = materialize(visits.groupBy("listing_id").agg(*ends).where("start IS NOT NULL"))
+    removals = attach(visits.where("delisted"), lives, ["listing_id"], "inner").where("scraped_at > start.scraped_at")
     durations = (
-        lives.join(removals, "listing_id", "left")
-        .groupBy("listing_id", "start", "last_seen")
-        .agg(*named(removed_at="min(gone_at) FILTER (WHERE gone_at > start.scraped_at)"))
+        lives.join(removals.groupBy("listing_id").agg(*named(removed_at="min(scraped_at)")), "listing_id", "left")
         .groupBy(*named(borough="start.borough", days="datediff(nvl(removed_at, last_seen), start.scraped_at)"))
         .agg(*named(removed="count(removed_at)", censored="count_if(removed_at IS NULL)"))
     )
