@@ -29,7 +29,11 @@ def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join of two tables that grow with the corpus, in which null keys match each other."""
+    """An equi-join of two tables that grow with the corpus, in which null keys match each other.
+
+    It is also the way to join an aggregate back to its rows. A plain join would run right on the aggregate's
+    partitions, where adaptive execution cannot split a hot key; this one gives both sides a shuffle of their own.
+    """
     aliases = {key: f"_right_{key}" for key in keys}
     same = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())

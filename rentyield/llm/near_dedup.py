@@ -32,6 +32,7 @@ from rentyield.sources.workspace import materialize, materialize_alone
 # One side of a tile holds about this many shingles, and no more than about this many nodes.
 BLOCK_SHINGLES = 128_000
 BLOCK_NODES = 500
+SEVERAL_COMPONENTS = "min(root) < max(root)"
 
 
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -48,7 +49,8 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
         nodes = materialize(firsts.drop("place").withColumn("node", F.monotonically_increasing_id()))
         rooted = with_roots(nodes.select("node", "digest", *ROW_KEY), _link_nodes(docs, nodes, minhash))
         leaders = rooted.groupBy("root").agg(*named(leader="min(struct(doc_id IS NULL, doc_id, text_hash))"))
-        return sketches.join(rooted.join(leaders, "root").select("digest", "leader"), "digest", "left").selectExpr(
+        led = join_on(rooted, leaders, ["root"]).select("digest", "leader")
+        return sketches.join(led, "digest", "left").selectExpr(
             *ROW_KEY,
             "n_shingles",
             "coalesce(leader.doc_id, doc_id) AS component_id",
@@ -93,7 +95,9 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFram
         unsettled = materialize(_mixed_buckets(_able_to_link(unsettled, texts, minhash)))
     if unsettled.isEmpty():
         return components
-    return connected_components(components.union(_compare_in_tiles(unsettled, texts, minhash)))
+    merged_roots = connected_components(_compare_in_tiles(unsettled, texts, minhash))
+    moved = with_roots(components.toDF("member", "node"), merged_roots)
+    return merged_roots.union(moved.select("member", "root"))
 
 
 def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -107,10 +111,10 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
         f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket", "node"
     )
     sizes = banded.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1")
-    members = materialize(banded.join(sizes, "bucket"))
+    members = materialize(join_on(banded, sizes, ["bucket"]))
     meetings = members.groupBy("node").agg(*named(meetings="sum(size - 1)"))
     pivots = members.join(meetings, "node").groupBy("bucket").agg(*named(pivot="max(struct(meetings, node)).node"))
-    return materialize(members.drop("size").join(pivots, "bucket"))
+    return materialize(join_on(members.drop("size"), pivots, ["bucket"]))
 
 
 def _beside(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
@@ -145,19 +149,17 @@ def _confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     return _beside(pairs, texts, "text").mapInArrow(confirm, "node long, other long")
 
 
-def _mixed(table: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that occur in several components."""
-    return table.groupBy(key).agg(*named(mixed="min(root) < max(root)")).where("mixed").select(key)
-
-
 def _mixed_buckets(members: DataFrame) -> DataFrame:
-    return members.join(_mixed(members, "bucket"), "bucket", "left_semi")
+    """The members of the buckets that hold several components."""
+    mixed = members.groupBy("bucket").agg(*named(mixed=SEVERAL_COMPONENTS)).where("mixed")
+    return join_on(members, mixed, ["bucket"], "left_semi")
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Drop the members that provably have no link to another component in their bucket.
+    """Drop the members that provably have no link to a member of another component, and add ``n_shingles``.
 
-    Such a link can only rest on shingles that occur in several components, so their number bounds the overlap.
+    Such a link can only rest on shingles that occur in several components. Their number bounds the
+    overlap, and the smallest set that has one of them bounds the size of the partner.
     """
 
     def explode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,18 +168,20 @@ def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> Dat
             owners = piece.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
             yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
-    suspects = texts.join(members.select("node", "root").distinct(), "node").select("node", "root", "text")
-    shingles = materialize(suspects.mapInArrow(explode_sets, "node long, root long, shingle long"))
-    crossing = shingles.join(_mixed(shingles, "shingle"), "shingle", "left_semi")
-    bounds = crossing.groupBy("node").agg(*named(overlap="count(*)")).join(texts.select("node", "n_shingles"), "node")
-    hopeful = materialize(members.join(bounds.where(f"100 * overlap >= {minhash.percent} * n_shingles"), "node"))
-    smallest = hopeful.groupBy("bucket").agg(*named(smallest="min(n_shingles)"))
-    reaches = f"100 * overlap >= {minhash.percent} * (n_shingles + smallest - overlap)"
-    return hopeful.join(smallest, "bucket").where(reaches).drop("overlap", "smallest")
+    suspects = texts.drop("signature").join(members.select("node", "root").distinct(), "node")
+    shingles = materialize(suspects.mapInArrow(explode_sets, "node long, n_shingles long, root long, shingle long"))
+    crossing = shingles.groupBy("shingle").agg(*named(mixed=SEVERAL_COMPONENTS, smallest="min(n_shingles)"))
+    hopeful = (
+        join_on(shingles, crossing.where("mixed"), ["shingle"])
+        .groupBy("node", "n_shingles")
+        .agg(*named(overlap="count(*)", partner="min(smallest)"))
+        .where(f"100 * overlap >= {minhash.percent} * (n_shingles + greatest(partner - overlap, 0))")
+    )
+    return members.join(hopeful.select("node", "n_shingles"), "node")
 
 
 def _compare_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links that join the components within each bucket.
+    """Links between the roots of the components that are linked within a bucket.
 
     A bucket is cut into blocks, and a tile is two of them. Its largest component has blocks of its own,
     which need not meet each other. Of buckets with the same members, one is enough.
@@ -200,17 +204,17 @@ def _compare_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) ->
                     roots[roots == root] = roots[member]
         return pa.Table.from_pylist(joined, pa.schema({"node": pa.int64(), "root": pa.int64()}))
 
-    load = f"sum(greatest(n_shingles / {BLOCK_SHINGLES}, 1 / {BLOCK_NODES}))"
+    load = f"sum(greatest(n_shingles, {BLOCK_SHINGLES // BLOCK_NODES}))"
     parts = members.groupBy("bucket", "root").agg(*named(load=load, roster="bit_xor(xxhash64(node))"))
     layouts = parts.groupBy("bucket").agg(
         *named(
             roster="bit_xor(roster)",
             largest="max(struct(load, root)).root",
-            large_blocks="ceil(max(load))",
-            loose_blocks="ceil(sum(load) - max(load))",
+            large_blocks=f"ceil(max(load) / {BLOCK_SHINGLES})",
+            loose_blocks=f"ceil((sum(load) - max(load)) / {BLOCK_SHINGLES})",
         )
     )
-    placed = members.join(materialize(first_rows(layouts, ["roster"], ["bucket"], 1)), "bucket")
+    placed = members.join(first_rows(layouts, ["roster"], ["bucket"], 1), "bucket")
     tiles = (
         placed.join(texts.select("node", "text"), "node")
         .withColumns(

@@ -4,10 +4,11 @@ from random import Random
 import numpy as np
 import pytest
 
-from rentyield.llm import near_dedup
+from rentyield.llm import components, near_dedup
 from rentyield.llm.components import connected_components
 from rentyield.llm.near_dedup import drop_near_copies, find_near_copies
 from rentyield.llm.shingles import MinHash
+from rentyield.session import unless_set
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, prose, spaced_words
 from tests.support import assert_same_rows
 
@@ -93,6 +94,19 @@ def test_stars_find_the_components_of_paths_and_hubs(spark):
     assert_same_rows(found, [(node, root) for node, root in least.items() if node != root])
 
 
+def test_the_neighbours_of_a_hub_are_split_over_tasks(spark):
+    edges = spark.range(1, 90_000).selectExpr("xxhash64(id) AS node", "if(id % 10 < 9, 0, id) AS root")
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with unless_set(spark, scaled_down):
+        handed = components._large_star(edges)
+        assert len(handed.toArrow()) == 89_999
+    assert "skew=true" in handed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     docs = corpus(spark, [*ODD_ROWS, (7, LONG_TEXT + " and more")])
     kept = drop_near_copies(docs)
