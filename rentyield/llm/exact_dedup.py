@@ -65,8 +65,9 @@ def find_exact_copies(
         keys = materialize(hashed.groupBy("key").agg(*_group_facts()))
         directory = grow_directory(keys, f"{folder}/directory", bucket_capacity, key_bits)
 
-        contested = hashed.join(keys.where("group_size > 1"), "key", "left_semi").distinct()
-        claims = materialize(join_on(texts, contested, ROW_KEY).selectExpr(*hashed.columns, f"{body} AS body"))
+        contested = hashed.join(keys.where("group_size > 1"), "key", "left_semi").drop("key").distinct()
+        fetched = join_on(texts, contested, ROW_KEY)
+        claims = materialize(fetched.select(*digests.columns, *named(key=key, body=body)))
         distinct_texts = claims.groupBy("key", "body").agg(*_group_facts())
         entries = keys.where("group_size = 1").unionByName(distinct_texts, allowMissingColumns=True)
         buckets = publish(_chain(directory.locate(entries)), f"{folder}/buckets")
