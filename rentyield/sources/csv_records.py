@@ -79,6 +79,11 @@ def positions_of(names: Sequence[str]) -> str:
     return f"transform({_strings(names)}, name -> int(array_position(header, name)) - 1)"
 
 
+def field(number: int) -> str:
+    """``fields[number]`` of a record, as a formula that compiles and so is faster than building the array."""
+    return _unquoted(f"get(cells, positions[{number}])")
+
+
 def column_names(files: DataFrame) -> list[str]:
     """The names in the headers of the files, by their earliest position."""
     places = files.selectExpr("posexplode(header) AS (position, name)")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from rentyield.functions.expressions import named
 from rentyield.functions.parsing import csv_field
 from rentyield.schema import FEATURES
-from rentyield.sources.csv_records import CsvRecords, column_names, positions_of
+from rentyield.sources.csv_records import CsvRecords, column_names, field, positions_of
 
 # What every export must have, and the declared types. A file that lacks any of these gives no rows.
 COLUMNS = {"id": "bigint", "title": "string", **FEATURES}
@@ -18,12 +18,13 @@ def listings(exports: CsvRecords, *keep: str, carried: Sequence[str] = ()) -> Da
 
     The columns named in ``carried`` follow as one array of that name, as text and null where a file lacks them.
     """
-    typed = [f"{csv_field(f'fields[{at}]', kind)} AS {name}" for at, (name, kind) in enumerate(COLUMNS.items())]
+    texts = [f"{field(at)} AS {name}" for at, name in enumerate(COLUMNS)]
+    typed = [f"{csv_field(name, kind)} AS {name}" for name, kind in COLUMNS.items()]
     if carried:
-        others = f"slice(fields, {len(COLUMNS) + 1}, {len(carried)})"
-        typed.append(f"transform({others}, field -> {csv_field('field', 'string')}) AS carried")
+        texts.append(f"slice(fields, {len(COLUMNS) + 1}, {len(carried)}) AS carried")
+        typed.append(f"transform(carried, cell -> {csv_field('cell', 'string')}) AS carried")
     records = exports.records(_accepted(exports), positions_of([*COLUMNS, *carried]))
-    return records.where("surplus <= 0").selectExpr(*keep, *typed)
+    return records.where("surplus <= 0").selectExpr(*keep, *texts).selectExpr(*keep, *typed)
 
 
 def other_columns(exports: CsvRecords) -> list[str]:
