@@ -32,7 +32,6 @@ from rentyield.sources.workspace import materialize, materialize_alone
 # One side of a tile holds about this many shingles, and no more than about this many nodes.
 BLOCK_SHINGLES = 128_000
 BLOCK_NODES = 500
-SEVERAL_COMPONENTS = "min(root) < max(root)"
 
 
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -90,9 +89,9 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFram
     pairs = others.selectExpr("greatest(node, pivot) AS node", "least(node, pivot) AS other").distinct()
     components = connected_components(_confirm(_verify(pairs, texts, minhash), texts, minhash))
 
-    unsettled = materialize(_mixed_buckets(with_roots(others.drop("pivot"), components)))
+    unsettled = materialize(_mixed(with_roots(others.drop("pivot"), components), "bucket"))
     if not unsettled.isEmpty():
-        unsettled = materialize(_mixed_buckets(_able_to_link(unsettled, texts, minhash)))
+        unsettled = materialize(_able_to_link(unsettled, texts, minhash))
     if unsettled.isEmpty():
         return components
     merged_roots = connected_components(_compare_in_tiles(unsettled, texts, minhash))
@@ -149,17 +148,17 @@ def _confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     return _beside(pairs, texts, "text").mapInArrow(confirm, "node long, other long")
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several components."""
-    mixed = members.groupBy("bucket").agg(*named(mixed=SEVERAL_COMPONENTS)).where("mixed")
-    return join_on(members, mixed, ["bucket"], "left_semi")
+def _mixed(table: DataFrame, key: str, **facts: str) -> DataFrame:
+    """The rows whose ``key`` occurs in several components, with some aggregates over all rows of that key."""
+    mixed = table.groupBy(key).agg(*named(mixed="min(root) < max(root)", **facts)).where("mixed")
+    return join_on(table, mixed.drop("mixed"), [key])
 
 
 def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Drop the members that provably have no link to a member of another component, and add ``n_shingles``.
+    """Drop the members that provably have no link to another component in their bucket, and add ``n_shingles``.
 
     Such a link can only rest on shingles that occur in several components. Their number bounds the
-    overlap, and the smallest set that has one of them bounds the size of the partner.
+    overlap, and the smallest member that is left in the bucket bounds the size of the partner.
     """
 
     def explode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,16 +167,13 @@ def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> Dat
             owners = piece.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
             yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
-    suspects = texts.drop("signature").join(members.select("node", "root").distinct(), "node")
-    shingles = materialize(suspects.mapInArrow(explode_sets, "node long, n_shingles long, root long, shingle long"))
-    crossing = shingles.groupBy("shingle").agg(*named(mixed=SEVERAL_COMPONENTS, smallest="min(n_shingles)"))
-    hopeful = (
-        join_on(shingles, crossing.where("mixed"), ["shingle"])
-        .groupBy("node", "n_shingles")
-        .agg(*named(overlap="count(*)", partner="min(smallest)"))
-        .where(f"100 * overlap >= {minhash.percent} * (n_shingles + greatest(partner - overlap, 0))")
-    )
-    return members.join(hopeful.select("node", "n_shingles"), "node")
+    suspects = texts.select("node", "text").join(members.select("node", "root").distinct(), "node")
+    shingles = materialize(suspects.mapInArrow(explode_sets, "node long, root long, shingle long"))
+    overlaps = _mixed(shingles, "shingle").groupBy("node").agg(*named(overlap="count(*)"))
+    sized = overlaps.join(texts.select("node", "n_shingles"), "node")
+    hopeful = members.join(sized.where(f"100 * overlap >= {minhash.percent} * n_shingles"), "node")
+    reaches = f"100 * overlap >= {minhash.percent} * (n_shingles + smallest - overlap)"
+    return _mixed(hopeful, "bucket", smallest="min(n_shingles)").where(reaches).drop("overlap", "smallest")
 
 
 def _compare_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -214,7 +210,7 @@ def _compare_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) ->
             loose_blocks=f"ceil((sum(load) - max(load)) / {BLOCK_SHINGLES})",
         )
     )
-    placed = members.join(first_rows(layouts, ["roster"], ["bucket"], 1), "bucket")
+    placed = members.join(first_rows(layouts.where("loose_blocks > 0"), ["roster"], ["bucket"], 1), "bucket")
     tiles = (
         placed.join(texts.select("node", "text"), "node")
         .withColumns(
