@@ -31,7 +31,7 @@ INDEX_SCHEMA = (
 )
 MATCH_SCHEMA = "doc_id long, text_hash long, item_id string, start long, end long"
 GAP = np.dtype("<u4")
-SEGMENT_BYTES = 8 * 2**20
+SEGMENT_BYTES = 4 * 2**20
 # Queries are sent to all tasks in blocks of about this much text.
 QUERY_BLOCK_BYTES = 8 * 2**20
 CANDIDATES_PER_STEP = 2**19
