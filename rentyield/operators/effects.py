@@ -22,8 +22,8 @@ MAX_STEPS = 10_000
 def with_additive_fit(cells: DataFrame, factors: Sequence[str], value: str, weight: str) -> DataFrame:
     """Add ``fitted``: the sum of effects that minimises the weighted squared error of the finite ``value``.
 
-    Name the factor with the most levels first; the driver holds a coefficient for each level of the
-    others. ``cells`` is read more than once, so pass a stored table.
+    Name the factor with the most levels first; a coefficient for each level of the others is held in
+    memory. ``cells`` is read more than once, so pass a stored table.
     """
     absorbed, *others = map(quoted, factors)
     levels = {f"_level_{at}": f"xxhash64({at}, {factor})" for at, factor in enumerate(others)}
