@@ -29,8 +29,7 @@ def pin(table: DataFrame) -> DataFrame:
     """
     # A row takes as many of the permitted slots as its size calls for, and shows its values only in the
     # last of them. One limit therefore bounds both the rows and the bytes that are fetched.
-    size = " + ".join(_bytes(quoted(field.name), field.dataType) for field in table.schema)
-    slots = f"least(({size}) DIV {MAX_BROADCAST_BYTES // MAX_BROADCAST_ROWS}, {MAX_BROADCAST_ROWS + 1})"
+    slots = f"least(({_row_bytes(table)}) DIV {MAX_BROADCAST_BYTES // MAX_BROADCAST_ROWS}, {MAX_BROADCAST_ROWS + 1})"
     values = (f"if(_slots_left = 0, {quoted(name)}, NULL) AS {quoted(name)}" for name in table.columns)
     slotted = table.selectExpr("*", f"explode(sequence({slots}, 0)) AS _slots_left").selectExpr(*values, "_slots_left")
     head = slotted.limit(MAX_BROADCAST_ROWS + 1).toArrow()
@@ -40,6 +39,10 @@ def pin(table: DataFrame) -> DataFrame:
     return table.sparkSession.createDataFrame(rows, table.schema.toNullable())
 
 
+def _row_bytes(table: DataFrame) -> str:
+    return " + ".join(_bytes(quoted(field.name), field.dataType) for field in table.schema)
+
+
 def _bytes(value: str, kind: DataType) -> str:
     """A formula for about the memory that a value takes."""
     match kind:
@@ -59,6 +62,15 @@ def is_small(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
 
 
+def _join_side(table: DataFrame) -> DataFrame:
+    """The table computed once, and marked for broadcast if it is within the limits. Only its size is fetched."""
+    if is_small(table):
+        return F.broadcast(table)
+    stored = materialize(table)
+    rows, size = stored.selectExpr("count(*)", f"nvl(sum({_row_bytes(stored)}), 0)").first()
+    return F.broadcast(stored) if rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES else stored
+
+
 def attach(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``table`` to ``frame``, with null keys matching each other.
 
@@ -68,18 +80,16 @@ def attach(frame: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     if not on:
         (row,) = table.take(2)
         return frame.withColumns({field.name: F.lit(row[field.name]).cast(field.dataType) for field in table.schema})
-    if not is_small(table):
-        table = pin(materialize(table))
     aliases = {key: f"_attached_{key}" for key in on}
-    side = table.withColumnsRenamed(aliases)
+    side = _join_side(table).withColumnsRenamed(aliases)
     same_key = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
-    return frame.join(F.broadcast(side) if is_small(table) else side, F.expr(same_key), how).drop(*aliases.values())
+    return frame.join(side, F.expr(same_key), how).drop(*aliases.values())
 
 
 def hot_keys(frame: DataFrame, by: Sequence[str]) -> DataFrame:
     """The keys that have more than ``MAX_ROWS_PER_KEY`` rows."""
     sizes = frame.groupBy(*by).agg(*named(_rows="count(*)"))
-    return pin(sizes.where(f"_rows > {MAX_ROWS_PER_KEY}").drop("_rows"))
+    return materialize(sizes.where(f"_rows > {MAX_ROWS_PER_KEY}").drop("_rows"))
 
 
 def join_large(frame: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
