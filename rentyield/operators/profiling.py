@@ -77,10 +77,12 @@ def describe(frames: Mapping[str, DataFrame]) -> DataFrame:
         exploded = frame.selectExpr(f"posexplode({row}) AS (position, value)")
         numbers.append(exploded.selectExpr(f"position + {len(names)} AS column_no", "value"))
         names += [f"struct({text(table)}, {text(column)})" for column in columns]
-    values = reduce(DataFrame.union, numbers)
+    # One null for every column keeps those of an empty table in the result.
+    blanks = numbers[0].sparkSession.range(len(names), numPartitions=1).selectExpr("int(id)", "double(NULL)")
+    values = reduce(DataFrame.union, [*numbers, blanks])
     quartiles = exact_quantiles(values, ["column_no"], QUARTILES)
     measures = named(
-        present="count(value)",
+        n="count(value)",
         mean="avg(value)",
         # Taken around the median, the spread of large values that lie close together keeps its digits.
         std="stddev_samp(value - q50)",
@@ -90,10 +92,7 @@ def describe(frames: Mapping[str, DataFrame]) -> DataFrame:
     )
     summary = attach(values, quartiles, ["column_no"]).groupBy("column_no").agg(*measures)
     listed = f"CAST({array(names)} AS ARRAY<STRUCT<table_name: STRING, column_name: STRING>>)"
-    all_columns = values.sparkSession.range(1).selectExpr(f"posexplode({listed}) AS (column_no, name)")
-    return attach(all_columns, summary, ["column_no"]).selectExpr(
-        "name.*", "coalesce(present, 0) AS n", "* EXCEPT (column_no, name, present)"
-    )
+    return summary.selectExpr(f"inline(array({listed}[column_no]))", "* EXCEPT (column_no)")
 
 
 def profile(frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -65,8 +65,8 @@ def exact_quantiles(
     while not groups.where(f"exists(_picks, pick -> NOT {_SETTLED})").isEmpty():
         picks = groups.selectExpr(*by, "explode(_picks) AS pick")
         settled, unsettled = (picks.where(which).selectExpr(*by, "pick.*") for which in (_SETTLED, f"NOT {_SETTLED}"))
-        finer = _by_group(settled.unionByName(_finer_picks(values, by, unsettled)), by)
-        groups = pin(finer) if is_small(groups) else materialize(finer)
+        keep = pin if is_small(groups) else materialize
+        groups = keep(_by_group(settled.unionByName(_finer_picks(values, by, keep(unsettled))), by))
 
     sizes = [f"coalesce(get(_picks, 0)._rows, 0) AS {count}"] if count else []
     return groups.selectExpr(*by, *sizes, *(f"{_interpolated(at)} AS {name}" for at, name in enumerate(quantiles)))
