@@ -31,7 +31,10 @@ _QUOTED = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"'
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """``headers`` lists the files with the names in their ``header``; ``lines`` holds the text of all records."""
+    """``lines`` holds the text of all records.
+
+    ``headers`` lists the files, with the names in their ``header`` and the ``most_fields`` that a record has.
+    """
 
     headers: DataFrame
     lines: DataFrame
@@ -68,9 +71,9 @@ def read_records(files: CsvFiles) -> CsvRecords:
         if not damaged:
             raise
         lines = _store_lines(files, damaged)
-    firsts = lines.groupBy("uri").agg(*named(first="min(struct(line, record))"))
+    firsts = lines.groupBy("uri").agg(*named(first="min(struct(line, record))", most_fields="max(width)"))
     header = named(header_line="first.line", header=f"transform({_split('first.record')}, name -> {_unquoted('name')})")
-    headers = files.listing.join(firsts.select("uri", *header), "uri", "left")
+    headers = files.listing.join(firsts.select("uri", "most_fields", *header), "uri", "left")
     return CsvRecords(pin(materialize(headers.withColumn("damaged", F.col("uri").isin(damaged)))), lines)
 
 

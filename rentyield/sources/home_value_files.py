@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rentyield.functions.parsing import csv_field
-from rentyield.operators.lookup import pin
 from rentyield.sources.csv_records import CsvRecords, positions_of
-from rentyield.sources.workspace import materialize
 
 KEY_COLUMNS = ("RegionName", "City")
 MONTH_COLUMN = "[0-9]{4}-[0-9]{2}"
@@ -15,10 +13,9 @@ def verdicts(releases: CsvRecords) -> DataFrame:
     """The files with their ``month_positions`` and, if they are rejected, the ``reason``."""
     months = rf"array_compact(transform(header, (name, at) -> if(name RLIKE r'^{MONTH_COLUMN}\z', at, NULL)))"
     files = releases.files(KEY_COLUMNS).selectExpr("*", f"{months} AS month_positions")
-    overlong = releases.records(releases.headers).where("surplus > 0").selectExpr("uri", "true AS overlong").distinct()
     reason = """CASE WHEN status != 'ok' THEN status WHEN size(month_positions) = 0 THEN 'no_month_columns'
-                     WHEN overlong THEN 'too_many_fields' END"""
-    return pin(materialize(files.join(overlong, "uri", "left").selectExpr("*", f"{reason} AS reason")))
+                     WHEN most_fields > size(header) THEN 'too_many_fields' END"""
+    return files.selectExpr("*", f"{reason} AS reason")
 
 
 def monthly_values(releases: CsvRecords, judged: DataFrame, *keep: str) -> DataFrame:

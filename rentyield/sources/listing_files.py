@@ -35,7 +35,7 @@ def other_columns(exports: CsvRecords) -> list[str]:
 def rejects(exports: CsvRecords) -> DataFrame:
     """What was left out and the ``reason``: whole files, as ``record_no`` 0, and single records."""
     files = exports.files(COLUMNS).where("status != 'ok'")
-    records = exports.records(_accepted(exports)).where("surplus > 0")
+    records = exports.records(_accepted(exports).where("most_fields > size(header)")).where("surplus > 0")
     return files.selectExpr("path", "file_id", "0L AS record_no", "status AS reason").union(
         records.selectExpr("path", "file_id", "record_no", "'too_many_fields'")
     )
