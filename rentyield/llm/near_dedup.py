@@ -6,7 +6,8 @@ A bucket can be huge, through near copies or shared boilerplate, so its pairs ar
 1. Every member is compared with one *pivot*, by signature and then by full sets. That joins nearly
    all near copies with work linear in their number.
 2. A bucket whose other members now lie in one component is finished. From the rest, every node goes
-   that shares too few shingles with other components to reach the threshold.
+   that shares too few shingles with other components to reach the threshold. The others are split by
+   their rarest shingles (a prefix filter), which parts those that have only boilerplate in common.
 3. What remains is compared in tiles of bounded size, which report only links that join components.
 
 Steps 2 and 3 are exact, so the components are those of comparing all pairs of every bucket.
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from rentyield.functions.expressions import computed, named
+from rentyield.functions.expressions import computed, named, over
 from rentyield.llm.components import connected_components, with_roots
 from rentyield.llm.corpus import ROW_KEY, join_on, kept_once, keyed_texts
 from rentyield.llm.shingles import MinHash
@@ -154,11 +155,11 @@ def _mixed(table: DataFrame, key: str, **facts: str) -> DataFrame:
     return join_on(table, mixed.drop("mixed"), [key])
 
 
-def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Drop the members that provably have no link to another component in their bucket, and add ``n_shingles``.
+def _prefixes(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The shingles of each node that can be the rarest one it shares with a partner in another component.
 
-    Such a link can only rest on shingles that occur in several components. Their number bounds the
-    overlap, and the smallest member that is left in the bucket bounds the size of the partner.
+    Only shingles that occur in several components can be shared. ``overlap`` counts a node's such shingles
+    from this one on to its most frequent, and has to reach the threshold.
     """
 
     def explode_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,11 +168,27 @@ def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> Dat
             owners = piece.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
             yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
-    suspects = texts.select("node", "text").join(members.select("node", "root").distinct(), "node")
+    suspects = texts.select("node", "text").join(nodes, "node")
     shingles = materialize(suspects.mapInArrow(explode_sets, "node long, root long, shingle long"))
-    overlaps = _mixed(shingles, "shingle").groupBy("node").agg(*named(overlap="count(*)"))
-    sized = overlaps.join(texts.select("node", "n_shingles"), "node")
-    hopeful = members.join(sized.where(f"100 * overlap >= {minhash.percent} * n_shingles"), "node")
+    return materialize(
+        _mixed(shingles, "shingle", holders="count(*)")
+        .join(texts.select("node", "n_shingles"), "node")
+        .selectExpr("* EXCEPT (holders)", f"bigint(row_number() {over(['node'], ['-holders', 'shingle'])}) AS overlap")
+        .where(f"100 * overlap >= {minhash.percent} * n_shingles")
+    )
+
+
+def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Split the buckets, drop the members that provably have no link to another component, and add ``n_shingles``.
+
+    Linked nodes share a shingle of their prefixes, so no link leaves a *family* of nodes that such shingles
+    connect. Within a bucket's part of a family, the smallest member bounds the size of the partner.
+    """
+    prefixes = _prefixes(members.select("node", "root").distinct(), texts, minhash)
+    families = connected_components(_mixed(prefixes, "shingle", other="min(node)").select("node", "other"))
+    sized = with_roots(prefixes.groupBy("node", "n_shingles").agg(*named(overlap="max(overlap)")), families)
+    related = members.join(sized.withColumnRenamed("root", "family"), "node")
+    hopeful = related.withColumns(computed(bucket="xxhash64(bucket, family)")).drop("family")
     reaches = f"100 * overlap >= {minhash.percent} * (n_shingles + smallest - overlap)"
     return _mixed(hopeful, "bucket", smallest="min(n_shingles)").where(reaches).drop("overlap", "smallest")
 

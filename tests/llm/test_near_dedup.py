@@ -3,6 +3,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rentyield.llm import components, near_dedup
 from rentyield.llm.components import connected_components
@@ -77,6 +78,19 @@ def test_links_that_no_pivot_sees_are_found_in_tiles(spark, monkeypatch):
     assert _least_reachable(range(100), known + found) == _least_reachable(range(100), known + links)
 
 
+def test_texts_that_share_only_boilerplate_do_not_meet_in_a_tile(spark):
+    random, nodes = Random(11), []
+    boilerplate = prose(random, 20)
+    for pair in range(40):
+        # The twins lie exactly on the threshold, where the prefix of the longer one is a single shingle.
+        words = boilerplate + prose(random, 14)
+        nodes += [(2 * pair, 30, " ".join(words)), (2 * pair + 1, 40, " ".join(words + prose(random, 10)))]
+    table = spark.createDataFrame(nodes, "node long, n_shingles long, text string")
+    hopeful = near_dedup._able_to_link(table.selectExpr("7L AS bucket", "node", "node AS root"), table, MinHash())
+    buckets = hopeful.groupBy("bucket").agg(F.min("node"), F.max("node")).drop("bucket")
+    assert_same_rows(buckets, [(2 * pair, 2 * pair + 1) for pair in range(40)])
+
+
 def test_signatures_estimate_the_similarity():
     words, minhash = prose(Random(9), 904), MinHash(bands=200)
     sets = minhash.hashed_sets([" ".join(part).encode() for part in (words[:704], [], words[200:])])
