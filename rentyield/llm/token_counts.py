@@ -5,10 +5,13 @@ totals, quantiles and the effect of any context limit without another look at th
 """
 
 import base64
+import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +24,11 @@ from rentyield.operators.ordered import Earlier, with_earlier
 from rentyield.sources.workspace import materialize
 
 # How byte-level vocabularies cut a text before merging: contractions, letters, digits, symbols and spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 64 * 2**20
-# The pattern engine of tiktoken overflows its stack on a run of about a million like characters.
+# The characters of Unicode's White_Space property.
+WHITE_SPACE = r"[\t-\r \x85\xa0  -     　]"
+# The pattern engine of tiktoken overflows its stack on a run of about a million of them.
 SAFE_CHARACTERS = 250_000
 
 
@@ -111,20 +116,35 @@ def length_quantiles(histogram: DataFrame, probabilities: Sequence[float]) -> Da
     return asked.where(f"{rank} BETWEEN {within} - documents + 1 AND {within}").select("probability", "n_tokens")
 
 
-def _rank_file_counter(tokenizer: Tokenizer) -> Callable[[str], int]:
-    import regex
+def rank_encoder(ranks: dict[bytes, int], split_pattern: str = SPLIT_PATTERN) -> Callable[[str], np.ndarray]:
+    """A function that gives a text's ids under a table of merge ranks.
+
+    The standard pattern makes one piece of a run of white space, but for a last character that more text follows.
+    A run too long for the pattern engine is merged as that very piece, so the length of a text changes nothing.
+    """
     import tiktoken
 
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, tokenizer.content.splitlines())}
-    encoding = tiktoken.Encoding("texts", pat_str=tokenizer.split_pattern, mergeable_ranks=ranks, special_tokens={})
-    uncut = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    @cache
+    def engine(pattern: str) -> Callable[[str], np.ndarray]:
+        encoding = tiktoken.Encoding("texts", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return lambda text: encoding.encode_to_numpy(text, disallowed_special=())
+
+    cut = engine(split_pattern)
+    long_run = re.compile(rf"(?<!{WHITE_SPACE})({WHITE_SPACE}{{{SAFE_CHARACTERS + 1},}})(?={WHITE_SPACE}|\Z)")
 
-    def count(text: str) -> int:
-        if len(text) <= SAFE_CHARACTERS:
-            return len(encoding.encode_ordinary(text))
-        return sum(len(uncut.encode_ordinary(piece[0])) for piece in regex.finditer(tokenizer.split_pattern, text))
+    def encode(text: str) -> np.ndarray:
+        if len(text) <= SAFE_CHARACTERS or split_pattern != SPLIT_PATTERN or len(parts := long_run.split(text)) == 1:
+            return cut(text)
+        uncut = engine(r"(?s).+")
+        return np.concatenate([(uncut if at % 2 else cut)(part) for at, part in enumerate(parts)])
 
-    return count
+    return encode
+
+
+def _rank_file_counter(tokenizer: Tokenizer) -> Callable[[str], int]:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, tokenizer.content.splitlines())}
+    encode = rank_encoder(ranks, tokenizer.split_pattern)
+    return lambda text: len(encode(text))
 
 
 def _json_counter(tokenizer: Tokenizer) -> Callable[[str], int]:

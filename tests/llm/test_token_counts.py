@@ -38,6 +38,18 @@ def test_long_texts_are_counted_like_short_ones(monkeypatch):
     assert list(map(count, TEXTS)) == expected
 
 
+def test_every_code_point_and_run_of_spaces_counts_as_in_the_tokenizer_itself(monkeypatch):
+    by_json = _tokenizer("byte_bpe_50k.json").counter()
+    everything = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x40000)]))
+    assert len(everything) > token_counts.SAFE_CHARACTERS
+    assert _tokenizer().counter()(everything) == by_json(everything)
+
+    monkeypatch.setattr(token_counts, "SAFE_CHARACTERS", 1)
+    count, random = _tokenizer().counter(), Random(2)
+    texts = ["".join(random.choices("  \n\n\xa0\xa0　\x1ca's.", k=12)) for _ in range(3000)]
+    assert list(map(count, texts)) == list(map(by_json, texts))
+
+
 def test_every_odd_row_has_a_length(spark):
     count = _tokenizer("byte_bpe_50k.json").counter()
     expected = [(doc_id, count(text or "")) for doc_id, text in ODD_ROWS]
