@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.llm import (
     chat,
+    conversation_repair,
     decontamination,
     exact_dedup,
+    filter_audit,
     language_id,
     licenses,
     mixing,
     near_dedup,
+    packing,
     token_counts,
+    token_ids,
     toxicity,
     warc,
 )
@@ -23,7 +27,8 @@ from rentyield.sources.workspace import materialize, materialize_alone, scratch_
 
 # A fixed quarter of the documents is never learned from, so that models can be judged on it.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 4 = 2, false)"
-DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
+DEFAULT_VOCABULARY = "byte_bpe_50k"
+END_ID = 1
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -31,7 +36,7 @@ def token_length_histogram(spark: SparkSession, data_dir: str, vocabulary: str |
 
     ``vocabulary`` is a tokenizer file; by default the byte-level one in the folder that TOKENIZER_DIR names.
     """
-    tokenizer = token_counts.load_tokenizer(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    tokenizer = _tokenizer(vocabulary, ".tiktoken")
     lengths = token_counts.encoded_lengths(read_table(spark, data_dir, "documents"), tokenizer)
     return token_counts.length_histogram(lengths)
 
@@ -106,6 +111,44 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.label_documents(licenses.scan_licenses(read_table(spark, data_dir, "documents")))
 
 
+def packed_pieces(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None, window: int = 2048, end_id: int = END_ID
+) -> DataFrame:
+    """Pack all documents into sequences that each have the corpus's mix of sources, and list the pieces.
+
+    ``ids_crc32`` is the checksum of a piece's ids. ``vocabulary`` is a ``.json`` tokenizer file.
+    """
+    packed = _pack(spark, data_dir, vocabulary, window, end_id)
+    return packed.selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "source"
+    )
+
+
+def training_sequences(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None, window: int = 2048, end_id: int = END_ID
+) -> DataFrame:
+    """Pack all documents as ``packed_pieces`` does, and give each sequence's ids, padded with ``end_id``."""
+    return packing.assemble_sequences(_pack(spark, data_dir, vocabulary, window, end_id), end_id, window)
+
+
+def conversation_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each conversation's structural faults, and give the cheapest edits that repair it."""
+    plan = conversation_repair.plan_repairs(read_table(spark, data_dir, "conversations"))
+    return conversation_repair.repair_report(plan)
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every conversation so that users and assistants take turns, and list the turns."""
+    plan = conversation_repair.plan_repairs(read_table(spark, data_dir, "conversations"))
+    return conversation_repair.repaired_turns(plan)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, by language, what each of five quality filters removes in every order of applying them."""
+    measured = filter_audit.measure_texts(read_table(spark, data_dir, "documents"))
+    return filter_audit.audit_filters(measured, read_table(spark, data_dir, "labels"))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The standard model: learned from the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
@@ -119,3 +162,15 @@ def plan_mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     numbered = with_earlier(sources, by=[], order=["source IS NULL", "source"], number=Earlier("sum", "1"))
     targets = mixing.source_targets(units, numbered.selectExpr("source", "number % 3 + 1 AS weight"))
     return mixing.balanced_sample(units, targets, seed)
+
+
+def _pack(spark: SparkSession, data_dir: str, vocabulary: str | None, window: int, end_id: int) -> DataFrame:
+    encoder = token_ids.id_encoder(_tokenizer(vocabulary, ".json"))
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), encoder, end_id, window)
+
+
+def _tokenizer(path: str | None, suffix: str) -> token_counts.Tokenizer:
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not path and not folder:
+        raise ValueError(f"pass a vocabulary file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}{suffix}")
+    return token_counts.load_tokenizer(path or os.path.join(folder, DEFAULT_VOCABULARY + suffix))
