@@ -9,8 +9,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentyield.functions.expressions import quoted
 from rentyield.operators.lookup import attach, is_small, pin
 from rentyield.operators.ordered import latest_rows
+from rentyield.sources.buckets import Bucketed, publish_bucketed, read_bucketed
 from rentyield.sources.store import Commit, commits, publish
 from rentyield.sources.workspace import materialize
 
@@ -26,7 +28,8 @@ class MergedTable:
 
     A merge writes only its own rows, so its cost follows the batch and not the table; readers pick
     the winners. After ``compact_after`` batches the winners are written out as a new base, which keeps
-    reads short. Files are sorted by key, so a read of a few keys skips most of their pages.
+    reads short. The base lies in buckets by key, so later batches are brought to it, however large they are,
+    and its own rows are not shuffled. Files are sorted by key, so a read of a few keys skips most of their pages.
     A delete is a winning row that says so. It has to stay, or an older row arriving late would
     bring the key back.
     """
@@ -40,7 +43,11 @@ class MergedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Store ``rows``, which hold each key once, as the table's first content unless it has some."""
         if not self.exists():
-            self._store_base(rows.withColumn(MERGE_NUMBER, F.lit(0)))
+            self.replace_with(rows)
+
+    def replace_with(self, rows: DataFrame) -> None:
+        """Make ``rows``, which hold each key once, the whole content. The names of earlier batches still count."""
+        self._store_base(rows.withColumn(MERGE_NUMBER, F.lit(0)))
 
     def merge(self, changes: DataFrame, batch: str) -> DataFrame:
         """Apply a batch whole or not at all, and return its stored rows. A batch name counts once."""
@@ -70,7 +77,7 @@ class MergedTable:
         return bool(commits(self.spark, self.folder))
 
     def _store_base(self, rows: DataFrame) -> None:
-        publish(rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key), self.folder, label=COMPACTED)
+        publish_bucketed(rows, self.folder, self.key, COMPACTED)
 
     def _winners(self, history: list[Commit], only: DataFrame | None = None, clustered: bool = False) -> DataFrame:
         if not history:
@@ -89,8 +96,23 @@ class MergedTable:
             if is_small(keys):
                 contested = attach(base, keys, self.key, "left_semi").union(changes)
                 return attach(base, keys, self.key, "left_anti").union(self._latest(contested))
+            # Batches that have outgrown the base would overfill its buckets, and are most of the shuffle anyway.
+            bucketed = read_bucketed(self.spark, first.path, stored.schema, self.key)
+            if bucketed and bucketed.has_room_for(keys.count()):
+                return self._overlay(bucketed, base, changes)
         return self._latest(stored.repartition(self.key[0]) if clustered else stored)
 
+    def _overlay(self, bucketed: Bucketed, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """The winners, found bucket by bucket. An equi-join matches no null, so such keys go with the changes."""
+        is_complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.key)
+        old = bucketed.rows.where(is_complete).alias("old")
+        new = bucketed.align(self._latest(changes.union(base.where(f"NOT ({is_complete})")))).alias("new")
+        same_key = " AND ".join(f"old.{quoted(name)} = new.{quoted(name)}" for name in self.key)
+        order = [*map(quoted, self.version), MERGE_NUMBER]
+        is_newer = " > ".join(f"struct({', '.join(f'{side}.{name}' for name in order)})" for side in ("new", "old"))
+        lasting = old.join(new, F.expr(f"{same_key} AND {is_newer}"), "left_anti")
+        return lasting.union(new.join(old, F.expr(f"{same_key} AND NOT {is_newer}"), "left_anti"))
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.key, [*self.version, MERGE_NUMBER])
 

@@ -32,7 +32,8 @@ def commits(spark: SparkSession, folder: str) -> list[Commit]:
     return sorted(finished)
 
 
-def _next_path(spark: SparkSession, folder: str, label: str) -> str:
+def next_path(spark: SparkSession, folder: str, label: str) -> str:
+    """Where the next write of a table goes."""
     if not label.replace("-", "").isalnum():
         raise ValueError(f"a label is made of letters, digits and hyphens, got {label!r}")
     number = max((commit.number for commit in commits(spark, folder)), default=0) + 1
@@ -48,7 +49,7 @@ def _write(frame: DataFrame, path: str, partition_by: Sequence[str]) -> DataFram
 
 def publish(frame: DataFrame, folder: str, partition_by: Sequence[str] = (), label: str = "full") -> DataFrame:
     """Write the next version of a table, whole or not at all, and return the stored rows."""
-    return _write(frame, _next_path(frame.sparkSession, folder, label), partition_by)
+    return _write(frame, next_path(frame.sparkSession, folder, label), partition_by)
 
 
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +81,7 @@ def publish_partitions(frame: DataFrame, folder: str, column: str, replaced: Seq
     Returns the whole table as it is afterwards.
     """
     spark = frame.sparkSession
-    path = _next_path(spark, folder, "partitions")
+    path = next_path(spark, folder, "partitions")
     for value in replaced:
         make_folder(spark, f"{path}/{column}={value}")
     _write(frame, path, [column])

@@ -106,6 +106,18 @@ def by_key(frame: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """The rows that each shuffle of a frame wrote when it was collected."""
+    counts, waiting = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        waiting += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return counts
+
+
 def assert_same_rows(frame: DataFrame, expected: Iterable[Record | tuple], tolerance: float = 1e-8) -> None:
     """Compare rows in any order, floats within a tolerance. Records must also agree in their columns."""
     expected = list(expected)
