@@ -1,9 +1,8 @@
 """Reading CSV files that each have a header of their own, in one scan and without Python per record.
 
-Spark's CSV reader applies one column order to all files and pads short records unseen, so it is only
-asked where records end: held against a one-column schema, every record is malformed and comes back
-as its own text. That text is stored, and SQL then splits it by each file's header on all executors,
-however few and large the files were.
+Spark's CSV reader applies one column order to all files, pads short records unseen, and leaves a file with
+quoted line breaks to one task. So the records are found by ``csv_splits`` and stored as text, and SQL then
+splits them by each file's header on all executors, however few and large the files were.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rentyield.functions.expressions import array, named, text
 from rentyield.operators.lookup import attach, pin
+from rentyield.sources.csv_splits import QUOTED, scan_records
 from rentyield.sources.filesystem import open_storage
 from rentyield.sources.landing import CsvFiles
 from rentyield.sources.workspace import materialize
@@ -23,11 +23,6 @@ from rentyield.sources.workspace import materialize
 # More different column names than this mean that records were taken for headers.
 MAX_COLUMNS = 10_000
 
-# Only LF ends a record. The CR of a CRLF is taken off afterwards, and any other CR is text.
-_READER_OPTIONS = {"multiLine": True, "lineSep": "\n", "escape": '"', "columnNameOfCorruptRecord": "record"}
-# A quote opens a quoted stretch only at the start of a field.
-_QUOTED = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"'
-
 
 @dataclass(frozen=True)
 class CsvRecords:
@@ -55,8 +50,8 @@ class CsvRecords:
         layouts = files.selectExpr("* EXCEPT (header)", "size(header) AS header_width", f"{positions} AS positions")
         return (
             attach(self.lines, layouts, ["uri"], "inner")
-            .where("line > header_line")
-            .selectExpr("*", "line - header_line AS record_no", "width - header_width AS surplus")
+            .where("line > 1")
+            .selectExpr("*", "line - 1 AS record_no", "width - header_width AS surplus")
             .selectExpr("*", f"{_split('record')} AS cells")
             .selectExpr("*", f"transform(positions, at -> {_unquoted('get(cells, at)')}) AS fields")
         )
@@ -65,14 +60,14 @@ class CsvRecords:
 def read_records(files: CsvFiles) -> CsvRecords:
     """Read every file once. A gzip file that does not unzip to its end gives no records at all."""
     try:
-        lines, damaged = _store_lines(files, []), []
+        lines, damaged = scan_records(files), []
     except Py4JJavaError:
         damaged = [row.uri for row in files.listing.select("uri").mapInArrow(_damaged_files, "uri string").collect()]
         if not damaged:
             raise
-        lines = _store_lines(files, damaged)
-    firsts = lines.groupBy("uri").agg(*named(first="min(struct(line, record))", most_fields="max(width)"))
-    header = named(header_line="first.line", header=f"transform({_split('first.record')}, name -> {_unquoted('name')})")
+        lines = scan_records(files, damaged)
+    firsts = lines.groupBy("uri").agg(*named(first="max(if(line = 1, record, NULL))", most_fields="max(width)"))
+    header = named(header=f"transform({_split('first')}, name -> {_unquoted('name')})")
     headers = files.listing.join(firsts.select("uri", "most_fields", *header), "uri", "left")
     return CsvRecords(pin(materialize(headers.withColumn("damaged", F.col("uri").isin(damaged)))), lines)
 
@@ -96,21 +91,6 @@ def column_names(files: DataFrame) -> list[str]:
     return [row.name for row in sorted(names, key=lambda row: (row.position, row.name))]
 
 
-def _store_lines(files: CsvFiles, skipped: list[str]) -> DataFrame:
-    """The non-empty records and their ``width`` in fields. One task reads a file, so ``line`` counts through it."""
-    reader = files.listing.sparkSession.read.schema("only_field string, record string")
-    scanned = reader.options(**_READER_OPTIONS, **files.options).csv(files.locations).select("*", "_metadata.file_path")
-    requoted = f"""concat('"', replace({_without_cr("nvl(only_field, '')")}, '"', '""'), '"')"""
-    bare = f"""if(contains(record, '"'), regexp_replace(record, {text(_QUOTED)}, ''), record)"""
-    return materialize(
-        scanned.where(~F.col("file_path").isin(skipped))
-        .where(r"record IS NOT NULL OR only_field IS DISTINCT FROM '\r'")
-        .selectExpr("file_path AS uri", f"nvl({_without_cr('record')}, {requoted}) AS record")
-        .selectExpr("*", "monotonically_increasing_id() AS line", f"{bare} AS bare")
-        .selectExpr("* EXCEPT (bare)", "octet_length(bare) - octet_length(replace(bare, ',')) + 1 AS width")
-    )
-
-
 def _damaged_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def is_damaged(uri: str) -> bool:
         storage, path = open_storage(uri)
@@ -130,12 +110,8 @@ def _strings(names: Sequence[str]) -> str:
     return f"CAST({array(map(text, names))} AS ARRAY<STRING>)"
 
 
-def _without_cr(line: str) -> str:
-    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
-
-
 def _split(record: str) -> str:
-    with_quotes = f"regexp_extract_all({record} || ',', {text(f'((?:{_QUOTED})?+[^,]*+),')})"
+    with_quotes = f"regexp_extract_all({record} || ',', {text(f'((?:{QUOTED})?+[^,]*+),')})"
     return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
 
 

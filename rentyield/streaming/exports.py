@@ -1,42 +1,84 @@
-"""Loading listing exports as they land."""
+"""Loading listing exports as they land, and taking back those that are corrected or withdrawn."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentyield.operators.lookup import attach
+from rentyield.operators.ordered import latest_rows
 from rentyield.plans.ingest import land_listing_files
 from rentyield.schema import FEATURES
+from rentyield.session import side_by_side
 from rentyield.sources import listing_files
 from rentyield.sources.csv_records import read_records
-from rentyield.sources.landing import files_of_batch, watch_files
+from rentyield.sources.landing import files_of_batch, read_files, watch_files
 from rentyield.sources.merged_table import MergedTable
-from rentyield.sources.workspace import job_folder
+from rentyield.sources.store import commits, publish
+from rentyield.sources.workspace import job_folder, materialize
 from rentyield.streaming.runner import DEFAULT_BATCHES, catch_up, files_per_batch
 
+RECORD_ORDER = ["landed_at", "file_id", "modified_at", "path", "record_no"]
+
 
 def stream_listing_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Land the archived listing exports, take them in batch by batch and keep each listing's newest record."""
+    """Land the archived listing exports, take them in batch by batch and keep each listing's newest record.
+
+    When the archive has corrected or lost a file since an earlier run, the records of the old body stop counting.
+    """
     folder = job_folder(spark, output_dir, "stream_listing_files")
-    (listing_dir,) = land_listing_files(spark, data_dir, folder).locations
-    return follow_listing_folder(spark, listing_dir, folder, batches)
+    landed = land_listing_files(spark, data_dir, folder)
+    return _follow(spark, landed.locations[0], folder, batches, counting=landed.listing)
 
 
 def follow_listing_folder(
-    spark: SparkSession, listing_dir: str, output_dir: str, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    listing_dir: str,
+    output_dir: str,
+    batches: int = DEFAULT_BATCHES,
+    retract_removed: bool = False,
 ) -> DataFrame:
     """Merge the files of a landing folder that have not been loaded yet into ``newest_listings``.
 
     The file that landed last wins, and within a file the last record. Records without an id are
     dropped. Rejected files and skipped records replace nothing and are kept in ``listing_rejects``.
+
+    With ``retract_removed``, a loaded file stops counting while it is not in the folder, and is listed in
+    ``retracted_files``. What it had replaced comes back from ``file_records``, which keeps every file's records.
     """
-    order = ["landed_at", "file_id", "modified_at", "path", "record_no"]
-    newest = MergedTable(spark, f"{output_dir}/newest_listings", ["id"], order)
-    rejects = MergedTable(spark, f"{output_dir}/listing_rejects", ["path", "record_no"])
+    counting = read_files(spark, listing_dir).listing if retract_removed else None
+    return _follow(spark, listing_dir, output_dir, batches, counting)
+
+
+def _follow(spark: SparkSession, listing_dir: str, folder: str, batches: int, counting: DataFrame | None) -> DataFrame:
+    newest = MergedTable(spark, f"{folder}/newest_listings", ["id"], RECORD_ORDER)
+    by_file = MergedTable(spark, f"{folder}/file_records", ["id", "path"], ["record_no"])
+    rejects = MergedTable(spark, f"{folder}/listing_rejects", ["path", "record_no"])
+    loaded = MergedTable(spark, f"{folder}/loaded_files", ["path"])
 
     def handle(files: DataFrame, name: str) -> None:
         records = read_records(files_of_batch(files))
-        rejects.merge(listing_files.rejects(records), name)
-        newest.merge(listing_files.listings(records, *order).where("id IS NOT NULL"), name)
+        listings = listing_files.listings(records, *RECORD_ORDER).where("id IS NOT NULL")
+        side_by_side(
+            spark,
+            lambda: loaded.merge(records.headers.select("path"), name),
+            lambda: rejects.merge(listing_files.rejects(records), name),
+            lambda: newest.merge(by_file.merge(listings, name), name),
+        )
 
-    catch_up(watch_files(spark, listing_dir, files_per_batch(spark, listing_dir, batches)), output_dir, handle)
+    catch_up(watch_files(spark, listing_dir, files_per_batch(spark, listing_dir, batches)), folder, handle)
+    if counting is not None:
+        _retract(materialize(loaded.read().join(counting, "path", "left_anti")), by_file, newest, folder)
     return newest.read().select("id", "file_id", "title", *FEATURES)
+
+
+def _retract(gone: DataFrame, by_file: MergedTable, newest: MergedTable, folder: str) -> None:
+    """Choose the winners anew without the files that are ``gone``, unless that was last done for these very files."""
+    log = f"{folder}/retracted_files"
+    files, label = gone.selectExpr("count(*)", "hex(xxhash64(count(*), bit_xor(xxhash64(path))))").first()
+    history = commits(gone.sparkSession, log)
+    if history[-1].label != label if history else files:
+        # If the job stops half way, the next run finds this label and starts over, whatever is gone by then.
+        publish(gone, log, label="pending")
+        counted = attach(by_file.read(), gone, ["path"], "left_anti")
+        newest.replace_with(materialize(latest_rows(counted, newest.key, newest.version)))
+        publish(gone, log, label=label)

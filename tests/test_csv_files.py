@@ -16,10 +16,12 @@ from rentyield.plans import ingest, profiles
 from rentyield.plans.analysis_sql import STAGES, place
 from rentyield.plans.profiles_sql import SUMMARIZE_INPUTS
 from rentyield.schema import FEATURES
-from rentyield.sources import csv_records
+from rentyield.session import unless_set
+from rentyield.sources import csv_records, csv_splits, listing_files
 from rentyield.sources.any_csv import read_csv
 from rentyield.sources.landing import read_files
 from rentyield.sources.store import commits, read_published
+from rentyield.sources.workspace import materialize
 from rentyield.streaming import exports
 from tests.support import MONTH_COLUMNS, MONTHS, assert_same_rows, by_key, features, query, records_of, write_tables
 
@@ -118,9 +120,24 @@ def test_listings_survive_the_trip_through_files(spark, odd_dir, tmp_path):
     assert_same_rows(loaded, expected, tolerance=0)
 
 
-def test_fields_survive_any_quoting_and_line_ends(spark, tmp_path, monkeypatch):
-    # A tiny buffer makes most records straddle one of its ends.
-    monkeypatch.setitem(csv_records._READER_OPTIONS, "inputBufferSize", 7)
+def _read_in_splits(spark, folder, monkeypatch, split_bytes):
+    """The records of a folder, and its lines as the scan stored them. Only that scan has splits of this size."""
+    settings = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}
+    stored = []
+
+    def store(frame):
+        with unless_set(spark, {} if stored else settings):
+            stored.append(materialize(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(csv_splits, "materialize", store)
+    return csv_records.read_records(read_files(spark, str(folder))), stored[0]
+
+
+@pytest.mark.parametrize(("split_bytes", "chunk_lines"), [(7, 1000), (10_000, 2)])
+def test_fields_survive_any_quoting_and_line_ends(spark, tmp_path, monkeypatch, split_bytes, chunk_lines):
+    # Tiny splits or chunks make most records straddle one of their ends.
+    monkeypatch.setattr(csv_splits, "CHUNK_LINES", chunk_lines)
     random, expected = Random(6), []
 
     def written(field):
@@ -135,11 +152,32 @@ def test_fields_survive_any_quoting_and_line_ends(spark, tmp_path, monkeypatch):
             body += random.choice(["\n", "\r\n", "\n\r\n\n"]) + ",".join(map(written, fields))
             expected.append((file, number, width - 3, [*fields, None][:3]))
         (tmp_path / f"file_{file}.csv").write_bytes((body + random.choice(["", "\n", "\r\n"])).encode())
-    content = csv_records.read_records(read_files(spark, str(tmp_path)))
+    content = _read_in_splits(spark, tmp_path, monkeypatch, split_bytes)[0]
     records = content.records(content.headers, csv_records.positions_of(['a "b"\n', "c", "d"]))
     assert_same_rows(records.select("file_id", "record_no", "surplus", "fields"), expected)
 
 
+def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, odd_dir, tmp_path, monkeypatch):
+    listings = query(odd_dir, "FROM listings")
+    # Whole splits lie inside this title, and look like records.
+    listings[400]["title"] = f"{HEADER}\n" + f'7,"not a record",$1{REST}\n\n' * 1000
+    (tmp_path / "all.csv").write_bytes(_as_csv(COLUMNS, ([row[name] for name in COLUMNS] for row in listings)).encode())
+    content, lines = _read_in_splits(spark, tmp_path, monkeypatch, split_bytes=3000)
+    assert lines.selectExpr("shiftright(serial, 33) AS task").distinct().count() >= 7
+    expected = [{"record_no": number} | _as_loaded(row) for number, row in enumerate(listings, 1)]
+    assert_same_rows(listing_files.listings(content, "record_no"), expected, tolerance=0)
+
+
+def test_a_million_fields_cost_only_their_record_or_their_release(spark, tmp_path):
+    wide = ["," * 1_000_000, '"a",' * 1_000_000 + '"b\nc"']
+    releases = [f"RegionName,City,2017-01\n1,X,5{surplus}" for surplus in ("", *(f",{record}" for record in wide))]
+    export = "\n".join([HEADER, "1,before", *wide, "2,after"])
+    data_dir = write_tables(tmp_path, listing_files=_archive([export]), home_value_files=_archive(releases))
+    assert by_key(ingest.load_listing_files(spark, data_dir), "id", "title") == {1: "before", 2: "after"}
+    assert_same_rows(ingest.audit_listing_files(spark, data_dir), [(1, "ok", None, 4, 2, 2, 2, None)])
+    assert_same_rows(ingest.load_home_value_files(spark, data_dir), [(1, 1, "X", "2017-01", 5)])
+
+
 def test_a_lone_carriage_return_is_text(spark, tmp_path):
     data_dir = write_tables(tmp_path, listing_files=_archive([f"{HEADER}\r\n1,a\rb,$5{REST}\r\n"]))
     assert_same_rows(ingest.load_listing_files(spark, data_dir).select("id", "title", "price"), [(1, "a\rb", "$5")])
@@ -307,3 +345,29 @@ def test_the_newest_record_of_each_listing_wins(spark, tmp_path):
     assert by_key(newest, "id", "title") == expected | {5: "new"}
     (added,) = commits(spark, f"{output_dir}/newest_listings")[len(finished) :]
     assert {row["file_id"] for row in records_of(spark.read.parquet(added.path))} == {5}
+
+
+def test_a_corrected_file_takes_back_its_records_and_restores_what_they_replaced(spark, tmp_path):
+    def newest(*bodies):
+        data_dir = write_tables(tmp_path, listing_files=_archive([f"{HEADER}\n{body}" for body in bodies]))
+        return by_key(exports.stream_listing_files(spark, data_dir, f"{tmp_path}/out", batches=1), "id", "title")
+
+    assert newest("3,old", "1,wrong\n3,wrong\n999,wrong") == {1: "wrong", 3: "wrong", 999: "wrong"}
+    assert newest("3,old", "1,right\n2,right") == {1: "right", 2: "right", 3: "old"}
+    written = commits(spark, f"{tmp_path}/out/newest_listings")
+    assert newest("3,old", "1,right\n2,right")[3] == "old"
+    assert commits(spark, f"{tmp_path}/out/newest_listings") == written
+    assert newest("3,old", "1,wrong\n3,wrong\n999,wrong") == {1: "wrong", 3: "wrong", 999: "wrong"}
+
+
+def test_a_removed_file_is_retracted_only_on_request(spark, tmp_path):
+    def newest(**options):
+        result = exports.follow_listing_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", batches=1, **options)
+        return sorted(by_key(result, "id", "title"))
+
+    (tmp_path / "in").mkdir()
+    for number in (1, 2):
+        (tmp_path / "in" / f"{number}.csv").write_text(f"{HEADER}\n{number},flat")
+    assert newest() == [1, 2]
+    (tmp_path / "in" / "2.csv").unlink()
+    assert (newest(), newest(retract_removed=True)) == ([1, 2], [1])
