@@ -8,6 +8,7 @@ from rentyield.functions.parsing import without_nan
 from rentyield.functions.pricing import internal_rate
 from rentyield.operators.lookup import attach
 from rentyield.operators.ordered import Earlier, first_rows, with_earlier
+from rentyield.operators.portfolio import choose_portfolio
 from rentyield.operators.quantiles import Quantile, exact_quantiles, summarize
 from rentyield.operators.ranking import comparable
 from rentyield.plans.analysis import listing_metrics
@@ -114,3 +115,19 @@ def listing_irr(spark: SparkSession, data_dir: str, assumptions: Assumptions = D
     flows = listing_metrics(spark, data_dir, assumptions).where(WORTH_BUYING).withColumns(per_dollar)
     irr = internal_rate("income", "resale", years)
     return flows.selectExpr("id", "zip", "est_cost * resale AS resale_value", f"{irr} AS irr")
+
+
+def budget_portfolio(
+    spark: SparkSession,
+    data_dir: str,
+    assumptions: Assumptions = DEFAULTS,
+    budget: float = 250_000_000,
+    per_zip: int = 3,
+) -> DataFrame:
+    """Choose the homes to buy for the most revenue within a budget and a limit per zip code.
+
+    ``upper_bound`` is what the best choice would earn if homes could be bought in part. The ``chosen`` ones fall short
+    of it by at most one home's revenue, and leave no room for another.
+    """
+    offers = listing_metrics(spark, data_dir, assumptions).where(f"zip IS NOT NULL AND {WORTH_BUYING}")
+    return choose_portfolio(materialize(offers.select("id", "zip", "est_cost", "est_yearly_revenue")), budget, per_zip)
