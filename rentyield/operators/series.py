@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rentyield.functions.expressions import array, computed, named, quoted, rows, text
@@ -111,5 +113,10 @@ def city_series(home_values: DataFrame, city: str, keep: Sequence[str] = ()) ->
     return MonthlySeries.from_wide(of_city, [*keep, "zip"])
 
 
+def as_matrix(arrays: pa.Array) -> np.ndarray:
+    """One or more series of a batch as the rows of a matrix, with NaN for null."""
+    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
+
+
 def _labels(months: Sequence[str]) -> str:
     return f"CAST({array(map(text, months))} AS ARRAY<STRING>)"
