@@ -13,6 +13,9 @@ POSITION = {
     "z": f"{EARTH_RADIUS_M} * sin(radians(latitude))",
 }
 
+# A point of a flat plane in whole millionths of a degree, where geometry is exact.
+FLAT_POINT = {"x": "floor(longitude * 1e6 + 0.5D)", "y": "floor(latitude * 1e6 + 0.5D)"}
+
 
 def grid_cell(cells_per_degree: int) -> dict[str, str]:
     """``cell_y`` and ``cell_x`` on a square grid of degrees."""
