@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, Nume
 
 from rentyield.functions.expressions import array, computed, named, over, quoted, rows, text
 from rentyield.functions.parsing import without_nan
+from rentyield.operators.itemsets import closed_sets
 from rentyield.operators.lookup import attach
 from rentyield.operators.ordered import Earlier, with_earlier
 from rentyield.operators.quantiles import Quantile, exact_quantiles
@@ -53,12 +54,30 @@ def missing_values(frame: DataFrame) -> DataFrame:
     return _presence(frame).selectExpr("* EXCEPT (n_rows)", place)
 
 
-def _presence(frame: DataFrame) -> DataFrame:
+def missing_together(frame: DataFrame, min_share: float) -> DataFrame:
+    """The sets of two or more columns that at least ``min_share`` of the rows all miss, and no larger set as often.
+
+    ``missing_count`` counts the rows that miss them, and ``only_count`` those of them that miss nothing else.
+    """
+    absences = {column: f"{value} IS NULL" for column, value in _present_values(frame).items()}
+    groups = closed_sets(frame, absences, min_share).where("size(members) > 1")
+    return groups.selectExpr(
+        "array_join(members, ',') AS column_names",
+        "size(members) AS n_columns",
+        "support AS missing_count",
+        "share * 100 AS missing_perc",
+        "only AS only_count",
+    )
+
+
+def _present_values(frame: DataFrame) -> dict[str, str]:
+    """For each column, a formula that is null just where its cell is missing."""
     floating = columns_of(frame, FloatType, DoubleType)
-    counts = [
-        (text(column), f"count({without_nan(quoted(column)) if column in floating else quoted(column)})")
-        for column in frame.columns
-    ]
+    return {column: without_nan(quoted(column)) if column in floating else quoted(column) for column in frame.columns}
+
+
+def _presence(frame: DataFrame) -> DataFrame:
+    counts = [(text(column), f"count({value})") for column, value in _present_values(frame).items()]
     return frame.selectExpr("count(*) AS n_rows", rows(counts, "column_name", "present")).selectExpr(
         "column_name",
         "n_rows",

@@ -76,6 +76,16 @@ def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.stack_tables(profiles)
 
 
+def columns_missing_together(spark: SparkSession, data_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Find the groups of columns that often go missing together in both inputs, which counts per column hide."""
+
+    def groups(name: str) -> DataFrame:
+        return profiling.missing_together(read_table(spark, data_dir, name), min_share)
+
+    found = side_by_side(spark, *(partial(groups, name) for name in ANALYSIS_INPUTS))
+    return profiling.stack_tables(dict(zip(ANALYSIS_INPUTS, found, strict=True)))
+
+
 def profile_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size of each raw table and its number of columns by type."""
     censuses = {name: profiling.type_census(read_table(spark, data_dir, name)) for name in RAW_TABLES}
