@@ -1,6 +1,8 @@
 """What a listing earns and what that is worth."""
 
+import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from rentyield.functions.expressions import number
 from rentyield.schema import TIERS
@@ -39,3 +41,15 @@ def internal_rate(income: str, resale: str, years: int) -> str:
     start = f"least(1 / {income}, pow({income} + {resale}, -1 / {years}))"
     step = f"d - ({value} * d - 1) / ({slope})"
     return f"1 / aggregate(sequence(1, {NEWTON_STEPS}), {start}, (d, attempt) -> {step}) - 1"
+
+
+def amortization(yearly_rate: float, years: int) -> list[tuple[float, float, float]]:
+    """For each year of a loan of 1 with equal payments at each month's end: opening balance, interest and principal."""
+    monthly = yearly_rate / 12
+
+    def worth(payments: int) -> float:
+        return -math.expm1(-payments * math.log1p(monthly)) / monthly if monthly else payments
+
+    payment = 1 / worth(12 * years)
+    balances = [worth(12 * left) / worth(12 * years) for left in range(years, -1, -1)]
+    return [(owed, max(12 * payment - (owed - left), 0), owed - left) for owed, left in pairwise(balances)]

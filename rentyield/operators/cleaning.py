@@ -16,6 +16,7 @@ _PARSED_FEATURES = {
     **{column: money(column) for column in PRICES},
     **{column: column for column in HORIZONS},
 }
+CLEANED_COLUMNS = list(_PARSED_FEATURES)
 
 
 def parse_features(listings: DataFrame, keep: Sequence[str] = ("id",)) -> DataFrame:

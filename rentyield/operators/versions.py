@@ -10,6 +10,7 @@ from rentyield.sources.merged_table import MergedTable
 
 BLOCK_MONTH = ["block_id", "value_month"]
 NOTICE_ORDER = ["published_at", "revision_id"]
+VISIT_ORDER = ["version_at", "scrape_id"]
 
 
 def listing_versions(spark: SparkSession, folder: str, snapshot: DataFrame) -> MergedTable:
@@ -17,12 +18,17 @@ def listing_versions(spark: SparkSession, folder: str, snapshot: DataFrame) -> M
 
     The latest visit wins. At equal times the greater ``scrape_id`` does, and the snapshot has none.
     """
-    table = MergedTable(spark, folder, ["id"], ["version_at", "scrape_id"])
-    identity = ["id", "last_scraped AS version_at", "bigint(NULL) AS scrape_id", "false AS delisted"]
-    table.start_from(snapshot.selectExpr(*identity, *FEATURES))
+    table = MergedTable(spark, folder, ["id"], VISIT_ORDER)
+    table.start_from(snapshot_as_versions(snapshot))
     return table
 
 
+def snapshot_as_versions(snapshot: DataFrame) -> DataFrame:
+    """The snapshot in the shape that ``listing_versions`` takes."""
+    identity = ["id", "last_scraped AS version_at", "bigint(NULL) AS scrape_id", "false AS delisted"]
+    return snapshot.selectExpr(*identity, *FEATURES)
+
+
 def scrapes_as_versions(scrapes: DataFrame) -> DataFrame:
     """Visits in the shape that ``listing_versions`` takes."""
     return scrapes.selectExpr("listing_id AS id", "scraped_at AS version_at", "scrape_id", "delisted", *FEATURES)

@@ -14,7 +14,7 @@ from rentyield.assumptions import DEFAULTS, Assumptions, Band
 from rentyield.functions.expressions import quoted
 from rentyield.operators.availability import annualize, mark_kept
 from rentyield.operators.bands import band_bounds, flag_prices
-from rentyield.operators.cleaning import clean
+from rentyield.operators.cleaning import CLEANED_COLUMNS, clean
 from rentyield.operators.floor_area import fill_area, rent_rates
 from rentyield.operators.lookup import attach, pin
 from rentyield.operators.quantiles import QuantileMethod, exact_quantiles
@@ -118,7 +118,7 @@ class Analysis:
         """
         others = [name for name in listings.columns if name not in FEATURES]
         read = {name: quoted(name) for step in self.steps for name in (others if step.reads is None else step.reads)}
-        carried = [*keep, *(column for name, column in read.items() if name not in keep)]
+        carried = [*keep, *(column for name, column in read.items() if name not in [*keep, *CLEANED_COLUMNS])]
         cleaned = self._after("cleaning", clean(listings, carried, self.assumptions.bedrooms))
         return materialize(cleaned if keep or self.steps else cleaned.drop("zipcode", "latitude", "longitude"))
 

@@ -1,4 +1,4 @@
-"""The analysis's three rules of thumb, tested where the true answer is known."""
+"""The analysis's rules of thumb, tested where the true answer is known."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +13,13 @@ from rentyield.operators.lookup import attach
 from rentyield.operators.ordered import latest_rows
 from rentyield.operators.quantiles import Quantile, summarize
 from rentyield.operators.versions import BLOCK_MONTH, NOTICE_ORDER, valid_notices
+from rentyield.plans.analysis import Analysis
 from rentyield.plans.block_values import block_series
-from rentyield.schema import HORIZONS, REVISIONS
+from rentyield.plans.occupancy import counted_nights
+from rentyield.schema import HORIZONS, REVISIONS, SCRAPES
+from rentyield.sources.store import publish
 from rentyield.sources.tables import read_feed, read_table
-from rentyield.sources.workspace import materialize
+from rentyield.sources.workspace import job_folder, materialize
 
 _ERROR_SIZES = {"mean_abs_error": "avg(abs(error))", "rmse": "sqrt(avg(error * error))"}
 
@@ -82,3 +85,37 @@ def projection_backtest(spark: SparkSession, data_dir: str, assumptions: Assumpt
         median_abs_error=Quantile("abs(error)"),
         flat_median_abs_error=Quantile("abs(flat_error)"),
     )
+
+
+def booked_revenue_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, assumptions: Assumptions = DEFAULTS
+) -> DataFrame:
+    """Compare estimated yearly revenue with what the listings' calendars imply, by borough and valid price tiers.
+
+    A listing's implied revenue is a year of what it earned per counted night in the feed. One that earned nothing is
+    ``unbooked``: it has an error but no ratio. Stores each listing's two figures in ``compared_revenue``.
+    """
+    analysis, folder = Analysis(assumptions), job_folder(spark, output_dir, "booked_revenue_backtest")
+    estimated = analysis.revenue(analysis.clean(read_table(spark, data_dir, "listings")))
+    earned = named(nights="sum(covered)", implied_revenue=f"sum(covered * booked * price) / nights * {DAYS_PER_YEAR}")
+    visits = counted_nights(read_feed(spark, data_dir, SCRAPES)).selectExpr("*", "datediff(until, day) AS covered")
+    pairs = estimated.join(visits.groupBy(*named(id="listing_id")).agg(*earned), "id").selectExpr(
+        "id",
+        "borough",
+        "price_mask",
+        "nights",
+        "est_yearly_revenue",
+        "implied_revenue",
+        "est_yearly_revenue - implied_revenue AS error",
+        "try_divide(est_yearly_revenue, implied_revenue) AS ratio",
+    )
+    return summarize(
+        publish(pairs, f"{folder}/compared_revenue"),
+        ["borough", "price_mask"],
+        n="count(*)",
+        nights="sum(nights)",
+        unbooked="count_if(ratio IS NULL)",
+        median_ratio=Quantile("ratio"),
+        mean_error="avg(error)",
+        **_ERROR_SIZES,
+    )

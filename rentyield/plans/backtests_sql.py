@@ -3,6 +3,7 @@
 from rentyield.plans.analysis_sql import AVAILABILITIES, STAGES, bounds, month_index, valid
 from rentyield.plans.block_values_sql import PROJECT_BLOCK_VALUES
 from rentyield.plans.merges_sql import MERGE_VALUE_REVISIONS
+from rentyield.plans.occupancy_sql import COUNTED_NIGHTS
 
 AREA_IMPUTATION_BACKTEST = f"""{STAGES},
 estimates AS (
@@ -33,3 +34,12 @@ WITH pairs AS (
 SELECT city, horizon, count(*) AS n, avg(miss) AS mean_error, median(abs(miss)) AS median_abs_error,
        median(abs(flat_miss)) AS flat_median_abs_error
 FROM pairs WHERE miss IS NOT NULL GROUP BY ALL"""
+
+BOOKED_REVENUE_BACKTEST = f"""{STAGES},
+earned AS (
+    SELECT listing_id AS id, count(*) AS counted, avg(booked * price) * 365 AS implied
+    FROM ({COUNTED_NIGHTS}) GROUP BY listing_id)
+SELECT borough, price_mask, count(*) AS n, sum(counted)::BIGINT AS nights, count(*) FILTER (implied = 0) AS unbooked,
+       median(est_yearly_revenue / nullif(implied, 0)) AS median_ratio, avg(est_yearly_revenue - implied) AS mean_error,
+       avg(abs(est_yearly_revenue - implied)) AS mean_abs_error, sqrt(avg(pow(est_yearly_revenue - implied, 2))) AS rmse
+FROM revenue JOIN earned USING (id) GROUP BY borough, price_mask"""

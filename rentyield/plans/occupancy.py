@@ -13,14 +13,13 @@ from rentyield.sources.workspace import materialize
 NIGHTS_SEEN = HORIZONS["availability_30"]
 
 
-def monthly_booked_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each zip code's occupancy, nightly rate and revenue month by month from the visited calendars.
+def counted_nights(scrapes: DataFrame) -> DataFrame:
+    """The visits whose calendars count: each has the nights from ``day`` up to ``until`` ``booked`` at its ``price``.
 
     A listing's last visit of a day speaks for the next 30 nights, or until its next such visit, and each of
     them is booked by the share of the 30 that were not free. A calendar that is closed all year counts for
     nothing. One row per day is left of a listing before its visits are put in order, so none is large.
     """
-    scrapes = read_feed(spark, data_dir, SCRAPES)
     is_open = f"NOT delisted AND price > 0 AND availability_30 BETWEEN 0 AND {NIGHTS_SEEN} AND availability_365 > 0"
     visits = parse_features(scrapes, ["listing_id", "scrape_id", "scraped_at", "delisted"]).selectExpr(
         "listing_id",
@@ -31,6 +30,18 @@ def monthly_booked_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         "price",
         f"1 - availability_30 / {NIGHTS_SEEN} AS booked",
     )
+    return (
+        latest_rows(visits, ["listing_id", "day"], ["scraped_at", "scrape_id"])
+        .selectExpr("*", f"least(day + {NIGHTS_SEEN}, lead(day) {over(['listing_id'], ['day'])}) AS until")
+        .where("zip IS NOT NULL")
+    )
+
+
+def monthly_booked_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each zip code's occupancy, nightly rate and revenue month by month from the visited calendars.
+
+    ``counted_nights`` says which nights a visit speaks for.
+    """
     totals = named(
         listings="count(DISTINCT listing_id)",
         nights="sum(covered)",
@@ -38,9 +49,7 @@ def monthly_booked_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         revenue="sum(covered * booked * price)",
     )
     return (
-        latest_rows(visits, ["listing_id", "day"], ["scraped_at", "scrape_id"])
-        .selectExpr("*", f"least(day + {NIGHTS_SEEN}, lead(day) {over(['listing_id'], ['day'])}) AS until")
-        .where("zip IS NOT NULL")
+        counted_nights(read_feed(spark, data_dir, SCRAPES))
         .selectExpr("*", "explode(sequence(trunc(day, 'month'), until - 1, INTERVAL 1 MONTH)) AS month")
         .selectExpr("*", "datediff(least(until, add_months(month, 1)), greatest(day, month)) AS covered")
         .groupBy("zip", *named(stay_month="date_format(month, 'yyyy-MM')"))

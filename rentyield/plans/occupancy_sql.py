@@ -2,20 +2,22 @@
 
 from rentyield.plans.analysis_sql import SCRAPES
 
-MONTHLY_BOOKED_REVENUE = f"""
+COUNTED_NIGHTS = f"""
 WITH kept AS (
     SELECT *, scraped_at::DATE AS visit_day FROM {SCRAPES}
     QUALIFY row_number() OVER (PARTITION BY listing_id, visit_day ORDER BY scraped_at DESC, scrape_id DESC) = 1),
 followed AS (SELECT *, lead(visit_day) OVER (PARTITION BY listing_id ORDER BY visit_day) AS next_day FROM kept),
 calendar AS (
     SELECT *, visit_day + ahead::INTEGER AS night, 1 - availability_30 / 30 AS booked FROM followed, range(30) r(ahead))
+SELECT * FROM calendar
+WHERE (next_day IS NULL OR night < next_day) AND NOT delisted AND zip IS NOT NULL AND price > 0
+  AND availability_30 BETWEEN 0 AND 30 AND availability_365 > 0"""
+
+MONTHLY_BOOKED_REVENUE = f"""
 SELECT zip, strftime(night, '%Y-%m') AS stay_month, count(DISTINCT listing_id) AS listings, count(*) AS nights,
        sum(booked) AS booked_nights, sum(booked * price) AS revenue, booked_nights / nights AS occupancy,
        revenue / nullif(booked_nights, 0) AS nightly_rate
-FROM calendar
-WHERE (next_day IS NULL OR night < next_day) AND NOT delisted AND zip IS NOT NULL AND price > 0
-  AND availability_30 BETWEEN 0 AND 30 AND availability_365 > 0
-GROUP BY zip, stay_month"""
+FROM ({COUNTED_NIGHTS}) GROUP BY zip, stay_month"""
 
 LISTING_SURVIVAL = f"""
 WITH visits AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.assumptions import DEFAULTS, Assumptions
 from rentyield.functions.expressions import computed, named, number, over, rows
-from rentyield.functions.pricing import blended
+from rentyield.functions.pricing import amortization, blended
 from rentyield.operators.lookup import attach
 from rentyield.operators.ordered import latest_rows
 from rentyield.operators.quantiles import Quantile, summarize
@@ -57,6 +57,38 @@ def net_investment_metrics(
     return publish(net.select(*gross, *figures), f"{folder}/net_metrics")
 
 
+def mortgage_cash_flow(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    assumptions: Assumptions = DEFAULTS,
+    down_share: float = 0.25,
+    interest_rate: float = 0.04,
+    term_years: int = 30,
+) -> DataFrame:
+    """Give each listing's cash flow and return on equity in every year of a loan that pays for most of it.
+
+    The buyer puts down ``down_share`` of the cost and repays the rest in equal monthly payments. Income and cost
+    are those of ``net_investment_metrics``, whose tables are stored, and stay the same. Returns are percentages.
+    """
+    if not 0 < down_share <= 1 or not 0 <= interest_rate <= 1 or not 1 <= term_years <= 100:
+        raise ValueError("the down share lies in (0, 1], the yearly rate in [0, 1] and the term in 1 to 100 years")
+    years = [(year, *map(number, shares)) for year, shares in enumerate(amortization(interest_rate, term_years), 1)]
+    loan = f"est_cost * {number(1 - down_share)}"
+    figures = computed(
+        opening_balance=f"{loan} * owed",
+        equity="est_cost - opening_balance",
+        interest=f"{loan} * charged",
+        principal=f"{loan} * repaid",
+        cash_flow="net_income - interest - principal",
+        cash_on_cash=f"try_divide(cash_flow, est_cost * {number(down_share)}) * 100",
+        return_on_equity="try_divide(net_income - interest, equity) * 100",
+    )
+    bought = net_investment_metrics(spark, data_dir, output_dir, assumptions).where("est_cost > 0")
+    yearly = bought.selectExpr("*", rows(years, "loan_year", "owed", "charged", "repaid"))
+    return yearly.withColumns(figures).select("id", "loan_year", "zip", *figures)
+
+
 def host_portfolio_returns(
     spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS, manager_listings: int = 10
 ) -> DataFrame:

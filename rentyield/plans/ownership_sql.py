@@ -38,3 +38,13 @@ SELECT zip, count(*) AS listings, count(*) FILTER (is_capped) AS capped_listings
        median(break_even_year) AS break_even_before, median(est_cost / nullif(capped_revenue, 0)) AS break_even_after,
        {place("break_even_before")}_before, {place("break_even_after")}_after
 FROM capped GROUP BY zip"""
+
+MORTGAGE_CASH_FLOW = f"""
+WITH RECURSIVE months AS (
+    SELECT 0 AS paid, 0.75e0 AS owed, 0.75e0 * (0.04e0 / 12) / (1 - pow(1 + 0.04e0 / 12, -360)) AS payment
+    UNION ALL SELECT paid + 1, owed * (1 + 0.04e0 / 12) - payment, payment FROM months WHERE paid < 359)
+SELECT id, (paid // 12 + 1)::INTEGER AS loan_year, zip, max(owed) * est_cost AS opening_balance,
+       est_cost - opening_balance AS equity, sum(owed * 0.04e0 / 12) * est_cost AS interest,
+       sum(payment) * est_cost - interest AS principal, net_income - interest - principal AS cash_flow,
+       cash_flow / (0.25e0 * est_cost) * 100 AS cash_on_cash, (net_income - interest) / equity * 100 AS return_on_equity
+FROM ({NET_INVESTMENT_METRICS}), months WHERE est_cost > 0 GROUP BY id, loan_year, zip, est_cost, net_income"""

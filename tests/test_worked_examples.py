@@ -25,6 +25,7 @@ class Case(NamedTuple):
     where: str = "true"
     # A table that the job stores, some of its columns and their rows.
     stored: tuple[str, list[str], list[tuple]] | None = None
+    shown: str = "*"
 
 
 def _home(listing_id, zipcode="10001", area=800, price="$100", borough="A", **more):
@@ -103,6 +104,19 @@ VISITS = {
     "listings": [_home(1), _home(2, None, price="$300"), _home(3, price="$0")],
 }
 
+# One listing changes, one moves, one is removed, one has only an older visit, and one is new.
+CHANGING = {
+    "listings": [_home(number) for number in range(1, 5)],
+    "home_values": [_flat(10001, 300_000)],
+    "listing_scrapes": [
+        scrape(1, 1, "2019-07-08", price="$150", availability_365=100),
+        scrape(2, 2, "2019-08-01", zipcode="10002"),
+        scrape(3, 3, "2019-08-01", delisted=True),
+        scrape(4, 4, "2019-07-07", price="$900"),
+        scrape(5, 5, "2019-07-01", zipcode="10002"),
+    ],
+}
+
 CASES = {
     "area_imputation_backtest": Case(
         {"listings": [_home(1, area=400), _home(2, area=1000, price="$200"), _home(3, area=0), _home(4, borough="B")]},
@@ -355,6 +369,62 @@ CASES = {
         [(10001, "2019-01", 1, 1, 0.5, 50, 0.5, 100), (10001, "2019-02", 2, 30, 16, 2000, 16 / 30, 125)]
         + [(10001, "2019-03", 2, 29, 28.5, 8450, 28.5 / 29, 8450 / 28.5), (10002, "2019-03", 1, 5, 0, 0, 0, None)],
     ),
+    "mortgage_cash_flow": Case(
+        {
+            "listings": [_home(1), _home(2, borough="B")],
+            "home_values": [_flat(10001, 100_000)],
+            "running_costs": as_records("running_costs", [(1, "A", 0.05, 0, 0)]),
+        },
+        [
+            (1, 1, 10001, 80_000, 20_000, 0, 40_000, -30_000, -150, 50),
+            (1, 2, 10001, 40_000, 60_000, 0, 40_000, -30_000, -150, 50 / 3),
+            (2, 1, 10001, 80_000, 20_000, 0, 40_000, None, None, None),
+            (2, 2, 10001, 40_000, 60_000, 0, 40_000, None, None, None),
+        ],
+        {"down_share": 0.2, "interest_rate": 0, "term_years": 2},
+    ),
+    "booked_revenue_backtest": Case(
+        {
+            "listings": [_home(1), _home(2), _home(3)],
+            "listing_scrapes": [
+                scrape(1, 1, "2019-01-01", availability_30=0),
+                scrape(2, 1, "2019-01-11", availability_30=30),
+                *[scrape(3, 2, "2019-01-01", availability_30=30)] * 2,
+                scrape(4, 3, "2019-01-01", **CLOSED),
+            ],
+        },
+        [("A", 1, 2, 70, 1, 15_000 / 9125, 10_437.5, 10_437.5, math.hypot(5875, 15_000) / 2**0.5)],
+        stored=("compared_revenue", ["id", "implied_revenue"], [(1, 9125), (2, 0)]),
+    ),
+    "explain_revenue_change": Case(
+        CHANGING,
+        [(10001, 2, 0, 2, 60_000, 0, 30_000, 7500, -11_250, 26_250), (10002, 0, 2, 0, 0, 30_000, 0, 0, 0, 30_000)],
+        UNTRIMMED,
+    ),
+    "upsert_listings": Case(
+        CHANGING, [(1, 1, "$150"), (2, 2, "$100.00"), (4, None, "$100"), (5, 5, "$100.00")], shown="id scrape_id price"
+    ),
+    "stream_zipcode_ranking": Case(CHANGING, [(10002, 1, 2, 20), (10001, 2, 2, 70 / 3)], UNTRIMMED | {"batches": 1}),
+    "stream_score_listings": Case(
+        CHANGING,
+        [(1, 1, 0, 800, 365 / 3, None), (2, 2, 1, 800, 200, 5)],
+        UNTRIMMED | {"batches": 1},
+        where="scrape_id < 3",
+        shown="scrape_id listing_id price_mask square_feet annual_days annual_roi",
+    ),
+    "merge_value_revisions": Case(
+        {
+            "block_values": [_block(1, 10, 20, 30)],
+            "value_revisions": _notices(
+                (1, "2017-05", None, "2018-01-01"),
+                (1, "2017-06", 31, "2019-01-01"),
+                (1, "2017-06", 32, "2019-01-01"),
+                (1, "2017-06", 33, "2018-01-01"),
+                (2, "2017-13", 40, "2018-01-01"),
+            ),
+        },
+        [(1, "2017-04", 10, None), (1, "2017-06", 32, 2)],
+    ),
     "listing_survival": Case(
         {"listing_scrapes": [*VISITS["listing_scrapes"], scrape(8, 3, "2019-01-01")]},
         [("A", 0, 3, 0, 1, 1), ("A", 38, 2, 1, 1, 0.5)],
@@ -403,7 +473,7 @@ def results(spark, tmp_path_factory, request):
 @pytest.mark.parametrize("job", CASES)
 def test_job_gives_the_rows_worked_out_by_hand(spark, results, job):
     case, (result, output_dir) = CASES[job], results[job].result()
-    assert_same_rows(result.where(case.where), case.expected)
+    assert_same_rows(result.where(case.where).select(case.shown.split()), case.expected)
     if case.stored:
         table, columns, rows = case.stored
         assert_same_rows(read_published(spark, f"{output_dir}/{table}").select(*columns), rows)
