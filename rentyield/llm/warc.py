@@ -6,6 +6,7 @@ Tasks stream the files through PyArrow, so the executors need their own access t
 import io
 import uuid
 import zlib
+from base64 import b32encode
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import chain
@@ -88,7 +89,8 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
 
     ``file``, ``start`` and ``end`` locate the bytes. A gap has the failed check in ``damage`` and nothing else.
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) are computed from the bytes read. Files may be
-    plain, gzipped by record or a mix of both; each is streamed by one task.
+    plain, gzipped whole or by record, or a mix; each is streamed by one task. A record that lies within a gap comes
+    from a damaged gzip member: its block has passed its digest, but nothing vouches for its header.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +98,8 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
         for file in chain.from_iterable(batch["file"].to_pylist() for batch in batches):
             filesystem, path = open_storage(file)
             with io.BufferedReader(filesystem.open_input_file(path), BUFFER_BYTES) as stream:
-                for entry in salvage(stream):
-                    rows.append(_entry_row(file, entry, with_payloads))
+                for entry in salvage(stream, with_payloads):
+                    rows.append(_entry_row(file, entry))
                     held += 2**10 + len(rows[-1].get("payload") or b"")
                     if held >= 4 * BUFFER_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, ENTRY)
@@ -160,7 +162,7 @@ def _page_record(row: dict, stamp: str) -> bytes:
     return encode_record(fields, HTTP_HEAD.format(len(payload)).encode() + (b"" if revisits else payload))
 
 
-def _entry_row(file: str, entry: Record | Gap, with_payloads: bool) -> dict:
+def _entry_row(file: str, entry: Record | Gap) -> dict:
     place = {"file": file, "start": entry.start, "end": entry.end}
     if isinstance(entry, Gap):
         return place | {"damage": entry.reason}
@@ -171,7 +173,7 @@ def _entry_row(file: str, entry: Record | Gap, with_payloads: bool) -> dict:
         "page_id": entry.fields.get("page-id"),
         "url": entry.fields.get("warc-target-uri"),
         "date": entry.fields["warc-date"],
-        "payload_bytes": len(entry.payload),
-        "payload_digest": sha1_digest(entry.payload).removeprefix("sha1:"),
-        "payload": entry.payload if with_payloads else None,
+        "payload_bytes": entry.payload_bytes,
+        "payload_digest": b32encode(entry.payload_sha1).decode(),
+        "payload": entry.payload,
     }

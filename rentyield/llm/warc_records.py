@@ -4,10 +4,11 @@ import base64
 import hashlib
 import io
 import re
-import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Generator, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
+from rentyield.llm.gzip_members import Member
+
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 GZIP_MAGIC = b"\x1f\x8b\x08"
 MEMBER_OR_VERSION_LINE = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE.pattern)
@@ -17,20 +18,25 @@ MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"
 REPEATABLE_FIELDS = {"warc-concurrent-to", "warc-protocol"}
 CHECKED_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
 BLANK_LINE = b"\r\n\r\n"
+HEAD_END = re.compile(BLANK_LINE)
 VERSION_BYTES = len(b"WARC/1.1\r\n")
 CHUNK_BYTES = 2**13
-# More than this is taken for damage, so that a corrupt length or a zip bomb cannot exhaust a task.
-MAX_HEADER_BYTES = 2**24
-MAX_RECORD_BYTES = 2**30
+# The first bytes after a cut member, at most this many, can by chance complete its last record.
+CHANCE_BYTES = 8
 
 
 class Record(NamedTuple):
-    """An intact record, with field names in lower case. ``start`` and ``end`` bound it, or its gzip member."""
+    """An intact record, with field names in lower case. ``start`` and ``end`` bound it, or its gzip member.
+
+    ``payload_bytes`` and ``payload_sha1`` are computed from what was read, whether or not the ``payload`` is kept.
+    """
 
     start: int
     end: int
     fields: dict[str, str]
-    payload: bytes
+    payload_bytes: int
+    payload_sha1: bytes
+    payload: bytes | None
 
 
 class Gap(NamedTuple):
@@ -57,84 +63,100 @@ def encode_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def salvage(stream: BinaryIO, unzip: bool = True) -> Iterator[Record | Gap]:
+def salvage(stream: BinaryIO, with_payloads: bool = True, unzip: bool = True) -> Iterator[Record | Gap]:
     """Account for every byte of a seekable stream of plain records and gzip members, in order.
 
     After a failed check the search goes on from the next byte, for a gzip header or a version line at which
-    all checks pass; an archive stored inside a damaged record is therefore read as well. Only one record
-    or member is in memory at a time.
+    all checks pass; an archive stored inside a damaged record is therefore read as well. A damaged member is a gap,
+    but the records in it that pass a block digest of their own are recovered too, within that gap.
+
+    Members and blocks of any size are streamed. Only a header is held whole, and a payload once it has been checked.
     """
     size, position, gap = stream.seek(0, io.SEEK_END), 0, None
     while position < size:
         stream.seek(position)
-        zipped = unzip and stream.read(len(GZIP_MAGIC)) == GZIP_MAGIC
-        stream.seek(position)
+        member = Member(stream, position) if unzip and stream.read(len(GZIP_MAGIC)) == GZIP_MAGIC else None
         try:
-            found = _read_member(stream) if zipped else [_read_record(stream, size)]
+            if member and member.damage:
+                raise Damaged(member.damage)
+            intact = member or _read_record(stream, position, size, with_payloads)
         except Damaged as failure:
             gap = gap or Gap(position, size, str(failure))
-            position = _next_candidate(stream, position + 1, size)
+            resume = (yield from _recover(member, with_payloads)) if member else position + 1
+            position = _find(stream, MEMBER_OR_VERSION_LINE, resume, size)
             continue
         if gap:
             yield gap._replace(end=position)
-        yield from found
-        position, gap = found[-1].end, None
+        entries = salvage(member.open(), with_payloads, unzip=False) if member else [intact]
+        yield from (entry._replace(start=intact.start, end=intact.end) for entry in entries)
+        position, gap = intact.end, None
     if gap:
         yield gap
 
 
-def _next_candidate(stream: BinaryIO, position: int, size: int) -> int:
-    for start in range(position, size, CHUNK_BYTES):
+def _find(stream: BinaryIO, pattern: re.Pattern, position: int, limit: int) -> int:
+    """Where a pattern that is no longer than a version line next lies before ``limit``, or else that limit."""
+    for start in range(position, limit, CHUNK_BYTES):
         stream.seek(start)
-        if found := MEMBER_OR_VERSION_LINE.search(stream.read(CHUNK_BYTES + VERSION_BYTES)):
+        if found := pattern.search(stream.read(min(CHUNK_BYTES + VERSION_BYTES, limit - start))):
             return start + found.start()
-    return size
+    return limit
 
 
-def _read_member(stream: BinaryIO) -> list[Record | Gap]:
-    start, inflater, content = stream.tell(), zlib.decompressobj(wbits=31), io.BytesIO()
-    while not inflater.eof:
-        if not (chunk := stream.read(CHUNK_BYTES)):
-            raise Damaged("truncated gzip member")
-        try:
-            content.write(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise Damaged("corrupt gzip member") from error
-        if content.tell() > MAX_RECORD_BYTES:
-            raise Damaged("oversized gzip member")
-    if not content.tell():
-        raise Damaged("empty gzip member")
-    end = stream.tell() - len(inflater.unused_data)
-    return [entry._replace(start=start, end=end) for entry in salvage(content, unzip=False)]
-
-
-def _read_record(stream: BinaryIO, size: int) -> Record:
-    start = stream.tell()
+def _recover(member: Member, with_payloads: bool) -> Generator[Record, None, int]:
+    """Yield the records of a damaged member that vouch for themselves, and return where the search goes on."""
+
+    def proven(keep_payloads: bool) -> Iterator[Record]:
+        entries = salvage(member.open(), keep_payloads, unzip=False)
+        return (entry for entry in entries if isinstance(entry, Record) and _stated_digest(entry.fields, "block"))
+
+    end = member.start + 1
+    if reached := max((record.end for record in proven(False)), default=0):
+        end = max(member.position_after(reached) - CHANCE_BYTES, end)
+        yield from (record._replace(start=member.start, end=end) for record in proven(with_payloads))
+    return end
+
+
+def _read_record(stream: BinaryIO, start: int, size: int, with_payload: bool) -> Record:
+    stream.seek(start)
     if not VERSION_LINE.fullmatch(stream.read(VERSION_BYTES)):
         raise Damaged("no version line")
     fields = _read_fields(stream)
     if not re.fullmatch(r"[0-9]{1,18}", fields["content-length"]):
         raise Damaged("malformed length")
-    if (length := int(fields["content-length"])) > min(size - stream.tell(), MAX_RECORD_BYTES):
-        raise Damaged("truncated or oversized block")
-    block = stream.read(length)
+    block = range(stream.tell(), stream.tell() + int(fields["content-length"]))
+    if block.stop > size:
+        raise Damaged("truncated block")
+    payload = block
+    if fields.get("content-type", "").startswith("application/http"):
+        payload = block[_find(stream, HEAD_END, block.start, block.stop) + len(BLANK_LINE) - block.start :]
+
+    is_whole = fields["warc-type"] != "revisit" and not {"warc-truncated", "warc-segment-number"} & fields.keys()
+    stated = {"block": _stated_digest(fields, "block"), "payload": is_whole and _stated_digest(fields, "payload")}
+    wanted = {("payload", "sha1"), *((part, digest[0]) for part, digest in stated.items() if digest)}
+    running = {(part, algorithm): hashlib.new(algorithm) for part, algorithm in wanted}
+    stream.seek(block.start)
+    for at in block[::CHUNK_BYTES]:
+        chunk = stream.read(min(CHUNK_BYTES, block.stop - at))
+        for (part, _), digest in running.items():
+            digest.update(chunk if part == "block" else chunk[max(payload.start - at, 0) :])
     if stream.read(len(BLANK_LINE)) != BLANK_LINE:
         raise Damaged("no record end after the block")
-    _check_digest(fields, "block", block)
-    is_http = fields.get("content-type", "").startswith("application/http")
-    payload = block.partition(BLANK_LINE)[2] if is_http else block
-    if fields["warc-type"] != "revisit" and not {"warc-truncated", "warc-segment-number"} & fields.keys():
-        _check_digest(fields, "payload", payload)
-    return Record(start, stream.tell(), fields, payload)
+    for part, digest in stated.items():
+        if digest and digest[1] not in _spellings(running[part, digest[0]].digest()):
+            raise Damaged(f"wrong {part} digest")
+
+    content = None
+    if with_payload:
+        stream.seek(payload.start)
+        content = stream.read(len(payload))
+    end, sha1 = block.stop + len(BLANK_LINE), running["payload", "sha1"].digest()
+    return Record(start, end, fields, len(payload), sha1, content)
 
 
 def _read_fields(stream: BinaryIO) -> dict[str, str]:
-    fields, name, room = {}, None, MAX_HEADER_BYTES
-    while (line := stream.readline(room)) != b"\r\n":
-        room -= len(line)
-        if not line.endswith(b"\r\n"):
-            raise Damaged("malformed header")
-        text = line[:-2].decode(errors="replace")
+    fields, name = {}, None
+    while text := _read_line(stream):
         if name and text[0] in " \t":
             fields[name] += " " + text.strip()
             continue
@@ -147,9 +169,21 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _check_digest(fields: Mapping[str, str], part: str, content: bytes) -> None:
-    algorithm, _, stated = fields.get(f"warc-{part}-digest", "").lower().partition(":")
-    if algorithm in CHECKED_ALGORITHMS:
-        digest = hashlib.new(algorithm, content).digest()
-        if stated.rstrip("=") not in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex()):
-            raise Damaged(f"wrong {part} digest")
+def _read_line(stream: BinaryIO) -> str:
+    """A header line of any length. No line holds a zero byte, which soon ends one that has run into binary data."""
+    line = bytearray()
+    while not line.endswith(b"\n") and (part := stream.readline(CHUNK_BYTES)) and 0 not in part:
+        line += part
+    if not line.endswith(b"\r\n"):
+        raise Damaged("malformed header")
+    return line[:-2].decode(errors="replace")
+
+
+def _stated_digest(fields: Mapping[str, str], part: str) -> tuple[str, str] | None:
+    """The algorithm and the value of a digest field that can be checked."""
+    algorithm, _, value = fields.get(f"warc-{part}-digest", "").lower().partition(":")
+    return (algorithm, value.rstrip("=")) if algorithm in CHECKED_ALGORITHMS else None
+
+
+def _spellings(digest: bytes) -> tuple[str, str]:
+    return base64.b32encode(digest).decode().lower().rstrip("="), digest.hex()

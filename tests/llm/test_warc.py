@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import tracemalloc
 from base64 import b32encode
 from hashlib import sha1
 from itertools import pairwise
@@ -9,7 +10,7 @@ from random import Random
 
 import pytest
 
-from rentyield.llm import warc_records
+from rentyield.llm import gzip_members, warc_records
 from rentyield.llm.warc import quarantined_gaps, read_archives, resolve_revisits, write_archives
 from rentyield.llm.warc_records import Gap, Record, encode_record, salvage
 from tests.llm.support import LONG_TEXT, corpus
@@ -35,7 +36,9 @@ def test_any_cut_or_flipped_byte_costs_only_its_own_record(pack, monkeypatch):
         for damaged in (victim[:at], victim[at:], victim[:at] + bytes([victim[at] ^ 0x55]) + victim[at + 1 :]):
             entries = list(salvage(io.BytesIO(first + damaged + last)))
             assert _ids(entries[:1] + entries[-1:]) == ["<urn:0>", "<urn:2>"]
-            assert [entry[:2] for entry in entries[1:-1]] == [(len(first), len(first + damaged))]
+            *recovered, verdict = entries[1:-1]
+            assert verdict[:2] == (len(first), len(first + damaged))
+            assert len(recovered) <= isinstance(verdict, Gap) and all(entry.end <= verdict.end for entry in recovered)
             assert isinstance(entries[1], Gap) or entries[1].payload == Random(1).randbytes(40)
 
 
@@ -50,11 +53,42 @@ def test_every_byte_is_a_record_or_a_gap():
         gzip.compress(_record(5))[:-3],
     ]
     entries = list(salvage(io.BytesIO(b"".join(parts))))
-    assert _ids(entries) == ["<urn:0>", "<urn:1>", "<urn:2>", "<urn:4>"]
+    assert _ids(entries) == ["<urn:0>", "<urn:1>", "<urn:2>", "<urn:4>", "<urn:5>"]
     reasons = [entry.reason for entry in entries if isinstance(entry, Gap)]
     assert reasons == ["no version line", "wrong block digest", "truncated gzip member"]
     ends = [len(b"".join(parts[:count])) for count in range(len(parts) + 1)]
+    recovered = entries.pop(-2)
     assert sorted({entry[:2] for entry in entries}) == list(pairwise(ends))
+    assert ends[-2] == recovered.start < recovered.end < ends[-1]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("held_bytes", [100, 2**24])
+def test_a_member_of_many_records_gives_all_that_are_intact(monkeypatch, held_bytes, level):
+    for name, value in {"HELD_BYTES": held_bytes, "MARKS": 2, "MARK_BYTES": 5000}.items():
+        monkeypatch.setattr(gzip_members, name, value)
+    records = [_record(number) for number in range(1000)]
+    # This length makes the reader run far ahead before it has to step back.
+    records.insert(10, _record(5000).replace(b"Content-Length: 40", b"Content-Length: 90000"))
+    member, expected = gzip.compress(b"".join(records), level), [f"<urn:{number}>" for number in range(1001)]
+    for content in (member, member[:-3]):
+        entries = list(salvage(io.BytesIO(content + gzip.compress(_record(1000)))))
+        assert _ids(entries) == expected and len(entries) == len(expected) + 1
+        payloads = [entry.payload for entry in entries if isinstance(entry, Record)]
+        assert payloads == [Random(number).randbytes(40) for number in range(1001)]
+    assert _ids(salvage(io.BytesIO(member[:-3]))) == expected[:1000]
+    half = _ids(salvage(io.BytesIO(member[: len(member) // 2])))
+    assert half == expected[: len(half)] and len(half) > 480
+
+
+def test_a_huge_record_is_checked_in_bounded_memory():
+    block = bytes(2**27)
+    content = gzip.compress(_record(0, block).replace(b"\r\n", b"\r\nNote: " + b"x" * 2**15 + b"\r\n", 1), 1)
+    tracemalloc.start()
+    (record,) = salvage(io.BytesIO(content), with_payloads=False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (record.payload_bytes, record.payload_sha1) == (len(block), sha1(block).digest()) and peak < len(block) / 3
 
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
