@@ -19,14 +19,14 @@ from rentyield.llm.boosting import Classifier, fit_classifier
 from rentyield.llm.corpus import DOC_ID
 from rentyield.llm.toxicity_features import EVIDENCE_TIERS, Lexicon, dense_features, plain_forms, terms_of
 from rentyield.llm.words import WHITESPACE, as_bytes, pieces, sorted_distinct, split_words
-from rentyield.operators.ordered import first_rows
 from rentyield.sources.workspace import materialize, short_lived_scratch
 
 FOLDS = 5
 THRESHOLD = 0.3
 # A term enters the lexicon if at least this share of its matches are in toxic examples.
 MIN_PRECISION = 0.6
-LEXICON_SIZE = 20_000
+# The lexicons travel with the tasks.
+MAX_LEXICON_BYTES = 64 * 2**20
 VALID_TEXT = "make_valid_utf8(coalesce(text, ''))"
 
 
@@ -89,6 +89,7 @@ def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
     """A lexicon learned without each fold, and last the one learned from all.
 
     A term's evidence is the log-likelihood ratio of its own toxic rate against that of all examples.
+    Every term with enough evidence is kept.
     """
     base_rate = examples.selectExpr("(count_if(toxic) + 1) / (count(*) + 2)").first()[0]
     sums = {kind: f"sum({kind})" for kind in ("toxic", "clean")}
@@ -100,13 +101,15 @@ def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
     views = [(fold, f"(toxic - toxic_{fold}) * {scale}", f"(clean - clean_{fold}) * {scale}") for fold in range(FOLDS)]
     rate = F.try_divide("toxic", F.col("toxic") + F.col("clean"))
     of_clean = F.coalesce(F.col("clean") * F.log((1 - rate) / (1 - base_rate)), F.lit(0.0))
-    telling = (
+    telling = materialize(
         counts.selectExpr("term", rows([*views, (FOLDS, "toxic * 1D", "clean * 1D")], "left_out", "toxic", "clean"))
         .where(rate >= max(MIN_PRECISION, base_rate))
         .select("term", "left_out", (F.col("toxic") * F.log(rate / base_rate) + of_clean).alias("evidence"))
         .where(f"evidence >= {min(EVIDENCE_TIERS)}")
     )
-    table = first_rows(telling, ["left_out"], ["evidence DESC", "term"], LEXICON_SIZE).toArrow()
+    if (size := telling.selectExpr("nvl(sum(octet_length(term) + 24), 0)").first()[0]) > MAX_LEXICON_BYTES:
+        raise ValueError(f"the learned lexicons take {size} bytes, too many to send to every task; lower max_examples")
+    table = telling.toArrow().sort_by("term")
     parts = (table.filter(pc.field("left_out") == fold) for fold in range(FOLDS + 1))
     return [Lexicon(part["term"].to_pylist(), part["evidence"].to_numpy()) for part in parts]
 
