@@ -19,8 +19,8 @@ ROLE_MARK, TEXT_MARK, END_MARK = "<|role|>", "<|text|>", "<|end|>"
 FRAME_TOKENS = 4
 # What follows the first character of a control string: any <|marker, <s>, </s>, [INST] and [/INST].
 CONTROL_STRINGS = {"<": r"\||/?s>", r"\[": r"/?INST\]"}
-# A vocabulary-free token count: runs of up to four letters or digits, and every other visible character.
-ESTIMATED_TOKENS = r"regexp_count(text, r'[\p{L}\p{N}]{1,4}|\S')"
+# A system turn that takes more than this share of the budget is not repeated.
+MAX_SYSTEM_SHARE = 0.75
 
 
 def escaped(formula: str) -> str:
@@ -35,19 +35,20 @@ def unescaped(formula: str) -> str:
     return f"regexp_replace({formula}, {text(added)}, '')"
 
 
-def format_windows(
-    turns: DataFrame, budget: int = 2048, history: int = 512, tokens: str = ESTIMATED_TOKENS
-) -> DataFrame:
+def format_windows(turns: DataFrame, budget: int = 2048, history: int = 512, tokens: str | None = None) -> DataFrame:
     """Format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) as windows of whole turns within ``budget``.
 
-    ``tokens`` is a formula for the size of a turn's text, such as a column counted with the real tokenizer.
+    ``tokens`` is a formula for the size of a turn's text, such as a column counted with the real tokenizer. Without
+    it a turn counts the bytes that it is written in, which no byte-level tokenizer exceeds, so the budget holds.
+
     Every turn is new in exactly one window. Before its new turns a window repeats the latest system turn and
     up to ``history`` tokens of the turns since. A window has:
 
     - ``first_turn``, the number of turns before its new ones, which orders the windows of a conversation;
     - ``text``, ``n_tokens`` and the number of ``repeated_turns`` at its start;
     - ``loss_spans``, the ``start`` (from 0) and ``length`` in code points of each new assistant text;
-    - ``over_budget``, if a single turn does not fit beside the system turn. No turn is ever cut.
+    - ``over_budget``, if a single turn does not fit beside the system turn. No turn is ever cut;
+    - ``lacks_system``, if the system turn takes over three quarters of the budget and so stands only where it is new.
 
     Rows are ordered by ``turn`` with null last, then by role and text; a repeated row is another turn. A null
     role or text is empty, and the rows without a ``conv_id`` are one conversation.
@@ -59,7 +60,7 @@ def format_windows(
     # A cell's first turn may reach far back. If it does not fit with the others, it is a window by itself.
     limits = "if(cell > 0 AND closing - opening > room AND split < closing, array(split, closing), array(closing))"
     members = (
-        _offer_to_cells(_measure(turns, tokens), budget, history)
+        _offer_to_cells(_measure(turns, tokens, budget), budget, history)
         .withColumns(computed(**{name: f"{formula} {over(cell)}" for name, formula in new_ones.items()}))
         .where("opening IS NOT NULL")
         .selectExpr("*", f"posexplode({limits}) AS (part, new_end)")
@@ -74,8 +75,9 @@ def format_windows(
         )
     )
     retained = "struct(-1L AS position, lacking.role, lacking.text, lacking.n_tokens, false AS is_new)"
-    complete = windows.selectExpr("*", f"if(lacking IS NULL, listed, array_prepend(listed, {retained})) AS turns")
-    return _render(complete).selectExpr("*", f"n_tokens > {budget} AS over_budget")
+    complete = windows.selectExpr("*", f"if(lacking.text IS NULL, listed, array_prepend(listed, {retained})) AS turns")
+    flags = f"n_tokens > {budget} AS over_budget", "lacking IS NOT NULL AND lacking.text IS NULL AS lacks_system"
+    return _render(complete).selectExpr("* EXCEPT (lacking)", *flags)
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -112,16 +114,23 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def _measure(turns: DataFrame, tokens: str) -> DataFrame:
-    """Each turn's ``position``, its tokens from ``start`` to ``end``, and the ``system`` turn in force."""
+def _measure(turns: DataFrame, tokens: str | None, budget: int) -> DataFrame:
+    """Each turn's ``position``, its tokens from ``start`` to ``end``, and the ``system`` turn in force.
+
+    One that is too long to repeat has no text and no tokens there.
+    """
+    written = (f"octet_length(nvl({escaped(column)}, ''))" for column in ("role", "text"))
+    most = " + ".join([f"{len(ROLE_MARK + TEXT_MARK + END_MARK)}L", *written])
     sized = turns.selectExpr(
         "conv_id",
         "turn",
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
-        f"CAST(greatest({tokens}, 0) AS BIGINT) + {FRAME_TOKENS} AS n_tokens",
+        f"{f'bigint(greatest({tokens}, 0)) + {FRAME_TOKENS}' if tokens else most} AS n_tokens",
     )
-    if_system = "if(role = 'system', struct(role, text, n_tokens), NULL)"
+    fits = f"n_tokens <= {MAX_SYSTEM_SHARE * budget}"
+    repeated = f"struct(role, if({fits}, text, NULL) AS text, if({fits}, n_tokens, 0) AS n_tokens)"
+    if_system = f"if(role = 'system', {repeated}, NULL)"
     summed = with_earlier(
         sized,
         by=["conv_id"],
@@ -177,4 +186,5 @@ def _render(windows: DataFrame) -> DataFrame:
         "aggregate(turns.n_tokens, 0L, (total, tokens) -> total + tokens) AS n_tokens",
         "size(filter(turns, turn -> NOT turn.is_new)) AS repeated_turns",
         f"{loss_spans} AS loss_spans",
+        "lacking",
     )

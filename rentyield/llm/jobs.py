@@ -101,9 +101,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, index_dir: str |
     )
 
 
-def chat_windows(spark: SparkSession, data_dir: str, budget: int = 2048, history: int = 512) -> DataFrame:
-    """Format the conversations as training windows with loss masks."""
-    return chat.format_windows(read_table(spark, data_dir, "conversations"), budget, history)
+def chat_windows(
+    spark: SparkSession, data_dir: str, budget: int = 2048, history: int = 512, tokens: str | None = None
+) -> DataFrame:
+    """Format the conversations as training windows with loss masks.
+
+    ``tokens`` is a column or formula with each turn's real count. Without it, a safe upper bound is used.
+    """
+    return chat.format_windows(read_table(spark, data_dir, "conversations"), budget, history, tokens)
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
