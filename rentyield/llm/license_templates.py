@@ -4,32 +4,36 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text block carries ``label`` if it holds ``percent`` of the distinct words of ``text``.
+    """A text block carries ``label`` if it holds ``percent`` of the distinct tokens of ``text``.
 
-    For a ``literal`` template, the places where its words stand consecutively are reported as well.
+    Tokens are words, or for a ``paired`` template pairs of neighbouring words. A short name needs those, because its
+    few words also come together by chance. For a ``literal`` template, the places where its words stand consecutively
+    are reported as well.
     """
 
     label: str
     text: str
     percent: int = 100
     literal: bool = False
+    paired: bool = False
 
 
-# Short names of licenses, which need all their words, and the licenses' own standard notices.
+# Short names of licenses, which need all their pairs, and the licenses' own standard notices.
 TEMPLATES = (
-    Template("mit", "under the MIT license", literal=True),
-    Template("apache-2", "Apache License, Version 2", literal=True),
-    Template("cc-by-nc", "CC BY-NC", literal=True),
-    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    Template("cc-by-sa", "CC BY-SA"),
-    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    Template("cc0", "CC0 1.0 Universal"),
-    Template("gpl-2", "GNU General Public License, version 2"),
-    Template("gpl-3", "GNU General Public License, version 3"),
-    Template("lgpl", "GNU Lesser General Public License"),
-    Template("agpl", "GNU Affero General Public License"),
-    Template("mpl-2", "Mozilla Public License 2.0"),
-    Template("all-rights-reserved", "All rights reserved"),
+    Template("mit", "under the MIT license", literal=True, paired=True),
+    Template("apache-2", "Apache License, Version 2", literal=True, paired=True),
+    Template("cc-by-nc", "CC BY-NC", literal=True, paired=True),
+    Template("mit", "the MIT license", paired=True),
+    Template("cc-by-nc", "Creative Commons Attribution-NonCommercial", paired=True),
+    Template("cc-by-sa", "CC BY-SA", paired=True),
+    Template("cc-by-sa", "Creative Commons Attribution-ShareAlike", paired=True),
+    Template("cc0", "CC0 1.0 Universal", paired=True),
+    Template("gpl-2", "GNU General Public License, version 2", paired=True),
+    Template("gpl-3", "GNU General Public License, version 3", paired=True),
+    Template("lgpl", "GNU Lesser General Public License", paired=True),
+    Template("agpl", "GNU Affero General Public License", paired=True),
+    Template("mpl-2", "Mozilla Public License 2.0", paired=True),
+    Template("all-rights-reserved", "All rights reserved", paired=True),
     Template(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "

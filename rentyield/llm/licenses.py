@@ -1,13 +1,13 @@
 """License scans as an exact set-similarity join of text blocks with templates (after Xiao et al., 2008).
 
 A template's *stride* is its length rounded up to a power of two. Blocks are two strides long and start
-at every stride, so any passage as long as the template lies wholly in one. Words are numbered from the
-rarest in the corpus to the most frequent, and a set lists its numbers in that order. If a block holds
-``needed`` words of a template, then:
+at every stride, so any passage as long as the template lies wholly in one. *Tokens*, which are words and
+pairs of neighbouring words, are numbered from the rarest in the corpus to the most frequent, and a set lists
+its numbers in that order. If a block holds ``needed`` tokens of a template, then:
 
-- it has at least that many words (the length filter);
-- the two sets share a word before the last ``needed - 1`` of either (the prefix filter);
-- enough words follow their last such match in both (the positional filter).
+- it has at least that many tokens (the length filter);
+- the two sets share a token before the last ``needed - 1`` of either (the prefix filter);
+- enough tokens follow their last such match in both (the positional filter).
 
 The filters lose no match, and the pairs that pass them are verified on the whole sets.
 """
@@ -25,16 +25,26 @@ from pyspark.sql import functions as F
 from rentyield.functions.expressions import computed, named
 from rentyield.llm.corpus import DOC_ID, TEXT
 from rentyield.llm.license_templates import TEMPLATES, Template
-from rentyield.llm.words import NOT_ALPHANUMERIC, as_bytes, offsets_of, pieces, ranges, sorted_distinct, split_words
+from rentyield.llm.words import (
+    NOT_ALPHANUMERIC,
+    Words,
+    as_bytes,
+    offsets_of,
+    pieces,
+    ranges,
+    sorted_distinct,
+    split_words,
+)
 from rentyield.sources.workspace import materialize
 
 MIN_STRIDE = 8
 # The templates are sent to every task.
 MAX_TEMPLATE_WORDS = 2_000_000
-# The number of a word that no template has.
+# The number of a token that no template has.
 OTHER = -1
 CATALOGUE_SCHEMA = "template int, label string, stride long, needed int, wanted array<int>, phrase array<int>"
-BLOCKS_SCHEMA = "doc_id long, n_words long, blocks array<struct<stride: long, start: long, words: array<int>>>"
+BLOCKS_SCHEMA = """doc_id long, n_words long,
+    blocks array<struct<stride: long, start: long, words: array<int>, pairs: array<int>>>"""
 
 
 class LicenseScan(NamedTuple):
@@ -48,6 +58,26 @@ class LicenseScan(NamedTuple):
     matches: DataFrame
 
 
+class _Tokens(NamedTuple):
+    """The tokens of the templates: their ``words``, and after those their ascending ``pairs`` of word indices."""
+
+    words: pa.Array
+    pairs: np.ndarray
+
+    def of_pairs(self, codes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.pairs, codes)
+        return np.where(np.append(self.pairs, -1)[at] == codes, len(self.words) + at, OTHER)
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the templates' words, and in two rows the word and the pair of one text that begins there."""
+        indices = pc.index_in(words.vocabulary, self.words).fill_null(OTHER).to_numpy().take(words.ids)
+        places = np.flatnonzero(indices != OTHER)
+        found = np.array([indices[places], np.full(len(places), OTHER)])
+        adjacent = (np.diff(places) == 1) & (np.diff(np.searchsorted(words.offsets, places, "right")) == 0)
+        found[1, :-1][adjacent] = self.of_pairs(_pair_codes(found[0])[adjacent])
+        return places, found
+
+
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> LicenseScan:
     """Find every block of every whole text that meets a template's threshold.
 
@@ -60,19 +90,22 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     if len(words.ids) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words; scan for them in groups")
     texts = docs.selectExpr(DOC_ID, TEXT)
-    by_rarity = np.argsort(_corpus_frequencies(texts, words.vocabulary), kind="stable")
-    numbers = np.argsort(by_rarity)[words.ids].tolist()
+    phrases = [words.ids[start:end].astype(np.int64) for start, end in pairwise(words.offsets)]
+    pairs = [_pair_codes(phrase if template.paired else phrase[:0]) for template, phrase in zip(templates, phrases)]
+    tokens = _Tokens(words.vocabulary, sorted_distinct(np.concatenate(pairs)))
+    numbers = np.append(np.argsort(np.argsort(_corpus_frequencies(texts, tokens), kind="stable")), OTHER)
 
     entries, prefixes = [], {}
-    for index, (template, (start, end)) in enumerate(zip(templates, pairwise(words.offsets))):
-        phrase = numbers[start:end]
-        wanted, stride = sorted(set(phrase)), max(MIN_STRIDE, 2 ** (len(phrase) - 1).bit_length())
+    for index, template in enumerate(templates):
+        phrase = numbers[phrases[index]].tolist()
+        wanted = sorted(set(numbers[tokens.of_pairs(pairs[index])].tolist() or phrase))
+        stride = max(MIN_STRIDE, 2 ** (len(phrase) - 1).bit_length())
         needed = -(-len(wanted) * template.percent // 100)
         entries.append((index, template.label, stride, needed, wanted, phrase if template.literal else None))
         prefixes.setdefault(stride, []).extend(wanted[: len(wanted) - needed + 1])
     catalogue = docs.sparkSession.createDataFrame(entries, CATALOGUE_SCHEMA)
 
-    cut = _cut_blocks(texts, words.vocabulary.take(by_rarity), prefixes)
+    cut = _cut_blocks(texts, tokens, numbers, prefixes)
     scanned = materialize(cut.withColumn("row", F.monotonically_increasing_id()))
     return LicenseScan(scanned.drop("blocks"), _join(scanned.selectExpr("row", "doc_id", "inline(blocks)"), catalogue))
 
@@ -97,34 +130,38 @@ def label_documents(scan: LicenseScan) -> DataFrame:
     return scan.documents.join(found, "row", "left").drop("row").fillna(nothing)
 
 
-def _corpus_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """How often each word of the templates occurs in all texts together."""
+def _pair_codes(words: np.ndarray) -> np.ndarray:
+    return words[:-1].astype(np.int64) << 32 | words[1:]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(vocabulary), np.int64)
-        for piece in pieces(batches):
-            words = split_words(as_bytes(piece["text"]), NOT_ALPHANUMERIC)
-            totals += np.append(np.bincount(words.ids), 0)[_numbers(vocabulary, words.vocabulary)]
-        yield pa.record_batch({"word": np.flatnonzero(totals), "occurrences": totals[totals > 0]})
 
-    partial = texts.mapInArrow(count, "word long, occurrences long")
-    counted = partial.groupBy("word").agg(*named(occurrences="sum(occurrences)")).toArrow()
-    return np.bincount(counted["word"].to_numpy(), counted["occurrences"].to_numpy(), len(vocabulary))
+def _corpus_frequencies(texts: DataFrame, tokens: _Tokens) -> np.ndarray:
+    """How often each token of the templates occurs in all texts together."""
+    size = len(tokens.words) + len(tokens.pairs)
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(size, np.int64)
+        for piece in pieces(batches):
+            _, found = tokens.find(split_words(as_bytes(piece["text"]), NOT_ALPHANUMERIC))
+            totals += np.bincount(found[found != OTHER], minlength=size)
+        yield pa.record_batch({"token": np.flatnonzero(totals), "occurrences": totals[totals > 0]})
 
-def _numbers(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    return pc.index_in(words, vocabulary).fill_null(OTHER).to_numpy()
+    partial = texts.mapInArrow(count, "token long, occurrences long")
+    counted = partial.groupBy("token").agg(*named(occurrences="sum(occurrences)")).toArrow()
+    return np.bincount(counted["token"].to_numpy(), counted["occurrences"].to_numpy(), size)
 
 
-def _cut_blocks(texts: DataFrame, vocabulary: pa.Array, prefixes: Mapping[int, Sequence[int]]) -> DataFrame:
-    """Each text's blocks as word numbers. A block without a word of any template's prefix is not even made."""
+def _cut_blocks(
+    texts: DataFrame, tokens: _Tokens, numbers: np.ndarray, prefixes: Mapping[int, Sequence[int]]
+) -> DataFrame:
+    """Each text's blocks as token ``numbers``. A block without a token of any template's prefix is not even made."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             words = split_words(as_bytes(piece["text"]), NOT_ALPHANUMERIC)
-            numbers, found = _numbers(words.vocabulary, vocabulary), []
+            (places, known), numbered, found = tokens.find(words), np.full((2, len(words.ids)), OTHER, np.int32), []
+            numbered[:, places] = numbers[known]
             for stride, prefix in prefixes.items():
-                hits = np.flatnonzero(np.isin(numbers, prefix).take(words.ids))
+                hits = places[np.isin(numbers[known], prefix).any(axis=0)]
                 owners = np.searchsorted(words.offsets, hits, "right") - 1
                 later = (hits - words.offsets[owners]) // stride * stride
                 both = sorted_distinct((owners << 32 | np.array([np.maximum(later - stride, 0), later])).ravel())
@@ -132,9 +169,11 @@ def _cut_blocks(texts: DataFrame, vocabulary: pa.Array, prefixes: Mapping[int, S
             blocks = np.hstack(found)
             owners, starts, strides = blocks[:, np.argsort(blocks[0], kind="stable")]
             lengths = np.minimum(2 * strides, words.counts()[owners] - starts)
-            content = numbers[words.ids[ranges(words.offsets[owners] + starts, lengths)]]
-            columns = [strides, starts, pa.ListArray.from_arrays(offsets_of(lengths), content)]
-            listed = pa.StructArray.from_arrays(columns, ["stride", "start", "words"])
+            contents = (
+                pa.ListArray.from_arrays(offsets_of(counts), kind[ranges(words.offsets[owners] + starts, counts)])
+                for kind, counts in zip(numbered, (lengths, lengths - 1))
+            )
+            listed = pa.StructArray.from_arrays([strides, starts, *contents], ["stride", "start", "words", "pairs"])
             by_text = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(piece) + 1)), listed)
             yield pa.record_batch({"doc_id": piece["doc_id"], "n_words": words.counts(), "blocks": by_text})
 
@@ -143,7 +182,7 @@ def _cut_blocks(texts: DataFrame, vocabulary: pa.Array, prefixes: Mapping[int, S
 
 def _join(blocks: DataFrame, catalogue: DataFrame) -> DataFrame:
     block = ["row", "stride", "start"]
-    sets = blocks.withColumns(computed(held=f"sort_array(array_distinct(array_remove(words, {OTHER})))"))
+    sets = blocks.withColumns(computed(held=f"sort_array(array_distinct(array_remove(words || pairs, {OTHER})))"))
     prefix_index = catalogue.selectExpr(
         "template", "stride", "needed", "size(wanted) AS n_wanted", "posexplode(wanted) AS (wanted_at, word)"
     ).where("wanted_at <= n_wanted - needed")

@@ -1,3 +1,4 @@
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from rentyield.llm.license_templates import TEMPLATES, Template
 from rentyield.llm.licenses import label_documents, scan_licenses
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, plain_words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, by_key
 
 
 def test_the_filters_lose_no_block(spark):
@@ -16,6 +17,8 @@ def test_the_filters_lose_no_block(spark):
 
     shapes = [(1, 100), (2, 100), (3, 100), (6, 80), (8, 50), (12, 70), (20, 75), (30, 90)]
     templates = [Template(f"t{length}", skewed(length), percent, literal=length < 4) for length, percent in shapes]
+    shapes = [(1, 100), (2, 100), (5, 50), (12, 25)]
+    templates += [Template(f"p{size}", skewed(size), percent, size < 4, paired=True) for size, percent in shapes]
     texts = [skewed(random.randint(0, 120)) for _ in range(60)]
 
     expected = []
@@ -25,11 +28,12 @@ def test_the_filters_lose_no_block(spark):
             stride = next(size for size in (8, 16, 32) if size >= len(phrase))
             for start in range(0, len(words), stride):
                 block = words[start : start + 2 * stride]
-                shared, wanted = len(set(block) & set(phrase)), len(set(phrase))
+                tokens = pairwise if template.paired and len(phrase) > 1 else iter
+                shared, wanted = len(set(tokens(block)) & set(tokens(phrase))), len(set(tokens(phrase)))
                 places = [start + at for at in range(stride * template.literal) if block[at:][: len(phrase)] == phrase]
                 if 100 * shared >= template.percent * wanted:
                     expected.append((doc_id, template.label, start, start + len(block), shared / wanted, places))
-    assert len({row[1] for row in expected}) >= 7
+    assert len({row[1] for row in expected}) >= 11
     scan = scan_licenses(corpus(spark, enumerate(texts)), templates)
     assert_same_rows(scan.matches.drop("row", "template"), expected)
 
@@ -55,6 +59,21 @@ def test_names_and_reworded_notices_are_found_among_odd_rows(spark):
     assert_same_rows(label_documents(scan_licenses(corpus(spark, ODD_ROWS + rows))), expected)
 
 
+def test_the_words_of_a_short_name_must_stand_together(spark):
+    labels = {
+        "GNU Lesser General Public License, version 2.1": "lgpl",
+        "GNU General Public License version 3, see section 2": "gpl-3",
+        "Licensed CC BY-NC-SA 4.0": "cc-by-nc",
+        "Sent by Anna, cc Tom, Acme SA": "",
+        "All seats are reserved for human rights observers": "",
+        "reserved: all rights": "",
+        "reserved": "",
+        "All rights reserved. CC BY-SA": "all-rights-reserved,cc-by-sa",
+    }
+    found = label_documents(scan_licenses(corpus(spark, enumerate(labels)).coalesce(1)))
+    assert by_key(found, "doc_id", "labels") == dict(enumerate(labels.values()))
+
+
 def test_an_empty_corpus_has_no_licenses(spark):
     assert label_documents(scan_licenses(corpus(spark, []))).isEmpty()
     with pytest.raises(ValueError, match="each with a word"):
