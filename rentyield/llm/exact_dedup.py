@@ -2,10 +2,11 @@
 
 The *directory* maps the leading bits of a text's hash key to a *bucket*, which is a range of keys. A
 bucket with too many keys splits on its next bit, and the directory doubles when that bit is beyond
-it. Each bucket has one owner task, which chains the different texts that share a key.
+it. Each bucket has one owner task, which compares the texts that share a key, merges the equal ones
+and chains the others. A stored index takes further batches.
 
 A hash only proves texts different. Those that share a key are compared byte by byte, so the result
-is right even with a key of one bit. Copies are merged inside each task before they travel and count
+is right even with a key of one bit. Copies are combined into a few shares before they travel and count
 as one key, so a huge group of them neither floods an owner nor splits a bucket. All of it is Spark SQL.
 """
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from rentyield.functions.expressions import computed, named, over
 from rentyield.llm.corpus import ROW_KEY, join_on, kept_once, keyed_texts
-from rentyield.sources.store import publish
+from rentyield.sources.store import publish, read_published
 from rentyield.sources.workspace import materialize, materialize_alone, scratch_path
 
 # Lower-cases A-Z and nothing else. ``lower`` is much faster, but does just that only on ASCII text.
@@ -24,6 +25,10 @@ FOLD_ASCII_CASE = (
     f"if(length(text) = octet_length(text), lower(text), translate(text, '{ascii_uppercase}', '{ascii_lowercase}'))"
 )
 MAX_KEY_BITS = 60
+# However many copies a text has, they reach its owner as at most this many claims.
+SHARES = 16
+_ONE_ROW = {"keeper": "struct(doc_id, text_hash)", "group_size": "1L"}
+_MERGED = {"keeper": "max(keeper)", "group_size": "sum(group_size)"}
 
 
 class Directory(NamedTuple):
@@ -45,15 +50,21 @@ def find_exact_copies(
     index_dir: str | None = None,
     bucket_capacity: int = 8192,
     key_bits: int = MAX_KEY_BITS,
+    indexed: DataFrame | None = None,
 ) -> DataFrame:
     """Group the rows whose ``normalized`` text is identical; of each group, the largest ``doc_id`` stays.
 
     Returns for every row its row key, ``keep_id``, ``group_size``, ``kept`` and the ``text_sha256`` of the
     normalized text. A null id is the smallest. Repeated rows each count in the size and share their
     verdict. With ``index_dir`` the index stays there, as the tables ``directory`` and ``buckets``.
+
+    To add ``docs`` to the index that is there, under the same ``normalized`` and ``key_bits``, pass the documents
+    that it has ``indexed``, or just those that it keeps. Their texts are fetched only where a new row has their key.
     """
     if not 1 <= key_bits <= MAX_KEY_BITS or bucket_capacity < 1:
         raise ValueError(f"key_bits lies between 1 and {MAX_KEY_BITS}, and bucket_capacity is at least 1")
+    if indexed is not None and not index_dir:
+        raise ValueError("adding to an index needs its index_dir")
     spark, texts = docs.sparkSession, keyed_texts(docs)
     body = f"CAST({normalized} AS BINARY)"
     key = f"shiftright(CAST(conv(left(text_sha256, 15), 16, 10) AS BIGINT), {MAX_KEY_BITS - key_bits})"
@@ -62,18 +73,25 @@ def find_exact_copies(
         folder = index_dir or scratch_path(spark)
         digests = materialize(texts.selectExpr(*ROW_KEY, f"sha2({body}, 256) AS text_sha256"))
         hashed = digests.withColumns(computed(key=key))
-        keys = materialize(hashed.groupBy("key").agg(*_group_facts()))
+        entries = hashed.select("key", *named(**_ONE_ROW))
+        if indexed is not None:
+            stored = read_published(spark, f"{folder}/buckets").select(entries.columns)
+            entries = entries.union(stored)
+        keys = materialize(entries.groupBy("key").agg(*named(**_MERGED, contested="count(*) > 1")))
         directory = grow_directory(keys, f"{folder}/directory", bucket_capacity, key_bits)
 
-        contested = hashed.join(keys.where("group_size > 1"), "key", "left_semi").drop("key").distinct()
-        fetched = join_on(texts, contested, ROW_KEY)
-        claims = materialize(fetched.select(*digests.columns, *named(key=key, body=body)))
-        distinct_texts = claims.groupBy("key", "body").agg(*_group_facts())
-        entries = keys.where("group_size = 1").unionByName(distinct_texts, allowMissingColumns=True)
-        buckets = publish(_chain(directory.locate(entries)), f"{folder}/buckets")
+        contested = keys.where("contested")
+        fetched = join_on(texts, hashed.join(contested, "key", "left_semi").drop("key").distinct(), ROW_KEY)
+        rivals = materialize(fetched.select(*digests.columns, *named(key=key, body=body)))
+        shares = rivals.select("key", "body", *named(**_ONE_ROW, share=f"pmod(xxhash64(doc_id), {SHARES})"))
+        claims = shares.groupBy("key", "body", "share").agg(*named(**_MERGED)).drop("share")
+        if indexed is not None:
+            claims = claims.unionByName(_with_bodies(stored.join(contested, "key", "left_semi"), indexed, body))
+        claims = claims.unionByName(keys.where("NOT contested").drop("contested"), allowMissingColumns=True)
+        buckets = publish(_settle(directory.locate(claims)), f"{folder}/buckets")
 
         by_key = directory.locate(hashed).join(buckets.where("chain_length = 1"), ["bucket", "key"])
-        by_bytes = claims.join(buckets.where("chain_length > 1"), ["key", "body"])
+        by_bytes = rivals.join(buckets.where("chain_length > 1"), ["key", "body"])
         return _verdicts(by_key).union(_verdicts(by_bytes))
 
     return materialize_alone(spark, resolve)
@@ -113,18 +131,25 @@ def grow_directory(keys: DataFrame, folder: str, capacity: int, key_bits: int) -
     return Directory(publish(slots, folder), depth, key_bits)
 
 
-def _group_facts() -> list:
-    return named(keeper="max(struct(doc_id, text_hash))", group_size="count(*)")
+def _with_bodies(entries: DataFrame, indexed: DataFrame, body: str) -> DataFrame:
+    """Stored entries as claims, with the bytes of their keepers."""
+    fetched = join_on(entries.select("*", "keeper.*"), keyed_texts(indexed), ROW_KEY, "left")
+    claims = materialize(fetched.select(*entries.columns, *named(body=body)).distinct())
+    if not claims.where("body IS NULL").isEmpty():
+        raise ValueError("the index keeps documents that are not among the indexed ones that were passed")
+    return claims
 
 
-def _chain(entries: DataFrame) -> DataFrame:
-    """Hand each owner a range of whole buckets. It orders the texts of a key by their bytes into a chain.
+def _settle(claims: DataFrame) -> DataFrame:
+    """Hand each owner a range of whole buckets. It merges the claims whose bytes are equal, and chains a key's texts.
 
     Bytes are stored only in chains of several texts, where a lookup has to compare them.
     """
     chain = ["bucket", "key"]
     return (
-        entries.repartitionByRange("bucket")
+        claims.repartitionByRange("bucket")
+        .groupBy(*chain, "body")
+        .agg(*named(**_MERGED))
         .selectExpr("*", f"row_number() {over(chain, ['body'])} AS link", f"count(*) {over(chain)} AS chain_length")
         .withColumns(computed(body="if(chain_length > 1, body, NULL)"))
     )

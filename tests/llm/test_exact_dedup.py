@@ -27,6 +27,21 @@ def test_colliding_keys_are_told_apart_by_their_bytes(spark, tmp_path):
     assert {entry.chain_length > 1 for entry in entries} == {True, False}
 
 
+def test_adding_a_batch_to_a_stored_index_equals_a_rebuild(spark, tmp_path):
+    def index(rows, folder, **more):
+        found = find_exact_copies(corpus(spark, rows), index_dir=folder, bucket_capacity=20, key_bits=6, **more)
+        return found, *(read_published(spark, f"{folder}/{table}") for table in ("directory", "buckets"))
+
+    random = Random(9)
+    rows = [(doc_id, "".join(random.choices("aAbcé", k=3))) for doc_id in random.sample(range(90), 90)]
+    earlier, later = rows[:30] + rows[:2], rows[30:]
+    index(earlier, f"{tmp_path}/grown")
+    grown = index(later, f"{tmp_path}/grown", indexed=corpus(spark, earlier))
+    verdicts, *tables = index(earlier + later, f"{tmp_path}/rebuilt")
+    for got, rebuilt in zip(grown, [verdicts.where(verdicts.doc_id.isin(*dict(later))), *tables], strict=True):
+        assert sorted(map(str, got.collect())) == sorted(map(str, rebuilt.collect()))
+
+
 def test_the_directory_is_that_of_inserting_keys_one_by_one(spark, tmp_path):
     random, bits, capacity = Random(7), 10, 4
     keys = list({int(random.random() ** 2 * 2**bits) for _ in range(40)})
