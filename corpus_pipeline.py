@@ -1,6 +1,10 @@
 """From raw documents to a training mix: without abuse, copies or benchmark text, and weighted by source.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of input tables.
+
+Every stage reads a null text as an empty one and no text in part, hands on all columns whatever their names, and turns
+an empty table into an empty one. Repeated rows share their fate until exact dedup leaves one of them. Texts without a
+word are near copies of nothing, are never contaminated and weigh nothing in the mix.
 """
 
 from pyspark.sql import DataFrame, SparkSession

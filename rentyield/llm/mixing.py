@@ -10,6 +10,7 @@ until one is left to land, so the error of a source does not grow with it and no
 """
 
 from functools import reduce
+from itertools import chain, count
 from itertools import product
 
 import numpy as np
@@ -94,11 +95,13 @@ def balanced_sample(units: DataFrame, targets: DataFrame, seed: int = 0, block_s
 def take_sample(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as it was drawn, numbered from 1 in ``copy``.
 
-    A column of that name in ``docs`` is replaced.
+    If ``docs`` has a column of that name, it stays, and the numbers are in the first free one of ``copy_2`` and so on.
     """
+    taken = {column.lower() for column in docs.columns}
+    name = next(name for name in chain(["copy"], map("copy_{}".format, count(2))) if name not in taken)
     keys = [*ROW_KEY, "source"]
-    drawn = join_on(keyed_rows(docs.drop("copy"), "source"), sample.where("copies > 0").select(*keys, "copies"), keys)
-    return drawn.selectExpr("row.*", "explode(sequence(1, copies)) AS copy")
+    drawn = join_on(keyed_rows(docs, "source"), sample.where("copies > 0").select(*keys, "copies"), keys)
+    return drawn.selectExpr("row.*", f"explode(sequence(1, copies)) AS {name}")
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 LONG_TEXT = " ".join(f"w{number % 50_021}" for number in range(250_000))
 # Names that the operators use themselves.
-CLASHING_NAMES = "text_hash row key node root score kept size copies bucket segment _right_doc_id".split()
+CLASHING_NAMES = "text_hash row key node root score kept size copy copies bucket segment _right_doc_id".split()
 # Nulls, blanks, a very long text, a repeated row, an id with two texts and rows without an id.
 ODD_ROWS = [
     (1, None),

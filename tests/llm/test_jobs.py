@@ -9,6 +9,7 @@ import pytest
 import corpus_pipeline
 from rentyield.llm import jobs, jobs_sql
 from rentyield.sources.tables import read_table
+from tests.llm.support import ODD_ROWS, corpus
 from tests.support import assert_same_rows, by_key, query, records_of
 
 
@@ -75,3 +76,22 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, sample
     words = r"sum(regexp_count(text, r'\S+'))"
     assert mixed.selectExpr(words).first()[0] == pytest.approx(kept.selectExpr(words).first()[0], rel=0.01)
     assert {row["copy"] for row in records_of(mixed.select("copy"))} <= {1, 2, 3}
+
+
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
+def test_the_whole_pipeline_takes_odd_and_empty_tables(spark, tmp_path, rows):
+    tables = {
+        "documents": corpus(spark, [(*row, None) for row in rows], "doc_id long, text string, source string"),
+        "labels": corpus(spark, [(5, 1, 0), (6, None, None)][: len(rows)], "doc_id long, quality int, toxic int"),
+        "benchmark": corpus(spark, [(1, "other words"), (None, None)][: len(rows)], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    mixed = corpus_pipeline.run(spark, str(tmp_path))
+    assert mixed.columns == [*tables["documents"].columns, "copy_2"]
+    with_words = mixed.where(r"text RLIKE r'\w'").select("doc_id", "copy", "copy_2")
+    assert_same_rows(with_words, [(doc_id, "extra", 1) for doc_id in (4, 5, 6, None) if rows])
+
+    histogram = jobs.token_length_histogram(spark, str(tmp_path))
+    assert sum(by_key(histogram, "n_tokens", "documents").values()) == len(rows)
+    assert jobs.source_mix(spark, str(tmp_path)).where("taken != size").isEmpty()

@@ -61,10 +61,10 @@ def test_odd_rows_are_mixed_and_repeated_with_all_their_columns(spark):
     targets = {"Z": 0, "a": 250_022 - 48 - 18, "é": 48, None: 18}
     assert by_key(sample.select("source", "target").distinct(), "source", "target") == pytest.approx(targets)
     mixed = take_sample(docs, sample)
-    assert mixed.columns == [*docs.columns, "copy"]
+    assert mixed.columns == [*docs.columns, "copy_2"]
     rows = records_of(mixed)
     assert Counter(row["doc_id"] for row in rows) == {4: 1, 5: 6, 6: 6, None: 6}
-    assert {row["size"] for row in rows} == {"extra"} and {row["copy"] for row in rows} == {1, 2, 3}
+    assert {(row["size"], row["copy"], row["copy_2"]) for row in rows} == {("extra", "extra", n) for n in (1, 2, 3)}
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark):
