@@ -18,7 +18,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from rentyield.functions.expressions import array, computed, named, text
-from rentyield.operators.lookup import attach
+from rentyield.operators.lookup import attach, pin
 from rentyield.sources.workspace import materialize
 
 WORD_BITS = 60
@@ -73,7 +73,7 @@ def _levels(patterns: DataFrame, words: Sequence[str], count: int, least: int) -
     # At first the parent is the empty set, and the extension by no item (-1) closes it.
     held = patterns.selectExpr("*", "CAST(array() AS ARRAY<INT>) AS parent", "array_append(items, -1) AS extensions")
     while True:
-        level = materialize(
+        stored = materialize(
             held.selectExpr(*patterns.columns, "parent", "explode(extensions) AS core")
             .groupBy("parent", "core")
             .agg(*closure)
@@ -82,7 +82,7 @@ def _levels(patterns: DataFrame, words: Sequence[str], count: int, least: int) -
             .where("forall(array_except(items, parent), item -> item >= core)")
             .selectExpr("core", "items", *words, "support", "if(fewest = size(items), only, 0) AS only")
         )
-        yield level
+        yield (level := pin(stored))
         if level.isEmpty():
             return
         found = level.select("core", *named(parent="items", **parents))

@@ -55,7 +55,6 @@ def growth_regimes(series: MonthlySeries, min_changes: int = 12, penalty: float
     )
 
 
-@np.errstate(invalid="ignore", over="ignore")
 def cheapest_splits(values: np.ndarray, counts: np.ndarray, min_length: int, penalty: float) -> np.ndarray:
     """Mark where a regime starts among the first ``counts`` values of each row; zeros pad the rest."""
     rows, width = np.arange(len(values)), values.shape[1]
@@ -75,8 +74,8 @@ def cheapest_splits(values: np.ndarray, counts: np.ndarray, min_length: int, pen
             costs[end, :options] = least[:options] + squares[:options] + charges
             least[end] = costs[end, :options].min(axis=0)
 
-    starts, ends, slack = np.zeros(values.shape, bool), counts.copy(), np.full(len(rows), TOLERANCE)
-    while len(rows := rows[ends[rows] > 0]):
+    starts, ends, slack = inside & (np.arange(width) == 0), counts.copy(), np.full(len(rows), TOLERANCE)
+    while len(rows := rows[ends[rows] >= min_length]):
         excess = costs[ends[rows], :, rows] - least[ends[rows], rows][:, None]
         ends[rows] = np.argmax(excess <= slack[rows, None], axis=1)
         slack[rows] -= excess[np.arange(len(rows)), ends[rows]]
@@ -90,7 +89,8 @@ def _regimes(changes: np.ndarray, min_length: int, penalty: float) -> tuple[np.n
     counts, steps = known.sum(axis=1), np.nonzero(known)[1].astype(np.int32)
     inside, packed = np.arange(changes.shape[1]) < counts[:, None], np.zeros(changes.shape)
     packed[inside] = changes[known]
-    starts = cheapest_splits(packed, counts, min_length, penalty)
+    with np.errstate(invalid="ignore", over="ignore"):
+        starts = cheapest_splits(packed, counts, min_length, penalty)
     firsts, owners = np.flatnonzero(starts[inside]), np.nonzero(starts)[0]
     lengths = np.diff(firsts, append=len(steps))
     return owners, {

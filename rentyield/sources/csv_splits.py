@@ -18,7 +18,7 @@ from rentyield.sources.landing import CsvFiles
 from rentyield.sources.workspace import materialize
 
 # A gzip file is read by one task; the work after that is spread in chunks of this many lines.
-CHUNK_LINES = 2**17
+CHUNK_LINES = 2**15
 
 _IN_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 # A quote opens a quoted stretch only at the start of a field.
