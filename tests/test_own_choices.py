@@ -18,7 +18,7 @@ def test_steps_run_after_their_stages_and_see_every_column(spark, tmp_path):
     steps = [Step(stage, note, {"stage": stage}) for stage in reversed(STAGES)]
     steps += [
         Step("cleaning", lambda listings: listings.where("host_id = 7")),
-        Step("floor_area", scale, {"column": "price", "by": "accommodates"}),
+        Step("floor_area", scale, {"column": "price", "by": "accommodates"}, reads=["price", "accommodates"]),
         Step("cost", scale, {"column": "est_cost", "by": "bathrooms"}),
     ]
     homes = [listing(1, title="Flat", host_id=7, accommodates=4, bathrooms=2), listing(2, host_id=8, price="$9")]

@@ -3,7 +3,7 @@
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 import pytest
@@ -116,6 +116,17 @@ CHANGING = {
         scrape(5, 5, "2019-07-01", zipcode="10002"),
     ],
 }
+# A repeat and a removal on one day; on the next, one visit exactly a day old and one a second older.
+ARRIVING = {
+    "listing_scrapes": [
+        *[scrape(1, 1, "2019-01-07")] * 2,
+        scrape(2, 2, "2019-01-07 23:59:59", price="$200", square_feet=0),
+        scrape(3, 3, "2019-01-07", delisted=True, zipcode=None),
+        scrape(4, 4, "2019-01-08", price="$600"),
+        scrape(5, 5, "2019-01-07", received_at=at("2019-01-08"), zipcode="none"),
+        scrape(6, 6, "2019-01-07", received_at=at("2019-01-08 00:00:01"), price="$0"),
+    ]
+}
 
 CASES = {
     "area_imputation_backtest": Case(
@@ -412,6 +423,33 @@ CASES = {
         where="scrape_id < 3",
         shown="scrape_id listing_id price_mask square_feet annual_days annual_roi",
     ),
+    "stream_feed_quality": Case(
+        ARRIVING, [(date(2019, 1, 7), 4, 3, 0, 1, 0, 0, 1), (date(2019, 1, 8), 3, 3, 1, 0, 1, 1, 0)], {"batches": 2}
+    ),
+    "stream_rolling_prices": Case(
+        ARRIVING,
+        [
+            (date(2019, 1, 1), 10001, 2, 150, 100, 200),
+            *((date(2019, 1, day), 10001, 3, 300, 100, 600) for day in range(2, 8)),
+            (date(2019, 1, 8), 10001, 1, 600, 600, 600),
+        ],
+        {"batches": 2},
+    ),
+    "validate_listings": Case(
+        {
+            "listings": [
+                listing(1, availability_30=None, availability_60=30, availability_365=365, weekly_price="$0"),
+                _home(2, zipcode=None, borough=None, price="$0.00"),
+                _home(3, zipcode="QA 10001", monthly_price="-$40", latitude=0, longitude=0),
+                listing(4, availability_30=31, availability_60=None),
+            ]
+        },
+        [
+            *((2, problem) for problem in ("missing_zip", "missing_borough", "no_price")),
+            *((3, problem) for problem in ("bad_zip", "bad_price", "bad_coordinates")),
+            *((4, problem) for problem in ("availability_range", "availability_order")),
+        ],
+    ),
     "merge_value_revisions": Case(
         {
             "block_values": [_block(1, 10, 20, 30)],
