@@ -16,6 +16,9 @@ TEXT = "coalesce(text, '') AS text"
 TEXT_HASH = "xxhash64(coalesce(text, '')) AS text_hash"
 # Rows that agree in both columns are repeats of one document.
 ROW_KEY = ("doc_id", "text_hash")
+# A Bloom filter gets a 64-bit word for so many keys, and is broadcast, so it never has more words than this.
+# With more keys to a word than the last number, it would pass most rows and is not made.
+KEYS_PER_WORD, MAX_FILTER_WORDS, MOST_KEYS_PER_WORD = 4, 2**20, 24
 
 
 def keyed_texts(docs: DataFrame, *more: str) -> DataFrame:
@@ -39,9 +42,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The row key and text of the rows whose key is in ``wanted``, with its other columns. Few others are shuffled."""
+    wanted = materialize(wanted)
+    return join_on(_screened(keyed_texts(docs), wanted).where("suspect").drop("suspect"), wanted, ROW_KEY)
+
+
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose row key is not in ``rejected``."""
-    return join_on(keyed_rows(docs), rejected.select(*ROW_KEY), ROW_KEY, "left_anti").select("row.*")
+    """The documents whose row key is not in ``rejected``, a stored table. Most of them pass without a shuffle."""
+    screened = _screened(keyed_rows(docs), rejected)
+    cleared = join_on(screened.where("suspect"), rejected.select(*ROW_KEY), ROW_KEY, "left_anti")
+    return screened.where("NOT suspect").union(cleared).select("row.*")
 
 
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -52,5 +63,18 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     repeated = touched.where("kept")
     if repeated.isEmpty():
         return untouched
-    repeats = join_on(keyed_rows(docs), repeated, ROW_KEY, "left_semi")
+    repeats = join_on(_screened(keyed_rows(docs), repeated).where("suspect"), repeated, ROW_KEY, "left_semi")
     return untouched.union(first_rows(repeats, ROW_KEY, ["xxhash64(to_json(row))"], 1).select("row.*"))
+
+
+def _screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add ``suspect``, which holds for each row whose key is in ``keys`` and, by a blocked Bloom filter, few others."""
+    count = keys.count()
+    if count > MAX_FILTER_WORDS * MOST_KEYS_PER_WORD:
+        return rows.selectExpr("*", "true AS suspect")
+    digest = f"xxhash64({', '.join(ROW_KEY)})"
+    word = named(word=f"pmod({digest} >> 18, {min(count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})")
+    bits = " | ".join(f"shiftleft(1L, int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12))
+    words = keys.groupBy(*word).agg(*named(marks=f"bit_or({bits})"))
+    marked = rows.select("*", *word).join(F.broadcast(words), "word", "left")
+    return marked.selectExpr(*rows.columns, f"({bits}) & ~nvl(marks, 0) = 0 AS suspect")

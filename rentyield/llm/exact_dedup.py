@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from rentyield.functions.expressions import computed, named, over
-from rentyield.llm.corpus import ROW_KEY, join_on, kept_once, keyed_texts
+from rentyield.llm.corpus import ROW_KEY, fetch_texts, kept_once, keyed_texts
 from rentyield.sources.store import publish, read_published
 from rentyield.sources.workspace import materialize, materialize_alone, scratch_path
 
@@ -81,7 +81,7 @@ def find_exact_copies(
         directory = grow_directory(keys, f"{folder}/directory", bucket_capacity, key_bits)
 
         contested = keys.where("contested")
-        fetched = join_on(texts, hashed.join(contested, "key", "left_semi").drop("key").distinct(), ROW_KEY)
+        fetched = fetch_texts(docs, hashed.join(contested, "key", "left_semi").drop("key").distinct())
         rivals = materialize(fetched.select(*digests.columns, *named(key=key, body=body)))
         shares = rivals.select("key", "body", *named(**_ONE_ROW, share=f"pmod(xxhash64(doc_id), {SHARES})"))
         claims = shares.groupBy("key", "body", "share").agg(*named(**_MERGED)).drop("share")
@@ -133,9 +133,9 @@ def grow_directory(keys: DataFrame, folder: str, capacity: int, key_bits: int) -
 
 def _with_bodies(entries: DataFrame, indexed: DataFrame, body: str) -> DataFrame:
     """Stored entries as claims, with the bytes of their keepers."""
-    fetched = join_on(entries.select("*", "keeper.*"), keyed_texts(indexed), ROW_KEY, "left")
+    fetched = fetch_texts(indexed, entries.select("*", "keeper.*"))
     claims = materialize(fetched.select(*entries.columns, *named(body=body)).distinct())
-    if not claims.where("body IS NULL").isEmpty():
+    if claims.count() < entries.count():
         raise ValueError("the index keeps documents that are not among the indexed ones that were passed")
     return claims
 
