@@ -8,9 +8,10 @@ A bucket can be huge, through near copies or shared boilerplate, so its pairs ar
 2. A bucket whose other members now lie in one component is finished. From the rest, every node goes
    that shares too few shingles with other components to reach the threshold. The others are split by
    their rarest shingles (a prefix filter), which parts those that have only boilerplate in common.
-3. What remains is compared in tiles of bounded size, which report only links that join components.
+3. What remains is compared in tiles of bounded size, which report only links that join components. No text
+   goes there, only the few shingles in which a node differs from the *core* that most of its relatives have.
 
-Steps 2 and 3 are exact, so the components are those of comparing all pairs of every bucket.
+Steps 2 and 3 are exact on the shingles' 64-bit hashes, so no link within any bucket is lost.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from rentyield.functions.expressions import computed, named, over
 from rentyield.llm.components import connected_components, with_roots
-from rentyield.llm.corpus import ROW_KEY, join_on, kept_once, keyed_texts
+from rentyield.llm.corpus import ROW_KEY, fetch_texts, join_on, kept_once, keyed_texts
 from rentyield.llm.shingles import MinHash
 from rentyield.llm.words import PIECE_BYTES, as_bytes, offsets_of, pieces, runs
 from rentyield.operators.ordered import first_rows
@@ -32,7 +33,7 @@ from rentyield.sources.workspace import materialize, materialize_alone
 
 # One side of a tile holds about this many shingles, and no more than about this many nodes.
 BLOCK_SHINGLES = 128_000
-BLOCK_NODES = 500
+BLOCK_NODES = 4000
 
 
 def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -83,7 +84,7 @@ def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
 def _link_nodes(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     members = _shared_buckets(nodes, minhash)
     involved = nodes.drop("digest").join(members, "node", "left_semi")
-    with_text = first_rows(join_on(keyed_texts(docs), involved, ROW_KEY), ["node"], ["text_hash"], 1)
+    with_text = first_rows(fetch_texts(docs, involved), ["node"], ["text_hash"], 1)
     texts = materialize(with_text.select("node", "n_shingles", "signature", "text"))
 
     others = members.where("node != pivot")
@@ -181,18 +182,47 @@ def _prefixes(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame
 def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Split the buckets, drop the members that provably have no link to another component, and add ``n_shingles``.
 
-    Linked nodes share a shingle of their prefixes, so no link leaves a *family* of nodes that such shingles
+    Linked nodes share a shingle of their prefixes, so no link leaves a ``family`` of nodes that such shingles
     connect. Within a bucket's part of a family, the smallest member bounds the size of the partner.
     """
     prefixes = _prefixes(members.select("node", "root").distinct(), texts, minhash)
     families = connected_components(_mixed(prefixes, "shingle", other="min(node)").select("node", "other"))
     sized = with_roots(prefixes.groupBy("node", "n_shingles").agg(*named(overlap="max(overlap)")), families)
     related = members.join(sized.withColumnRenamed("root", "family"), "node")
-    hopeful = related.withColumns(computed(bucket="xxhash64(bucket, family)")).drop("family")
+    hopeful = related.withColumns(computed(bucket="xxhash64(bucket, family)"))
     reaches = f"100 * overlap >= {minhash.percent} * (n_shingles + smallest - overlap)"
     return _mixed(hopeful, "bucket", smallest="min(n_shingles)").where(reaches).drop("overlap", "smallest")
 
 
+def _differences(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``difference`` of each node: the shingles that either it or its family's core has, but not both.
+
+    Two sets differ exactly where their differences do. The core is what more than half of a family has, so it is
+    less than twice the largest member, and the differences together are never larger than the sets.
+    """
+
+    def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            sets = [shingles.view(np.int64) for shingles in minhash.hashed_sets(as_bytes(piece["text"]))]
+            yield piece.drop_columns("text").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
+    relatives = texts.select("node", "text").join(nodes, "node")
+    sets = materialize(relatives.mapInArrow(hash_sets, "node long, family long, shingles array<long>"))
+    held = sets.selectExpr("family", "explode(shingles) AS shingle").groupBy("family", "shingle").count()
+    shares = join_on(held, sets.groupBy("family").agg(*named(members="count(*)")), ["family"])
+    cores = shares.where("2 * count > members").groupBy("family").agg(*named(core="collect_list(shingle)"))
+    difference = "if(core IS NULL, shingles, array_except(shingles, core) || array_except(core, shingles))"
+    return materialize(join_on(sets, cores, ["family"], "left").selectExpr("node", f"{difference} AS difference"))
+
+
+def _without_overlap(members: DataFrame) -> DataFrame:
+    """Make a whole family one bucket where that has fewer pairs than its buckets, which would meet again and again."""
+    sizes = members.groupBy("family", "bucket").count().groupBy("family").agg(*named(pairs="sum(pow(count, 2))"))
+    whole = members.groupBy("family").agg(*named(pairs_as_one="pow(count(DISTINCT node), 2)"))
+    columns = ["if(pairs_as_one <= pairs, family, bucket) AS bucket", "node", "root", "n_shingles"]
+    return join_on(members, sizes.join(whole, "family"), ["family"]).selectExpr(*columns).distinct()
+
+
 def _compare_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Links between the roots of the components that are linked within a bucket.
 
@@ -201,23 +231,29 @@ def _compare_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) ->
     """
 
     def compare(tile: pa.Table) -> pa.Table:
-        sets = minhash.exact_sets(as_bytes(tile["text"]))
+        differences, sizes = tile["difference"].combine_chunks(), tile["n_shingles"].to_numpy()
+        lengths = differences.value_lengths().to_numpy()
+        sets = np.split(differences.flatten().dictionary_encode().indices.to_numpy(), offsets_of(lengths)[1:-1])
         roots, blocks = tile["root"].to_numpy().copy(), tile["block"].to_numpy()
         right = np.flatnonzero(blocks == tile["high"][0].as_py())
-        sizes = np.array([len(sets[member]) for member in right], int)
-        shingles, starts = np.concatenate([sets[0][:0], *(sets[member] for member in right)]), offsets_of(sizes)[:-1]
-        holder, joined = np.full(sum(map(len, sets)), -1, np.int32), []
+        shingles = np.concatenate([sets[0][:0], *(sets[member] for member in right)])
+        owners = np.repeat(np.arange(len(right)), lengths[right])
+        holder, joined = np.full(lengths.sum(), -1, np.int32), []
         for member in np.flatnonzero(blocks == tile["low"][0].as_py()):
             apart = roots[right] != roots[member]
             if apart.any():
                 holder[sets[member]] = member
-                shared = np.add.reduceat(holder.take(shingles) == member, starts, dtype=np.int64)
-                for root in set(roots[right[apart & minhash.links(shared, len(sets[member]), sizes)]].tolist()):
+                alike = np.bincount(owners[holder.take(shingles) == member], minlength=len(right))
+                shared = (sizes[member] + sizes[right] - lengths[member] - lengths[right]) // 2 + alike
+                for root in set(roots[right[apart & minhash.links(shared, sizes[member], sizes[right])]].tolist()):
                     joined.append({"node": root, "root": roots[member]})
                     roots[roots == root] = roots[member]
         return pa.Table.from_pylist(joined, pa.schema({"node": pa.int64(), "root": pa.int64()}))
 
-    load = f"sum(greatest(n_shingles, {BLOCK_SHINGLES // BLOCK_NODES}))"
+    differences = _differences(members.select("node", "family").distinct(), texts, minhash)
+    lengths = differences.selectExpr("node", "size(difference) AS length")
+    members = materialize(_without_overlap(members).join(lengths, "node"))
+    load = f"sum(greatest(length, {BLOCK_SHINGLES // BLOCK_NODES}))"
     parts = members.groupBy("bucket", "root").agg(*named(load=load, roster="bit_xor(xxhash64(node))"))
     layouts = parts.groupBy("bucket").agg(
         *named(
@@ -229,7 +265,7 @@ def _compare_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) ->
     )
     placed = members.join(first_rows(layouts.where("loose_blocks > 0"), ["roster"], ["bucket"], 1), "bucket")
     tiles = (
-        placed.join(texts.select("node", "text"), "node")
+        placed.join(differences, "node")
         .withColumns(
             computed(
                 draw="xxhash64(node)",
@@ -237,7 +273,8 @@ def _compare_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) ->
                 partners="loose_blocks + if(root = largest, 0, large_blocks)",
             )
         )
-        .selectExpr("bucket", "root", "block", "text", "explode(sequence(0, partners - 1)) AS partner")
+        .selectExpr("*", "explode(sequence(0, partners - 1)) AS partner")
         .withColumns(computed(low="least(block, partner)", high="greatest(block, partner)"))
+        .select("bucket", "low", "high", "root", "block", "n_shingles", "difference")
     )
     return tiles.groupBy("bucket", "low", "high").applyInArrow(compare, "node long, root long")

@@ -3,6 +3,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from rentyield.llm import components, near_dedup
@@ -11,7 +12,7 @@ from rentyield.llm.near_dedup import drop_near_copies, find_near_copies
 from rentyield.llm.shingles import MinHash
 from rentyield.session import unless_set
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, prose, spaced_words
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, by_key
 
 
 def _shingles(text):
@@ -22,8 +23,10 @@ def _shingles(text):
 def _least_reachable(nodes, links):
     groups = {node: {node} for node in nodes}
     for one, other in links:
-        joined = groups[one] | groups[other]
-        groups.update(dict.fromkeys(joined, joined))
+        smaller, larger = sorted([groups[one], groups[other]], key=len)
+        if smaller is not larger:
+            larger |= smaller
+            groups.update(dict.fromkeys(smaller, larger))
     return {node: min(group) for node, group in groups.items()}
 
 
@@ -91,6 +94,24 @@ def test_texts_that_share_only_boilerplate_do_not_meet_in_a_tile(spark):
     assert_same_rows(buckets, [(2 * pair, 2 * pair + 1) for pair in range(40)])
 
 
+def test_templated_pages_send_less_to_the_tiles_than_twice_their_text(spark, monkeypatch):
+    random = Random(12)
+    page, slots = prose(random, 200), np.array([random.choices(range(80), k=8) for _ in range(8000)])
+    texts = [" ".join(f"v{row[at // 25]}" if at % 25 == 12 else word for at, word in enumerate(page)) for row in slots]
+    # Of 196 shingles, each slot decides five, so pages are linked if they agree in three slots.
+    links = [(a, b) for a, row in enumerate(slots) for b in np.flatnonzero((slots[:a] == row).sum(axis=1) >= 3)]
+
+    apply, sent = GroupedData.applyInArrow, spark.sparkContext.accumulator(0)
+
+    def measured(tiles, compare, schema):
+        return apply(tiles, lambda tile: sent.add(tile.nbytes) or compare(tile), schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    found = find_near_copies(corpus(spark, enumerate(texts)))
+    assert by_key(found, "doc_id", "component_id") == _least_reachable(range(len(texts)), links)
+    assert 0 < sent.value < 2 * sum(map(len, texts))
+
+
 def test_signatures_estimate_the_similarity():
     words, minhash = prose(Random(9), 904), MinHash(bands=200)
     sets = minhash.hashed_sets([" ".join(part).encode() for part in (words[:704], [], words[200:])])
