@@ -2,15 +2,21 @@
 
 The index is partitioned by document: a *segment* covers a few megabytes of consecutive texts and has
 a posting list for each of its terms. Building it therefore needs no shuffle, and the list of even the
-most frequent word is spread over all segments. A search fetches the lists of the query terms only,
-and intersects them within each segment from the rarest term on.
+most frequent word is spread over all segments. A segment's lists are sorted by term and stored in small
+pages, so Parquet skips most of the index when few terms are asked for.
+
+A search reads the index once, for the lists of the query terms only. Their frequencies give each phrase an
+*anchor*, its rarest term in the corpus. Only segments with an anchor are visited, and each looks only at the
+phrases of the anchors that it has, whose lists it intersects from the rarest term on.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 from math import ceil
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -21,26 +27,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentyield.llm.corpus import ROW_KEY, TEXT, keyed_texts
-from rentyield.llm.words import NOT_ALPHANUMERIC, as_bytes, offsets_of, pieces, ranges, runs, split_words
+from rentyield.llm.words import NOT_ALPHANUMERIC, Words, as_bytes, offsets_of, pieces, ranges, runs, split_words
+from rentyield.operators.lookup import attach
 from rentyield.sources.workspace import materialize
 
 # A posting list holds the gaps between a term's positions in its segment. The row of the empty term
 # instead lists the segment's documents in order.
-INDEX_SCHEMA = (
-    "segment long, term binary, postings binary, documents array<struct<doc_id: long, text_hash: long, n_words: long>>"
-)
+INDEX_SCHEMA = """segment long, term binary, frequency long, postings binary,
+    documents array<struct<doc_id: long, text_hash: long, n_words: long>>"""
 MATCH_SCHEMA = "doc_id long, text_hash long, item_id string, start long, end long"
 GAP = np.dtype("<u4")
 SEGMENT_BYTES = 4 * 2**20
+LISTS_PER_PAGE = 1000
+# Up to this many terms are named in the scan, and more are joined to it.
+PUSHED_TERMS = 500
 # Queries are sent to all tasks in blocks of about this much text.
 QUERY_BLOCK_BYTES = 8 * 2**20
 CANDIDATES_PER_STEP = 2**19
 
 
 class _Phrases(NamedTuple):
-    """Phrase ``i`` is ``vocabulary[terms[starts[i]:][:lengths[i]]]`` and comes from ``item_ids[items[i]]``."""
+    """Phrase ``i`` is ``terms[starts[i]:][:lengths[i]]`` and comes from ``item_ids[items[i]]``.
+
+    Those whose anchor is term ``t`` are the phrases from ``anchored[t]`` up to ``anchored[t + 1]``.
+    """
 
-    vocabulary: pa.Array
+    anchored: np.ndarray
     terms: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
@@ -49,10 +61,15 @@ class _Phrases(NamedTuple):
 
 
 class _Postings(NamedTuple):
-    """The lists of one segment end to end, as ascending ``term << 32 | position``, and where each term's begins."""
+    """The lists of a segment's ``terms`` end to end, as ascending ``term << 32 | position``.
+
+    ``firsts`` and ``frequencies`` say, for any term, where its list begins and how long it is.
+    """
 
     keys: np.ndarray
-    offsets: np.ndarray
+    terms: np.ndarray
+    firsts: np.ndarray
+    frequencies: np.ndarray
 
     def next_position(self, terms: np.ndarray, earliest: np.ndarray) -> np.ndarray:
         """Each term's first position from ``earliest`` on; far beyond the segment if it has none."""
@@ -66,8 +83,8 @@ def build_index(docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES
         for segment, piece in enumerate(pieces(batches, segment_bytes), TaskContext.get().partitionId() << 32):
             yield _invert(segment, piece)
 
-    writer = keyed_texts(docs).mapInArrow(invert, INDEX_SCHEMA).write.option("parquet.enable.dictionary", "false")
-    writer.parquet(folder, compression="zstd")
+    layout = {"parquet.enable.dictionary": False, "parquet.page.row.count.limit": LISTS_PER_PAGE}
+    keyed_texts(docs).mapInArrow(invert, INDEX_SCHEMA).write.options(**layout).parquet(folder, compression="zstd")
     return open_index(docs.sparkSession, folder)
 
 
@@ -78,7 +95,22 @@ def open_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def indexed_documents(index: DataFrame) -> DataFrame:
     """The row key and ``n_words`` of every indexed row."""
-    return index.selectExpr("inline(documents)")
+    return index.where("term = X''").selectExpr("inline(documents)")
+
+
+def lists_of(index: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of the index that a search for the items can need: those of their words, and of the empty term."""
+
+    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            yield pa.record_batch({"term": _terms(split_words(as_bytes(piece["text"]), NOT_ALPHANUMERIC).vocabulary)})
+
+    terms = materialize(items.selectExpr(TEXT).mapInArrow(vocabulary, "term binary").distinct())
+    few = [row.term for row in terms.take(PUSHED_TERMS + 1)]
+    if len(few) > PUSHED_TERMS:
+        return attach(index, terms, ["term"], "semi")
+    # Of a longer list, Parquet would use only the least and the greatest value to skip pages.
+    return index.where(reduce(or_, (F.col("term").isin(*some) for some in batched(few, 10)), F.lit(False)))
 
 
 def search(index: DataFrame, items: DataFrame, window: int | None = None, slop: int = 0) -> DataFrame:
@@ -94,17 +126,24 @@ def search(index: DataFrame, items: DataFrame, window: int | None = None, slop:
     queries = items.selectExpr("coalesce(CAST(item_id AS STRING), '') AS item_id", TEXT).distinct()
     size = queries.selectExpr("sum(octet_length(item_id) + octet_length(text))").first()[0]
     blocks = ceil((size or 1) / QUERY_BLOCK_BYTES)
-    found = []
+    lists, found = materialize(lists_of(index, queries)), []
     for block in range(blocks):
-        phrases = _phrases(queries.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow(), window)
-        found.append(materialize(_search_block(index, phrases, slop)))
+        some = queries.where(f"pmod(xxhash64(item_id, text), {blocks}) = {block}").toArrow()
+        found.append(materialize(_search_block(lists, some, window, slop)))
     return reduce(DataFrame.union, found)
 
 
+def _terms(vocabulary: pa.Array) -> pa.Array:
+    """The empty term, and then the words."""
+    return pa.concat_arrays([pa.array([b""]), vocabulary.cast(pa.binary())])
+
+
 def _invert(segment: int, piece: pa.RecordBatch) -> pa.RecordBatch:
     words = split_words(as_bytes(piece["text"]), NOT_ALPHANUMERIC)
-    positions = np.sort(words.ids.astype(np.int64) << 32 | np.arange(len(words.ids))).astype(GAP)
-    offsets = offsets_of(np.bincount(words.ids))
+    in_order = pc.sort_indices(words.vocabulary).to_numpy()
+    ranks = np.argsort(in_order).take(words.ids)
+    positions = np.sort(ranks << 32 | np.arange(len(ranks))).astype(GAP)
+    offsets = offsets_of(np.bincount(ranks))
     gaps = np.diff(positions, prepend=GAP.type(0))
     gaps[offsets[:-1]] = positions[offsets[:-1]]
     rows = len(words.vocabulary) + 1
@@ -114,30 +153,40 @@ def _invert(segment: int, piece: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "segment": np.full(rows, segment),
-            "term": pa.concat_arrays([pa.array([b""]), words.vocabulary.cast(pa.binary())]),
+            "term": _terms(words.vocabulary.take(in_order)),
+            "frequency": np.diff(offsets, prepend=0),
             "postings": pa.Array.from_buffers(pa.binary(), rows, [None, bounds, pa.py_buffer(gaps)]),
             "documents": pa.ListArray.from_arrays(np.append(0, np.full(rows, len(piece))), listed),
         }
     )
 
 
-def _phrases(items: pa.Table, window: int | None) -> _Phrases:
-    words = split_words(as_bytes(items["text"]), NOT_ALPHANUMERIC)
-    counts = words.counts()
+def _phrases(words: Words, item_ids: pa.Array, frequencies: np.ndarray, window: int | None) -> _Phrases:
+    """The items' phrases in order of their anchors."""
+    counts, terms = words.counts(), words.ids.astype(np.int64)
     lengths = np.minimum(counts, window) if window else counts
     per_item = np.where(counts > 0, counts - lengths + 1, 0)
     owners = np.repeat(np.arange(len(counts)), per_item)
-    starts = ranges(words.offsets[:-1], per_item)
-    vocabulary, item_ids = words.vocabulary.cast(pa.binary()), items["item_id"].combine_chunks()
-    return _Phrases(vocabulary, words.ids.astype(np.int64), starts, lengths[owners], owners, item_ids)
+    starts, by_rarity = ranges(words.offsets[:-1], per_item), np.argsort(frequencies)
+    limits = np.column_stack([starts, starts + lengths[owners]]).ravel()
+    anchors = by_rarity[np.minimum.reduceat(np.append(np.argsort(by_rarity)[terms], 0), limits)[::2]]
+    order, anchored = np.argsort(anchors), offsets_of(np.bincount(anchors, minlength=len(frequencies)))
+    return _Phrases(anchored, terms, starts[order], lengths[owners[order]], owners[order], item_ids)
+
 
+def _search_block(lists: DataFrame, items: pa.Table, window: int | None, slop: int) -> DataFrame:
+    spark, words = lists.sparkSession, split_words(as_bytes(items["text"]), NOT_ALPHANUMERIC)
+    terms = pa.table({"term": _terms(words.vocabulary), "number": np.arange(-1, len(words.vocabulary))})
+    numbered = lists.join(F.broadcast(spark.createDataFrame(terms)), "term").drop("term")
+    totals = numbered.where("number >= 0").groupBy("number").sum("frequency").toArrow()
+    frequencies = np.bincount(*(column.to_numpy() for column in totals.columns), len(words.vocabulary))
+    phrases = _phrases(words, items["item_id"].combine_chunks(), frequencies, window)
 
-def _search_block(index: DataFrame, phrases: _Phrases, slop: int) -> DataFrame:
     def search_segment(rows: pa.Table) -> pa.Table:
         documents = pc.list_flatten(rows["documents"]).combine_chunks()
         bounds = offsets_of(documents.field("n_words").to_numpy())
         spans = np.empty((3, 0), np.int64)
-        for matches in _match(_decode(rows, phrases.vocabulary), phrases, slop):
+        for matches in _match(_decode(rows, len(phrases.anchored) - 1), phrases, slop):
             within_text = matches[2] <= bounds[np.searchsorted(bounds, matches[1], "right")]
             spans = _merge_overlaps(np.hstack([spans, matches[:, within_text]]))
         items, starts, ends = spans
@@ -146,35 +195,37 @@ def _search_block(index: DataFrame, phrases: _Phrases, slop: int) -> DataFrame:
         places = {"start": starts - bounds[owners], "end": ends - bounds[owners]}
         return pa.table({**keys, "item_id": phrases.item_ids.take(items), **places})
 
-    wanted = pa.table({"term": pa.concat_arrays([pa.array([b""]), phrases.vocabulary])})
-    lists = index.join(F.broadcast(index.sparkSession.createDataFrame(wanted)), "term", "left_semi")
-    return lists.groupBy("segment").applyInArrow(search_segment, MATCH_SCHEMA)
+    anchors = spark.createDataFrame(pa.table({"number": np.flatnonzero(np.diff(phrases.anchored))}))
+    visited = numbered.join(F.broadcast(anchors), "number", "semi").select("segment").distinct()
+    return attach(numbered, visited, ["segment"], "semi").groupBy("segment").applyInArrow(search_segment, MATCH_SCHEMA)
 
 
-def _decode(rows: pa.Table, vocabulary: pa.Array) -> _Postings:
-    lists = as_bytes(rows["postings"].take(pc.index_in(vocabulary, rows["term"].combine_chunks())))
-    counts = np.array([len(encoded) // GAP.itemsize for encoded in lists], np.int64)
-    offsets, sums = offsets_of(counts), offsets_of(np.frombuffer(b"".join(lists), GAP))
-    keys = sums[1:] + np.repeat((np.arange(len(counts)) << 32) - sums[offsets[:-1]], counts)
-    return _Postings(np.append(keys, len(counts) << 32), offsets)
+def _decode(rows: pa.Table, n_terms: int) -> _Postings:
+    present = rows.filter(pc.field("number") >= 0).sort_by("number")
+    terms, counts = present["number"].to_numpy(), present["frequency"].to_numpy()
+    offsets, sums = offsets_of(counts), offsets_of(np.frombuffer(b"".join(as_bytes(present["postings"])), GAP))
+    keys = sums[1:] + np.repeat((terms << 32) - sums[offsets[:-1]], counts)
+    firsts, frequencies = np.zeros((2, n_terms), np.int64)
+    firsts[terms], frequencies[terms] = offsets[:-1], counts
+    return _Postings(np.append(keys, n_terms << 32), terms, firsts, frequencies)
 
 
 def _match(postings: _Postings, phrases: _Phrases, slop: int) -> Iterator[np.ndarray]:
     """The item, start and end of every match in a segment, for a bounded number of candidates at a time."""
-    frequency = np.diff(postings.offsets)[phrases.terms]
-    absent = offsets_of(frequency == 0)
-    possible = np.flatnonzero(absent[phrases.starts + phrases.lengths] == absent[phrases.starts])
+    from_anchor = phrases.anchored[postings.terms]
+    possible = ranges(from_anchor, phrases.anchored[postings.terms + 1] - from_anchor)
     for low, high in runs(phrases.lengths[possible], CANDIDATES_PER_STEP):
         chosen = possible[low:high]
         starts, lengths = phrases.starts[chosen], phrases.lengths[chosen]
         words, first = ranges(starts, lengths), offsets_of(lengths)[:-1]
-        by_rarity = words[np.lexsort([frequency[words], np.repeat(chosen, lengths)])]
+        by_rarity = words[np.lexsort([postings.frequencies[phrases.terms[words]], np.repeat(chosen, lengths)])]
         rarest = by_rarity[first]
-        for begin, end in runs(frequency[rarest] * (slop + 1), CANDIDATES_PER_STEP):
+        frequency = postings.frequencies[phrases.terms[rarest]]
+        for begin, end in runs(frequency * (slop + 1), CANDIDATES_PER_STEP):
             # A candidate is a phrase and a place where it may start, given one posting of its rarest term.
-            counts = frequency[rarest[begin:end]]
+            counts = frequency[begin:end]
             phrase = np.repeat(np.arange(begin, end), counts)
-            seen = postings.keys[ranges(postings.offsets[phrases.terms[rarest[begin:end]]], counts)] % 2**32
+            seen = postings.keys[ranges(postings.firsts[phrases.terms[rarest[begin:end]]], counts)] % 2**32
             place = ((seen - (rarest - starts)[phrase])[:, None] - np.arange(slop + 1)).ravel()
             phrase, place = np.repeat(phrase, slop + 1)[place >= 0], place[place >= 0]
             for step in range(1, lengths[begin:end].max()):

@@ -4,7 +4,7 @@ import pytest
 
 from rentyield.llm import phrase_index
 from rentyield.llm.decontamination import drop_contaminated, find_contamination, measure_contamination
-from rentyield.llm.phrase_index import build_index, search
+from rentyield.llm.phrase_index import build_index, lists_of, search
 from tests.llm.support import ODD_ROWS, corpus, plain_words, prose
 from tests.support import assert_same_rows
 
@@ -25,6 +25,7 @@ def _covered(words, phrase, slop):
 def test_hits_equal_brute_force_across_segments_and_blocks(spark, tmp_path, monkeypatch, window, slop):
     monkeypatch.setattr(phrase_index, "QUERY_BLOCK_BYTES", 200)
     monkeypatch.setattr(phrase_index, "CANDIDATES_PER_STEP", 30)
+    monkeypatch.setattr(phrase_index, "PUSHED_TERMS", 100 * slop)
     random = Random(11)
     texts = [random.choice([" ", ", ", "\n"]).join(prose(random, random.randint(0, 40), 5)) for _ in range(80)]
     items = [(number, " ".join(prose(random, random.randint(3, 9), 5)).upper()) for number in range(5, 17)]
@@ -52,6 +53,17 @@ def test_phrases_and_near_phrases_stay_within_a_document(spark, tmp_path):
     assert_same_rows(search(index, items, slop=2).drop("text_hash"), [(1, "9", 1, 4), (2, "9", 2, 7)])
 
 
+def test_a_rare_phrase_reads_a_small_part_of_the_index(spark, tmp_path):
+    words = prose(Random(2), 400_000, vocabulary=10**6)
+    docs = corpus(spark, [(at, " ".join(words[at : at + 1000])) for at in range(0, len(words), 1000)]).coalesce(1)
+    index, items = build_index(docs, f"{tmp_path}/index"), corpus(spark, [(1, " ".join(words[7005:7018]))], ITEMS)
+    assert_same_rows(search(index, items).drop("text_hash"), [(7000, "1", 5, 18)])
+    lists = lists_of(index, items)
+    assert len(lists.collect()) == 14
+    scan = lists._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < index.count() / 15
+
+
 def test_a_twentieth_is_enough_among_odd_rows(spark):
     docs = corpus(spark, [*ODD_ROWS, (7, "leak " + "x " * 19), (8, "leak " + "x " * 20)])
     benchmark = spark.createDataFrame([(1, "Leak."), (2, "row twice"), (3, "other words"), (4, "w50020 w0")], ITEMS)
