@@ -1,4 +1,5 @@
 from collections import Counter
+from fractions import Fraction
 from random import Random
 
 import numpy as np
@@ -6,8 +7,8 @@ import pytest
 
 from rentyield.llm import jobs
 from rentyield.llm.mixing import balanced_sample, fly, land, measure_documents, source_targets, take_sample
-from tests.llm.support import ODD_ROWS, corpus
-from tests.support import assert_same_rows, by_key, records_of
+from tests.llm.support import ODD_ROWS, corpus, spaced_words
+from tests.support import assert_same_rows, by_key, query, records_of
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -67,6 +68,27 @@ def test_odd_rows_are_mixed_and_repeated_with_all_their_columns(spark):
     assert {(row["size"], row["copy"], row["copy_2"]) for row in rows} == {("extra", "extra", n) for n in (1, 2, 3)}
 
 
+def test_the_standard_mix_has_the_targets_of_resharing_the_excess_step_by_step(spark, sample_dir):
+    docs, sizes = query(sample_dir, "FROM documents"), Counter()
+    words = {doc["doc_id"]: len(spaced_words(doc["text"])) for doc in docs}
+    for doc in docs:
+        sizes[doc["source"]] += words[doc["doc_id"]]
+    weights = {source: at % 3 + 1 for at, source in enumerate(sorted(sizes, key=lambda name: (name is None, name)))}
+    targets, excess = Counter(), Fraction(sizes.total())
+    while excess:
+        unfilled = {source: weight for source, weight in weights.items() if targets[source] < 3 * sizes[source]}
+        for source, weight in unfilled.items():
+            targets[source] = min(targets[source] + excess * weight / sum(unfilled.values()), 3 * sizes[source])
+        excess = Fraction(sizes.total() - targets.total())
+
+    mix = jobs.source_mix(spark, sample_dir)
+    sources = {doc["doc_id"]: doc["source"] for doc in docs}
+    expected = [(doc_id, words[doc_id], sizes[source], float(targets[source])) for doc_id, source in sources.items()]
+    assert_same_rows(mix.where("taken <= 3 * size").select("doc_id", "size", "source_size", "target"), expected)
+    misses = mix.groupBy("source", "target").agg({"taken": "sum", "size": "max"})
+    assert misses.where("abs(`sum(taken)` - target) > `max(size)`").isEmpty()
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     docs = corpus(spark, [], SCHEMA)
     assert take_sample(docs, jobs.plan_mix(docs)).isEmpty()
