@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentyield.functions.expressions import named
+from rentyield.functions.expressions import computed, named
 from rentyield.operators.ordered import first_rows
 from rentyield.sources.workspace import materialize
 
@@ -67,14 +67,48 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return untouched.union(first_rows(repeats, ROW_KEY, ["xxhash64(to_json(row))"], 1).select("row.*"))
 
 
+def with_tallies(rows: DataFrame, tallies: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Give each row the small count ``name`` that ``tallies`` has for its ``keys``, which include the row key.
+
+    ``tallies`` must have every row's keys, once. A Bloom filter holds each row key together with its count, so it
+    always admits the true one. A row for which it admits no other is settled where it lies; only the rest is joined.
+    """
+    tallies = materialize(tallies.select(*keys, name))
+    count, most = tallies.selectExpr("count(*)", f"nvl(max({name}), 0)").first()
+    if not _fits_filter(count):
+        return join_on(rows, tallies, keys)
+    admitted = f"filter(sequence(0L, {most}L), tally -> {_admits(_bits('tally'))})"
+    probed = _with_marks(rows, tallies, count, _bits(f"bigint({name})")).withColumns(computed(admitted=admitted))
+    settled = probed.where("size(admitted) = 1").selectExpr(*rows.columns, f"admitted[0] AS {name}")
+    return settled.union(join_on(probed.where("size(admitted) != 1").select(rows.columns), tallies, keys))
+
+
 def _screened(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Add ``suspect``, which holds for each row whose key is in ``keys`` and, by a blocked Bloom filter, few others."""
     count = keys.count()
-    if count > MAX_FILTER_WORDS * MOST_KEYS_PER_WORD:
+    if not _fits_filter(count):
         return rows.selectExpr("*", "true AS suspect")
-    digest = f"xxhash64({', '.join(ROW_KEY)})"
-    word = named(word=f"pmod({digest} >> 18, {min(count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})")
-    bits = " | ".join(f"shiftleft(1L, int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12))
+    return _with_marks(rows, keys, count, _bits()).selectExpr(*rows.columns, f"{_admits(_bits())} AS suspect")
+
+
+def _fits_filter(count: int) -> bool:
+    return count <= MAX_FILTER_WORDS * MOST_KEYS_PER_WORD
+
+
+def _with_marks(rows: DataFrame, keys: DataFrame, count: int, bits: str) -> DataFrame:
+    """Add ``marks``: each row's word of the filter in which ``keys``, a table of ``count`` rows, set their ``bits``."""
+    word = named(word=f"pmod({_digest()} >> 18, {min(count // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)})")
     words = keys.groupBy(*word).agg(*named(marks=f"bit_or({bits})"))
-    marked = rows.select("*", *word).join(F.broadcast(words), "word", "left")
-    return marked.selectExpr(*rows.columns, f"({bits}) & ~nvl(marks, 0) = 0 AS suspect")
+    return rows.select("*", *word).join(F.broadcast(words), "word", "left")
+
+
+def _digest(*more: str) -> str:
+    return f"xxhash64({', '.join([*ROW_KEY, *more])})"
+
+
+def _bits(*more: str) -> str:
+    return " | ".join(f"shiftleft(1L, int(({_digest(*more)} >> {shift}) & 63))" for shift in (0, 6, 12))
+
+
+def _admits(bits: str) -> str:
+    return f"({bits}) & ~nvl(marks, 0) = 0"

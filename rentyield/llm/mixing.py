@@ -10,8 +10,7 @@ until one is left to land, so the error of a source does not grow with it and no
 """
 
 from functools import reduce
-from itertools import chain, count
-from itertools import product
+from itertools import chain, count, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentyield.functions.expressions import computed, named
-from rentyield.llm.corpus import ROW_KEY, join_on, keyed_rows, keyed_texts
+from rentyield.llm.corpus import ROW_KEY, join_on, keyed_rows, keyed_texts, with_tallies
 from rentyield.operators.lookup import attach, pin
 from rentyield.sources.workspace import materialize
 
@@ -92,16 +91,18 @@ def balanced_sample(units: DataFrame, targets: DataFrame, seed: int = 0, block_s
     )
 
 
-def take_sample(docs: DataFrame, sample: DataFrame) -> DataFrame:
+def take_sample(docs: DataFrame, sample: DataFrame, covers_docs: bool = False) -> DataFrame:
     """The mixed corpus: each document as often as it was drawn, numbered from 1 in ``copy``.
 
     If ``docs`` has a column of that name, it stays, and the numbers are in the first free one of ``copy_2`` and so on.
+    ``covers_docs`` promises that ``sample`` has the unit of every row, drawn or not. Few texts are then shuffled.
     """
     taken = {column.lower() for column in docs.columns}
     name = next(name for name in chain(["copy"], map("copy_{}".format, count(2))) if name not in taken)
-    keys = [*ROW_KEY, "source"]
-    drawn = join_on(keyed_rows(docs, "source"), sample.where("copies > 0").select(*keys, "copies"), keys)
-    return drawn.selectExpr("row.*", f"explode(sequence(1, copies)) AS {name}")
+    rows, keys = keyed_rows(docs, "source"), [*ROW_KEY, "source"]
+    copies = sample.select(*keys, "copies")
+    counted = with_tallies(rows, copies, keys, "copies") if covers_docs else join_on(rows, copies, keys)
+    return counted.where("copies > 0").selectExpr("row.*", f"explode(sequence(1, copies)) AS {name}")
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
