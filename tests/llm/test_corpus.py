@@ -1,7 +1,7 @@
 import pytest
 
 from rentyield.llm import corpus
-from rentyield.llm.corpus import fetch_texts, keyed_texts, without_rows
+from rentyield.llm.corpus import ROW_KEY, fetch_texts, keyed_texts, with_tallies, without_rows
 from rentyield.session import unless_set
 from tests.support import shuffled_rows
 
@@ -16,3 +16,17 @@ def test_a_filter_of_any_size_changes_only_how_many_texts_are_shuffled(spark, mo
         assert sorted(row.suspect for row in kept.collect()) == [number for number in range(20_000) if number % 20]
         assert sorted(row.doc_id or 0 for row in fetched.collect()) == list(range(0, 20_000, 20))
     assert max(shuffled_rows(kept) + shuffled_rows(fetched)) <= most_shuffled
+
+
+@pytest.mark.parametrize(("words", "most_joined"), [(2**20, 800), (1000, 20_000), (1, 20_000)])
+def test_a_filter_of_any_size_gives_every_row_its_own_tally(spark, monkeypatch, words, most_joined):
+    monkeypatch.setattr(corpus, "MAX_FILTER_WORDS", words)
+    # The first two rows share a null id and their text, and differ only in their source and tally.
+    columns = ["if(id < 2, NULL, id) AS doc_id", "'text ' || id DIV 2 AS text", "nullif(id, 0) AS source"]
+    rows = keyed_texts(spark.range(20_000).selectExpr(*columns), "source")
+    tallies = rows.selectExpr("*", "int(nvl(source, 0) % 4) AS copies")
+    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counted = with_tallies(rows, tallies, [*ROW_KEY, "source"], "copies")
+        found = sorted((row.source or 0, row.copies) for row in counted.collect())
+    assert found == [(number, number % 4) for number in range(20_000)]
+    assert min(shuffled_rows(counted)) <= most_joined
