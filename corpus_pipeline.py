@@ -36,7 +36,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out and repeat documents until each source has its share; ``copy`` numbers the repeats."""
-    return mixing.take_sample(docs, jobs.plan_mix(docs))
+    return mixing.take_sample(docs, jobs.plan_mix(docs), covers_docs=True)
 
 
 STAGES = [
