@@ -42,9 +42,10 @@ def current_listings(versions: MergedTable) -> DataFrame:
 def value_versions(spark: SparkSession, folder: str, block_values: DataFrame) -> MergedTable:
     """The stored block series, started from the wide index unless that has been done.
 
-    The latest notice for a block and month wins, and any notice beats the original cell.
+    The latest notice for a block and month wins, and any notice beats the original cell. A block's months share
+    a bucket, so that reading the blocks which a batch touched moves no others.
     """
-    table = MergedTable(spark, folder, BLOCK_MONTH, NOTICE_ORDER)
+    table = MergedTable(spark, folder, BLOCK_MONTH, NOTICE_ORDER, bucket_columns=1)
     cells = MonthlySeries.from_wide(block_values, ["block_id"]).long().where("home_value IS NOT NULL")
     unrevised = ["bigint(NULL) AS revision_id", "CAST(NULL AS TIMESTAMP_NTZ) AS published_at"]
     table.start_from(cells.selectExpr(*BLOCK_MONTH, "home_value", *unrevised))

@@ -1,8 +1,8 @@
 """Tables stored in Spark's buckets, which a join on their key reads where they lie.
 
 Spark learns of buckets only from its catalog. A write is therefore entered there as an external table for just as long
-as it takes to fill it or to plan a read, and notes its number of buckets beside its files, so that any later session
-can do the same.
+as it takes to fill it or to plan a read, and notes its numbers of buckets and key columns beside its files, so that
+any later session can do the same.
 """
 
 import uuid
@@ -21,7 +21,7 @@ from rentyield.sources.store import next_path, publish
 # over the cores, in buckets of at least the smaller number.
 MOST_ROWS_PER_BUCKET = 1_000_000
 LEAST_ROWS_PER_BUCKET = 10_000
-_MARKER = "_buckets-"
+_MARKER, _WIDTH = "_buckets-", "-by-"
 
 
 class Bucketed(NamedTuple):
@@ -49,17 +49,18 @@ def publish_bucketed(frame: DataFrame, folder: str, key: Sequence[str], label: s
     spread = min(spark.sparkContext.defaultParallelism, rows // LEAST_ROWS_PER_BUCKET)
     limit = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
     buckets, path = min(max(-(-rows // MOST_ROWS_PER_BUCKET), spread), limit), next_path(spark, folder, label)
-    make_folder(spark, f"{path}/{_MARKER}{buckets}")
+    make_folder(spark, f"{path}/{_MARKER}{buckets}{_WIDTH}{len(key)}")
     with _in_catalog(spark, path, frame.schema, key, buckets) as table:
         frame.repartition(buckets, *key).write.insertInto(table)
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: StructType, key: Sequence[str]) -> Bucketed | None:
-    """The write at ``path``, if ``publish_bucketed`` gave it buckets by this ``key``."""
+    """The write at ``path``, if ``publish_bucketed`` gave it buckets by this ``key`` or by its first columns."""
     for marker in find(spark, f"{path}/{_MARKER}*"):
-        buckets = int(marker.rpartition(_MARKER)[2])
-        with _in_catalog(spark, path, schema, key, buckets) as table:
-            return Bucketed(spark.table(table), key, buckets)
+        buckets, _, width = marker.rpartition(_MARKER)[2].partition(_WIDTH)
+        hashed = key[: int(width or len(key))]
+        with _in_catalog(spark, path, schema, hashed, int(buckets)) as table:
+            return Bucketed(spark.table(table), hashed, int(buckets))
     return None
 
 

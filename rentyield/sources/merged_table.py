@@ -32,6 +32,9 @@ class MergedTable:
     and its own rows are not shuffled. Files are sorted by key, so a read of a few keys skips most of their pages.
     A delete is a winning row that says so. It has to stay, or an older row arriving late would
     bring the key back.
+
+    With ``bucket_columns``, only so many of the first key columns choose the bucket, and reads by those columns use
+    the buckets too. Only for tables in which their groups are bounded.
     """
 
     spark: SparkSession
@@ -39,6 +42,7 @@ class MergedTable:
     key: Sequence[str]
     version: Sequence[str] = ()
     compact_after: int = 16
+    bucket_columns: int | None = None
 
     def start_from(self, rows: DataFrame) -> None:
         """Store ``rows``, which hold each key once, as the table's first content unless it has some."""
@@ -77,7 +81,7 @@ class MergedTable:
         return bool(commits(self.spark, self.folder))
 
     def _store_base(self, rows: DataFrame) -> None:
-        publish_bucketed(rows, self.folder, self.key, COMPACTED)
+        publish_bucketed(rows, self.folder, self.key[: self.bucket_columns], COMPACTED)
 
     def _winners(self, history: list[Commit], only: DataFrame | None = None, clustered: bool = False) -> DataFrame:
         if not history:
@@ -85,9 +89,7 @@ class MergedTable:
         first, *later = _since_compaction(history)
         stored = self.spark.read.parquet(first.path, *(commit.path for commit in later))
         if only is not None:
-            keys = pin(materialize(only.distinct()))
-            nearby = stored.where(_in_ranges_of(keys, self.key[0])) if is_small(keys) else stored
-            stored = attach(nearby, keys, keys.columns, "left_semi")
+            stored = self._asked_for(first, later, stored, pin(materialize(only.distinct())))
         elif first.label == COMPACTED and later and not clustered:
             base = self.spark.read.schema(stored.schema).parquet(first.path)
             changes = self.spark.read.schema(stored.schema).parquet(*(commit.path for commit in later))
@@ -102,9 +104,27 @@ class MergedTable:
                 return self._overlay(bucketed, base, changes)
         return self._latest(stored.repartition(self.key[0]) if clustered else stored)
 
+    def _asked_for(self, first: Commit, later: list[Commit], stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """All versions of the rows with these ``keys``. Too many to broadcast are brought to the base's buckets."""
+        if is_small(keys):
+            return attach(stored.where(_in_ranges_of(keys, self.key[0])), keys, keys.columns, "left_semi")
+        bucketed = read_bucketed(self.spark, first.path, stored.schema, self.key)
+        if not bucketed or set(bucketed.key) != set(keys.columns) or not bucketed.has_room_for(keys.count()):
+            return attach(stored, keys, keys.columns, "left_semi")
+        in_place = bucketed.rows.join(bucketed.align(keys), list(bucketed.key), "left_semi")
+        base, *changes = (self.spark.read.schema(stored.schema).parquet(commit.path) for commit in (first, *later))
+        others = reduce(DataFrame.union, changes, base.where(f"NOT ({_is_complete(bucketed.key)})"))
+        return attach(others, keys, keys.columns, "left_semi").unionByName(in_place)
+
     def _overlay(self, bucketed: Bucketed, base: DataFrame, changes: DataFrame) -> DataFrame:
-        """The winners, found bucket by bucket. An equi-join matches no null, so such keys go with the changes."""
-        is_complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.key)
+        """The winners, found bucket by bucket. An equi-join matches no null, so such keys go with the changes.
+
+        A join uses only buckets by its whole key. A window also takes those by a part of it, which a union keeps.
+        """
+        if len(bucketed.key) < len(self.key):
+            dealt = self._latest(changes).repartition(bucketed.buckets, *bucketed.key)
+            return self._latest(bucketed.rows.union(dealt))
+        is_complete = _is_complete(self.key)
         old = bucketed.rows.where(is_complete).alias("old")
         new = bucketed.align(self._latest(changes.union(base.where(f"NOT ({is_complete})")))).alias("new")
         same_key = " AND ".join(f"old.{quoted(name)} = new.{quoted(name)}" for name in self.key)
@@ -117,6 +137,10 @@ class MergedTable:
         return latest_rows(rows, self.key, [*self.version, MERGE_NUMBER])
 
 
+def _is_complete(key: Sequence[str]) -> str:
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in key)
+
+
 def _in_ranges_of(keys: DataFrame, name: str) -> Column:
     """A condition that Parquet can hold against its statistics, and that every value of a small table meets."""
     values = keys.select(name).toArrow()[name]

@@ -46,3 +46,36 @@ def test_buckets_give_the_winners_also_for_null_keys_and_versions(
         table.merge(batch, f"batch-{number}") if number else table.start_from(batch)
         winners |= {row[:2]: row for row in rows if (row[2] or 0) >= (winners.get(row[:2], row)[2] or 0)}
     assert_same_rows(table.read(), winners.values())
+
+
+def test_reading_over_a_hundred_thousand_groups_shuffles_no_others(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), ["block", "month"], ["version"], bucket_columns=1)
+    table.start_from(spark.range(800_000).selectExpr("0 AS version", "id DIV 2 AS block", "id % 2 AS month"))
+    batch = spark.range(300_000, 410_000).selectExpr("1 AS version", "id AS block", "1L AS month")
+    touched = table.merge(batch, "batch-0").select("block")
+    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        asked, whole = (
+            rows.selectExpr("count(*)", "sum(version)") for rows in (table.read(touched, clustered=True), table.read())
+        )
+        assert [tuple(row) for row in asked.collect() + whole.collect()] == [(210_000, 110_000), (810_000, 110_000)]
+    assert max(shuffled_rows(asked)) <= 200_000 + 110_000
+    assert max(shuffled_rows(whole)) == 110_000
+
+
+@pytest.mark.parametrize("bucket_columns", [1, None])
+def test_reads_by_key_find_null_keys_however_the_base_was_bucketed(spark, tmp_path, monkeypatch, bucket_columns):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(buckets, "MOST_ROWS_PER_BUCKET", 20)
+    random, keys = Random(2), [(a, b) for a in (None, *range(24)) for b in (None, "", "x")]
+    old = [(*key, 1, 0) for key in keys[:60]]
+    new = [(*key, random.choice([None, 1, 2]), 1) for key in keys[::2]]
+    winners = {row[:2]: row for row in sorted(old + new, key=lambda row: (row[2] or 0, row[3]))}
+    writer = MergedTable(spark, str(tmp_path), ["a", "b"], ["version"], bucket_columns=bucket_columns)
+    writer.start_from(spark.createDataFrame(old, SCHEMA).coalesce(2))
+    asked = writer.merge(spark.createDataFrame(new, SCHEMA).coalesce(2), "batch-0").where("nvl(a, 0) % 3 = 0")
+
+    reader = MergedTable(spark, str(tmp_path), ["a", "b"], ["version"])
+    of_groups = [row for row in winners.values() if (row[0] or 0) % 3 == 0]
+    assert_same_rows(reader.read(), winners.values())
+    assert_same_rows(reader.read(asked.select("a")), of_groups)
+    assert_same_rows(reader.read(asked.select("a", "b")), [row for row in of_groups if row[:2] in keys[::2]])
