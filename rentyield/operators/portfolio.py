@@ -7,6 +7,9 @@ several prices, and a few of them find the price at which a choice over budget a
 
 Exchanging listings between those two changes no gain. Doing so while the money lasts therefore ends within one
 listing's revenue of the bound, and what is still left buys any listing that fits.
+
+The price is also what one more dollar would earn. Several budgets are priced in the same scans, and every price that
+is tried for one of them narrows the search of all.
 """
 
 import math
@@ -16,7 +19,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rentyield.functions.expressions import array, computed, named, number, over
+from rentyield.functions.expressions import array, computed, named, number, over, rows
 from rentyield.operators.lookup import attach
 from rentyield.operators.ordered import Earlier, first_rows, with_earlier
 from rentyield.sources.workspace import materialize
@@ -44,21 +47,45 @@ def choose_portfolio(listings: DataFrame, budget: float, per_zip: int) -> DataFr
     They have a unique ``id``, a ``zip`` and positive ``est_cost`` and ``est_yearly_revenue``. One with an infinite
     figure is never chosen and does not count in the bound. Ties go to the cheaper listing, then the smaller id.
     """
-    if not 0 <= budget < math.inf or per_zip < 1:
-        raise ValueError("the budget is finite and not negative, and the limit per zip is at least 1")
-    tick = math.ldexp(1, math.frexp(budget)[1] - TICK_BITS)
-    exact = listings.selectExpr("id", "zip", "est_cost AS cost", "est_yearly_revenue AS revenue")
-    exact = exact.where(f"(cost + revenue) / {number(tick)} < double('inf')")
-    offers = exact.withColumns(computed(cost=f"cost / {number(tick)}", revenue=f"rint(revenue / {number(tick)})"))
-    offers, funds = offers.withColumns(computed(cost="rint(cost) + int(rint(cost) < cost)")), budget // tick
-
-    price, too_dear, affordable = _balance(offers, funds, per_zip)
+    exact, offers, tick = _offers(listings, [budget], per_zip)
+    funds = budget // tick
+    price, too_dear, affordable = _balance(offers, {funds}, per_zip)[funds]
     chosen = _fill_up(offers, _exchange(offers, too_dear, affordable, funds, per_zip), funds, per_zip)
     gains = _taken_at(exact, [price], per_zip).selectExpr("nvl(sum(gain), 0)").first()[0]
     marked = attach(listings, chosen.selectExpr("id", "true AS chosen"), ["id"])
     return marked.withColumns(computed(chosen="nvl(chosen, false)", upper_bound=number(gains + price * budget)))
 
 
+def budget_curve(listings: DataFrame, budgets: Sequence[float], per_zip: int) -> DataFrame:
+    """For each distinct ``budget``, the ``upper_bound`` that ``choose_portfolio`` gives on the same table.
+
+    ``average_roi`` is that revenue in percent of the budget, and null for a budget of 0. ``marginal_roi`` is the
+    return of the next dollar, and 0 once the limit per zip leaves nothing better to buy. No listings give zeros.
+    """
+    exact, offers, tick = _offers(listings, budgets, per_zip)
+    balances = _balance(offers, {budget // tick for budget in budgets}, per_zip)
+    prices = {budget: balances[budget // tick][0] for budget in budgets}
+    listed = rows([(number(budget), number(price)) for budget, price in prices.items()], "budget", "price")
+    gains = _taken_at(exact, list(prices.values()), per_zip).groupBy("price").agg(*named(gains="sum(gain)"))
+    return attach(listings.sparkSession.sql(f"SELECT {listed}"), gains, ["price"]).selectExpr(
+        "budget",
+        "nvl(gains, 0) + price * budget AS upper_bound",
+        "try_divide(upper_bound, budget) * 100 AS average_roi",
+        "price * 100 AS marginal_roi",
+    )
+
+
+def _offers(listings: DataFrame, budgets: Sequence[float], per_zip: int) -> tuple[DataFrame, DataFrame, float]:
+    """The listings with finite figures, in dollars and in ticks of the largest budget, and the dollars in a tick."""
+    if not budgets or not all(0 <= budget < math.inf for budget in budgets) or per_zip < 1:
+        raise ValueError("there is a budget, each is finite and not negative, and the limit per zip is at least 1")
+    tick = math.ldexp(1, math.frexp(max(budgets))[1] - TICK_BITS)
+    exact = listings.selectExpr("id", "zip", "est_cost AS cost", "est_yearly_revenue AS revenue")
+    exact = exact.where(f"(cost + revenue) / {number(tick)} < double('inf')")
+    offers = exact.withColumns(computed(cost=f"cost / {number(tick)}", revenue=f"rint(revenue / {number(tick)})"))
+    return exact, offers.withColumns(computed(cost="rint(cost) + int(rint(cost) < cost)")), tick
+
+
 def _taken_at(offers: DataFrame, prices: Sequence[float], per_zip: int) -> DataFrame:
     priced = offers.selectExpr("*", f"explode({array(map(number, sorted(set(prices))))}) AS price")
     gaining = priced.withColumns(computed(gain="revenue - price * cost")).where("gain > 0")
@@ -71,24 +98,39 @@ def _choices(offers: DataFrame, prices: Sequence[float], per_zip: int) -> list[_
     return [found.get(price, _Choice(price)) for price in prices]
 
 
-def _balance(offers: DataFrame, funds: float, per_zip: int) -> tuple[float, _Choice, _Choice]:
-    """The price with the least bound, and a choice over the funds and one within them that are both best at it.
+def _balance(offers: DataFrame, amounts: set[float], per_zip: int) -> dict[float, tuple[float, _Choice, _Choice]]:
+    """By amount of funds: the price with the least bound, and a choice over it and one within it that are best there.
 
     If the funds suffice for free capital, the price is 0 and the two are the same.
     """
-    (too_dear,) = _choices(offers, [0.0], per_zip)
-    if too_dear.cost <= funds:
-        return 0.0, too_dear, too_dear
-    affordable = _Choice(math.nextafter(offers.selectExpr("max(revenue / cost)").first()[0], math.inf))
-    while True:
-        price = (too_dear.revenue - affordable.revenue) / (too_dear.cost - affordable.cost)
-        step = (affordable.price - too_dear.price) / PRICES_PER_SCAN
-        tried = _choices(offers, [price, *(too_dear.price + step * at for at in range(1, PRICES_PER_SCAN))], per_zip)
-        between = [choice for choice in tried if too_dear.price < choice.price < affordable.price]
-        if not between or tried[0].gain(price) - affordable.gain(price) <= 1e-13 * too_dear.revenue:
-            return price, too_dear, affordable
-        too_dear = max((choice for choice in between if choice.cost > funds), default=too_dear)
-        affordable = min((choice for choice in between if choice.cost <= funds), default=affordable)
+    (free,) = _choices(offers, [0.0], per_zip)
+    balances = {funds: (0.0, free, free) for funds in amounts if free.cost <= funds}
+    if len(balances) == len(amounts):
+        return balances
+    nothing = _Choice(math.nextafter(offers.selectExpr("max(revenue / cost)").first()[0], math.inf))
+    brackets = dict.fromkeys(amounts - balances.keys(), (free, nothing))
+    while brackets:
+        count = max(PRICES_PER_SCAN // len(set(brackets.values())), 2)
+        trials = {funds: _trial_prices(*bracket, count) for funds, bracket in brackets.items()}
+        tried = {choice.price: choice for choice in _choices(offers, [*chain(*trials.values())], per_zip)}
+        for funds, (price, *_) in trials.items():
+            too_dear, affordable = brackets.pop(funds)
+            between = [choice for choice in tried.values() if too_dear.price < choice.price < affordable.price]
+            if not between or tried[price].gain(price) - affordable.gain(price) <= 1e-13 * too_dear.revenue:
+                balances[funds] = price, too_dear, affordable
+                continue
+            brackets[funds] = (
+                max((choice for choice in between if choice.cost > funds), default=too_dear),
+                min((choice for choice in between if choice.cost <= funds), default=affordable),
+            )
+    return balances
+
+
+def _trial_prices(too_dear: _Choice, affordable: _Choice, count: int) -> list[float]:
+    """The price at which two choices gain equally, then evenly spaced ones between their own prices."""
+    crossing = (too_dear.revenue - affordable.revenue) / (too_dear.cost - affordable.cost)
+    step = (affordable.price - too_dear.price) / count
+    return [crossing, *(too_dear.price + step * at for at in range(1, count))]
 
 
 def _exchange(offers: DataFrame, too_dear: _Choice, affordable: _Choice, funds: float, per_zip: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Views of the listings' returns for a buyer: by area, by listing and by budget."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.assumptions import DEFAULTS, Assumptions
@@ -8,13 +10,14 @@ from rentyield.functions.parsing import without_nan
 from rentyield.functions.pricing import internal_rate
 from rentyield.operators.lookup import attach
 from rentyield.operators.ordered import Earlier, first_rows, with_earlier
-from rentyield.operators.portfolio import choose_portfolio
+from rentyield.operators.portfolio import budget_curve, choose_portfolio
 from rentyield.operators.quantiles import Quantile, exact_quantiles, summarize
 from rentyield.operators.ranking import comparable
 from rentyield.plans.analysis import listing_metrics
 from rentyield.sources.workspace import materialize
 
 WORTH_BUYING = "est_cost > 0 AND est_yearly_revenue > 0"
+BUDGETS = (5e6, 10e6, 25e6, 50e6, 100e6, 250e6, 500e6, 1000e6)
 
 
 def zipcode_scorecard(spark: SparkSession, data_dir: str, assumptions: Assumptions = DEFAULTS) -> DataFrame:
@@ -129,5 +132,23 @@ def budget_portfolio(
     ``upper_bound`` is what the best choice would earn if homes could be bought in part. The ``chosen`` ones fall short
     of it by at most one home's revenue, and leave no room for another.
     """
+    return choose_portfolio(_homes_on_offer(spark, data_dir, assumptions), budget, per_zip)
+
+
+def portfolio_budget_curve(
+    spark: SparkSession,
+    data_dir: str,
+    assumptions: Assumptions = DEFAULTS,
+    budgets: Sequence[float] = BUDGETS,
+    per_zip: int = 3,
+) -> DataFrame:
+    """Show the most that each of several budgets can earn under a limit per zip code, and what more money would add.
+
+    Raising capital pays for as long as it costs less than ``marginal_roi`` percent a year.
+    """
+    return budget_curve(_homes_on_offer(spark, data_dir, assumptions), budgets, per_zip)
+
+
+def _homes_on_offer(spark: SparkSession, data_dir: str, assumptions: Assumptions) -> DataFrame:
     offers = listing_metrics(spark, data_dir, assumptions).where(f"zip IS NOT NULL AND {WORTH_BUYING}")
-    return choose_portfolio(materialize(offers.select("id", "zip", "est_cost", "est_yearly_revenue")), budget, per_zip)
+    return materialize(offers.select("id", "zip", "est_cost", "est_yearly_revenue"))

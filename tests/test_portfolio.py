@@ -6,9 +6,10 @@ from random import Random
 
 import pytest
 
-from rentyield.operators.portfolio import choose_portfolio
-from rentyield.plans.investment import budget_portfolio
-from tests.support import by_key, records_of
+from rentyield.operators.portfolio import budget_curve, choose_portfolio
+from rentyield.plans.investment import BUDGETS, budget_portfolio, portfolio_budget_curve
+from rentyield.plans.profit_sql import INVESTMENT_METRICS
+from tests.support import assert_same_rows, by_key, query, records_of
 
 SCHEMA = "id long, zip long, est_cost double, est_yearly_revenue double"
 
@@ -74,3 +75,26 @@ def test_no_listings_infinite_ones_and_impossible_limits(spark):
     assert choose_portfolio(endless.limit(0), 10, 1).isEmpty()
     with pytest.raises(ValueError, match="budget"):
         choose_portfolio(endless, -1, 1)
+
+
+def test_a_curve_buys_the_best_returns_first_and_then_trades_up(spark):
+    # One home a zip: home 1 earns 50%, home 3 earns 20%, and trading 1 for 2 earns 1 for 10 more.
+    homes = "VALUES (1, 1, 10D, 5D), (2, 1, 20D, 6D), (3, 2, 10D, 2D), (4, 2, 30D, 1D)"
+    table = spark.sql(homes).toDF("id", "zip", "est_cost", "est_yearly_revenue")
+    expected = [(0, 0, None, 50), (4, 2, 50, 50), (10, 5, 50, 20), (25, 7.5, 30, 10), (40, 8, 20, 0)]
+    assert_same_rows(budget_curve(table, [40, 0, 4, 10, 10, 25], 1), expected)
+    assert_same_rows(budget_curve(table.limit(0), [5], 1), [(5, 0, 0, 0)])
+    with pytest.raises(ValueError, match="budget"):
+        budget_curve(table, [], 1)
+
+
+def test_the_curve_of_a_market_is_the_optimum_and_its_slope_at_every_budget(spark, sample_dir):
+    on_offer = "zip IS NOT NULL AND est_cost > 0 AND est_yearly_revenue > 0"
+    homes = f"SELECT id, zip, est_cost, est_yearly_revenue FROM ({INVESTMENT_METRICS}) WHERE {on_offer}"
+    rows = [tuple(home.values()) for home in query(sample_dir, homes)]
+    best, richer = ([_fractional_optimum(rows, budget + more, 3) for budget in BUDGETS] for more in (0, 1))
+    expected = [
+        (budget, revenue, 100 * revenue / budget, 100 * (further - revenue))
+        for budget, revenue, further in zip(BUDGETS, best, richer, strict=True)
+    ]
+    assert_same_rows(portfolio_budget_curve(spark, sample_dir), expected, tolerance=1e-5)
