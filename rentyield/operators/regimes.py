@@ -6,12 +6,14 @@ recurrence is run for many series at once, as array operations inside the task t
 
 import math
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rentyield.functions.months import month_number
+from rentyield.functions.series import compounded
 from rentyield.operators.series import MonthlySeries, as_matrix
 
 # Splits whose costs differ by no more than this are tied.
@@ -55,6 +57,16 @@ def growth_regimes(series: MonthlySeries, min_changes: int = 12, penalty: float
     )
 
 
+def project_regimes(series: MonthlySeries, as_of: str, min_changes: int = 12, penalty: float = 2) -> DataFrame:
+    """``growth_regimes``, and on the last of each series the ``current_value`` that its growth leads to by ``as_of``.
+
+    As in every projection, the base is the raw value of the final month, so a series that lacks it has no value.
+    """
+    based = replace(series, frame=series.frame.selectExpr("*", "try_element_at(history, -1) AS base_value"))
+    value = f"if(is_last, {compounded(month_number(as_of) - series.last_month)}, NULL) AS current_value"
+    return growth_regimes(based, min_changes, penalty).selectExpr("* EXCEPT (base_value)", value)
+
+
 def cheapest_splits(values: np.ndarray, counts: np.ndarray, min_length: int, penalty: float) -> np.ndarray:
     """Mark where a regime starts among the first ``counts`` values of each row; zeros pad the rest."""
     rows, width = np.arange(len(values)), values.shape[1]

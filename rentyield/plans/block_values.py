@@ -1,7 +1,6 @@
 """The home-value index of small areas over time."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +10,7 @@ from rentyield.functions.months import month_number
 from rentyield.functions.parsing import positive
 from rentyield.functions.series import as_points, compounded, worst_fall
 from rentyield.operators.quantiles import Quantile, summarize
-from rentyield.operators.regimes import growth_regimes
+from rentyield.operators.regimes import project_regimes
 from rentyield.operators.series import MonthlySeries
 from rentyield.sources.store import publish
 from rentyield.sources.tables import read_table
@@ -138,7 +137,4 @@ def value_growth_regimes(
     One row per block and regime of at least ``min_months``; a greater ``penalty`` gives fewer. Only the last has a
     ``current_value``, and its ``window_start`` is what the block's own history suggests in place of the assumed one.
     """
-    series = block_series(spark, data_dir)
-    based = replace(series, frame=series.frame.selectExpr("*", "try_element_at(history, -1) AS base_value"))
-    value = f"if(is_last, {compounded(month_number(assumptions.as_of) - series.last_month)}, NULL) AS current_value"
-    return growth_regimes(based, min_months, penalty).selectExpr("* EXCEPT (base_value, is_last)", value)
+    return project_regimes(block_series(spark, data_dir), assumptions.as_of, min_months, penalty).drop("is_last")
