@@ -66,6 +66,7 @@ def test_odd_rows_are_mixed_and_repeated_with_all_their_columns(spark):
     rows = records_of(mixed)
     assert Counter(row["doc_id"] for row in rows) == {4: 1, 5: 6, 6: 6, None: 6}
     assert {(row["size"], row["copy"], row["copy_2"]) for row in rows} == {("extra", "extra", n) for n in (1, 2, 3)}
+    assert_same_rows(take_sample(docs, sample, covers_docs=True), rows)
 
 
 def test_the_standard_mix_has_the_targets_of_resharing_the_excess_step_by_step(spark, sample_dir):
