@@ -1,8 +1,8 @@
 """Reading CSV files that each have a header of their own, in one scan and without Python per record.
 
 Spark's CSV reader applies one column order to all files, pads short records unseen, and leaves a file with
-quoted line breaks to one task. So the records are found by ``csv_splits`` and stored as text, and SQL then
-splits them by each file's header on all executors, however few and large the files were.
+quoted line breaks to one task. So ``csv_splits`` finds the records and stores their fields, and SQL then
+picks them by each file's header on all executors, however few and large the files were.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,18 +15,20 @@ from pyspark.sql import functions as F
 
 from rentyield.functions.expressions import array, named, text
 from rentyield.operators.lookup import attach, pin
-from rentyield.sources.csv_splits import QUOTED, scan_records
+from rentyield.sources.csv_splits import scan_records
 from rentyield.sources.filesystem import open_storage
 from rentyield.sources.landing import CsvFiles
 from rentyield.sources.workspace import materialize
 
 # More different column names than this mean that records were taken for headers.
 MAX_COLUMNS = 10_000
+# The paths of damaged files become a filter of the scan. More than this many mean that the storage is failing.
+MAX_DAMAGED_FILES = 10_000
 
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """``lines`` holds the text of all records.
+    """``lines`` holds the fields of all records.
 
     ``headers`` lists the files, with the names in their ``header`` and the ``most_fields`` that a record has.
     """
@@ -52,23 +54,23 @@ class CsvRecords:
             attach(self.lines, layouts, ["uri"], "inner")
             .where("line > 1")
             .selectExpr("*", "line - 1 AS record_no", "width - header_width AS surplus")
-            .selectExpr("*", f"{_split('record')} AS cells")
-            .selectExpr("*", f"transform(positions, at -> {_unquoted('get(cells, at)')}) AS fields")
+            .selectExpr("*", "transform(positions, at -> get(cells, at)) AS fields")
         )
 
 
 def read_records(files: CsvFiles) -> CsvRecords:
-    """Read every file once. A gzip file that does not unzip to its end gives no records at all."""
+    """Read every file once. A compressed file that does not unpack to its end gives no records at all."""
     try:
         lines, damaged = scan_records(files), []
     except Py4JJavaError:
-        damaged = [row.uri for row in files.listing.select("uri").mapInArrow(_damaged_files, "uri string").collect()]
+        damaged = _find_damaged(files)
         if not damaged:
             raise
         lines = scan_records(files, damaged)
-    firsts = lines.groupBy("uri").agg(*named(first="max(if(line = 1, record, NULL))", most_fields="max(width)"))
-    header = named(header=f"transform({_split('first')}, name -> {_unquoted('name')})")
-    headers = files.listing.join(firsts.select("uri", "most_fields", *header), "uri", "left")
+    names = lines.where("is_header").selectExpr("uri", "cells AS header")
+    shapes = lines.select("uri", "width").unionByName(names, allowMissingColumns=True)
+    layouts = shapes.groupBy("uri").agg(*named(most_fields="max(width)", header="get(collect_list(header), 0)"))
+    headers = files.listing.join(layouts, "uri", "left")
     return CsvRecords(pin(materialize(headers.withColumn("damaged", F.col("uri").isin(damaged)))), lines)
 
 
@@ -79,7 +81,7 @@ def positions_of(names: Sequence[str]) -> str:
 
 def field(number: int) -> str:
     """``fields[number]`` of a record, as a formula that compiles and so is faster than building the array."""
-    return _unquoted(f"get(cells, positions[{number}])")
+    return f"get(cells, positions[{number}])"
 
 
 def column_names(files: DataFrame) -> list[str]:
@@ -91,6 +93,14 @@ def column_names(files: DataFrame) -> list[str]:
     return [row.name for row in sorted(names, key=lambda row: (row.position, row.name))]
 
 
+def _find_damaged(files: CsvFiles) -> list[str]:
+    packed = files.listing.where("NOT endswith(uri, '.csv')").select("uri")
+    found = materialize(packed.mapInArrow(_damaged_files, "uri string")).take(MAX_DAMAGED_FILES + 1)
+    if len(found) > MAX_DAMAGED_FILES:
+        raise OSError(f"more than {MAX_DAMAGED_FILES} files do not unpack, such as {found[0].uri}")
+    return [file.uri for file in found]
+
+
 def _damaged_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def is_damaged(uri: str) -> bool:
         storage, path = open_storage(uri)
@@ -103,17 +113,8 @@ def _damaged_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return False
 
     for files in batches:
-        yield files.filter([uri.endswith(".gz") and is_damaged(uri) for uri in files["uri"].to_pylist()])
+        yield files.filter([is_damaged(uri) for uri in files["uri"].to_pylist()])
 
 
 def _strings(names: Sequence[str]) -> str:
     return f"CAST({array(map(text, names))} AS ARRAY<STRING>)"
-
-
-def _split(record: str) -> str:
-    with_quotes = f"regexp_extract_all({record} || ',', {text(f'((?:{QUOTED})?+[^,]*+),')})"
-    return f"""if(contains({record}, '"'), {with_quotes}, split({record}, ','))"""
-
-
-def _unquoted(cell: str) -> str:
-    return f"""if(startswith({cell}, '"'), replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""

@@ -1,118 +1,163 @@
-"""Finding the records of CSV files that many tasks read at with no limit on their length or fields.
+"""Finding the records of CSV files that many tasks read at once, with no limit on their length or fields.
 
 A line break ends a record unless it is inside quotes, which a task that starts in the middle of a file cannot know.
-But it can tell what each line does to either state: keep it, flip it, or force one. A prefix scan over a *chunk* of
-lines gives each line's state and record under both assumptions about the chunk's start. A whole chunk then acts like
-one line, so the same scan over a file's chunks says which assumption holds. Only the lines of records that span
-several are gathered. All of it is Spark SQL.
+So it reads its *split* under both assumptions, which agree from the first closing quote on. Lines that belong together
+under both are joined on the spot, cut into fields and stored. A whole split keeps, flips or forces the quote state, and
+a prefix scan over one row per split says which assumption holds and how many records came before.
+
+The text is not shuffled, but for the *parts* of the few records that no task could finish by itself.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import groupby, pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentyield.functions.expressions import EARLIER_ROWS, computed, named, over, text
+from rentyield.functions.expressions import ALL_ROWS, EARLIER_ROWS, computed, named, over
 from rentyield.operators.lookup import attach, pin
+from rentyield.operators.ordered import Earlier, with_earlier
+from rentyield.sources.csv_quotes import QuotedText
 from rentyield.sources.landing import CsvFiles
 from rentyield.sources.workspace import materialize
 
-# A gzip file is read by one task; the work after that is spread in chunks of this many lines.
-CHUNK_LINES = 2**15
+# A task works on at most this many lines at a time, which keeps its arrays small.
+CHUNK_LINES = 5000
+# A gzip file is read by one task; row groups of this size spread the work after that.
+ROW_GROUP_BYTES = 16 * 2**20
 
-_IN_QUOTES = '[^"]*+(?:""[^"]*+)*+'
-# A quote opens a quoted stretch only at the start of a field.
-QUOTED = rf'"(?<![^,]"){_IN_QUOTES}"'
-_ENDS_IN_QUOTES = rf'^(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
-_CHUNK = ["chunk", "split", "uri"]
-# The suffix of the columns that hold under each assumption, and whether it says that a chunk starts inside quotes.
-_ASSUMED = {"outside": "false", "inside": "true"}
+_SPLIT = ["uri", "split"]
+# The suffixes of the columns that hold if a split starts outside quotes, and if it starts inside.
+_ASSUMED = ("outside", "inside")
+_STRETCH_SCHEMA = """uri string, split long, serial long,
+    cells array<string>, has_cr boolean, is_blank boolean, written string,
+    continues_outside boolean, is_open_outside boolean, records_outside long,
+    continues_inside boolean, is_open_inside boolean, records_inside long"""
 
 
 def scan_records(files: CsvFiles, skipped: Sequence[str] = ()) -> DataFrame:
-    """The non-empty records of all but the ``skipped`` files: ``uri``, ``line``, ``record`` and ``width``.
+    """The non-empty records of all but the ``skipped`` files: ``uri``, ``line``, ``is_header``, ``cells``, ``width``.
 
-    ``line`` counts a file's records from 1, and ``width`` a record's fields. Only LF ends a record; the CR of a CRLF
-    is taken off, and any other is text.
+    ``line`` counts a file's records from 1. ``cells`` are a record's unquoted fields, and ``width`` is their number.
+    Only LF ends a record; the CR of a CRLF is taken off, and any other is text. If a file ends inside quotes, each
+    line of that last record is a record, so a stray quote does not swallow the rest of its file.
     """
-    lines = materialize(_numbered_both_ways(_lines(files, skipped)))
-    settled = attach(lines, pin(_chunk_starts(lines)), _CHUNK).withColumns(
+    stretches = materialize(_stretches(files, skipped), row_group_bytes=ROW_GROUP_BYTES)
+    splits = pin(_split_starts(stretches))
+    settled = attach(stretches, splits, _SPLIT).withColumns(
         computed(
-            continues="if(starts_inside, quoted_inside, quoted_outside)",
-            line="nvl(records_before, 0) + if(starts_inside, records_inside, records_outside)",
+            is_part=f"{_as_assumed('continues')} OR {_as_assumed('is_open')}",
+            line=f"nvl(records_before, 0) + {_as_assumed('records')}",
         )
     )
-    joined = r"array_join(sort_array(collect_list(struct(split, serial, text))).text, '\n')"
-    stitched = settled.where("continues OR opens").groupBy("uri", "line").agg(*named(text=joined))
-    columns = ["uri", "line", "text", "width"]
-    records = settled.where("NOT (continues OR opens OR is_blank)").select(*columns)
-    records = records.union(materialize(stitched.withColumns(computed(width=_width())).select(*columns)))
-    record = r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS record"
-    return records.selectExpr("uri", "line", record, "width")
+    # A header has no record before it, and saying so in a stored column lets Parquet skip to it.
+    whole = settled.where("NOT (is_part OR is_blank)").selectExpr(
+        "uri", "line", "records_outside = 1 AND line = 1 AS is_header", "cells", "width"
+    )
+    if splits.where("has_parts").isEmpty():
+        return whole
+    ever_quoted = " OR ".join(f"continues_{side} OR is_open_{side}" for side in _ASSUMED)
+    parts = settled.where(f"({ever_quoted}) AND is_part")
+    return whole.union(materialize(_finish(parts, any_unclosed=not splits.where("unclosed > 0").isEmpty())))
+
+
+def _as_assumed(column: str) -> str:
+    return f"if(starts_inside, {column}_inside, {column}_outside)"
+
 
+def _stretches(files: CsvFiles, skipped: Sequence[str]) -> DataFrame:
+    """Every stretch of lines that belong together however their split starts.
 
-def _lines(files: CsvFiles, skipped: Sequence[str]) -> DataFrame:
-    """Every line with its place, and whether it ``opens`` quotes that it leaves open or ``stays`` in open ones."""
+    Under each assumption, it has whether it ``continues`` a record, whether that ``is_open`` at its end, and the
+    ``records`` that the split has begun by then. One that may prove a part also keeps how it was ``written``.
+    """
     scanned = files.listing.sparkSession.read.options(**files.options).text(files.locations, lineSep="\n")
     wanted = scanned.select("*", "_metadata").where(~F.col("_metadata.file_path").isin(list(skipped)))
-    placed = wanted.selectExpr(
+    lines = wanted.selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS serial",
         "value AS text",
     )
-    spread = placed.withColumns(computed(chunk=f"serial DIV {CHUNK_LINES}")).repartition(*_CHUNK)
-    return spread.withColumns(
-        computed(
-            opens=f"""contains(text, '"') AND text RLIKE {text(_ENDS_IN_QUOTES)}""",
-            stays=f"""NOT contains(text, '"') OR ('"' || text) RLIKE {text(_ENDS_IN_QUOTES)}""",
-            is_blank=r"text IN ('', '\r')",
-            width=_width(),
-        )
-    )
-
-
-def _with_quote_states(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add whether each row starts ``quoted``, under both assumptions about the first.
-
-    That is the state which the last forcing row left, or else the assumed one, after the flips since.
+    stretches = lines.mapInArrow(partial(_scan_splits, chunk_lines=CHUNK_LINES), _STRETCH_SCHEMA)
+    return stretches.withColumns(computed(width="size(cells)"))
+
+
+def _scan_splits(batches: Iterator[pa.RecordBatch], chunk_lines: int) -> Iterator[pa.RecordBatch]:
+    by_split = groupby(_chunks(batches, chunk_lines), lambda chunk: [chunk[name][0].as_py() for name in _SPLIT])
+    for (_, split), chunks in by_split:
+        quoted, records = np.array([False, split > 0]), np.zeros((len(_ASSUMED), 1), np.int64)
+        for chunk in chunks:
+            lines = QuotedText.of(chunk["text"])
+            states = lines.states(quoted)
+            cuts = np.flatnonzero(np.r_[True, ~states[:, 1:-1].all(axis=0), True])
+            stretches, states, quoted = lines.joined(cuts), states[:, cuts], states[:, -1]
+            records = records[:, -1:] + np.cumsum(~states[:, :-1] & ~stretches.is_blank(), axis=1)
+
+            columns = {name: chunk[name].take(cuts[:-1]) for name in (*_SPLIT, "serial")}
+            columns |= {"cells": stretches.cells(), "has_cr": stretches.ends_in_cr(), "is_blank": stretches.is_blank()}
+            columns["written"] = stretches.as_written((states[:, :-1] | states[:, 1:]).any(axis=0))
+            for side, inside, begun in zip(_ASSUMED, states, records, strict=True):
+                columns |= {f"continues_{side}": inside[:-1], f"is_open_{side}": inside[1:], f"records_{side}": begun}
+            yield pa.record_batch(columns)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_lines: int) -> Iterator[pa.RecordBatch]:
+    """The same lines in batches that each lie within one split."""
+    for batch in batches:
+        places = np.stack([batch["uri"].dictionary_encode().indices.to_numpy(), batch["split"].to_numpy()])
+        starts = np.flatnonzero(np.diff(places, prepend=-1).any(axis=0) | (np.arange(len(batch)) % chunk_lines == 0))
+        yield from (batch.slice(start, end - start) for start, end in pairwise([*starts, len(batch)]))
+
+
+def _split_starts(stretches: DataFrame) -> DataFrame:
+    """``starts_inside`` and ``records_before`` for each split that follows a record or ``has_parts``.
+
+    A split starts in the state that the last forcing one left, after the flips since. ``unclosed`` is the number of
+    a file's last record if the file ends inside quotes.
     """
-    earlier = over(by, order, EARLIER_ROWS)
-    return (
-        rows.withColumns(computed(flipped=f"count_if(opens AND NOT stays) {earlier} % 2 = 1"))
-        .withColumns(computed(forced=f"last(if(opens = stays, opens != flipped, NULL), true) {earlier}"))
-        .withColumns(computed(**{f"quoted_{side}": f"nvl(forced, {at}) != flipped" for side, at in _ASSUMED.items()}))
-        .drop("flipped", "forced")
-    )
-
-
-def _numbered_both_ways(lines: DataFrame) -> DataFrame:
-    so_far = over(_CHUNK, ["serial"], "ROWS UNBOUNDED PRECEDING")
-    begun = {f"records_{side}": f"count_if(NOT (quoted_{side} OR is_blank)) {so_far}" for side in _ASSUMED}
-    return _with_quote_states(lines, _CHUNK, ["serial"]).withColumns(computed(**begun))
-
-
-def _chunk_starts(lines: DataFrame) -> DataFrame:
-    """``starts_inside`` and ``records_before`` for the chunks that any record comes before."""
-    chunks = lines.groupBy(*_CHUNK).agg(
+    splits = stretches.groupBy(*_SPLIT).agg(
         *named(
-            opens="max_by(if(quoted_outside, stays, opens), serial)",
-            stays="max_by(if(quoted_inside, stays, opens), serial)",
+            ever_open="bool_or(is_open_outside)",
+            **{f"is_open_{side}": f"max_by(is_open_{side}, serial)" for side in _ASSUMED},
             **{f"records_{side}": f"max(records_{side})" for side in _ASSUMED},
         )
     )
-    order = ["split", "chunk"]
-    before = f"sum(if(quoted_outside, records_inside, records_outside)) {over(['uri'], order, EARLIER_ROWS)}"
+    earlier, whole_file = (over(["uri"], ["split"], extent) for extent in (EARLIER_ROWS, ALL_ROWS))
+    forced = "if(is_open_outside = is_open_inside, is_open_outside != flipped, NULL)"
+    records, is_open = _as_assumed("records"), _as_assumed("is_open")
     return (
-        _with_quote_states(chunks, ["uri"], order)
-        .selectExpr(*_CHUNK, "quoted_outside AS starts_inside", f"{before} AS records_before")
-        .where("records_before > 0")
+        splits.withColumns(computed(flipped=f"count_if(is_open_outside AND NOT is_open_inside) {earlier} % 2 = 1"))
+        .withColumns(computed(starts_inside=f"nvl(last({forced}, true) {earlier}, false) != flipped"))
+        .selectExpr(
+            *_SPLIT,
+            "starts_inside",
+            "starts_inside OR ever_open AS has_parts",
+            f"sum({records}) {earlier} AS records_before",
+            f"if(last({is_open}) {whole_file}, sum({records}) {whole_file}, 0) AS unclosed",
+        )
+        .where("records_before > 0 OR has_parts")
     )
 
 
-def _width() -> str:
-    def commas(value: str) -> str:
-        return f"octet_length({value}) - octet_length(replace({value}, ','))"
+def _finish(parts: DataFrame, any_unclosed: bool) -> DataFrame:
+    """The records that the parts make up. The lines of an unclosed one are numbered, and never gathered."""
 
-    quoted_parts = f"array_join(regexp_extract_all(text, {text(QUOTED)}, 0), '')"
-    return f"""{commas("text")} + 1 - if(contains(text, '"'), {commas(quoted_parts)}, 0)"""
+    @F.arrow_udf("array<string>")
+    def cells(records: pa.Array) -> pa.Array:
+        return QuotedText.of(records).cells()
+
+    parts = parts.withColumns(computed(text=r"nvl(written, array_join(cells, ',') || if(has_cr, '\r', ''))"))
+    joined = r"array_join(sort_array(collect_list(struct(split, serial, text))).text, '\n')"
+    records = parts.where("line != unclosed").groupBy("uri", "line").agg(*named(text=joined))
+    if any_unclosed:
+        each_line = r"posexplode(split(text, '\n')) AS (place, text)"
+        lines = parts.where("line = unclosed").selectExpr(*_SPLIT, "serial", "line", each_line)
+        lines = materialize(lines.where(r"text NOT IN ('', '\r')"))
+        numbered = with_earlier(lines, ["uri"], ["split", "serial", "place"], before=Earlier("sum", "1"))
+        records = records.union(numbered.selectExpr("uri", "line + before", "text"))
+    split = records.select("uri", "line", *named(is_header="line = 1"), cells("text").alias("cells"))
+    return split.withColumns(computed(width="size(cells)"))

@@ -1,4 +1,4 @@
-"""Landing folders: where delivered CSV files lie, plain or gzipped.
+"""Landing folders: where delivered CSV files lie, plain or packed by gzip or bzip2.
 
 A file may carry its time of arrival and its number at the start and the end of its name, as in
 ``2019-07-09T01.12.32_42.csv.gz``. Otherwise it has no ``file_id``, and its modification time counts.
@@ -21,9 +21,9 @@ from rentyield.sources.workspace import materialize
 # By default a file stream ignores a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
-_ONLY_CSV_FILES = {"pathGlobFilter": "*.{csv,csv.gz}"}
+_ONLY_CSV_FILES = {"pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ID_IN_NAME = r"regexp_extract(path, r'_(-?[0-9]+)\.csv(?:\.gz)?\z')"
+_ID_IN_NAME = r"regexp_extract(path, r'_(-?[0-9]+)\.csv(?:\.gz|\.bz2)?\z')"
 _TIME_IN_NAME = r"regexp_replace(path, r'^.*/([0-9-]+T[0-9]+)\.([0-9]+)\.([0-9.]+)_[^/]*\z', '$1:$2:$3')"
 _FILE_COLUMNS = (
     "path",

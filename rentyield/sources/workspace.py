@@ -60,13 +60,14 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_scratch.reset(outer)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """Compute a frame once and continue from the written table.
 
     This cuts the lineage in a way that survives the loss of executors, lets later scans read only
-    the columns they need, and tells the planner the table's true size.
+    the columns they need, and tells the planner the table's true size. Small ``row_group_bytes`` let
+    many tasks read what a single one wrote.
     """
-    return frame if frame in _materialized else _store(frame, scratch_path(frame.sparkSession))
+    return frame if frame in _materialized else _store(frame, scratch_path(frame.sparkSession), row_group_bytes)
 
 
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -76,8 +77,8 @@ def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> Da
         return _store(build(), path)
 
 
-def _store(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+def _store(frame: DataFrame, path: str, row_group_bytes: int | None = None) -> DataFrame:
+    (frame.write.option("parquet.block.size", row_group_bytes) if row_group_bytes else frame.write).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _materialized.add(stored)
     return stored

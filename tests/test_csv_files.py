@@ -125,9 +125,9 @@ def _read_in_splits(spark, folder, monkeypatch, split_bytes):
     settings = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}
     stored = []
 
-    def store(frame):
+    def store(frame, **options):
         with unless_set(spark, {} if stored else settings):
-            stored.append(materialize(frame))
+            stored.append(materialize(frame, **options))
         return stored[-1]
 
     monkeypatch.setattr(csv_splits, "materialize", store)
