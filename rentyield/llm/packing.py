@@ -86,8 +86,8 @@ def pack_documents(
             many. This keeps pieces from crumbling, and bounds the number of queues however many sources there are.
 
     A queue takes its documents in the order of the table's partitions and rows, the shared one source by source
-    within a partition; sort the table for another order. An empty or null text is ``end_id`` alone, a null source
-    is one more source, and a repeated row is packed again.
+    within a partition; ``in_seeded_order`` gives one that no split of the files changes. An empty or null text is
+    ``end_id`` alone, a null source is one more source, and a repeated row is packed again.
     """
     if not 1 <= least_quantum <= window <= PARTS or not 0 <= end_id < encoder.size:
         raise ValueError(f"1 <= least_quantum <= window <= {PARTS} must hold, and end_id lies in the vocabulary")
@@ -102,6 +102,38 @@ def pack_documents(
     return placed.mapInArrow(partial(_cut_all, schedule=schedule, window=window, dtype=encoder.dtype), PIECE_SCHEMA)
 
 
+def in_seeded_order(docs: DataFrame, seed: int) -> DataFrame:
+    """The same rows with each source's in a random order, so that their packing depends on the rows and seed alone.
+
+    The texts are shuffled once, into ranges of source and draw. Wherever those are cut, every queue reads the same,
+    and a hot source is spread like any other. So is a flood of repeats, which the task that read them tells apart.
+    """
+    draw = f"xxhash64({seed:d}L, bigint(doc_id), nvl(text, ''))"
+    drawn = docs.select(*named(source="string(source)", draw=draw, task="spark_partition_id()", row="struct(*)"))
+    return drawn.orderBy("source", "draw", "task").select("row.*")
+
+
+def realised_mix(packed: DataFrame) -> DataFrame:
+    """How evenly each ``source`` is spread: its ``tokens``, ``documents``, ``pieces`` and ``last_sequence``.
+
+    ``fewest``, ``mean`` and ``most`` are its tokens in the sequences before that last one, where it runs dry. Those
+    that lack it count as 0, and all three are null if there are none. A null source is one more source.
+    """
+    held = packed.groupBy("source", "sequence_id").agg(
+        *named(tokens="sum(length)", documents="count_if(start = 0)", pieces="count(*)")
+    )
+    held = materialize(held)
+    ends = held.groupBy("source").agg(*named(last_sequence="max(sequence_id)"))
+    earlier = "if(sequence_id < last_sequence, tokens, NULL)"
+    figures = named(
+        **{name: f"sum({name})" for name in ("tokens", "documents", "pieces")},
+        fewest=f"if(count({earlier}) < last_sequence, 0, min({earlier}))",
+        mean=f"try_divide(nvl(sum({earlier}), 0), last_sequence)",
+        most=f"if(last_sequence = 0, NULL, nvl(max({earlier}), 0))",
+    )
+    return attach(held, ends, ["source"]).groupBy("source", "last_sequence").agg(*figures)
+
+
 def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
     """One training row per ``sequence_id``: its ``n_tokens``, its ``pieces`` in order, and its ``input_ids``.
 

@@ -10,11 +10,12 @@ import pytest
 import tokenizers
 
 from rentyield.llm import jobs
-from rentyield.llm.packing import PARTS, RoundRobin, assemble_sequences, pack_documents
+from rentyield.llm.packing import PARTS, RoundRobin, assemble_sequences, in_seeded_order, pack_documents, realised_mix
 from rentyield.llm.token_counts import load_tokenizer
 from rentyield.llm.token_ids import id_encoder
+from rentyield.session import unless_set
 from tests.llm.support import ODD_ROWS, corpus, prose
-from tests.support import query, records_of
+from tests.support import assert_same_rows, query, records_of
 
 SCHEMA = "doc_id long, text string, source string"
 END = 1
@@ -91,6 +92,32 @@ def test_every_window_has_the_target_mix_when_nothing_is_small(spark, encoder, t
         assert all(abs(held[source] - 128 * total / len(stream)) < 5 for source, total in Counter(sources).items())
 
 
+def test_a_seeded_order_packs_alike_however_the_rows_are_dealt(spark, encoder, ids_of):
+    rows = _mixed_rows() + [(None, None, "rare"), *[(7, "one row often", "hot")] * 30]
+    docs, dealt_otherwise = corpus(spark, rows, SCHEMA), corpus(spark, rows[::-1], SCHEMA).repartition(5)
+    order, other_order = ([row[:3] for row in in_seeded_order(docs, seed).collect()] for seed in (1, 2))
+    assert order != other_order and Counter(order) == Counter(other_order) == Counter(rows)
+    assert in_seeded_order(docs, 1).columns == docs.columns
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        packed = pack_documents(in_seeded_order(dealt_otherwise, 1), encoder, END, 50, least_quantum=4)
+    assert _stream(packed, 50) == _served_one_by_one(order, ids_of, 50, None, 4)
+
+
+def test_the_realised_mix_counts_sequences_without_a_source_and_not_its_last(spark):
+    pieces = spark.sql(
+        """VALUES ('a', 0, 0, 2), ('a', 0, 0, 1), ('a', 1, 1, 4), ('a', 2, 5, 1), ('once', 0, 0, 1),
+                  (NULL, 0, 0, 2), (NULL, 2, 2, 5), (NULL, 3, 0, 1), ('late', 1, 0, 2)"""
+    ).toDF("source", "sequence_id", "start", "length")
+    expected = [
+        ("a", 2, 8, 2, 4, 3, 3.5, 4),
+        ("once", 0, 1, 1, 1, None, None, None),
+        (None, 3, 8, 2, 3, 0, 7 / 3, 5),
+        ("late", 1, 2, 1, 1, 0, 0, 0),
+    ]
+    assert_same_rows(realised_mix(pieces), expected)
+    assert realised_mix(pieces.limit(0)).isEmpty()
+
+
 def test_deficits_are_exact_far_into_a_huge_corpus():
     schedule = RoundRobin(np.array([2000 * PARTS + 12_345, 8 * PARTS + 1]), np.array([4 * 10**13, 10**13]))
     tokens, queues = np.array([4 * 10**13 - 1, 10**13 - 1]), np.array([0, 1])
