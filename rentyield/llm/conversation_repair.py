@@ -64,6 +64,20 @@ def repaired_turns(plan: DataFrame) -> DataFrame:
     return plan.selectExpr("conv_id", f"inline({_repaired()})")
 
 
+def edit_log(plan: DataFrame) -> DataFrame:
+    """What became of every row, deleted ones too: its ``position`` from 0, ``fault``, ``edits`` and their ``cost``.
+
+    ``edits`` start with I where a turn is inserted before the row. Turns inserted at a conversation's end get one more
+    row, without ``turn``, ``role`` or ``text``. In order of position the edits spell the audit, which is never gathered
+    here, so the log of a conversation of any length stays spread over the tasks.
+    """
+    step = """named_struct('position', turns[0].position + at, 'original', get(turns, at),
+                           'edits', edit.letters, 'cost', edit.cost)"""
+    steps = plan.selectExpr("conv_id", f"inline(transform(edits, (edit, at) -> {step}))").where("edits != ''")
+    original = (f"original.{name}" for name in ("turn", "role", "text", "fault"))
+    return steps.select("conv_id", "position", *original, "edits", "cost")
+
+
 def repair_report(plan: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """One row for each conversation, and one of zeros for any other ``conv_id`` in ``expected``.
 

@@ -6,10 +6,10 @@ from random import Random
 
 import pytest
 
-from rentyield.llm.conversation_repair import plan_repairs, repair_report, repaired_turns
+from rentyield.llm.conversation_repair import edit_log, plan_repairs, repair_report, repaired_turns
 from rentyield.llm.edit_weights import OPENING, EditCosts, best_path, least_weights, steps_by_shape
 from rentyield.operators import lookup
-from tests.llm.repair_by_search import cheapest_repair, conversations_of, report_row
+from tests.llm.repair_by_search import cheapest_repair, conversations_of, faults_of, report_row
 from tests.llm.support import LONG_TEXT, corpus
 from tests.support import assert_same_rows, records_of
 
@@ -74,8 +74,24 @@ def test_blocks_of_any_size_give_the_best_repair_of_the_whole(spark, monkeypatch
         assert repaired[conv_id] == cheapest_repair([row[1:] for row in held], costs)[2]
 
 
+def test_the_log_accounts_for_every_row_and_spells_the_audit(spark):
+    random, costs = Random(9), COSTS[1]
+    rows = [row for conv_id in (None, *range(40)) for row in _random_rows(random, conv_id, random.randint(1, 16))]
+    conversations, logged = conversations_of(rows), {}
+    log = records_of(edit_log(plan_repairs(corpus(spark, rows, TURNS), costs, block_turns=4)))
+    for entry in sorted(log, key=lambda entry: entry["position"]):
+        logged.setdefault(entry["conv_id"], []).append(entry)
+    assert logged.keys() == conversations.keys() and any(entry["role"] is None for entry in log)
+    for conv_id, held in conversations.items():
+        entries, turns = logged[conv_id], [row[1:] for row in held]
+        originals = [tuple(entry.values())[1:6] for entry in entries if entry["role"] is not None]
+        assert originals == [(at, *held[at], fault) for at, fault in enumerate(faults_of(turns))]
+        spelt = sum(entry["cost"] for entry in entries), "".join(entry["edits"] for entry in entries)
+        assert spelt == cheapest_repair(turns, costs)[:2]
+
+
 def test_no_turns_give_no_rows(spark):
     plan = plan_repairs(corpus(spark, [], TURNS))
-    assert repair_report(plan).isEmpty() and repaired_turns(plan).isEmpty()
+    assert repair_report(plan).isEmpty() and repaired_turns(plan).isEmpty() and edit_log(plan).isEmpty()
     with pytest.raises(ValueError, match="never free"):
         EditCosts(insert=0)
