@@ -6,12 +6,12 @@ that it fails, so the corpus is reduced to a count for each such set, and every
 
 from collections.abc import Iterator, Mapping
 from itertools import permutations
-from math import factorial
+from math import factorial, inf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rentyield.functions.expressions import computed, named, text
+from rentyield.functions.expressions import computed, named, number, over, text
 from rentyield.llm.corpus import DOC_ID, TEXT, join_on
 from rentyield.llm.transducer import TextCounts, count_texts, transition_table
 from rentyield.llm.words import as_bytes, pieces
@@ -111,3 +111,45 @@ def audit_filters(measured: DataFrame, labels: DataFrame, filters: Mapping[str,
         .withColumns(computed(step="before + 1", earlier="aggregate(slice(bits, 1, before), 0, (a, b) -> a | b)"))
         .select("part", "filter_order", "step", *figures)
     )
+
+
+def subset_tradeoffs(measured: DataFrame, labels: DataFrame, filters: Mapping[str, str] = FILTERS) -> DataFrame:
+    """Which filters to use at all: a row for each ``part`` and ``subset`` of letters, the empty one included.
+
+    It has the documents that the subset leaves ``kept``, the ``good_lost`` and the ``toxic_kept``. A subset is
+    ``efficient`` unless another does better on one of those last two and no worse on the other; equal ones both are.
+    Repeated rows each count, and an empty table gives no row.
+    """
+    letters = ", ".join(f"if(bit_get(used, {bit}) = 1, {text(letter)}, '')" for bit, letter in enumerate(filters))
+    passes = "failed & used = 0"
+    outcomes = named(
+        kept=f"sum(if({passes}, documents, 0))",
+        good_lost=f"sum(if({passes}, 0, good))",
+        toxic_kept=f"sum(if({passes}, toxic, 0))",
+    )
+    harm = "struct(toxic_kept, good_lost)"
+    return (
+        failure_sets(measured, labels, filters)
+        .selectExpr("*", f"explode(sequence(0, {2 ** len(filters) - 1})) AS used")
+        .groupBy("part", *named(subset=f"concat({letters})"))
+        .agg(*outcomes)
+        .withColumns(computed(efficient=f"{harm} = min({harm}) {over(['part'], ['good_lost'])}"))
+    )
+
+
+def order_costs(audit: DataFrame, unit_costs: Mapping[str, float]) -> DataFrame:
+    """Which filter to run first: the ``cost`` of each ``filter_order`` of an audit, and its ``place`` in the ``part``.
+
+    All orders keep the same documents, but a filter costs its ``unit_costs`` for each one that reaches it. Filters
+    that overlap are priced exactly, which sorting them by cost per removal does not do. Ties go by the letters.
+    """
+    if not unit_costs or not all(0 <= cost < inf for cost in unit_costs.values()):
+        raise ValueError("every filter has a finite cost that is not negative")
+    letter = "substr(filter_order, step, 1)"
+    priced = f"assert_true({letter} IN ({', '.join(map(text, unit_costs))}), 'no cost for filter ' || {letter}) IS NULL"
+    # Counts are summed before they are priced, so the order in which tasks finish cannot change a cost.
+    cost = " + ".join(
+        f"{number(price)} * sum(if({letter} = {text(name)}, kept + removed, 0))" for name, price in unit_costs.items()
+    )
+    costs = audit.where(priced).groupBy("part", "filter_order").agg(*named(cost=cost))
+    return costs.withColumns(computed(place=f"row_number() {over(['part'], ['cost', 'filter_order'])}"))

@@ -1,12 +1,13 @@
 import re
 from collections import Counter
-from itertools import permutations
+from itertools import combinations, permutations
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from rentyield.llm import jobs, transducer
-from rentyield.llm.filter_audit import SYMBOLS, audit_filters, measure_texts
+from rentyield.llm.filter_audit import SYMBOLS, audit_filters, measure_texts, order_costs, subset_tradeoffs
 from rentyield.llm.transducer import count_texts, transition_table
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.support import assert_same_rows, query
@@ -92,3 +93,46 @@ def test_own_filters_and_empty_tables(spark):
     assert_same_rows(audit.select("filter_order", "step", "removed", "shapley"), expected)
     with pytest.raises(ValueError, match="one letter"):
         audit_filters(measured, no_labels, {"short": "words < 2"})
+
+
+@pytest.fixture(scope="module")
+def overlapping(spark):
+    """Documents as ``(part, failed letters, good, toxic)``, and the measures, labels and filters that say the same."""
+    random, failures = Random(8), ["", "", "a", "ab", "ab", "abc", "bc", "c"]
+    docs = [(random.choice("xy"), random.choice(failures), *random.choices([0, 1, None], k=2)) for _ in range(120)]
+    schema = "doc_id long, part string, fails string, quality int, toxic int"
+    table = corpus(spark, [(doc_id, *doc) for doc_id, doc in enumerate(docs)], schema)
+    return docs, (table, table, {letter: f"contains(fails, '{letter}')" for letter in "abcd"})
+
+
+def test_efficient_subsets_are_those_that_no_other_beats(overlapping):
+    (docs, (measured, *rest)), expected = overlapping, []
+    for part in "xy":
+        outcomes = {}
+        for subset in ("".join(letters) for size in range(5) for letters in combinations("abcd", size)):
+            fates = [(set(subset).isdisjoint(doc[1]), doc[2] == 1, doc[3] == 1) for doc in docs if doc[0] == part]
+            counted = [(stays, good and not stays, toxic and stays) for stays, good, toxic in fates]
+            outcomes[subset] = tuple(map(sum, zip(*counted)))
+        harms = {outcome[1:] for outcome in outcomes.values()}
+        for subset, (kept, lost, left) in outcomes.items():
+            beaten = any(other[0] <= lost and other[1] <= left for other in harms - {(lost, left)})
+            expected.append((part, subset, kept, lost, left, not beaten))
+    assert {row[-1] for row in expected} == {True, False}
+    assert_same_rows(subset_tradeoffs(measured, *rest), expected)
+    assert subset_tradeoffs(measured.limit(0), *rest).isEmpty()
+
+
+def test_orders_cost_what_running_them_would(overlapping):
+    (docs, tables), prices, expected = overlapping, {"a": 1, "b": 1, "c": 2.5, "d": 0}, []
+
+    def spent(order, failed):
+        return sum(prices[letter] for at, letter in enumerate(order) if set(order[:at]).isdisjoint(failed))
+
+    for part in "xy":
+        orders = map("".join, permutations("abcd"))
+        ranked = sorted((sum(spent(order, doc[1]) for doc in docs if doc[0] == part), order) for order in orders)
+        expected += [(part, order, cost, place) for place, (cost, order) in enumerate(ranked, 1)]
+    audit = audit_filters(*tables)
+    assert_same_rows(order_costs(audit, prices), expected)
+    with pytest.raises(SparkRuntimeException, match="no cost for filter"):
+        order_costs(audit, {"a": 1}).collect()
