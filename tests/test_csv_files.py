@@ -12,6 +12,7 @@ from random import Random
 import pytest
 
 from rentyield.assumptions import DEFAULTS
+from rentyield.functions.parsing import MISSING_TOKENS
 from rentyield.plans import ingest, profiles
 from rentyield.plans.analysis_sql import STAGES, place
 from rentyield.plans.profiles_sql import SUMMARIZE_INPUTS
@@ -96,6 +97,17 @@ def test_audit_accounts_for_every_file(spark, tmp_path):
     )
 
 
+def test_sample_deliveries_are_read_like_the_standard_library_reads_them(spark, sample_dir):
+    expected = []
+    for file in query(sample_dir, "FROM listing_files"):
+        header, *records = [row for row in csv.reader(io.StringIO(file["body"], newline="")) if row] or [[]]
+        fitting = (dict(zip(header, row)) for row in records if set(COLUMNS) <= set(header) and len(row) <= len(header))
+        texts = ([record.get(name) for name in ("title", "zipcode", "price")] for record in fitting)
+        expected += [(file["file_id"], *(None if text in MISSING_TOKENS else text for text in row)) for row in texts]
+    loaded = ingest.load_listing_files(spark, sample_dir)
+    assert_same_rows(loaded.select("file_id", "title", "zipcode", "price"), expected)
+
+
 def _exports(listings):
     """The listings in three files that differ in column order, quoting and line ends."""
     layouts = [
