@@ -9,6 +9,7 @@ even at a remnant that thousands share.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rentyield.functions.expressions import computed, named, quoted
 from rentyield.operators.lookup import attach
@@ -20,7 +21,12 @@ KEYED_CHARACTERS = 24
 
 
 def usual_spellings(
-    frame: DataFrame, column: str, by: Sequence[str] = (), max_edits: int = 2, min_ratio: int = 10
+    frame: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    max_edits: int = 2,
+    min_ratio: int = 10,
+    genuine: Sequence[str] = (),
 ) -> DataFrame:
     """For each non-null ``spelling`` of a column in each group: its ``n`` rows, ``repaired`` and ``distance``.
 
@@ -28,6 +34,9 @@ def usual_spellings(
     A name points to the nearest, then most frequent, that lies within ``max_edits`` and has ``min_ratio`` times its
     rows. ``repaired`` is the label of the name where the pointers end, and ``distance`` is that between the two names.
     Remaining ties go to the first in code point order.
+
+    A small place can lie close to a large one, like Rye to Lyme. The names of the ``genuine`` spellings therefore
+    point nowhere, in any group; others may still point to them.
     """
     if not 0 <= max_edits <= 3 or min_ratio < 2:
         raise ValueError("max_edits lies between 0 and 3, and min_ratio is at least 2")
@@ -36,7 +45,8 @@ def usual_spellings(
     spellings = materialize(counted.withColumns(computed(name="lower(trim(spelling))")))
     facts = named(total="sum(n)", label="min(struct(-n, spelling)).spelling")
     names = materialize(spellings.groupBy(*by, "name").agg(*facts))
-    ends = _followed(_pointers(names.drop("label"), by, max_edits, min_ratio), by)
+    pointers = _pointers(names.drop("label"), by, max_edits, min_ratio)
+    ends = _followed(pointers.where(~F.col("name").isin([F.lower(F.trim(F.lit(one))) for one in genuine])), by)
     pointed = attach(spellings, ends, [*by, "name"]).withColumns(computed(usual="nvl(usual, name)"))
     labelled = attach(pointed, names.selectExpr(*by, "name AS usual", "label AS repaired"), [*by, "usual"])
     distance = "if(name = usual, 0, levenshtein(name, usual)) AS distance"

@@ -1,5 +1,7 @@
 """Repairing the names of boroughs and cities, which the analysis compares exactly."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentyield.assumptions import DEFAULTS, Assumptions
@@ -24,10 +26,12 @@ def repair_place_names(
     max_edits: int = 2,
     min_ratio: int = 10,
     analyse: bool = False,
+    genuine: Sequence[str] = (),
 ) -> DataFrame:
     """Map misspelt boroughs and cities to their usual spelling, so that they neither get own bands nor drop out.
 
     A name gives way to one within ``max_edits`` that has ``min_ratio`` times its rows; cities only within their state.
+    Names listed as ``genuine`` never do.
     Returns and stores the mapping ``place_names``, and stores ``repaired_listings`` and ``repaired_home_values``.
     With ``analyse``, the profit analysis runs on those and stores ``listing_metrics`` and ``zipcode_ranking``.
     """
@@ -37,7 +41,7 @@ def repair_place_names(
     require_columns(home_values, ["city", "state_code"], "home values")
     places = listings.selectExpr("'borough' AS place_kind", "string(NULL) AS state_code", f"{BOROUGH} AS place")
     places = places.union(home_values.selectExpr("'city'", "state_code", "city"))
-    found = usual_spellings(places, "place", ["place_kind", "state_code"], max_edits, min_ratio)
+    found = usual_spellings(places, "place", ["place_kind", "state_code"], max_edits, min_ratio, genuine)
     mapping = publish(found, f"{folder}/place_names")
 
     boroughs, cities = (mapping.where(f"place_kind = '{kind}'") for kind in ("borough", "city"))

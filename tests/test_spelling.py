@@ -52,6 +52,12 @@ def test_deletion_keys_find_what_comparing_all_pairs_does(spark, monkeypatch, ke
     assert_same_rows(usual_spellings(table, "name", ["state"], max_edits, min_ratio), expected)
 
 
+def test_a_genuine_name_stays_and_keeps_its_own_misspellings(spark):
+    counts = spark.sql("VALUES ('Lyme', 100), ('Rye', 10), ('Ryee', 1), ('Lime', 1)").toDF("name", "n")
+    found = usual_spellings(counts.selectExpr("*", "explode(sequence(1, n))"), "name", genuine=[" RYE", "absent"])
+    assert by_key(found, "spelling", "repaired") == {"Lyme": "Lyme", "Lime": "Lyme", "Rye": "Rye", "Ryee": "Rye"}
+
+
 def test_repaired_tables_change_nothing_else_and_are_analysed_only_on_request(spark, tmp_path):
     boroughs = ["Queens"] * 100 + ["Quens", " quens"] * 5 + ["Qens!", "Kings", None]
     listings = [listing(number, neighbourhood_group_cleansed=name) for number, name in enumerate(boroughs)]
