@@ -8,7 +8,7 @@ neighbourhood is only ever reduced to its minimum and joined back, so a hub is n
 from pyspark.sql import DataFrame
 
 from rentyield.functions.expressions import named, rows
-from rentyield.llm.corpus import join_on
+from rentyield.llm.corpus import join_on, shuffled
 from rentyield.sources.workspace import materialize
 
 
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def with_roots(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``root`` of each ``node``; one without links is its own."""
-    return nodes.join(components, "node", "left").selectExpr(*nodes.columns, "coalesce(root, node) AS root")
+    return nodes.join(shuffled(components), "node", "left").selectExpr(*nodes.columns, "coalesce(root, node) AS root")
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
@@ -32,13 +32,13 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours to the smallest node that it knows."""
-    handed = join_on(edges, _lowest(edges).withColumnRenamed("node", "root"), ["root"], "left")
+    handed = join_on(edges, shuffled(_lowest(edges).withColumnRenamed("node", "root")), ["root"], "left")
     return handed.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands itself and its smaller neighbours to the smallest of them."""
-    handed = join_on(edges, _lowest(edges), ["node"])
+    handed = join_on(edges, shuffled(_lowest(edges)), ["node"])
     return handed.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

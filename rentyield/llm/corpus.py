@@ -42,10 +42,19 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark one side of a join between tables that grow with the corpus, so that neither side is broadcast.
+
+    Spark guesses sizes from compressed files and does not count the rows that ``explode`` adds, so what it takes
+    for a few megabytes can fill the driver's heap. A sort-merge join stays on the executors and can spill.
+    """
+    return table.hint("merge")
+
+
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The row key and text of the rows whose key is in ``wanted``, with its other columns. Few others are shuffled."""
     wanted = materialize(wanted)
-    return join_on(_screened(keyed_texts(docs), wanted).where("suspect").drop("suspect"), wanted, ROW_KEY)
+    return join_on(_screened(keyed_texts(docs), wanted).where("suspect").drop("suspect"), shuffled(wanted), ROW_KEY)
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:

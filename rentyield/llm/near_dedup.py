@@ -25,7 +25,7 @@ from xxhash import xxh3_128_digest
 
 from rentyield.functions.expressions import computed, named, over
 from rentyield.llm.components import connected_components, with_roots
-from rentyield.llm.corpus import ROW_KEY, fetch_texts, join_on, kept_once, keyed_texts
+from rentyield.llm.corpus import ROW_KEY, fetch_texts, join_on, kept_once, keyed_texts, shuffled
 from rentyield.llm.shingles import MinHash
 from rentyield.llm.words import PIECE_BYTES, as_bytes, offsets_of, pieces, runs
 from rentyield.operators.ordered import first_rows
@@ -50,8 +50,8 @@ def find_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame
         nodes = materialize(firsts.drop("place").withColumn("node", F.monotonically_increasing_id()))
         rooted = with_roots(nodes.select("node", "digest", *ROW_KEY), _link_nodes(docs, nodes, minhash))
         leaders = rooted.groupBy("root").agg(*named(leader="min(struct(doc_id IS NULL, doc_id, text_hash))"))
-        led = join_on(rooted, leaders, ["root"]).select("digest", "leader")
-        return sketches.join(led, "digest", "left").selectExpr(
+        led = join_on(rooted, shuffled(leaders), ["root"]).select("digest", "leader")
+        return sketches.join(shuffled(led), "digest", "left").selectExpr(
             *ROW_KEY,
             "n_shingles",
             "coalesce(leader.doc_id, doc_id) AS component_id",
@@ -83,7 +83,7 @@ def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _link_nodes(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
     members = _shared_buckets(nodes, minhash)
-    involved = nodes.drop("digest").join(members, "node", "left_semi")
+    involved = nodes.drop("digest").join(shuffled(members), "node", "left_semi")
     with_text = first_rows(fetch_texts(docs, involved), ["node"], ["text_hash"], 1)
     texts = materialize(with_text.select("node", "n_shingles", "signature", "text"))
 
@@ -112,15 +112,16 @@ def _shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
         f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket", "node"
     )
     sizes = banded.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1")
-    members = materialize(join_on(banded, sizes, ["bucket"]))
+    members = materialize(join_on(banded, shuffled(sizes), ["bucket"]))
     meetings = members.groupBy("node").agg(*named(meetings="sum(size - 1)"))
-    pivots = members.join(meetings, "node").groupBy("bucket").agg(*named(pivot="max(struct(meetings, node)).node"))
-    return materialize(join_on(members.drop("size"), pivots, ["bucket"]))
+    candidates = members.join(shuffled(meetings), "node")
+    pivots = candidates.groupBy("bucket").agg(*named(pivot="max(struct(meetings, node)).node"))
+    return materialize(join_on(members.drop("size"), shuffled(pivots), ["bucket"]))
 
 
 def _beside(pairs: DataFrame, texts: DataFrame, column: str) -> DataFrame:
     """Add a column of both nodes of each pair; that of ``other`` is named ``other_<column>``."""
-    values = texts.select("node", column)
+    values = shuffled(texts.select("node", column))
     return pairs.join(values, "node").join(values.toDF("other", f"other_{column}"), "other")
 
 
@@ -153,7 +154,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
 def _mixed(table: DataFrame, key: str, **facts: str) -> DataFrame:
     """The rows whose ``key`` occurs in several components, with some aggregates over all rows of that key."""
     mixed = table.groupBy(key).agg(*named(mixed="min(root) < max(root)", **facts)).where("mixed")
-    return join_on(table, mixed.drop("mixed"), [key])
+    return join_on(table, shuffled(mixed.drop("mixed")), [key])
 
 
 def _prefixes(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -169,11 +170,11 @@ def _prefixes(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame
             owners = piece.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
             yield owners.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
 
-    suspects = texts.select("node", "text").join(nodes, "node")
+    suspects = texts.select("node", "text").join(shuffled(nodes), "node")
     shingles = materialize(suspects.mapInArrow(explode_sets, "node long, root long, shingle long"))
     return materialize(
         _mixed(shingles, "shingle", holders="count(*)")
-        .join(texts.select("node", "n_shingles"), "node")
+        .join(shuffled(texts.select("node", "n_shingles")), "node")
         .selectExpr("* EXCEPT (holders)", f"bigint(row_number() {over(['node'], ['-holders', 'shingle'])}) AS overlap")
         .where(f"100 * overlap >= {minhash.percent} * n_shingles")
     )
@@ -188,7 +189,7 @@ def _able_to_link(members: DataFrame, texts: DataFrame, minhash: MinHash) -> Dat
     prefixes = _prefixes(members.select("node", "root").distinct(), texts, minhash)
     families = connected_components(_mixed(prefixes, "shingle", other="min(node)").select("node", "other"))
     sized = with_roots(prefixes.groupBy("node", "n_shingles").agg(*named(overlap="max(overlap)")), families)
-    related = members.join(sized.withColumnRenamed("root", "family"), "node")
+    related = members.join(shuffled(sized.withColumnRenamed("root", "family")), "node")
     hopeful = related.withColumns(computed(bucket="xxhash64(bucket, family)"))
     reaches = f"100 * overlap >= {minhash.percent} * (n_shingles + smallest - overlap)"
     return _mixed(hopeful, "bucket", smallest="min(n_shingles)").where(reaches).drop("overlap", "smallest")
@@ -206,13 +207,14 @@ def _differences(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFr
             sets = [shingles.view(np.int64) for shingles in minhash.hashed_sets(as_bytes(piece["text"]))]
             yield piece.drop_columns("text").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
 
-    relatives = texts.select("node", "text").join(nodes, "node")
+    relatives = texts.select("node", "text").join(shuffled(nodes), "node")
     sets = materialize(relatives.mapInArrow(hash_sets, "node long, family long, shingles array<long>"))
     held = sets.selectExpr("family", "explode(shingles) AS shingle").groupBy("family", "shingle").count()
-    shares = join_on(held, sets.groupBy("family").agg(*named(members="count(*)")), ["family"])
+    shares = join_on(held, shuffled(sets.groupBy("family").agg(*named(members="count(*)"))), ["family"])
     cores = shares.where("2 * count > members").groupBy("family").agg(*named(core="collect_list(shingle)"))
     difference = "if(core IS NULL, shingles, array_except(shingles, core) || array_except(core, shingles))"
-    return materialize(join_on(sets, cores, ["family"], "left").selectExpr("node", f"{difference} AS difference"))
+    with_cores = join_on(sets, shuffled(cores), ["family"], "left")
+    return materialize(with_cores.selectExpr("node", f"{difference} AS difference"))
 
 
 def _without_overlap(members: DataFrame) -> DataFrame:
@@ -220,7 +222,8 @@ def _without_overlap(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("family", "bucket").count().groupBy("family").agg(*named(pairs="sum(pow(count, 2))"))
     whole = members.groupBy("family").agg(*named(pairs_as_one="pow(count(DISTINCT node), 2)"))
     columns = ["if(pairs_as_one <= pairs, family, bucket) AS bucket", "node", "root", "n_shingles"]
-    return join_on(members, sizes.join(whole, "family"), ["family"]).selectExpr(*columns).distinct()
+    families = sizes.join(shuffled(whole), "family")
+    return join_on(members, shuffled(families), ["family"]).selectExpr(*columns).distinct()
 
 
 def _compare_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -252,7 +255,7 @@ def _compare_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) ->
 
     differences = _differences(members.select("node", "family").distinct(), texts, minhash)
     lengths = differences.selectExpr("node", "size(difference) AS length")
-    members = materialize(_without_overlap(members).join(lengths, "node"))
+    members = materialize(_without_overlap(members).join(shuffled(lengths), "node"))
     load = f"sum(greatest(length, {BLOCK_SHINGLES // BLOCK_NODES}))"
     parts = members.groupBy("bucket", "root").agg(*named(load=load, roster="bit_xor(xxhash64(node))"))
     layouts = parts.groupBy("bucket").agg(
@@ -263,9 +266,10 @@ def _compare_in_tiles(members: DataFrame, texts: DataFrame, minhash: MinHash) ->
             loose_blocks=f"ceil((sum(load) - max(load)) / {BLOCK_SHINGLES})",
         )
     )
-    placed = members.join(first_rows(layouts.where("loose_blocks > 0"), ["roster"], ["bucket"], 1), "bucket")
+    needed = first_rows(layouts.where("loose_blocks > 0"), ["roster"], ["bucket"], 1)
+    placed = members.join(shuffled(needed), "bucket")
     tiles = (
-        placed.join(differences, "node")
+        placed.join(shuffled(differences), "node")
         .withColumns(
             computed(
                 draw="xxhash64(node)",

@@ -5,7 +5,8 @@ from collections.abc import Iterable, Sequence
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 LONG_TEXT = " ".join(f"w{number % 50_021}" for number in range(250_000))
@@ -32,6 +33,19 @@ def corpus(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id
     return table.withColumns({name: F.lit("extra") for name in CLASHING_NAMES if name not in table.columns})
 
 
+def watch_broadcasts(monkeypatch: pytest.MonkeyPatch) -> set[str]:
+    """A set that gets the first key column of each broadcast join that is planned for a table written from now on."""
+    keys, write = set(), DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        keys.update(re.findall(r"Broadcast\w+Join .*?(\w+)#", plan))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return keys
+
+
 def prose(random: Random, length: int, vocabulary: int = 5000) -> list[str]:
     """Random words."""
     return [f"w{random.randrange(vocabulary)}" for _ in range(length)]

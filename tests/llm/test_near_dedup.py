@@ -11,7 +11,7 @@ from rentyield.llm.components import connected_components
 from rentyield.llm.near_dedup import drop_near_copies, find_near_copies
 from rentyield.llm.shingles import MinHash
 from rentyield.session import unless_set
-from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, prose, spaced_words
+from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, prose, spaced_words, watch_broadcasts
 from tests.support import assert_same_rows, by_key
 
 
@@ -112,6 +112,16 @@ def test_templated_pages_send_less_to_the_tiles_than_twice_their_text(spark, mon
     assert 0 < sent.value < 2 * sum(map(len, texts))
 
 
+def test_grouping_broadcasts_only_the_words_of_the_bounded_filter(spark, monkeypatch):
+    # Each text is linked to the next one only, so the chain needs pivots, tiles and star steps.
+    words = prose(Random(13), 400)
+    texts = [" ".join(words[start : start + 100]) for start in range(0, 300, 10)]
+    broadcast_keys = watch_broadcasts(monkeypatch)
+    found = find_near_copies(corpus(spark, enumerate(texts)))
+    assert by_key(found, "doc_id", "component_id") == dict.fromkeys(range(30), 0)
+    assert broadcast_keys == {"word"}
+
+
 def test_signatures_estimate_the_similarity():
     words, minhash = prose(Random(9), 904), MinHash(bands=200)
     sets = minhash.hashed_sets([" ".join(part).encode() for part in (words[:704], [], words[200:])])
