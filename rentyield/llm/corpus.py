@@ -60,7 +60,7 @@ def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose row key is not in ``rejected``, a stored table. Most of them pass without a shuffle."""
     screened = _screened(keyed_rows(docs), rejected)
-    cleared = join_on(screened.where("suspect"), rejected.select(*ROW_KEY), ROW_KEY, "left_anti")
+    cleared = join_on(screened.where("suspect"), shuffled(rejected.select(*ROW_KEY)), ROW_KEY, "left_anti")
     return screened.where("NOT suspect").union(cleared).select("row.*")
 
 
@@ -72,7 +72,7 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     repeated = touched.where("kept")
     if repeated.isEmpty():
         return untouched
-    repeats = join_on(_screened(keyed_rows(docs), repeated).where("suspect"), repeated, ROW_KEY, "left_semi")
+    repeats = join_on(_screened(keyed_rows(docs), repeated).where("suspect"), shuffled(repeated), ROW_KEY, "left_semi")
     return untouched.union(first_rows(repeats, ROW_KEY, ["xxhash64(to_json(row))"], 1).select("row.*"))
 
 

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rentyield.llm import components, near_dedup
 from rentyield.llm.components import connected_components
 from rentyield.llm.near_dedup import drop_near_copies, find_near_copies
 from rentyield.llm.shingles import MinHash
 from rentyield.session import unless_set
+from rentyield.sources.workspace import materialize
 from tests.llm.support import LONG_TEXT, ODD_ROWS, corpus, prose, spaced_words, watch_broadcasts
 from tests.support import assert_same_rows, by_key
 
@@ -122,6 +124,15 @@ def test_grouping_broadcasts_only_the_words_of_the_bounded_filter(spark, monkeyp
     assert broadcast_keys == {"word"}
 
 
+def test_the_pipeline_drops_near_copies_without_broadcasting_their_keys(spark, monkeypatch, tmp_path):
+    text = " ".join(prose(Random(14), 100))
+    docs = corpus(spark, [(1, text), (2, text + " and more"), (3, "one row twice"), (3, "one row twice")])
+    broadcast_keys = watch_broadcasts(monkeypatch)
+    kept = materialize(corpus_pipeline.remove_near_copies(spark, docs, str(tmp_path)))
+    assert_same_rows(kept.select("doc_id", "text"), [(1, text), (3, "one row twice")])
+    assert broadcast_keys == {"word"}
+
+
 def test_signatures_estimate_the_similarity():
     words, minhash = prose(Random(9), 904), MinHash(bands=200)
     sets = minhash.hashed_sets([" ".join(part).encode() for part in (words[:704], [], words[200:])])
