scenario_rankings: apply the scenarios after the shuffle

Symptom: scenario_rankings wrote and read 116 MB of shuffle for 28 MB of listings, and more with every scenario.
Evidence: Each listing became three values per scenario before the medians were taken. The fine buckets merged few of them, so 2.26M rows (61 MB) and then 1.94M rows (53 MB) were shuffled.
Fix: Listings are dealt by zip code once, into as many tasks as their number calls for, and priced and sorted there. Zip codes too large for one task stay in place and start from coarse buckets. Medians stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 393 -> 351 s, shuffle 0.89 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.26 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 134 MB; at 6 GB of input CPU 1098 -> 707 s, shuffle 3.16 -> 0.70 GB, spill 1.88 -> 0.00 GB, read 1.45 -> 1.50 GB, longest task 40 -> 8 s, peak JVM execution memory of a task 973 -> 235 MB; with hot keys, at 1 GB of input CPU 382 -> 356 s, shuffle 0.88 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.26 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 369 -> 134 MB.

@@ -7,17 +7,19 @@ continuous measures of large groups usually take two, and no input takes more th
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from rentyield.functions.expressions import ALL_ROWS, EARLIER_ROWS, array, computed, named, number, over, rows
 from rentyield.functions.parsing import without_nan
-from rentyield.operators.lookup import attach, is_small, pin
+from rentyield.operators.lookup import MAX_ROWS_PER_KEY, attach, hot_keys, is_small, pin
 from rentyield.sources.workspace import materialize
 
 BUCKETS_PER_DOUBLING = 4096
 BUCKETS_PER_SPLIT = 65536
+# So many per doubling and then so many per split reach the usual first buckets in two scans.
+COARSE_BUCKETS = 64
 SKETCH_ACCURACY = 10_000
 
 _BUCKET = {"_size": "sum(_weight)", "_low": "min(_value)", "_high": "max(_value)"}
@@ -38,6 +40,7 @@ class Quantile(NamedTuple):
 
 
 QuantileMethod = Callable[..., DataFrame]
+Layout = Literal["any", "large", "gathered"]
 
 
 def exact_quantiles(
@@ -47,6 +50,7 @@ def exact_quantiles(
     count: str | None = None,
     weight: str = "1",
     many_groups: bool = False,
+    layout: Layout = "any",
 ) -> DataFrame:
     """One row per group with the named quantiles, interpolated linearly at position q * (n - 1).
 
@@ -55,23 +59,54 @@ def exact_quantiles(
         count: adds a column of this name with the group's number of rows.
         weight: how many rows each row stands for, where the input is already counted.
         many_groups: their number grows with the data, so the result is stored and not first tried as a small one.
+        layout: what is known of the groups, which changes only the cost. ``large`` ones start from coarse buckets,
+            which takes one more scan but shuffles far fewer counts. ``gathered`` ones are bounded and already lie
+            in one task each, which sorts them.
     """
     values = frame.selectExpr(
         *by,
         f"bigint({weight}) AS _weight",
         f"posexplode({array(map(without_nan, _sources(quantiles)))}) AS (_source, _value)",
     )
-    groups = (materialize if many_groups else pin)(_by_group(_first_picks(values, by, quantiles), by))
+    groups = (materialize if many_groups else pin)(_by_group(_first_picks(values, by, quantiles, layout), by))
+    parts = COARSE_BUCKETS if layout == "large" else BUCKETS_PER_SPLIT
     while not groups.where(f"exists(_picks, pick -> NOT {_SETTLED})").isEmpty():
         picks = groups.selectExpr(*by, "explode(_picks) AS pick")
         settled, unsettled = (picks.where(which).selectExpr(*by, "pick.*") for which in (_SETTLED, f"NOT {_SETTLED}"))
         keep = pin if is_small(groups) else materialize
-        groups = keep(_by_group(settled.unionByName(_finer_picks(values, by, keep(unsettled))), by))
+        groups = keep(_by_group(settled.unionByName(_finer_picks(values, by, keep(unsettled), parts)), by))
+        parts = BUCKETS_PER_SPLIT
 
     sizes = [f"coalesce(get(_picks, 0)._rows, 0) AS {count}"] if count else []
     return groups.selectExpr(*by, *sizes, *(f"{_interpolated(at)} AS {name}" for at, name in enumerate(quantiles)))
 
 
+def expanded_quantiles(
+    expand: Callable[[DataFrame], DataFrame],
+    frame: DataFrame,
+    by: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    count: str | None = None,
+) -> DataFrame:
+    """The ``exact_quantiles`` of ``expand(frame)``, where ``expand`` turns each row into several variants.
+
+    Rows are shuffled before they are expanded, by the ``by`` columns that they already have, of which there must be
+    one at least. Those of keys with too many variants for one task stay where they are and are counted into buckets.
+    ``frame`` is read more than once, so pass a stored table.
+    """
+    key = [name for name in by if name in frame.columns]
+    hot = pin(hot_keys(expand(frame), key))
+    ordinary = attach(frame, hot, key, "left_anti")
+    # Adaptive execution would size the tasks by the unexpanded rows, and hashing could give one several large keys.
+    tasks = max(expand(ordinary).count() // MAX_ROWS_PER_KEY + 1, frame.sparkSession.sparkContext.defaultParallelism)
+    dealt = ordinary.repartitionByRange(tasks, *key)
+    gathered = exact_quantiles(expand(dealt), by, quantiles, count, layout="gathered")
+    if hot.isEmpty():
+        return gathered
+    in_place = exact_quantiles(expand(attach(frame, hot, key, "left_semi")), by, quantiles, count, layout="large")
+    return gathered.unionByName(in_place)
+
+
 def approx_quantiles(
     frame: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile], count: str | None = None
 ) -> DataFrame:
@@ -108,11 +143,19 @@ def _sources(quantiles: Mapping[str, Quantile]) -> list[str]:
     return list(dict.fromkeys(quantile.of for quantile in quantiles.values()))
 
 
-def _first_picks(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
-    """Count values into logarithmic buckets, which need no knowledge of their range."""
+def _first_buckets(values: DataFrame, by: Sequence[str], layout: Layout) -> DataFrame:
+    """Count values into logarithmic buckets, which need no knowledge of their range. Gathered ones get one each."""
+    if layout == "gathered":
+        return values.select(*by, "_source", *named(_bucket="_value", _size="_weight", _low="_value", _high="_value"))
+    per_doubling = COARSE_BUCKETS if layout == "large" else BUCKETS_PER_DOUBLING
     # The logarithm of a double lies within -1074..1024; the shift keeps it positive and the cap admits infinity.
-    magnitude = f"floor((least(log2(abs(_value)), 1025) + 1076) * {BUCKETS_PER_DOUBLING})"
+    magnitude = f"floor((least(log2(abs(_value)), 1025) + 1076) * {per_doubling})"
     buckets = values.groupBy(*by, "_source", *named(_bucket=f"sign(_value) * {magnitude}")).agg(*named(**_BUCKET))
+    return buckets.repartition(*by) if by else buckets
+
+
+def _first_picks(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, Quantile], layout: Layout) -> DataFrame:
+    """Keep the first buckets that hold the wanted ranks."""
     group, order = [*by, "_source"], ["_bucket NULLS LAST"]
     wanted_by_source = array(
         array(f"struct({index}, {number(at)})" for index, (of, at) in enumerate(quantiles.values()) if of == source)
@@ -121,7 +164,7 @@ def _first_picks(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, Q
     position = "(_at * greatest(_known - 1, 0))"
     neighbours = [("false", f"floor({position}) - _before"), ("true", f"ceil({position}) - _before")]
     return (
-        (buckets.repartition(*by) if by else buckets)
+        _first_buckets(values, by, layout)
         .selectExpr(
             "*",
             f"sum(_size) {over(group, order, ALL_ROWS)} AS _rows",
@@ -134,10 +177,10 @@ def _first_picks(values: DataFrame, by: Sequence[str], quantiles: Mapping[str, Q
     )
 
 
-def _finer_picks(values: DataFrame, by: Sequence[str], picks: DataFrame) -> DataFrame:
-    """Split each pick's bucket evenly and keep the part that holds its rank."""
+def _finer_picks(values: DataFrame, by: Sequence[str], picks: DataFrame, parts: int) -> DataFrame:
+    """Split each pick's bucket into even ``parts`` and keep the one that holds its rank."""
     inside = attach(values, picks, [*by, "_source"], "inner").where("_value BETWEEN _low AND _high")
-    part = f"floor((_value - _low) / (_high - _low) * {BUCKETS_PER_SPLIT})"
+    part = f"floor((_value - _low) / (_high - _low) * {parts})"
     before = f"sum(_size) {over([*by, '_quantile', '_is_upper'], ['_bucket'])} - _size"
     return (
         inside.groupBy(*by, *_PICK, *named(_bucket=part))

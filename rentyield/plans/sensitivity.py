@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from rentyield.functions.expressions import array, named, number, rows
 from rentyield.operators.bootstrap import resampled_medians
 from rentyield.operators.lookup import attach
 from rentyield.operators.ordered import first_rows
-from rentyield.operators.quantiles import Quantile, exact_quantiles
+from rentyield.operators.quantiles import Quantile, exact_quantiles, expanded_quantiles
 from rentyield.operators.ranking import comparable, rank_zipcodes
 from rentyield.operators.revenue import with_revenue
 from rentyield.operators.valuation import with_returns
@@ -56,14 +56,19 @@ def scenario_rankings(
 
     usable = scenarios.where("problem IS NULL").select("scenario_id", *_RATIOS, "occupancy_rate")
     metrics = listing_metrics(spark, data_dir, assumptions)
-    listings = metrics.select("zip", "price_mask", *PRICES, "annual_days", "est_cost")
+    listings = materialize(metrics.select("zip", "price_mask", *PRICES, "annual_days", "est_cost"))
+
+    def under_scenarios(constants: Sequence[Sequence[str]], listings: DataFrame) -> DataFrame:
+        variants = listings.selectExpr("*", rows(constants, *usable.columns))
+        priced = with_revenue(variants, _RATIOS, "occupancy_rate", assumptions.nightly_prices)
+        return with_returns(priced)
+
     rankings = [spark.createDataFrame([], _SCENARIO_RANKING).limit(0)]
     for some in batched(usable.toLocalIterator(), SCENARIOS_PER_SCAN):
         constants = [(f"{scenario_id}L", *map(number, rates)) for scenario_id, *rates in some]
-        variants = listings.selectExpr("*", rows(constants, *usable.columns))
-        priced = with_revenue(variants, _RATIOS, "occupancy_rate", assumptions.nightly_prices)
+        quantiles = partial(expanded_quantiles, partial(under_scenarios, constants))
         medians = ["break_even_year", "est_yearly_revenue", "annual_roi"]
-        rankings.append(rank_zipcodes(with_returns(priced), medians, by=["scenario_id"]).drop("listings"))
+        rankings.append(rank_zipcodes(listings, medians, by=["scenario_id"], quantiles=quantiles).drop("listings"))
     return reduce(DataFrame.unionByName, rankings)
 
 

@@ -2,11 +2,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rentyield.operators.quantiles import Quantile, approx_quantiles, exact_quantiles
-from tests.support import assert_same_rows
+from rentyield.operators import lookup
+from rentyield.operators.quantiles import Quantile, approx_quantiles, exact_quantiles, expanded_quantiles
+from tests.support import assert_same_rows, records_of
 
 FRACTIONS = (0, 0.1, 0.5, 0.9, 1)
 WANTED = {f"q{index}": Quantile("x", fraction) for index, fraction in enumerate(FRACTIONS)}
@@ -82,6 +84,17 @@ def test_no_rows_give_no_groups_but_one_total(spark):
     assert_same_rows(exact_quantiles(nothing, [], {"median": Quantile("x")}, count="n"), [(0, None)])
 
 
+@pytest.mark.parametrize("most_per_key", [0, 5000, 100_000])
+def test_quantiles_of_variants_are_the_same_whichever_keys_are_hot(spark, monkeypatch, most_per_key):
+    def expand(rows):
+        return rows.selectExpr("*", "explode(array(-1, 3, 3)) AS factor").selectExpr("factor", "key", "factor * x AS x")
+
+    monkeypatch.setattr(lookup, "MAX_ROWS_PER_KEY", most_per_key)
+    frame = _frame(spark, {**_awkward_groups(), "infinite": [1.0, 2.0, 3.0, math.inf, math.inf]})
+    expected = records_of(exact_quantiles(expand(frame), ["factor", "key"], WANTED, count="n"))
+    assert_same_rows(expanded_quantiles(expand, frame, ["factor", "key"], WANTED, count="n"), expected, tolerance=0)
+
+
 def test_sketched_medians_of_small_groups_are_exact(spark):
     groups = {str(size): [float(value**2) for value in range(size)] for size in range(1, 12)}
     medians = approx_quantiles(_frame(spark, groups), ["key"], {"median": Quantile("x")})
