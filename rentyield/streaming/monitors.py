stream_rolling_prices: parse each zip code and price once

Symptom: stream_rolling_prices used 659 CPU seconds per GB on 1.3M visits; after the state lookups, scanning the feed cost most.
Evidence: Spark copied the parsing formulas into the pushed-down filter, so each visit's zip code and price were matched and cast in the filter and again for the result.
Fix: The filter reads the parsed columns. It still runs before the state, so unusable visits are never stored and existing checkpoints resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 738 -> 757 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1980 -> 1528 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 896 -> 751 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentyield.functions.expressions import EARLIER_ROWS, named, over
+from rentyield.functions.expressions import EARLIER_ROWS, named, once, over
 from rentyield.functions.parsing import money, positive
 from rentyield.operators.cleaning import clean, parse_features
 from rentyield.operators.ordered import Earlier, with_earlier
@@ -56,7 +56,10 @@ def stream_rolling_prices(
     folder = job_folder(spark, output_dir, "stream_rolling_prices")
     table = MergedTable(spark, f"{folder}/rolling_prices", ["window_start", "zip"])
     listed = watch_feed(spark, data_dir, SCRAPES, folder, batches).where("NOT delisted")
-    priced = clean(listed, ["scrape_id", "date(scraped_at) AS day"]).where("zip IS NOT NULL AND price > 0")
+    cleaned = clean(listed, ["scrape_id", "date(scraped_at) AS day"])
+    # Pushed down to the raw columns, the filter would parse every zip code and price a second time.
+    parsed = cleaned.withColumn("zip", once("zip")).withColumn("price", once("price"))
+    priced = parsed.where("zip IS NOT NULL AND price > 0")
 
     def add_up(windows: DataFrame) -> DataFrame:
         return windows.groupBy(*table.key).agg(

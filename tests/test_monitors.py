@@ -1,6 +1,6 @@
 """The work that the feed monitors do for each visit, and what they make of odd ones. All visits are made up."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from rentyield.schema import SCRAPES
 from rentyield.streaming import monitors
@@ -42,3 +42,31 @@ def test_spells_of_repeated_and_incomplete_visits(spark, tmp_path):
             (2, datetime(2019, 1, 3), datetime(2019, 1, 3), 1, 0),
         ],
     )
+
+
+def test_rolling_prices_parse_each_zip_code_and_price_once(spark, tmp_path, monkeypatch, capsys):
+    def explained(stream):
+        stream.explain()
+        return first_deliveries(stream)
+
+    monkeypatch.setattr(monitors, "first_deliveries", explained)
+    data_dir = deliver(tmp_path, "listing_scrapes", [scrape(1, 1, "2019-01-01")])
+    monitors.stream_rolling_prices(spark, data_dir, f"{tmp_path}/out")
+    assert capsys.readouterr().out.count("RLIKE") == 2
+
+
+def test_rolling_prices_of_repeated_and_incomplete_visits(spark, tmp_path):
+    copied = [scrape(1, 1, "2019-01-02"), scrape(None, None, "2019-01-02", zipcode="10001-1234", price="$1,100.00")]
+    same_id = scrape(1, 1, "2019-01-02", price="300")
+    ignored = [
+        *(scrape(2, 1, "2019-01-02", price=price) for price in (None, "", "ask", "$0.00", "-$40.00")),
+        *(scrape(3, 1, "2019-01-02", zipcode=zipcode) for zipcode in (None, "", "NY 10001")),
+        scrape(4, 1, "2019-01-02", delisted=None),
+        {**scrape(5, 1, "2019-01-02"), "scraped_at": None},
+    ]
+    for delivery in (copied * 2, [], [*copied, same_id, *ignored]):
+        data_dir = deliver(tmp_path, "listing_scrapes", delivery)
+    assert_same_rows(
+        monitors.stream_rolling_prices(spark, data_dir, f"{tmp_path}/out", days=2),
+        [(date(2019, 1, day), 10001, 3, 500, 100, 1100) for day in (1, 2)],
+    )
